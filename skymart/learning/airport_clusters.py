@@ -33,12 +33,12 @@ def cluster_airports(facts: DataFrame, clusters: int, min_flights: int) -> DataF
     profiles = checkpoint(profiles.where(f"flights >= {min_flights}").dropna().sortWithinPartitions("origen_sk"))
     moments = [f"array(avg({trait}), IF(min({trait}) < max({trait}), 1 / stddev_pop({trait}), 0))" for trait in TRAITS]
     airports, *scales = summarise(profiles, [], "count(*)", *moments).first()
-    if not airports:
+    variance = airports * sum(scale > 0 for _, scale in scales)
+    if not variance:
         return profiles.selectExpr("*", "1 AS cluster_id")
 
     standardised = [f"({trait} - {centre}D) * {scale}D" for trait, (centre, scale) in zip(TRAITS, scales)]
     points = profiles.withColumn("features", array_to_vector(F.array(*map(F.expr, standardised))))
-    variance = airports * sum(scale > 0 for _, scale in scales)
     best = None
     for seed in range(MAX_STARTS):
         model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, tol=0, maxIter=1000).fit(points)

@@ -5,7 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from skymart.session import build_session
+from skymart.operators import relational
+from skymart.session import build_session, setting
+from skymart.sources.tables import SCHEMAS
+from tests.awkward import write_awkward_tables
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +38,30 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Make every size check fail and keep shuffles in many pieces, as they would be on huge tables."""
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", -1)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+    ):
+        yield
