@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skymart.functions.aggregates import mean
-from skymart.model import MONTH
+from skymart.model import FLIGHT_KEY, MONTH
 from skymart.operators.months import with_month
 from skymart.operators.quantiles import percentiles
-from skymart.operators.raw_profile import FLIGHT_KEY, missing_counts
+from skymart.operators.raw_profile import missing_counts
 from skymart.operators.relational import summarise
 
 # A sketch keeps the 2 ** 14 smallest hashes: it is exact up to that many values, with a 0.8% standard error beyond.

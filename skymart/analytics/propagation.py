@@ -14,7 +14,6 @@ from skymart.operators.relational import lookup, materialise, summarise
 
 AIRCRAFT_DAY = ("tail_number", "flight_date")
 _IN_LEG_ORDER = f"OVER (PARTITION BY {', '.join(AIRCRAFT_DAY)} ORDER BY crsdeptime)"
-_IS_TRACEABLE = "tail_number IS NOT NULL AND crsdeptime IS NOT NULL"
 # The raw column that holds each kind of reported minutes.
 _REPORTED = {
     "carrier": "carrierdelay",
@@ -40,28 +39,31 @@ def _latest_legs(flights: DataFrame, *columns: str) -> DataFrame:
     return summarise(flights, leg, latest).selectExpr(*leg, "latest.*")
 
 
-def _with_chain(legs: DataFrame, also_required: str = "true") -> DataFrame:
-    """Mark the legs that ``follow`` the one before, and number each ``chain`` of a first leg and its followers."""
-    follows = f"coalesce(inherited > 0 AND lag(dest) {_IN_LEG_ORDER} = origin AND {also_required}, false) AS follows"
-    return legs.selectExpr("*", follows).selectExpr("*", f"count_if(NOT follows) {_IN_LEG_ORDER} AS chain")
+def _linked(legs: DataFrame, can_hand_on: str = "true") -> DataFrame:
+    """Mark each leg that ``follows`` the one before it, and each that is ``followed`` by the next."""
+    follows = f"inherited > 0 AND lag(IF({can_hand_on}, dest, NULL)) {_IN_LEG_ORDER} = origin"
+    followed = f"{can_hand_on} AND lead(IF(inherited > 0, origin, NULL)) {_IN_LEG_ORDER} = dest"
+    return legs.selectExpr("*", f"coalesce({follows}, false) AS follows", f"coalesce({followed}, false) AS followed")
+
+
+def _per_chain(linked: DataFrame, *aggregates: str) -> DataFrame:
+    """Aggregate each chain: a leg that follows none, with the unbroken run of one or more followers after it."""
+    chained = linked.where("follows OR followed").selectExpr("*", f"count_if(NOT follows) {_IN_LEG_ORDER} AS chain")
+    return summarise(chained, [*AIRCRAFT_DAY, "chain"], *aggregates)
 
 
 def delay_chains(raw: DataFrame) -> DataFrame:
     """One row for each flight that started a run of late-aircraft delays, with the minutes that the run inherited."""
-    flights = _flown(raw.where(_IS_TRACEABLE)).selectExpr("*", f"{_minutes('lateaircraftdelay')} AS inherited")
-    legs = _with_chain(_latest_legs(flights, "inherited"))
-    chains = summarise(
-        legs,
-        [*AIRCRAFT_DAY, "chain"],
+    flights = _flown(raw.where("tail_number IS NOT NULL AND crsdeptime IS NOT NULL"))
+    flights = flights.selectExpr("*", f"{_minutes('lateaircraftdelay')} AS inherited")
+    return _per_chain(
+        _linked(_latest_legs(flights, "inherited")),
         "min_by(row_seq, crsdeptime) AS root_row_seq",
         "min_by(origin, crsdeptime) AS root_origin",
         "max_by(dest, crsdeptime) AS last_dest",
         "int(count_if(follows)) AS followers",
         "sum(IF(follows, inherited, 0D)) AS inherited_minutes",
-    )
-    return chains.where("followers > 0").selectExpr(
-        "root_row_seq", *AIRCRAFT_DAY, "root_origin", "last_dest", "followers", "inherited_minutes"
-    )
+    ).selectExpr("root_row_seq", *AIRCRAFT_DAY, "root_origin", "last_dest", "followers", "inherited_minutes")
 
 
 def attribute_delay(raw: DataFrame) -> DataFrame:
@@ -73,9 +75,9 @@ def attribute_delay(raw: DataFrame) -> DataFrame:
     * ``knock_on_minutes``: late-aircraft minutes go back to the leg before, in proportion to that leg's own minutes,
       and from there further back. Those with no delayed leg before them stay at their origin as ``untraced``.
     """
-    legs = materialise(_amplified_legs(raw))
+    legs = materialise(_all_legs(raw))
     conditions = materialise(_airport_conditions(legs).where("congestion > 0"))
-    delayed = legs.where("total > 0")
+    delayed = _with_amplification(legs.where("total > 0"))
     for end in ("origin", "dest"):
         at_end = conditions.toDF(end, "flight_date", f"{end}_congestion", f"{end}_weather")
         delayed = lookup(delayed, at_end, [end, "flight_date"], "left")
@@ -105,27 +107,29 @@ def attribute_delay(raw: DataFrame) -> DataFrame:
     )
 
 
-def _amplified_legs(raw: DataFrame) -> DataFrame:
-    """All flown legs, each with its ``amplification``: the minutes that later legs lost per minute of its own delay."""
+def _all_legs(raw: DataFrame) -> DataFrame:
+    """Every flown leg with its reported minutes and links. One without an aircraft or a clock time stands alone."""
     flights = _flown(raw).selectExpr("*", *(f"{_minutes(column)} AS {name}" for name, column in _REPORTED.items()))
-    flights = flights.selectExpr("*", f"{' + '.join(_REPORTED)} AS total")
-    # Keeping to times on the clock bounds the legs of a chain, which are collected below.
-    on_the_clock = "tail_number IS NOT NULL AND coalesce(crsdeptime BETWEEN 0 AND 2400, false)"
-    legs = _latest_legs(flights.where(on_the_clock), *_REPORTED, "total")
-    legs = _with_chain(legs, f"lag(total) {_IN_LEG_ORDER} > 0")
-
-    kept = ["flight_date", "origin", "dest", *_REPORTED, "total"]
-    last_first = f"sort_array(collect_list(struct(crsdeptime, follows, {', '.join(kept)})), false) AS legs"
+    total = " + ".join(_REPORTED)
+    # Keeping to times on the clock bounds the legs of a chain, which are later collected into one row.
+    placed = "tail_number IS NOT NULL AND coalesce(crsdeptime BETWEEN 0 AND 2400, false)"
+    linked = _linked(_latest_legs(flights.where(placed), *_REPORTED), can_hand_on=f"{total} > 0")
+    alone = flights.where(f"NOT ({placed})").selectExpr("*", "false AS follows", "false AS followed")
+    return linked.union(alone.selectExpr(*linked.columns)).selectExpr("* EXCEPT (row_seq)", f"{total} AS total")
+
+
+def _with_amplification(legs: DataFrame) -> DataFrame:
+    """Add to each delayed leg its ``amplification``: the minutes that later legs lost per minute of its own delay."""
+    kept = ["crsdeptime", "flight_date", "origin", "dest", *_REPORTED, "total", "follows"]
     # Going backwards, a leg hands on what it inherited, plus the inherited part of what later legs charged to it.
-    handed_on = "IF(leg.follows, leg.inherited * (1 + element_at(charged, -1) / leg.total), 0D)"
+    handed_on = "leg.inherited * (1 + element_at(charged, -1) / leg.total)"
     charged = f"aggregate(legs, array(0D), (charged, leg) -> array_append(charged, {handed_on}))"
-    traced = (
-        summarise(legs, [*AIRCRAFT_DAY, "chain"], last_first)
+    in_chains = (
+        _per_chain(legs, f"sort_array(collect_list(struct({', '.join(kept)})), false) AS legs")
         .selectExpr(f"inline(arrays_zip(legs, slice({charged}, 1, size(legs)))) AS (leg, charged)")
-        .selectExpr("leg.*", "coalesce(try_divide(charged, leg.total), 0D) AS amplification")
-        .selectExpr(*kept, "follows", "amplification")
+        .selectExpr("leg.*", "charged / leg.total AS amplification")
     )
-    return traced.union(flights.where(f"NOT ({on_the_clock})").selectExpr(*kept, "false", "0D"))
+    return in_chains.union(legs.where("NOT (follows OR followed)").selectExpr(*kept, "0D"))
 
 
 def _airport_conditions(legs: DataFrame) -> DataFrame:

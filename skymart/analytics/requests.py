@@ -72,6 +72,7 @@ def headline_figures(requests: DataFrame, facts: DataFrame, airlines: DataFrame,
         "asked",
         *(f"sum({name}) {so_far} AS {name}" for name in _KPI_TOTALS),
     )
-    answered = lookup(ends, running.where("asked").drop("asked"), ["scope", "day"])
+    # Both sides grow with the requests. Adaptive execution splits the join where many of them ask the same.
+    answered = ends.join(running.where("asked"), ["scope", "day"])
     signed = answered.selectExpr("filter_id", *(f"sign * {name} AS {name}" for name in _KPI_TOTALS))
     return summarise(signed, ["filter_id"], *POOLED_KPIS)

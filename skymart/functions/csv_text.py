@@ -7,23 +7,33 @@ a job that wants 25 of 120 columns pays for decoding only those.
 
 from skymart.model import MISSING_TOKENS
 
-# Every quote belongs to a quoted run that fills a whole field.
-WELL_FORMED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
-# From the line's start, or the previous match, up to the next comma that lies inside quotes.
-UP_TO_QUOTED_COMMA = r'\G((?:\A[^"]*+"|(?!\A))(?:[^",]*+"[^"]*+")*+[^",]*+),'
+# Unquoted fields up to and including a quote that opens a field.
+_INTO_QUOTES = r'[^"]*+(?<![^,])"'
+# From the line's start, or from the previous match, over well-formed text to the next comma that lies inside quotes.
+_TO_QUOTED_COMMA = rf'\G((?:\A{_INTO_QUOTES}|(?!\A))(?:[^",]*+"(?:"|,{_INTO_QUOTES}))*+[^",]*+),'
 # Stands in for a quoted comma. No well-formed field holds it, because a quote inside a field is always doubled.
 COMMA_MARK = ';";'
 PLAIN_NUMBER = r'\A"?[+-]?\d+(?:\.\d+)?"?\z'
 
 
-def is_record(line: str) -> str:
-    """Whether the line is neither empty nor badly quoted."""
-    return f"({line} <> '' AND {line} RLIKE r'{WELL_FORMED}')"
+def split_pieces(line: str) -> str:
+    """The first step in splitting a line; ``fields_of`` takes the second.
+
+    One scan marks the quoted commas and stops at the first fault. An extra quoted comma is put after the line, so the
+    last piece shows whether the scan got through.
+    """
+    marked = f"""regexp_replace(concat(nullif({line}, ''), ',",'), r'{_TO_QUOTED_COMMA}', '$1{COMMA_MARK}')"""
+    return f"split({marked}, ',')"
+
+
+def fields_of(pieces: str) -> str:
+    """The line's fields, still quoted, as the functions below take them; null if it is empty or badly quoted."""
+    return f"IF(element_at({pieces}, -1) <> '', slice({pieces}, 1, size({pieces}) - 1), NULL)"
 
 
 def split_fields(line: str) -> str:
-    """The fields of a well-formed line, still quoted, as the functions below take them."""
-    return f"split(regexp_replace({line}, r'{UP_TO_QUOTED_COMMA}', '$1{COMMA_MARK}'), ',')"
+    """Both steps in one expression. It repeats the first, so for many lines make that a column of its own."""
+    return fields_of(split_pieces(line))
 
 
 def unquoted(field: str) -> str:
@@ -31,19 +41,23 @@ def unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(replace({inner}, '{COMMA_MARK}', ','), '""', '"'), {field})"""
 
 
+def _is_missing_token(field: str) -> str:
+    spellings = ", ".join(f"""'{token}', '"{token}"'""" for token in MISSING_TOKENS)
+    return f"{field} IN ({spellings})"
+
+
 def is_missing(field: str) -> str:
     """Whether the field is absent or one of the missing-value tokens, quoted or not."""
-    spellings = ", ".join(f"""'{token}', '"{token}"'""" for token in MISSING_TOKENS)
-    return f"(coalesce({field}, '') = '' OR {field} IN ({spellings}))"
+    return f"coalesce({field} = '' OR {_is_missing_token(field)}, true)"
 
 
 def text_value(field: str) -> str:
-    return f"IF({is_missing(field)}, NULL, {unquoted(field)})"
+    return f"IF({_is_missing_token(field)}, NULL, {unquoted(field)})"
 
 
 def is_number(field: str) -> str:
     """Whether the field is an optional sign, digits, and optionally a point with more digits."""
-    return f"({field} <> '' AND {field} RLIKE r'{PLAIN_NUMBER}')"
+    return f"{field} RLIKE r'{PLAIN_NUMBER}'"
 
 
 def number_value(field: str) -> str:

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from skymart.functions.csv_text import is_missing, is_number, number_value, unquoted
 from skymart.functions.dates import real_day
 from skymart.functions.numbers import percentage
-from skymart.operators.csv_records import IS_ROW, TRIMMED_NAMES, file_headers, positions_of, split_lines
+from skymart.operators.csv_records import (
+    IS_ROW,
+    TRIMMED_NAMES,
+    fields_at_positions,
+    file_headers,
+    positions_of,
+    split_lines,
+)
 from skymart.operators.relational import summarise
 
 _HEADER_NAMES = "coalesce(names, array())"
@@ -39,12 +46,12 @@ def quality_issues(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines).where("header_no IS NOT NULL")
     columns = ("FlightDate", "Cancelled", "CancellationCode", "ArrDelay", "DepDelay")
     diversions = r"array_compact(transform(names, (name, at) -> IF(trim(name) RLIKE r'\ADiv[1-5]', at, NULL)))"
-    rows = split_lines(lines, headers, f"{positions_of(columns)} AS positions", f"{diversions} AS diversions")
+    rows = split_lines(lines, headers, *positions_of(columns), f"{diversions} AS diversions")
     picked = rows.where(IS_ROW).selectExpr(
         "file_name",
         "size(diversions) AS diversion_cells",
         f"size(filter(diversions, at -> {is_missing('get(fields, at)')})) AS diversion_nulls",
-        *(f"get(fields, get(positions, {index})) AS {name}" for index, name in enumerate(columns)),
+        *fields_at_positions(columns),
     )
     counts = summarise(
         picked.selectExpr("*", f"{number_value('Cancelled')} AS flag", f"{unquoted('FlightDate')} AS day"),

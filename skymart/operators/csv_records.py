@@ -6,11 +6,11 @@ header through a lookup, so a huge file is spread over as many tasks as a thousa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from skymart.functions.csv_text import is_record, number_value, split_fields, text_value, unquoted
+from skymart.functions.csv_text import fields_of, number_value, split_fields, split_pieces, text_value, unquoted
 from skymart.model import FLAGS, MEASURES, SOURCE_COLUMNS, raw_name
 from skymart.operators.relational import lookup, materialise, spread, summarise, with_costly_column
 
@@ -36,7 +36,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     Both are null for a file without such a line. Line 1 is tried first, which Parquet finds without reading the other
     texts; only files that begin with something else are searched in full.
     """
-    candidate = f"IF({is_record('line_text')}, struct(line_no, line_text), NULL) AS header"
+    candidate = f"nvl2({split_fields('line_text')}, struct(line_no, line_text), NULL) AS header"
     openings = lines.where("line_no <= 1").selectExpr("file_name", candidate)
     found = _earliest(openings.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True))
     unresolved = found.where("header IS NULL").select("file_name")
@@ -51,16 +51,20 @@ def _earliest(candidates: DataFrame) -> DataFrame:
     return materialise(summarise(candidates, ["file_name"], "min(header) AS header"))
 
 
-def positions_of(wanted: Sequence[str], names: str = TRIMMED_NAMES) -> str:
-    """For a header row, the zero-based position of the first of each wanted name; -1 where it is absent."""
-    listed = ", ".join(f"'{name}'" for name in wanted)
-    return f"transform(array({listed}), wanted -> int(array_position({names}, wanted)) - 1)"
+def positions_of(wanted: Sequence[str], names: str = TRIMMED_NAMES) -> list[str]:
+    """For a header, ``NAME_at`` for each wanted name: the zero-based position of its first field, or -1."""
+    return [f"coalesce(int(array_position({names}, '{name}')), 0) - 1 AS {name}_at" for name in wanted]
+
+
+def fields_at_positions(wanted: Sequence[str]) -> list[str]:
+    """For a line that has its header's ``positions_of``, each wanted field; null where it is absent."""
+    return [f"get(fields, {name}_at) AS {name}" for name in wanted]
 
 
 def split_lines(lines: DataFrame, headers: DataFrame, *from_header: str) -> DataFrame:
     """Add to each line its still quoted ``fields``, its ``line_kind`` and the given expressions over its header."""
-    fields = f"IF({is_record('line_text')}, {split_fields('line_text')}, NULL)"
-    split = with_costly_column(spread(lines, *LINE_IDENTITY), "fields", fields)
+    split = spread(lines, *LINE_IDENTITY).selectExpr("*", f"{split_pieces('line_text')} AS pieces")
+    split = with_costly_column(split, "fields", fields_of("pieces")).drop("pieces")
     layouts = headers.selectExpr("file_name", "header_no", "size(names) AS width", *from_header)
     return lookup(split, layouts, ["file_name"]).selectExpr("*", f"{_LINE_KIND} AS line_kind")
 
@@ -76,12 +80,20 @@ def parse_flights(lines: DataFrame, headers: DataFrame, *, ignore_case: bool = F
         positions = positions_of(columns, "transform(names, name -> lower(trim(name)))")
     else:
         positions = positions_of(SOURCE_COLUMNS)
-    kept = [*LINE_IDENTITY, "line_kind", "line_text"]
-    values = [f"{(number_value if name in _NUMERIC_COLUMNS else text_value)(name)} AS {name}" for name in columns]
-    return (
-        split_lines(lines, headers, f"{positions} AS positions")
+    picked = (
+        split_lines(lines, headers, *positions)
         .where("line_kind NOT IN ('empty', 'header')")
-        .selectExpr(*kept, "positions", f"IF({IS_ROW}, fields, NULL) AS fields")
-        .selectExpr(*kept, *(f"get(fields, get(positions, {index})) AS {name}" for index, name in enumerate(columns)))
-        .selectExpr(*kept, *values)
+        .selectExpr("* EXCEPT (fields)", f"IF({IS_ROW}, fields, array()) AS fields")
+        .selectExpr(*LINE_IDENTITY, "line_kind", "line_text", *fields_at_positions(columns))
     )
+    texts = {name: text_value(name) for name in columns if name not in _NUMERIC_COLUMNS}
+    return _decoded(_decoded(picked, texts), {name: number_value(name) for name in _NUMERIC_COLUMNS})
+
+
+def _decoded(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Replace some columns by expressions, by way of a generator, for which Spark generates a method of its own.
+
+    Decoding all columns in one method makes it too long for the JVM to compile, and nearly doubles the time per line.
+    """
+    columns = ", ".join(f"{values.get(name, name)} AS {name}" for name in rows.columns)
+    return rows.selectExpr(f"inline(array(struct({columns})))")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from skymart.functions.dates import calendar_attributes
 from skymart.model import AIRLINE_CODE, AIRLINE_NAME, AIRPORT_ATTRIBUTES, MAX_LENGTH
 from skymart.operators.cleaning import dated
-from skymart.operators.numbering import number_rows
+from skymart.operators.numbering import number_entries
 from skymart.operators.relational import lookup, materialise, summarise
 
 RAW_ORDER = ("row_seq",)
@@ -79,17 +79,17 @@ def airports_seen(flights: DataFrame, order: Sequence[str] = RAW_ORDER) -> DataF
 
 def build_days(flights: DataFrame) -> DataFrame:
     """One row per day that has flights, numbered by date. Gaps in the calendar are not filled."""
-    return with_calendar(number_rows(days_seen(flights), "tiempo_sk", ["fecha"]))
+    return with_calendar(number_entries(days_seen(flights), "tiempo_sk", ["fecha"]))
 
 
 def build_airlines(flights: DataFrame, order: Sequence[str] = RAW_ORDER) -> DataFrame:
     """Airlines numbered by first appearance, under their last seen name."""
-    return number_rows(airlines_seen(flights, order), "aerolinea_sk", ["first_seen"]).drop("first_seen")
+    return number_entries(airlines_seen(flights, order), "aerolinea_sk", ["first_seen"]).drop("first_seen")
 
 
 def build_airports(flights: DataFrame, order: Sequence[str] = RAW_ORDER) -> DataFrame:
     """One dimension for origins and destinations, numbered and described by first sighting."""
-    return number_rows(airports_seen(flights, order), "aeropuerto_sk", ["first_seen"]).drop("first_seen")
+    return number_entries(airports_seen(flights, order), "aeropuerto_sk", ["first_seen"]).drop("first_seen")
 
 
 def fitted_airlines(airlines: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def fitted_airports(airports: DataFrame) -> DataFrame:
 def _newcomers(seen: DataFrame, existing: DataFrame, key: str, natural_key: str, order: str) -> DataFrame:
     greatest = summarise(existing, [], f"coalesce(max({key}), 0)").first()[0]
     unknown = lookup(seen, existing.select(natural_key), [natural_key], "left_anti")
-    return number_rows(unknown, key, [order], after=greatest)
+    return number_entries(unknown, key, [order], after=greatest)
 
 
 def merge_days(existing: DataFrame, flights: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skymart.operators.relational import lookup, materialise, summarise
+from skymart.operators.relational import is_small, lookup, materialise, measured, summarise
 
 STAMP = "_stamp"
 # A stamp holds the task's number above its lowest 33 bits.
@@ -23,25 +23,36 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"monotonically_increasing_id() AS {STAMP}")
 
 
-def number_stamped(
-    stored: DataFrame, name: str, *, order: Sequence[str] = (), within: Sequence[str] = (), after: int = 0
-) -> DataFrame:
-    """Replace the stamps by the numbers from ``after + 1`` on, by the ``order`` columns and then by stamp.
+def stamp_shifts(stored: DataFrame, *, order: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+    """One row for each run of consecutive stamps, with its ``run_rows`` and the shift that numbers them.
 
-    Counting starts again for each value of the ``within`` columns. Rows that agree in all these columns, none of which
-    may be null, must have been next to each other in their task when they were stamped.
+    Runs are numbered by the ``order`` columns and then by task, and counting starts again for each value of the
+    ``within`` columns. Rows that agree in all these columns, none of which may be null, must have been next to each
+    other in their task when they were stamped. There are about as many runs as there were tasks.
     """
     run = [*within, *order, "_task"]
-    tasked = stored.selectExpr("*", _TASK)
-    runs = summarise(tasked, run, "count(*) AS size", f"min({STAMP}) AS first_stamp")
+    runs = summarise(stored.selectExpr("*", _TASK), run, "count(*) AS run_rows", f"min({STAMP}) AS first_stamp")
     restart = f"PARTITION BY {', '.join(within)}" if within else ""
-    rows_before = f"sum(size) OVER ({restart} ORDER BY {', '.join([*order, '_task'])}) - size"
-    shifts = runs.selectExpr(*run, f"{rows_before} - first_stamp AS _shift")
-    columns = [column for column in stored.columns if column != STAMP]
-    return lookup(tasked, shifts, run).selectExpr(f"{STAMP} + _shift + {after + 1}L AS {name}", *columns)
+    rows_before = f"sum(run_rows) OVER ({restart} ORDER BY {', '.join([*order, '_task'])}) - run_rows"
+    return runs.selectExpr(*run, "run_rows", f"{rows_before} - first_stamp AS _shift")
+
+
+def number_stamped(stored: DataFrame, shifts: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Replace the stamps by a first column ``name`` that counts from ``after + 1``."""
+    shifts = shifts.drop("run_rows")
+    shifted = lookup(stored.selectExpr("*", _TASK), shifts, shifts.columns[:-1])
+    return shifted.selectExpr(f"{STAMP} + _shift + {after + 1}L AS {name}", *stored.drop(STAMP).columns)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
     """Put a column ``name`` in front that counts from ``after + 1`` along the ``order`` columns."""
     stored = materialise(stamped(rows.orderBy(*order)))
-    return number_stamped(stored, name, after=after)
+    return number_stamped(stored, stamp_shifts(stored), name, after)
+
+
+def number_entries(entries: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
+    """``number_rows`` for the result of an aggregation, which one task can number if it proves to be small."""
+    entries = measured(entries)
+    if is_small(entries):
+        return entries.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) + {after}L AS {name}", "*")
+    return number_rows(entries, name, order, after)

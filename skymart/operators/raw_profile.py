@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame
 
 from skymart.functions.dates import month_in_file_name
 from skymart.functions.numbers import percentage
-from skymart.model import AIRLINE_CODE, FLIGHT_NUMBER, LOAD_WINDOW, MEASURES, Period, raw_name
+from skymart.model import AIRLINE_CODE, DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_NUMBER, LOAD_WINDOW, MEASURES, Period, raw_name
 from skymart.operators.cleaning import DROP_REASON, DROP_REASONS, with_flight_date
-from skymart.operators.numbering import number_rows
+from skymart.operators.numbering import number_entries
 from skymart.operators.relational import lookup, summarise
 
-# The raw columns that identify a flight, and those that only say how a row was delivered.
-FLIGHT_KEY = ("flightdate", AIRLINE_CODE, FLIGHT_NUMBER, "origin")
-DELIVERY_COLUMNS = ("row_seq", "source_file", "delivered_at")
-
 
 def file_manifest(raw: DataFrame) -> DataFrame:
     """The delivered files in reading order, with their rows, date span and rows of other months."""
@@ -31,7 +27,7 @@ def file_manifest(raw: DataFrame) -> DataFrame:
         "sum(IF(flight_date < file_month, rows, 0)) AS late_rows",
         "sum(IF(flight_date > last_day(file_month), rows, 0)) AS early_rows",
     )
-    numbered = number_rows(per_file, "read_position", ["source_file"])
+    numbered = number_entries(per_file, "read_position", ["source_file"])
     return numbered.selectExpr("source_file", "* EXCEPT (source_file)")
 
 

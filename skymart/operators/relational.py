@@ -43,13 +43,18 @@ def materialise(rows: DataFrame) -> DataFrame:
     return scratch.checkpoint(rows) if is_small(rows) else scratch.spill(rows)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows, which may crowd on one key, to a table that has few rows for each key.
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows in a form for which ``is_small`` tells the truth.
 
-    The optimizer takes an aggregate to be as large as its input, so a table that isn't known to be small is written
-    out first to learn its true size.
+    The optimizer takes an aggregate to be as large as its input, so rows that it doesn't know to be few are written
+    out to learn their size.
     """
-    return join_measured(rows, table if is_small(table) else scratch.spill(table), on, how)
+    return rows if is_small(rows) else scratch.spill(rows)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows, which may crowd on one key, to a table that has few rows for each key."""
+    return join_measured(rows, measured(table), on, how)
 
 
 def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skymart.functions.numbers import nan_as_null
-from skymart.model import AIRLINE_CODE, FLIGHT_NUMBER
+from skymart.model import AIRLINE_CODE, FLIGHT_KEY, FLIGHT_NUMBER
 from skymart.operators.cleaning import with_flight_date
 from skymart.operators.relational import summarise
 
@@ -34,7 +34,7 @@ def flight_versions(raw: DataFrame) -> DataFrame:
 def without_flight_key(raw: DataFrame) -> DataFrame:
     """The raw rows that identify no flight, with the ``reason``."""
     reason = "IF(flight_date IS NULL, 'bad_date', 'null_in_key') AS reason"
-    return with_flight_date(raw).where(f"NOT ({_KEY_IS_FULL})").selectExpr(*raw.columns, reason)
+    return with_flight_date(raw).where(f"NOT ({_KEY_IS_FULL})").selectExpr("source_file", *FLIGHT_KEY, *VERSION, reason)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

@@ -33,7 +33,9 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
     a stratum still comes up short.
     """
     lot = f"xxhash64({key}, {seed})"
-    sized = lookup(rows, summarise(rows, [stratum], "count(*) AS stratum_rows"), [stratum])
+    sizes = materialise(summarise(rows.dropna(subset=stratum), [stratum], "count(*) AS stratum_rows"))
+    sized = lookup(rows, sizes, [stratum])
+    owed = sizes.selectExpr(f"least({size}, stratum_rows) AS rows")
     expected = size + margin * (size**0.5 + margin)
     while True:
         drawn = materialise(
@@ -42,9 +44,7 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
             .where(f"draw <= {size}")
             .selectExpr(*rows.columns, "stratum_rows")
         )
-        filled = summarise(drawn, [stratum], "count(*) AS rows", "max(stratum_rows) AS stratum_rows")
-        covered = summarise(filled.where(f"rows = least({size}, stratum_rows)"), [], "coalesce(sum(stratum_rows), 0)")
-        if covered.first()[0] == rows.where(f"{stratum} IS NOT NULL").count():
+        if not owed.union(drawn.selectExpr("-1")).selectExpr("sum(rows)").first()[0]:
             return drawn
         expected *= 2
 

@@ -72,14 +72,15 @@ def reload_month(staged: DataFrame, warehouse: TableStore, month: date) -> Chang
     checked = check_staged(in_period(staged, period), read_dimensions(warehouse), period)
     with Scratch(warehouse.spark) as scratch:
         arranged = scratch.spill(loading.arrange(checked), "arranged")
-        facts = loading.as_stored(loading.with_flight_keys(arranged, warehouse.notes[LAST_FLIGHT_KEY]))
-        counts, *_ = run_together(
+        rejected = loading.rejected(arranged)
+        keyed, rejected_rows, _ = run_together(
             warehouse.spark,
-            lambda: loading.rows_per_month(arranged),
-            lambda: warehouse.replace_months(FACTS, facts, [period.first]),
-            lambda: warehouse.replace(f"rejected_{partition_name(month)}", loading.rejected(arranged)),
+            lambda: loading.with_flight_keys(arranged, warehouse.notes[LAST_FLIGHT_KEY]),
+            rejected.count,
+            lambda: warehouse.replace(f"rejected_{partition_name(month)}", rejected),
         )
-    return _publish(warehouse, *counts)
+        warehouse.replace_months(FACTS, loading.as_stored(keyed.rows), [period.first])
+    return _publish(warehouse, ChangeReport(keyed.total, rejected_rows))
 
 
 def append_delivery(raw: DataFrame, warehouse: TableStore, window: Period = LOAD_WINDOW) -> ChangeReport:
@@ -94,18 +95,19 @@ def append_delivery(raw: DataFrame, warehouse: TableStore, window: Period = LOAD
     with Scratch(warehouse.spark) as scratch:
         arranged = scratch.spill(loading.arrange(_check_delivery(raw, window)), "arranged")
         ledger = summarise(arranged, ["source_file"], "count(*) AS rows", "count_if(reasons <> '') AS rejected_rows")
-        counts, *_ = run_together(
+        rejected = loading.rejected(arranged)
+        keyed, rejected_rows, *_ = run_together(
             warehouse.spark,
-            lambda: loading.rows_per_month(arranged),
+            lambda: loading.with_flight_keys(arranged, last_key),
+            rejected.count,
             lambda: _extend_dimensions(loading.accepted(arranged), warehouse),
-            lambda: warehouse.append(REJECTED_DELIVERIES, loading.rejected(arranged)),
+            lambda: warehouse.append(REJECTED_DELIVERIES, rejected),
             lambda: warehouse.append(LOADED_FILES, ledger),
         )
         extended = read_dimensions(warehouse)
-        facts = with_keys(loading.with_flight_keys(arranged, last_key), extended)
-        warehouse.append(FACTS, loading.as_stored(facts), monthly=True)
+        warehouse.append(FACTS, loading.as_stored(with_keys(keyed.rows, extended)), monthly=True)
     require_keys(warehouse.read(FACTS).where(f"flight_sk > {last_key}"), extended)
-    return _publish(warehouse, *counts)
+    return _publish(warehouse, ChangeReport(keyed.total, rejected_rows))
 
 
 def _check_delivery(raw: DataFrame, window: Period) -> DataFrame:
@@ -133,8 +135,7 @@ def _extend_dimensions(flights: DataFrame, warehouse: TableStore) -> None:
     )
 
 
-def _publish(warehouse: TableStore, added: dict[date, int], rejected_rows: int) -> ChangeReport:
-    report = ChangeReport(sum(added.values()), rejected_rows)
+def _publish(warehouse: TableStore, report: ChangeReport) -> ChangeReport:
     warehouse.notes[LAST_FLIGHT_KEY] += report.added_rows
     warehouse.publish()
     log.info("Changed %s: %s", warehouse.root, report)

@@ -30,4 +30,5 @@ def bulk_records(facts: DataFrame) -> DataFrame:
 
 def write_bulk_files(facts: DataFrame, folder: str) -> None:
     """Write the records as UTF-8 text to a new folder, with one folder inside for each month."""
-    clustered_by_month(facts).selectExpr(MONTH, _RECORD).write.partitionBy(MONTH).text(folder)
+    by_month = facts if MONTH in facts.columns else clustered_by_month(facts)
+    by_month.selectExpr(MONTH, _RECORD).write.partitionBy(MONTH).text(folder)

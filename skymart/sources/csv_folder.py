@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart.model import CSV_LINES
-from skymart.operators.numbering import number_stamped, stamped
+from skymart.operators.numbering import number_stamped, stamp_shifts, stamped
+from skymart.operators.relational import materialise
 from skymart.sources import files
 from skymart.sources.scratch import Scratch, spill
 from skymart.sources.tables import SCHEMAS
@@ -25,5 +26,5 @@ def read_csv_lines(spark: SparkSession, folder: str, scratch: Scratch | None = N
         r"IF(endswith(value, '\r'), substring(value, 1, length(value) - 1), value) AS line_text",
     )
     stored = scratch.spill(stamped(text), "lines") if scratch else spill(stamped(text))
-    numbered = number_stamped(stored, "line_no", within=["file_name"], order=["split_start"])
-    return numbered.selectExpr("file_name", "line_no", "line_text")
+    shifts = materialise(stamp_shifts(stored, within=["file_name"], order=["split_start"]))
+    return number_stamped(stored, shifts, "line_no").selectExpr("file_name", "line_no", "line_text")

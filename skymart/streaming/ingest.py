@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skymart.model import LOAD_WINDOW, Dimensions, Period
-from skymart.operators.cleaning import DROP_REASON
+from skymart.model import AIRLINE_CODE, LOAD_WINDOW, Dimensions, Period
+from skymart.operators.cleaning import CLEANED, DROP_REASON
 from skymart.operators.facts import as_facts, with_keys
 from skymart.operators.months import LOOKUP_ORDER, clustered_by_month
 from skymart.session import run_together
@@ -58,4 +58,6 @@ def append_arriving_facts(
             lambda: store.append(REJECTED_FLIGHTS, rejected),
         )
 
-    return write_stream(raw, root, append, interval)
+    # A micro-batch holds every column of its stream, so those that aren't needed are left out beforehand.
+    needed = raw.selectExpr("row_seq", "source_file", "flightdate", AIRLINE_CODE, "origin", "dest", *CLEANED)
+    return write_stream(needed, root, append, interval)

@@ -8,7 +8,7 @@ import pytest
 
 from skymart import model
 from skymart.errors import MissingInputError
-from skymart.functions.csv_text import is_record, split_fields, unquoted
+from skymart.functions.csv_text import split_fields, unquoted
 from skymart.plans.transform import REJECTED_LINES, TransformReport, transform_folder
 from skymart.queries import source_files
 from skymart.session import setting
@@ -17,7 +17,7 @@ from skymart.sources.store import TableStore
 from tests.compare import assert_same_rows
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-FIELDS = f"IF({is_record('line')}, transform({split_fields('line')}, field -> {unquoted('field')}), NULL)"
+FIELDS = f"transform({split_fields('line')}, field -> {unquoted('field')})"
 
 
 def test_every_short_line_splits_as_the_standard_says(spark):

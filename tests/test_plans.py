@@ -71,7 +71,7 @@ def test_scans_take_only_their_columns_and_push_their_filters(spark, warehouse_d
 def test_key_lookup_broadcasts_small_dimensions_and_parses_each_date_once(spark, sample_dir):
     plan = plan_of(raw_flights.fact_key_lookup(spark, sample_dir))
     assert plan.count("BroadcastHashJoin") == 4
-    assert plan.count("RLIKE") == 1
+    assert plan.count("try_cast") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
