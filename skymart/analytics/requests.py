@@ -31,7 +31,8 @@ def airline_rankings(requests: DataFrame, facts: DataFrame, days: DataFrame, air
     )
     listed = "array_distinct(transform(selected_months, pair -> concat(pair.anio, '/', pair.mes)))"
     # Shuffling the requests before they fan out lets the pooling and the ranking run without another shuffle.
-    wanted = requests.select("filter_id", "selected_months").repartition("filter_id")
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    wanted = requests.select("filter_id", "selected_months").repartition(cores, "filter_id")
     wanted = wanted.selectExpr("filter_id", f"explode(IF(size(selected_months) > 0, {listed}, array('all'))) AS period")
     pooled = summarise(
         lookup(wanted, periods, ["period"]), ["filter_id", "nombre_aerolinea"], SUMMED_FLIGHTS, POOLED_DELAY

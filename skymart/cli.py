@@ -25,6 +25,7 @@ from skymart.sources.archives import download_archives, read_archive_folder
 from skymart.sources.database import Database
 from skymart.sources.scratch import checkpoint
 from skymart.sources.tables import read_table
+from skymart.sources.views import register_views
 
 
 def parse_period(text: str) -> Period:
@@ -115,6 +116,18 @@ def _publish(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     return publish(workspace.warehouse(), database, options.window, replace=options.replace).orderBy("object_name")
 
 
+def _sql(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    """Run a SQL query on the warehouse's tables."""
+    register_views(workspace.warehouse())
+    return workspace.spark.sql(options.statement)
+
+
+def _superseded(workspace: Workspace, _: argparse.Namespace) -> str:
+    """List the data folders that no table uses any more. Nothing is deleted."""
+    stores = (workspace.extraction(), workspace.staging(), workspace.warehouse())
+    return "\n".join(folder for store in stores for folder in store.superseded_folders())
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skymart", description=__doc__)
     parser.add_argument("--master", help="the Spark master; leave out under spark-submit")
@@ -143,14 +156,18 @@ def build_parser() -> argparse.ArgumentParser:
     publishing.add_argument("--schema", default=Database.schema)
     publishing.add_argument("--connections", type=int, default=Database.connections)
     publishing.add_argument("--replace", action="store_true", help="drop the tables of an earlier publication")
+    job(_superseded, windowed=False)
 
     commands.add_parser("list", help="List the ready-made queries.")
     querying = commands.add_parser("query", help="Run a ready-made query.")
     querying.add_argument("name", choices=all_queries(), metavar="name")
     querying.add_argument("data_dir", help="a folder of tables, or a published warehouse")
     querying.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the query's own parameters")
-    querying.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder as Parquet")
-    querying.add_argument("--explain", action="store_true", help="show the plan instead of the result")
+    asking = job(_sql, windowed=False)
+    asking.add_argument("statement")
+    for command in (querying, asking):
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder as Parquet")
+        command.add_argument("--explain", action="store_true", help="show the plan instead of the result")
     return parser
 
 

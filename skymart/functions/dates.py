@@ -1,5 +1,8 @@
 """Date parsing and calendar attributes."""
 
+from collections.abc import Iterable
+from datetime import date
+
 
 def real_day(text: str) -> str:
     """The day that ``text`` spells exactly as yyyy-MM-dd, or null.
@@ -14,6 +17,11 @@ def real_day(text: str) -> str:
     return f"IF({exact}, try_cast({text} AS DATE), NULL)"
 
 
+def is_one_of(day: str, days: Iterable[date]) -> str:
+    listed = ", ".join(f"DATE '{each}'" for each in sorted(days))
+    return f"({day} IN ({listed}))" if listed else "false"
+
+
 def month_of(day: str) -> str:
     """The first day of the month."""
     return f"trunc({day}, 'MM')"

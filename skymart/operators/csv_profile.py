@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame
 from skymart.functions.csv_text import is_missing, is_number, number_value, unquoted
 from skymart.functions.dates import real_day
 from skymart.functions.numbers import percentage
-from skymart.operators.csv_records import (
-    IS_ROW,
-    TRIMMED_NAMES,
-    fields_at_positions,
-    file_headers,
-    positions_of,
-    split_lines,
-)
+from skymart.operators.csv_records import IS_ROW, fields_at_positions, file_headers, positions_of, split_lines
 from skymart.operators.relational import summarise
 
-_HEADER_NAMES = "coalesce(names, array())"
-_PADDED_NAMES = f"filter({_HEADER_NAMES}, name -> name <> trim(name))"
+_PADDED_NAMES = "filter(written, name -> name <> trim(name))"
 _LINE_KINDS = ("empty", "broken", "short", "full", "wide")
 _VALUE_TYPES = ("integer", "decimal", "date", "text")
 
@@ -30,13 +22,13 @@ def header_audit(lines: DataFrame) -> DataFrame:
     counts = summarise(
         kinds, ["file_name"], *(f"sum(IF(line_kind = '{kind}', lines, 0)) AS {kind}_lines" for kind in _LINE_KINDS)
     )
-    named = headers.selectExpr(f"explode({TRIMMED_NAMES}) AS name").where("name <> ''")
+    named = headers.selectExpr("explode(names) AS name").where("name <> ''")
     all_names = summarise(named, [], "sort_array(collect_set(name))").scalar()
     described = headers.withColumn("all_names", all_names).selectExpr(
         "file_name",
-        f"size({_HEADER_NAMES}) AS column_count",
+        "size(names) AS column_count",
         f"{_PADDED_NAMES} AS padded_names",
-        f"array_except(all_names, coalesce({TRIMMED_NAMES}, array())) AS absent_columns",
+        "array_except(all_names, names) AS absent_columns",
     )
     return described.join(counts, "file_name")
 
@@ -45,7 +37,7 @@ def quality_issues(lines: DataFrame) -> DataFrame:
     """Seven findings for each file that has a header, each as a count out of a total."""
     headers = file_headers(lines).where("header_no IS NOT NULL")
     columns = ("FlightDate", "Cancelled", "CancellationCode", "ArrDelay", "DepDelay")
-    diversions = r"array_compact(transform(names, (name, at) -> IF(trim(name) RLIKE r'\ADiv[1-5]', at, NULL)))"
+    diversions = r"array_compact(transform(names, (name, at) -> IF(name RLIKE r'\ADiv[1-5]', at, NULL)))"
     rows = split_lines(lines, headers, *positions_of(columns), f"{diversions} AS diversions")
     picked = rows.where(IS_ROW).selectExpr(
         "file_name",
@@ -68,7 +60,7 @@ def quality_issues(lines: DataFrame) -> DataFrame:
     )
     findings = {
         "padded_names": (f"size({_PADDED_NAMES})", "size(names)"),
-        "unnamed_columns": ("size(filter(names, name -> trim(name) = ''))", "size(names)"),
+        "unnamed_columns": ("size(filter(names, name -> name = ''))", "size(names)"),
         "diversion_nulls": ("diversion_nulls", "diversion_cells"),
         "code_null_when_flown": ("code_nulls", "flown"),
         "arr_delay_null_when_cancelled": ("arr_delay_nulls", "cancelled"),
@@ -87,7 +79,7 @@ def quality_issues(lines: DataFrame) -> DataFrame:
 
 def _header_columns(headers: DataFrame, nameless: str) -> DataFrame:
     """One row per file and column, with the position of the first header field of that name."""
-    labels = f"transform(names, (name, at) -> IF(trim(name) = '', {nameless}, trim(name)))"
+    labels = f"transform(names, (name, at) -> IF(name = '', {nameless}, name))"
     return (
         headers.selectExpr("file_name", f"{labels} AS labels")
         .selectExpr("*", "posexplode(labels) AS (position, column_name)")

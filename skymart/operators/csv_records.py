@@ -15,7 +15,6 @@ from skymart.model import FLAGS, MEASURES, SOURCE_COLUMNS, raw_name
 from skymart.operators.relational import lookup, materialise, spread, summarise, with_costly_column
 
 LINE_IDENTITY = ("file_name", "line_no")
-TRIMMED_NAMES = "transform(names, name -> trim(name))"
 IS_ROW = "line_kind IN ('short', 'full')"
 IS_REJECTED = "line_kind IN ('broken', 'wide')"
 
@@ -31,10 +30,11 @@ _LINE_KIND = """
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the position and the untrimmed ``names`` of its first well-formed, non-empty line.
+    """One row per file with the position of its header, the names as ``written`` there, and the trimmed ``names``.
 
-    Both are null for a file without such a line. Line 1 is tried first, which Parquet finds without reading the other
-    texts; only files that begin with something else are searched in full.
+    The header is the first well-formed, non-empty line; a file without one has a null position and no names. Line 1
+    is tried first, which Parquet finds without reading the other texts. Only files that begin with something else are
+    searched in full.
     """
     candidate = f"nvl2({split_fields('line_text')}, struct(line_no, line_text), NULL) AS header"
     openings = lines.where("line_no <= 1").selectExpr("file_name", candidate)
@@ -43,17 +43,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     if not unresolved.isEmpty():
         searched = lookup(lines, unresolved, ["file_name"], "left_semi")
         found = _earliest(found.union(searched.selectExpr("file_name", candidate)))
-    names = f"transform({split_fields('header.line_text')}, field -> {unquoted('field')})"
-    return found.selectExpr("file_name", "header.line_no AS header_no", f"{names} AS names")
+    written = f"coalesce(transform({split_fields('header.line_text')}, field -> {unquoted('field')}), array())"
+    headers = found.selectExpr("file_name", "header.line_no AS header_no", f"{written} AS written")
+    return headers.selectExpr("*", "transform(written, name -> trim(name)) AS names")
 
 
 def _earliest(candidates: DataFrame) -> DataFrame:
     return materialise(summarise(candidates, ["file_name"], "min(header) AS header"))
 
 
-def positions_of(wanted: Sequence[str], names: str = TRIMMED_NAMES) -> list[str]:
+def positions_of(wanted: Sequence[str]) -> list[str]:
     """For a header, ``NAME_at`` for each wanted name: the zero-based position of its first field, or -1."""
-    return [f"coalesce(int(array_position({names}, '{name}')), 0) - 1 AS {name}_at" for name in wanted]
+    return [f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in wanted]
 
 
 def fields_at_positions(wanted: Sequence[str]) -> list[str]:
@@ -77,11 +78,9 @@ def parse_flights(lines: DataFrame, headers: DataFrame, *, ignore_case: bool = F
     """
     columns = [name.lower() for name in SOURCE_COLUMNS]
     if ignore_case:
-        positions = positions_of(columns, "transform(names, name -> lower(trim(name)))")
-    else:
-        positions = positions_of(SOURCE_COLUMNS)
+        headers = headers.selectExpr("* EXCEPT (names)", "transform(names, name -> lower(name)) AS names")
     picked = (
-        split_lines(lines, headers, *positions)
+        split_lines(lines, headers, *positions_of(columns if ignore_case else SOURCE_COLUMNS))
         .where("line_kind NOT IN ('empty', 'header')")
         .selectExpr("* EXCEPT (fields)", f"IF({IS_ROW}, fields, array()) AS fields")
         .selectExpr(*LINE_IDENTITY, "line_kind", "line_text", *fields_at_positions(columns))

@@ -11,8 +11,10 @@ from skymart.sources import scratch
 
 # The most bytes, as stored, that a table may have to be sent to every executor.
 BROADCAST_BYTES = 8 << 20
-# How many tasks share each key of a join that can't be broadcast. Adaptive execution splits hot ones further.
+# Into how many parts a salt cuts each key. Adaptive execution splits parts that are still too large.
 SALTS = 16
+# Rows are salted by the task that read them. That parts even identical rows, and a retried task salts them alike.
+SALT = f"spark_partition_id() % {SALTS} AS _salt"
 SPLIT_BYTES = 128 << 20
 
 
@@ -61,7 +63,7 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     """Join to a table of known size: by broadcast if it is small, or else by a salted shuffle."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.selectExpr("*", f"spark_partition_id() % {SALTS} AS _salt")
+    salted = rows.selectExpr("*", SALT)
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skymart.model import ARCHIVES, FACTS, FLAGS, KEY_COLUMNS, MONTH, RAW
+from skymart.model import ARCHIVES, FACTS, FLAGS, KEY_COLUMNS, RAW
 from skymart.queries.raw_flights import FACT_KEY_LOOKUP_SQL
 from skymart.queries.shared import DATED_RAW, month_sql
 from skymart.sources.scratch import new_folder
@@ -85,7 +85,7 @@ def stream_cancellation_alerts(
     """Keep the airport days with mass cancellations current while raw flights arrive, and return them."""
     root = output_dir or new_folder(spark, "alert-stream")
     query = monitors.track_cancellation_alerts(TableFolder(spark, data_dir).stream(RAW, files_per_batch), root)
-    return _caught_up(spark, query, root, monitors.ALERTS).drop(MONTH)
+    return _caught_up(spark, query, root, monitors.ALERTS)
 
 
 STREAM_CANCELLATION_ALERTS_SQL = f"""

@@ -6,7 +6,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +71,7 @@ class Database:
     def is_postgres(self) -> bool:
         return self.url.startswith("jdbc:postgresql:")
 
-    def table_statements(self, window: model.Period) -> list[str]:
+    def table_statements(self, months: Iterable[date]) -> list[str]:
         """The bare tables. Keys and indexes would slow every insert, so they come after the data."""
         statements = []
         for table in COLUMN_TYPES:
@@ -79,7 +79,7 @@ class Database:
             columns = ", ".join(f"{name} {kind}{'' if name in NULLABLE else ' NOT NULL'}" for name, kind in types)
             ranged = " PARTITION BY RANGE (flight_date)" if self.is_postgres and table == model.FACTS else ""
             statements.append(f"CREATE TABLE {self.schema}.{table} ({columns}){ranged}")
-        for month in window.months() if self.is_postgres else ():
+        for month in months if self.is_postgres else ():
             following = model.Period.month_of(month).last + timedelta(days=1)
             statements.append(
                 f"CREATE TABLE {self.schema}.{model.partition_name(month)} PARTITION OF {self.schema}.{model.FACTS}"

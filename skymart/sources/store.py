@@ -56,6 +56,10 @@ class TableStore:
         """The folders that hold the table now, relative to ``ROOT/table``."""
         return list(self._tables[table]["folders"]) if self.has(table) else []
 
+    def months(self, table: str) -> list[date]:
+        """The months that a monthly table has rows for, in order."""
+        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders(table)})
+
     def fingerprint(self, table: str) -> str:
         """A text that changes whenever the table does."""
         return " ".join(self.folders(table))

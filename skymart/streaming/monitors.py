@@ -7,16 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skymart.analytics.airports import IS_DISRUPTED
 from skymart.analytics.dashboard import KPIS
+from skymart.functions.aggregates import FLIGHTS
+from skymart.functions.dates import is_one_of
 from skymart.model import AIRLINE_CODE, AIRLINE_NAME, FLIGHT_NUMBER, MONTH
 from skymart.operators.cleaning import dated
-from skymart.operators.months import clustered_by_month, in_months, months_of, with_month
+from skymart.operators.months import clustered_by_month, in_months, with_month
 from skymart.operators.relational import summarise
+from skymart.session import run_together
 from skymart.sources.store import TableStore
 from skymart.streaming.sink import keep_current, write_stream
 
 MONTHLY_KPIS = "monthly_kpis"
 CURRENT_AIRLINES = "current_airlines"
-SEEN_FLIGHTS = "seen_flights"
+SIGHTINGS = "flight_sightings"
 ALERTS = "cancellation_alerts"
 MIN_CANCELLATIONS = 2
 
@@ -45,25 +48,25 @@ def track_airlines(raw: DataFrame, root: str, interval: str | None = None) -> St
 def track_cancellation_alerts(raw: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table of the airport days with mass cancellations, counting a redelivered flight once.
 
-    Any flight may come again at any time, so the state has a row for every flight ever seen. That is too much for a
-    state store, so it is a table by month, and a batch reads and rewrites only the months that it touches.
+    Any flight may come again at any time, so every flight ever seen must be remembered. That is too much for a state
+    store, so sightings are appended to a table by month and date, and a batch counts again only the days it touches.
     """
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        sightings, months = batch, months_of(batch)
-        if store.has(SEEN_FLIGHTS):
-            sightings = batch.unionByName(in_months(store.read(SEEN_FLIGHTS), months).drop(MONTH))
-        flights = summarise(sightings, _FLIGHT, "bool_or(cancelled) AS cancelled")
-        store.replace_months(SEEN_FLIGHTS, clustered_by_month(flights), months)
-
-        days = summarise(
-            in_months(store.read(SEEN_FLIGHTS), months),
-            ["origin", "flight_date"],
-            "count(*) AS flights",
-            "count_if(cancelled) AS cancellations",
+        # The list of days is bounded by the calendar, not by the data.
+        days, _ = run_together(
+            store.spark,
+            lambda: [row.flight_date for row in batch.select("flight_date").distinct().collect()],
+            lambda: store.append(SIGHTINGS, clustered_by_month(batch, "flight_date"), monthly=True),
         )
-        alerts = days.where(f"cancellations >= {MIN_CANCELLATIONS} AND {IS_DISRUPTED}")
-        store.replace_months(ALERTS, clustered_by_month(alerts), months)
+        touched = is_one_of("flight_date", days)
+        sightings = in_months(store.read(SIGHTINGS), {day.replace(day=1) for day in days}).where(touched)
+        flights = summarise(sightings, _FLIGHT, "bool_or(cancelled) AS cancelled")
+        counts = summarise(flights, ["origin", "flight_date"], FLIGHTS, "count_if(cancelled) AS cancellations")
+        alerts = counts.where(f"cancellations >= {MIN_CANCELLATIONS} AND {IS_DISRUPTED}")
+        if store.has(ALERTS):
+            alerts = alerts.union(store.read(ALERTS).where(f"NOT {touched}")).hint("rebalance")
+        store.replace(ALERTS, alerts)
 
     identified = dated(raw).dropna(subset=list(_FLIGHT)).selectExpr(*_FLIGHT, "cancelled <=> 1 AS cancelled")
     return write_stream(identified, root, update, interval)

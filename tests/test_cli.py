@@ -26,6 +26,8 @@ def test_each_stage_runs_alone_and_the_warehouse_answers_queries(spark, tmp_path
     assert main([*query, "--save", str(tmp_path / "answer")]) == 0
     answer = pq.read_table(tmp_path / "answer").to_pylist()
     assert answer == [{"nombre_aerolinea": "Quill Air", "avg_arr_delay": 5.0, "delay_rank": 1}]
+    assert main(["sql", workspace, "SELECT max(nombre_dia) FROM dw.dim_tiempo"]) == 0
+    assert "Wednesday" in capsys.readouterr().out
 
 
 def test_mistakes_end_in_a_message_and_a_failure_code(spark, tmp_path, capsys):

@@ -16,12 +16,16 @@ from tests.builders import DIMENSIONS, fact_row, frame
 from tests.compare import assert_same_rows
 
 
-def test_published_tables_hold_the_rows_and_enforce_their_keys(spark, tmp_path):
-    warehouse = TableStore(spark, str(tmp_path / "store"))
+@pytest.fixture(scope="module")
+def warehouse(spark, tmp_path_factory):
+    store = TableStore(spark, str(tmp_path_factory.mktemp("store")))
     facts = frame(spark, model.FACTS, [fact_row(1, arr_delay=-0.5), fact_row(2, cancellation_code="B")])
-    adopt(facts, {name: frame(spark, name, rows) for name, rows in DIMENSIONS.items()}, warehouse)
-    database = embedded_database(spark, str(tmp_path))
+    adopt(facts, {name: frame(spark, name, rows) for name, rows in DIMENSIONS.items()}, store)
+    return store
+
 
+def test_published_tables_hold_the_rows_and_enforce_their_keys(spark, warehouse, tmp_path):
+    database = embedded_database(spark, str(tmp_path))
     publish(warehouse, database)
     with pytest.raises(SkymartError, match="already has"):
         publish(warehouse, database)
@@ -37,9 +41,21 @@ def test_published_tables_hold_the_rows_and_enforce_their_keys(spark, tmp_path):
         database.execute(spark, ["UPDATE dw.fact_vuelo SET destino_sk = 77"])
 
 
+def test_rows_that_a_retried_task_inserted_twice_are_repaired(spark, warehouse, tmp_path, monkeypatch):
+    insert, retried = Database.insert, {model.AIRLINES, model.FACTS}
+
+    def insert_with_a_retry(database, table, rows):
+        insert(database, table, rows.union(rows.limit(1)) if table in retried else rows)
+        retried.discard(table)
+
+    monkeypatch.setattr(Database, "insert", insert_with_a_retry)
+    counts = publish(warehouse, embedded_database(spark, str(tmp_path))).collect()
+    assert {(model.AIRLINES, "table", 4), (model.FACTS, "table", 2)} <= set(counts)
+
+
 def test_postgres_gets_monthly_partitions_and_lean_indexes():
     database = Database("jdbc:postgresql:made_up", schema="flights")
-    tables = database.table_statements(model.Period(date(2023, 11, 1), date(2023, 12, 31)))
+    tables = database.table_statements([date(2023, 11, 1), date(2023, 12, 1)])
     assert tables[3].endswith("PARTITION BY RANGE (flight_date)")
     assert tables[-1] == (
         "CREATE TABLE flights.fact_vuelo_2023_12 PARTITION OF flights.fact_vuelo"

@@ -15,6 +15,8 @@ from skymart.queries import airports, dashboard, delays, raw_flights
 from skymart.queries.catalog import sql_for
 from skymart.sources.store import TableStore
 from skymart.sources.tables import TableFolder, read_dimensions
+from skymart.sources.views import register_views
+from tests.builders import DIMENSIONS, fact_row, frame
 from tests.compare import assert_matches_sql
 
 
@@ -59,6 +61,24 @@ def test_stored_facts_are_read_once_and_only_in_the_months_needed(spark, warehou
     assert_matches_sql(result, sql_for(query), sample_dir)
 
 
+def test_sql_on_the_views_never_opens_the_months_outside_its_dates(spark, tmp_path):
+    days = [date(2023, 1, 31), date(2023, 2, 1), date(2023, 2, 28), date(2023, 3, 31)]
+    facts = frame(spark, model.FACTS, [fact_row(key, day) for key, day in enumerate(days)])
+    warehouse = TableStore(spark, str(tmp_path))
+    adopt(facts, {name: frame(spark, name, rows) for name, rows in DIMENSIONS.items()}, warehouse)
+    register_views(warehouse)
+    assert spark.sql("SELECT * FROM fact_vuelo").count() == 4
+
+    # These files are damaged on purpose: the query fails if it opens one.
+    for path in tmp_path.glob("fact_vuelo/*/flight_month=2023-0[13]-01/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    february = """
+        SELECT a.nombre_aerolinea, count(*) FROM dw.fact_vuelo f JOIN dw.dim_aerolinea a USING (aerolinea_sk)
+        WHERE f.flight_date BETWEEN '2023-02-01' AND '2023-02-28' GROUP BY 1
+    """
+    assert spark.sql(february).collect() == [("Quill Air", 2)]
+
+
 def test_scans_take_only_their_columns_and_push_their_filters(spark, warehouse_dir):
     ranking = fact_scan(delays.top_airlines_by_delay(spark, warehouse_dir))
     assert list(ranking.requiredSchema().fieldNames()) == ["aerolinea_sk", "arr_delay"]
