@@ -19,6 +19,7 @@ from skymart.functions.aggregates import (
     pooled_mean,
     totals,
 )
+from skymart.functions.reshape import stacked
 from skymart.model import CAUSES, MONTH
 from skymart.operators.months import with_month
 from skymart.operators.relational import summarise
@@ -65,10 +66,9 @@ def monthly_trend(facts: DataFrame, days: DataFrame) -> DataFrame:
 def cause_means(facts: DataFrame, days: DataFrame, selection: Selection = None) -> DataFrame:
     """Mean minutes per flight for each quarter, years pooled, and each charted cause."""
     daily = _daily_totals(facts, days, selection, *totals(*CHARTED_CAUSES))
-    stacked = ", ".join(f"'{cause}', {order}, {cause}" for order, cause in enumerate(CHARTED_CAUSES, 1))
-    return summarise(daily, ["quarter(fecha) AS trimestre"], *_CAUSE_MEANS).selectExpr(
-        "trimestre", f"stack({len(CHARTED_CAUSES)}, {stacked}) AS (cause, cause_order, avg_minutes)"
-    )
+    bars = [(f"'{cause}'", order, cause) for order, cause in enumerate(CHARTED_CAUSES, 1)]
+    means = summarise(daily, ["quarter(fecha) AS trimestre"], *_CAUSE_MEANS)
+    return means.selectExpr("trimestre", stacked(["cause", "cause_order", "avg_minutes"], bars))
 
 
 def cause_shares(facts: DataFrame, days: DataFrame, selection: Selection = None) -> DataFrame:
@@ -98,14 +98,13 @@ def all_sheets(facts: DataFrame, days: DataFrame, airlines: DataFrame, selection
     one_quarter = len({(month - 1) // 3 for _, month in selection or ()}) == 1
     quarter = "''" if one_quarter else "concat('Q', quarter(fecha), ' ')"
     selected = _is_selected(selection)
-    bars = cells.selectExpr(
-        "*",
-        f"""
-        stack(4, 'trend', date_format(fecha, 'yyyy-MM'), 'kpi', IF({selected}, '', NULL),
-                 'airline', IF({selected}, nombre_aerolinea, NULL), 'causes', IF({selected}, {quarter}, NULL))
-        AS (sheet, bar)
-        """,
-    ).where("bar IS NOT NULL")
+    places = [
+        ("'trend'", "date_format(fecha, 'yyyy-MM')"),
+        ("'kpi'", f"IF({selected}, '', NULL)"),
+        ("'airline'", f"IF({selected}, nombre_aerolinea, NULL)"),
+        ("'causes'", f"IF({selected}, {quarter}, NULL)"),
+    ]
+    bars = cells.selectExpr("*", stacked(["sheet", "bar"], places)).where("bar IS NOT NULL")
     always = "array('kpi', 'causes')" if one_quarter else "array('kpi')"
     empty_bars = facts.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode({always}) AS sheet", "'' AS bar")
     figures = summarise(bars.unionByName(empty_bars, True), ["sheet", "bar"], *POOLED_KPIS, *_CAUSE_MEANS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skymart.functions.numbers import is_finite
+from skymart.functions.reshape import stacked
 from skymart.operators.cleaning import dated
 from skymart.operators.relational import lookup, materialise, summarise
 
@@ -83,20 +84,17 @@ def attribute_delay(raw: DataFrame) -> DataFrame:
         delayed = lookup(delayed, at_end, [end, "flight_date"], "left")
     outbound = "air_traffic * coalesce(try_divide(origin_congestion, origin_congestion + dest_congestion), 0)"
     shared = delayed.selectExpr("*", f"{outbound} AS outbound", f"air_traffic - {outbound} AS inbound")
-    charges = shared.selectExpr(
-        "amplification",
-        """
-        stack(8, origin, 'carrier', 'direct', carrier,
-                 origin, 'weather', 'direct', weather,
-                 origin, 'security', 'direct', security,
-                 origin, 'weather', 'air_traffic', outbound * origin_weather,
-                 origin, 'congestion', 'air_traffic', outbound * (1 - origin_weather),
-                 dest, 'weather', 'air_traffic', inbound * dest_weather,
-                 dest, 'congestion', 'air_traffic', inbound * (1 - dest_weather),
-                 origin, 'untraced', 'knock_on', IF(follows, 0D, inherited))
-        AS (airport, first_cause, way, minutes)
-        """,
-    )
+    parts = [
+        ("origin", "'carrier'", "'direct'", "carrier"),
+        ("origin", "'weather'", "'direct'", "weather"),
+        ("origin", "'security'", "'direct'", "security"),
+        ("origin", "'weather'", "'air_traffic'", "outbound * origin_weather"),
+        ("origin", "'congestion'", "'air_traffic'", "outbound * (1 - origin_weather)"),
+        ("dest", "'weather'", "'air_traffic'", "inbound * dest_weather"),
+        ("dest", "'congestion'", "'air_traffic'", "inbound * (1 - dest_weather)"),
+        ("origin", "'untraced'", "'knock_on'", "IF(follows, 0D, inherited)"),
+    ]
+    charges = shared.selectExpr("amplification", stacked(["airport", "first_cause", "way", "minutes"], parts))
     return summarise(
         charges.where("minutes > 0"),
         ["airport", "first_cause"],

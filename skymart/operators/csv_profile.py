@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from skymart.functions.csv_text import is_missing, is_number, number_value, unquoted
 from skymart.functions.dates import real_day
 from skymart.functions.numbers import percentage
+from skymart.functions.reshape import stacked
 from skymart.operators.csv_records import IS_ROW, fields_at_positions, file_headers, positions_of, split_lines
 from skymart.operators.relational import summarise
 
@@ -67,12 +68,10 @@ def quality_issues(lines: DataFrame) -> DataFrame:
         "dep_delay_null_when_cancelled": ("dep_delay_nulls", "cancelled"),
         "bad_dates": ("bad_dates", "rows"),
     }
-    stacked = ", ".join(
-        f"'{issue}', coalesce({affected}, 0L), coalesce({total}, 0L)" for issue, (affected, total) in findings.items()
-    )
+    issues = [(f"'{issue}'", *(f"coalesce({count}, 0L)" for count in pair)) for issue, pair in findings.items()]
     return (
         headers.join(counts, "file_name", "left")
-        .selectExpr("file_name", f"stack({len(findings)}, {stacked}) AS (issue, affected, total)")
+        .selectExpr("file_name", stacked(["issue", "affected", "total"], issues))
         .selectExpr("*", f"{percentage('affected', 'total')} AS pct")
     )
 

@@ -11,20 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skymart.functions.dates import calendar_attributes
+from skymart.functions.reshape import stacked
 from skymart.model import AIRLINE_CODE, AIRLINE_NAME, AIRPORT_ATTRIBUTES, MAX_LENGTH
 from skymart.operators.cleaning import dated
 from skymart.operators.numbering import number_entries
 from skymart.operators.relational import lookup, materialise, summarise
 
 RAW_ORDER = ("row_seq",)
-AIRLINE_COLUMNS = ("aerolinea_sk", "iata_code", "nombre_aerolinea")
 AIRPORT_COLUMNS = ("aeropuerto_sk", "iata_code", *AIRPORT_ATTRIBUTES)
 
-# A flight sights two airports. Role 0, the origin, ranks before role 1, the destination.
-_BOTH_ENDS = f"""
-    stack(2, 0, origin, origincityname, originstate, originstatename, 1, dest, destcityname, deststate, deststatename)
-    AS (role, iata_code, {', '.join(AIRPORT_ATTRIBUTES)})
-"""
+# The raw code, city, state code and state name of each end of a flight.
+_ORIGIN = ("origin", "origincityname", "originstate", "originstatename")
+_DESTINATION = ("dest", "destcityname", "deststate", "deststatename")
 
 
 def is_usable(text: str, column: str) -> str:
@@ -66,7 +64,8 @@ def airlines_seen(flights: DataFrame, order: Sequence[str] = RAW_ORDER) -> DataF
 def airports_seen(flights: DataFrame, order: Sequence[str] = RAW_ORDER) -> DataFrame:
     """Each airport code with the attributes and the position of its first sighting, origins before destinations."""
     *coarse, fine = order
-    sightings = dated(flights).selectExpr(*order, _BOTH_ENDS).where("iata_code IS NOT NULL")
+    both_ends = stacked(["role", "iata_code", *AIRPORT_ATTRIBUTES], [(0, *_ORIGIN), (1, *_DESTINATION)])
+    sightings = dated(flights).selectExpr(*order, both_ends).where("iata_code IS NOT NULL")
     spellings = summarise(sightings, ["iata_code", *AIRPORT_ATTRIBUTES, "role", *coarse], f"min({fine}) AS first_at")
     position = f"struct({', '.join(['role', *coarse, 'first_at'])})"
     return summarise(
@@ -147,8 +146,8 @@ def limit_violations(flights: DataFrame) -> DataFrame:
     """The values of the airline and airport dimensions of these flights that the warehouse's columns would refuse."""
 
     def lengths(seen: DataFrame, dimension: str, *columns: str) -> DataFrame:
-        stacked = ", ".join(f"'{name}', length({name}), {MAX_LENGTH[name]}" for name in columns)
-        unpivoted = f"stack({len(columns)}, {stacked}) AS (column_name, value_length, max_length)"
+        limits = [(f"'{name}'", f"length({name})", MAX_LENGTH[name]) for name in columns]
+        unpivoted = stacked(["column_name", "value_length", "max_length"], limits)
         return seen.selectExpr(f"'{dimension}' AS dimension", "iata_code", unpivoted)
 
     airlines = lengths(airlines_seen(flights), "airline", "iata_code", "nombre_aerolinea")
@@ -161,29 +160,23 @@ def limit_violations(flights: DataFrame) -> DataFrame:
 
 def attribute_conflicts(raw: DataFrame) -> DataFrame:
     """Every value of each airline or airport attribute that was delivered with two or more values."""
-    sightings = dated(raw).selectExpr(
-        "row_seq",
-        f"""
-        stack(3, true, {AIRLINE_CODE}, {AIRLINE_NAME}, NULL, NULL,
-                 false, origin, origincityname, originstate, originstatename,
-                 false, dest, destcityname, deststate, deststatename)
-        AS (is_airline, iata_code, label, state_code, state_name)
-        """,
-    )
+    parties = [("true", AIRLINE_CODE, AIRLINE_NAME, "NULL", "NULL"), ("false", *_ORIGIN), ("false", *_DESTINATION)]
+    described = ["is_airline", "iata_code", "label", "state_code", "state_name"]
+    sightings = dated(raw).selectExpr("row_seq", stacked(described, parties))
     spellings = summarise(
         sightings.where("iata_code IS NOT NULL"),
-        ["is_airline", "iata_code", "label", "state_code", "state_name"],
+        described,
         "count(*) AS sightings",
         "min(row_seq) AS first_row_seq",
         "max(row_seq) AS last_row_seq",
     )
+    named = [
+        ("IF(is_airline, 'name', 'city')", "label"),
+        ("'state_code'", "state_code"),
+        ("'state_name'", "state_name"),
+    ]
     attributes = spellings.selectExpr(
-        "*",
-        "IF(is_airline, 'airline', 'airport') AS dimension",
-        """
-        stack(3, IF(is_airline, 'name', 'city'), label, 'state_code', state_code, 'state_name', state_name)
-        AS (attribute, attribute_value)
-        """,
+        "*", "IF(is_airline, 'airline', 'airport') AS dimension", stacked(["attribute", "attribute_value"], named)
     )
     attribute = ["dimension", "iata_code", "attribute"]
     values = materialise(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skymart.functions.dates import is_one_of, month_of
 from skymart.model import FACTS, MONTH, Period
-from skymart.operators.relational import SALT, summarise
+from skymart.operators.relational import gathered, summarise
 
 # Files sorted like this let Parquet's minimum and maximum statistics skip to one day and airline.
 LOOKUP_ORDER = ("flight_date", "aerolinea_sk")
@@ -21,14 +21,9 @@ def with_month(facts: DataFrame) -> DataFrame:
     return facts if MONTH in facts.columns else facts.selectExpr("*", f"{month_of('flight_date')} AS {MONTH}")
 
 
-def gathered_by_month(facts: DataFrame) -> DataFrame:
-    """Shuffle rows so that small months share a task, and a large one is cut into tasks of a good file's size."""
-    return with_month(facts).selectExpr("*", SALT).hint("rebalance", MONTH, "_salt").drop("_salt")
-
-
 def clustered_by_month(facts: DataFrame, *order: str) -> DataFrame:
     """Arrange rows for a write by month, each file sorted by the ``order`` columns."""
-    return gathered_by_month(facts).sortWithinPartitions(MONTH, *order)
+    return gathered(with_month(facts), MONTH).sortWithinPartitions(MONTH, *order)
 
 
 def in_period(facts: DataFrame, period: Period) -> DataFrame:

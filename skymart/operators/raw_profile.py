@@ -7,8 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skymart.functions.dates import month_in_file_name
-from skymart.functions.numbers import percentage
-from skymart.model import AIRLINE_CODE, DELIVERY_COLUMNS, FLIGHT_KEY, FLIGHT_NUMBER, LOAD_WINDOW, MEASURES, Period, raw_name
+from skymart.functions.numbers import nan_as_null, percentage
+from skymart.functions.reshape import stacked
+from skymart.model import (
+    AIRLINE_CODE,
+    DELIVERY_COLUMNS,
+    FLIGHT_KEY,
+    FLIGHT_NUMBER,
+    LOAD_WINDOW,
+    MEASURES,
+    Period,
+    raw_name,
+)
 from skymart.operators.cleaning import DROP_REASON, DROP_REASONS, with_flight_date
 from skymart.operators.numbering import number_entries
 from skymart.operators.relational import lookup, summarise
@@ -34,10 +44,10 @@ def file_manifest(raw: DataFrame) -> DataFrame:
 def missing_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """In one pass, ``row_count`` and ``null_count`` for each group and ``column_name``. NaN counts as missing."""
     numeric = {name for name, kind in rows.dtypes if kind in ("float", "double")}
-    filled = [f"count({f'nanvl({name}, NULL)' if name in numeric else name}) AS {name}_filled" for name in columns]
-    stacked = ", ".join(f"'{name}', row_count, row_count - {name}_filled" for name in columns)
+    filled = [f"count({nan_as_null(name) if name in numeric else name}) AS {name}_filled" for name in columns]
+    counts = [(f"'{name}'", "row_count", f"row_count - {name}_filled") for name in columns]
     counted = summarise(rows, by, "count(*) AS row_count", *filled)
-    return counted.selectExpr(*by, f"stack({len(columns)}, {stacked}) AS (column_name, row_count, null_count)")
+    return counted.selectExpr(*by, stacked(["column_name", "row_count", "null_count"], counts))
 
 
 def missing_by_flight_status(raw: DataFrame) -> DataFrame:

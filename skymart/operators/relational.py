@@ -11,11 +11,12 @@ from skymart.sources import scratch
 
 # The most bytes, as stored, that a table may have to be sent to every executor.
 BROADCAST_BYTES = 8 << 20
+# About as much input as Spark gives to one task.
+SPLIT_BYTES = 128 << 20
 # Into how many parts a salt cuts each key. Adaptive execution splits parts that are still too large.
 SALTS = 16
 # Rows are salted by the task that read them. That parts even identical rows, and a retried task salts them alike.
-SALT = f"spark_partition_id() % {SALTS} AS _salt"
-SPLIT_BYTES = 128 << 20
+_SALT = f"spark_partition_id() % {SALTS} AS _salt"
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -31,13 +32,15 @@ def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The optimizer's figure for the size of the rows, which it derives from the sizes of the files behind them."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast, going by the optimizer's figure from the sizes of the files behind them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
 
 
-def is_small(rows: DataFrame) -> bool:
-    return planned_bytes(rows) <= BROADCAST_BYTES
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that the rows are computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -63,9 +66,19 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     """Join to a table of known size: by broadcast if it is small, or else by a salted shuffle."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.selectExpr("*", SALT)
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return rows.selectExpr("*", _SALT).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows for a write by ``key``: light keys share a task, and a heavy one is cut into many.
+
+    A little input is dealt out over all cores instead, since opening the files is then most of the work.
+    """
+    salted = rows.selectExpr("*", _SALT)
+    if _input_bytes(rows) < SPLIT_BYTES:
+        return salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, key, "_salt").drop("_salt")
+    return salted.hint("rebalance", key, "_salt").drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -74,6 +87,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Large inputs already have enough splits and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if planned_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
+    if _input_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, *keys)
     return rows

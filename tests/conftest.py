@@ -59,6 +59,7 @@ def data_dir(request) -> str:
 def nothing_is_small(spark, monkeypatch):
     """Make every size check fail and keep shuffles in many pieces, as they would be on huge tables."""
     monkeypatch.setattr(relational, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(relational, "SPLIT_BYTES", -1)
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import itertools
 import re
 import zipfile
 from collections import defaultdict
@@ -88,7 +89,8 @@ def test_extraction_writes_the_winning_members_unchanged(spark, data_dir, tmp_pa
     records = Workspace(spark, str(tmp_path)).extraction()
     stored = {row.file_name: winners[row.csv_name][1] for row in records.read(extract.MANIFEST).collect()}
     assert {path.name: path.read_bytes() for path in (tmp_path / "csv").iterdir()} == stored
-    unreadable = {row["archive_name"] for row in read_rows(data_dir, model.ARCHIVES) if csv_members(row["payload"]) is None}
+    archives = read_rows(data_dir, model.ARCHIVES)
+    unreadable = {row["archive_name"] for row in archives if csv_members(row["payload"]) is None}
     assert {row.archive_name for row in records.read(extract.UNREADABLE).collect()} == unreadable
 
 
@@ -96,7 +98,8 @@ def test_extraction_resumes_and_follows_a_new_winner(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
 
     def files_written(*archives):
-        return extract.extract(frame(spark, model.ARCHIVES, archives), workspace.csv_folder, workspace.extraction()).files_written
+        report = extract.extract(frame(spark, model.ARCHIVES, archives), workspace.csv_folder, workspace.extraction())
+        return report.files_written
 
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "one.csv").write_text("1")
@@ -111,11 +114,11 @@ def test_extraction_resumes_and_follows_a_new_winner(spark, tmp_path):
 
 def test_month_coverage(spark, data_dir):
     archives, expected = read_rows(data_dir, model.ARCHIVES), []
-    for month in model.LOAD_WINDOW.months():
-        own = [csv_members(row["payload"]) for row in archives if (row["anio"], row["mes"]) == (month.year, month.month)]
+    for month in itertools.product((2023, 2024), range(1, 13)):
+        own = [csv_members(row["payload"]) for row in archives if (row["anio"], row["mes"]) == month]
         failed, members = own.count(None), sum(len(found or ()) for found in own)
         status = "missing" if not own else "failed" if failed == len(own) else "ok" if members else "empty"
-        expected.append((month.year, month.month, len(own), failed, members, status))
+        expected.append((*month, len(own), failed, members, status))
     assert_same_rows(source_files.extract_month_coverage(spark, data_dir).collect(), expected)
 
 

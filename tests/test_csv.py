@@ -51,13 +51,15 @@ def csv_folder(tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "f_2023_10.csv").write_text(
-        "FlightDate,IATA_Code_Marketing_Airline,Marketing_Airline_Network,Origin ,Dest,DestCityName,Cancelled,Diverted,\n"
+        "FlightDate,IATA_Code_Marketing_Airline,Marketing_Airline_Network,"
+        "Origin ,Dest,DestCityName,Cancelled,Diverted,\n"
         '2023-10-01,Q1,Old Name,ZBB,ZAA,"Seen, as destination",0.00,0.00,\n'
         "2023-10-02,Q2,Second,ZBB,ZCC,Cedar,2.00,0.00,\n"
         '2023-10-03,"cut off\n'
     )
     (folder / "f_2023_2.csv").write_text(
-        "Diverted,Cancelled,Dest,OriginCityName,Origin,Marketing_Airline_Network,IATA_Code_Marketing_Airline,FlightDate\n"
+        "Diverted,Cancelled,Dest,OriginCityName,Origin,"
+        "Marketing_Airline_Network,IATA_Code_Marketing_Airline,FlightDate\n"
         "0,1,ZBB,Alder,ZAA,New Name,Q1,2023-02-04\n"
         "0,0,ZBB,Alder,ZAA,Ignored,Q1,2023-02-30\n"
         "0,0,ZBB,Alder,ZAA,Ignored,Q1,2023-02-04,too wide\n"

@@ -46,7 +46,8 @@ def test_arrival_delay_beats_the_baseline_and_the_saved_model_scores_alike(spark
     assert store.notes[QUALITY] == pytest.approx({"rmse": error, "baseline_rmse": baseline})
 
     at_take_off = read_table(spark, sample_dir, model.FACTS).drop("arr_delay", "air_time", "taxi_in", *model.CAUSES)
-    again = dict(arrival_delay.score(load_model(store), at_take_off).select("flight_sk", "predicted_arr_delay").collect())
+    rescored = arrival_delay.score(load_model(store), at_take_off)
+    again = dict(rescored.select("flight_sk", "predicted_arr_delay").collect())
     assert all(again[row.flight_sk] == row.predicted_arr_delay for row in scored)
 
 

@@ -99,7 +99,7 @@ def expected_attribution(raw):
     for legs in days:
         carried, position = Counter(), None
         for leg in legs:
-            own = Counter({(leg["origin"], cause): leg[f"{cause}delay"] for cause in ("carrier", "weather", "security")})
+            own = Counter({(leg["origin"], kind): leg[f"{kind}delay"] for kind in ("carrier", "weather", "security")})
             ends = [(leg[end], leg["flightdate"]) for end in ("origin", "dest")]
             congestion = [air_traffic[end] / movements[end] for end in ends]
             for end, level in zip(ends, congestion) if leg["nasdelay"] else ():

@@ -47,7 +47,8 @@ def test_a_batch_that_was_written_but_not_published_is_not_lost(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         crash_after(patch, "replace")
         streams.stream_monthly_kpis(spark, landing, output_dir=output)
-    assert [row.total_flights for row in streams.stream_monthly_kpis(spark, landing, output_dir=output).collect()] == [2]
+    (figures,) = streams.stream_monthly_kpis(spark, landing, output_dir=output).collect()
+    assert figures.total_flights == 2
 
 
 def test_an_archive_is_taken_once_across_restarts(spark, tmp_path):
