@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from skymart.functions.aggregates import (
 )
 from skymart.functions.reshape import stacked
 from skymart.model import CAUSES, MONTH
-from skymart.operators.months import with_month
+from skymart.operators.months import in_months, with_month
 from skymart.operators.relational import summarise
 
 # The (year, month) pairs marked in the trend chart. None, or no pair, selects everything.
@@ -46,15 +47,14 @@ def _daily_totals(facts: DataFrame, days: DataFrame, selection: Selection, *aggr
     return with_day(summarise(facts, ["tiempo_sk"], *aggregates), days.where(_is_selected(selection)))
 
 
-def headline_figures(facts: DataFrame) -> DataFrame:
-    """One row with the number of flights, their mean arrival delay and the percentage cancelled."""
-    return summarise(facts, [], *KPIS)
-
+def headline_figures(facts: DataFrame, selection: Selection = None) -> DataFrame:
+    """One row with the number of flights, their mean arrival delay and the percentage cancelled.
 
-def selected_headline_figures(facts: DataFrame, days: DataFrame, selection: Selection) -> DataFrame:
-    """The headline figures of the selected months."""
-    daily = _daily_totals(facts, days, selection, FLIGHTS, CANCELLED_SUM, *totals("arr_delay"))
-    return summarise(daily, [], *POOLED_KPIS)
+    The selection goes by flight date, so of facts stored by month only the selected months are read.
+    """
+    if selection:
+        facts = in_months(facts, (date(year, month, 1) for year, month in selection))
+    return summarise(facts, [], *KPIS)
 
 
 def monthly_trend(facts: DataFrame, days: DataFrame) -> DataFrame:

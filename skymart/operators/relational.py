@@ -32,28 +32,24 @@ def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows may be broadcast, going by the optimizer's figure from the sizes of the files behind them."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= BROADCAST_BYTES
-
-
 def _input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that the rows are computed from."""
+    """The stored size of everything that the rows are computed from. An input of unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows that were selected or aggregated from their inputs may be broadcast, because the inputs might be."""
+    return _input_bytes(rows) <= BROADCAST_BYTES
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage: few as a checkpoint, many as a Parquet table."""
     return scratch.checkpoint(rows) if is_small(rows) else scratch.spill(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """The rows in a form for which ``is_small`` tells the truth.
-
-    The optimizer takes an aggregate to be as large as its input, so rows that it doesn't know to be few are written
-    out to learn their size.
-    """
+    """The rows, written out if they come from a large input, so that ``is_small`` goes by their own size."""
     return rows if is_small(rows) else scratch.spill(rows)
 
 

@@ -12,7 +12,6 @@ from skymart.queries.shared import JULY_2023, delay_sum_sql, mean_sql, month_sql
 from skymart.sources.tables import read_table, read_tables
 
 _DATED_FACTS = "fact_vuelo JOIN dim_tiempo USING (tiempo_sk)"
-_IN_JULY = "year(fecha) = 2023 AND month(fecha) = 7"
 _FIGURES = "count(flight_sk) AS total_flights, avg(arr_delay) AS avg_arr_delay, 100 * avg(cancelled) AS pct_cancelled"
 
 
@@ -26,10 +25,10 @@ DASHBOARD_KPIS_SQL = f"SELECT {_FIGURES} FROM fact_vuelo"
 
 def dashboard_selected_kpis(spark: SparkSession, data_dir: str, selection: Selection = JULY_2023) -> DataFrame:
     """The three headline figures for the months marked in the trend chart."""
-    return dashboard.selected_headline_figures(*read_tables(spark, data_dir, FACTS, DAYS), selection)
+    return dashboard.headline_figures(read_table(spark, data_dir, FACTS), selection)
 
 
-DASHBOARD_SELECTED_KPIS_SQL = f"SELECT {_FIGURES} FROM {_DATED_FACTS} WHERE {_IN_JULY}"
+DASHBOARD_SELECTED_KPIS_SQL = f"SELECT {_FIGURES} FROM fact_vuelo WHERE {month_sql()} = DATE '2023-07-01'"
 
 
 def monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection =
 
 
 DASHBOARD_REFRESH_SQL = f"""
-WITH selected AS (FROM {_DATED_FACTS} WHERE {_IN_JULY})
+WITH selected AS (FROM {_DATED_FACTS} WHERE year(fecha) = 2023 AND month(fecha) = 7)
 SELECT 'trend' AS sheet, strftime(fecha, '%Y-%m') AS item, avg(arr_delay) AS value FROM {_DATED_FACTS} GROUP BY item
 UNION ALL SELECT 'kpi', 'total_flights', count(*) FROM selected
 UNION ALL SELECT 'kpi', 'avg_arr_delay', avg(arr_delay) FROM selected

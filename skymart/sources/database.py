@@ -38,9 +38,9 @@ INDEXES = {
 }
 
 
-def sql_types(table: str) -> dict[str, str]:
-    types = COLUMN_TYPES[table].items()
-    return {name: f"varchar({model.MAX_LENGTH[name]})" if kind == "string" else kind for name, kind in types}
+def _column_definition(name: str, kind: str) -> str:
+    sql_type = f"varchar({model.MAX_LENGTH[name]})" if kind == "string" else kind
+    return f"{name} {sql_type}{' DEFAULT 0' if name in model.FLAGS else ''}{'' if name in NULLABLE else ' NOT NULL'}"
 
 
 def _without_null_texts(rows: DataFrame) -> Iterator[DataFrame]:
@@ -74,9 +74,8 @@ class Database:
     def table_statements(self, months: Iterable[date]) -> list[str]:
         """The bare tables. Keys and indexes would slow every insert, so they come after the data."""
         statements = []
-        for table in COLUMN_TYPES:
-            types = sql_types(table).items()
-            columns = ", ".join(f"{name} {kind}{'' if name in NULLABLE else ' NOT NULL'}" for name, kind in types)
+        for table, types in COLUMN_TYPES.items():
+            columns = ", ".join(_column_definition(name, kind) for name, kind in types.items())
             ranged = " PARTITION BY RANGE (flight_date)" if self.is_postgres and table == model.FACTS else ""
             statements.append(f"CREATE TABLE {self.schema}.{table} ({columns}){ranged}")
         for month in months if self.is_postgres else ():

@@ -18,7 +18,6 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from skymart.errors import ConcurrentWriteError, MissingInputError
 from skymart.model import MONTH
@@ -47,10 +46,11 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             raise MissingInputError(f"There is no table {table} in {self.root}.")
-        schema = StructType.fromJson(self._tables[table]["schema"])
+        columns = self._tables[table]["columns"]
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         base = f"{self.root}/{table}"
         paths = [f"{base}/{folder}" for folder in self.folders(table)]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).selectExpr(*columns)
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table now, relative to ``ROOT/table``."""
@@ -115,7 +115,7 @@ class TableStore:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{table}/{write}", partitionBy=MONTH if monthly else None)
         written = self._month_folders(table, write) if monthly else [write]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        self._tables[table] = {"columns": dict(rows.dtypes), "folders": kept + written}
 
     def _month_folders(self, table: str, write: str) -> list[str]:
         names = files.names_in(self.spark, f"{self.root}/{table}/{write}")

@@ -51,6 +51,7 @@ def partition_sizes(rows) -> list[int]:
         (delays.avg_delay_by_airline_in_quarter, 3),
         (delays.daily_airline_delay, 3),
         (delays.drilldown_day_airline, 1),
+        (dashboard.dashboard_selected_kpis, 1),
         (dashboard.dashboard_refresh, 24),
         (airports.airport_role_summary, 24),
     ],
