@@ -6,14 +6,19 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skymart.functions.dates import is_one_of, month_of
 from skymart.model import FACTS, MONTH, Period
-from skymart.operators.relational import gathered, summarise
+from skymart.operators import relational
 
 # Files sorted like this let Parquet's minimum and maximum statistics skip to one day and airline.
 LOOKUP_ORDER = ("flight_date", "aerolinea_sk")
 PARTITION_NAME = f"format_string('{FACTS}_%04d_%02d', year({MONTH}), month({MONTH}))"
+# A month is hot if it has this share of the rows and this many. Smaller inputs are one task's work in any case.
+HOT_SHARE = 1 / 8
+HOT_ROWS = 50_000
+HOT_INPUT_BYTES = 4 << 20
 
 
 def with_month(facts: DataFrame) -> DataFrame:
@@ -21,9 +26,32 @@ def with_month(facts: DataFrame) -> DataFrame:
     return facts if MONTH in facts.columns else facts.selectExpr("*", f"{month_of('flight_date')} AS {MONTH}")
 
 
-def clustered_by_month(facts: DataFrame, *order: str) -> DataFrame:
+def hot_months(rows: DataFrame) -> list[date]:
+    """The months that hold too great a share of the rows for one task, from a pass over ``flight_date`` alone."""
+    if relational.input_bytes(rows) < HOT_INPUT_BYTES:
+        return []
+    counts = with_month(rows).groupBy(MONTH).count().collect()
+    enough = max(HOT_ROWS, HOT_SHARE * sum(count for _, count in counts))
+    return [month for month, count in counts if month and count >= enough]
+
+
+def gathered_by_month(rows: DataFrame, hot: Iterable[date] = ()) -> DataFrame:
+    """Shuffle rows so that a month has few files, yet no task has too much.
+
+    The ``hot`` months, and rows without a month, are salted. Rebalancing then merges small months and splits whatever
+    is too large for one file. A little input is dealt out over all cores instead, as opening files is most of its cost.
+    """
+    salt = f"IF({MONTH} IS NULL OR {is_one_of(MONTH, hot)}, {relational.SALT}, 0) AS _salt"
+    salted = with_month(rows).selectExpr("*", salt)
+    if relational.input_bytes(rows) < relational.SPLIT_BYTES:
+        in_turn = F.expr(f"coalesce(12 * year({MONTH}) + month({MONTH}), 0) + _salt")
+        return salted.repartitionById(rows.sparkSession.sparkContext.defaultParallelism, in_turn).drop("_salt")
+    return salted.hint("rebalance", MONTH, "_salt").drop("_salt")
+
+
+def clustered_by_month(rows: DataFrame, *order: str, hot: Iterable[date] = ()) -> DataFrame:
     """Arrange rows for a write by month, each file sorted by the ``order`` columns."""
-    return gathered(with_month(facts), MONTH).sortWithinPartitions(MONTH, *order)
+    return gathered_by_month(rows, hot).sortWithinPartitions(MONTH, *order)
 
 
 def in_period(facts: DataFrame, period: Period) -> DataFrame:
@@ -50,7 +78,7 @@ def month_range(spark: SparkSession, window: Period) -> DataFrame:
 
 def list_partitions(facts: DataFrame, window: Period) -> DataFrame:
     """Every monthly partition of the window, even an empty one, with its bounds and what it holds."""
-    stored = summarise(
+    stored = relational.summarise(
         with_month(in_period(facts, window)),
         [MONTH],
         "count(*) AS flights",

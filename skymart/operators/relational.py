@@ -16,7 +16,7 @@ SPLIT_BYTES = 128 << 20
 # Into how many parts a salt cuts each key. Adaptive execution splits parts that are still too large.
 SALTS = 16
 # Rows are salted by the task that read them. That parts even identical rows, and a retried task salts them alike.
-_SALT = f"spark_partition_id() % {SALTS} AS _salt"
+SALT = f"spark_partition_id() % {SALTS}"
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -32,7 +32,7 @@ def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that the rows are computed from. An input of unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
@@ -40,7 +40,7 @@ def _input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether rows that were selected or aggregated from their inputs may be broadcast, because the inputs might be."""
-    return _input_bytes(rows) <= BROADCAST_BYTES
+    return input_bytes(rows) <= BROADCAST_BYTES
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -63,18 +63,7 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return rows.selectExpr("*", _SALT).join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def gathered(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle rows for a write by ``key``: light keys share a task, and a heavy one is cut into many.
-
-    A little input is dealt out over all cores instead, since opening the files is then most of the work.
-    """
-    salted = rows.selectExpr("*", _SALT)
-    if _input_bytes(rows) < SPLIT_BYTES:
-        return salted.repartition(rows.sparkSession.sparkContext.defaultParallelism, key, "_salt").drop("_salt")
-    return salted.hint("rebalance", key, "_salt").drop("_salt")
+    return rows.selectExpr("*", f"{SALT} AS _salt").join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -83,6 +72,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Large inputs already have enough splits and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _input_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
+    if input_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, *keys)
     return rows

@@ -35,7 +35,7 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
     lot = f"xxhash64({key}, {seed})"
     sizes = materialise(summarise(rows.dropna(subset=stratum), [stratum], "count(*) AS stratum_rows"))
     sized = lookup(rows, sizes, [stratum])
-    owed = sizes.selectExpr(f"least({size}, stratum_rows) AS rows")
+    (wanted,) = summarise(sizes, [], f"coalesce(sum(least({size}, stratum_rows)), 0)").first()
     expected = size + margin * (size**0.5 + margin)
     while True:
         drawn = materialise(
@@ -44,7 +44,7 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
             .where(f"draw <= {size}")
             .selectExpr(*rows.columns, "stratum_rows")
         )
-        if not owed.union(drawn.selectExpr("-1")).selectExpr("sum(rows)").first()[0]:
+        if drawn.count() == wanted:
             return drawn
         expected *= 2
 

@@ -25,7 +25,7 @@ from skymart.operators import dimensions, loading
 from skymart.operators.cleaning import CLEANED, with_flight_date
 from skymart.operators.constraints import Rule, check_staged, value_rules, with_reasons
 from skymart.operators.facts import FACT_VALUES, with_keys
-from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, in_period
+from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, hot_months, in_period
 from skymart.operators.relational import lookup, materialise, summarise
 from skymart.plans.load import LAST_FLIGHT_KEY, require_keys
 from skymart.session import run_together
@@ -55,7 +55,7 @@ def adopt(facts: DataFrame, known: Dimensions, warehouse: TableStore, window: Pe
     tables = {name: dimensions.with_calendar(rows) if name == DAYS else rows for name, rows in known.items()}
     if window:
         tables[OUT_OF_RANGE] = facts.where(f"{window.contains('flight_date')} IS NOT TRUE").hint("rebalance")
-    stored = clustered_by_month(in_period(facts, window) if window else facts, *LOOKUP_ORDER)
+    stored = clustered_by_month(in_period(facts, window) if window else facts, *LOOKUP_ORDER, hot=hot_months(facts))
     greatest, *_ = run_together(
         warehouse.spark,
         summarise(facts, [], "coalesce(max(flight_sk), 0)").first,
@@ -71,7 +71,7 @@ def reload_month(staged: DataFrame, warehouse: TableStore, month: date) -> Chang
     period = Period.month_of(month)
     checked = check_staged(in_period(staged, period), read_dimensions(warehouse), period)
     with Scratch(warehouse.spark) as scratch:
-        arranged = scratch.spill(loading.arrange(checked), "arranged")
+        arranged = scratch.spill(loading.arrange(checked, hot=[period.first]), "arranged")
         rejected = loading.rejected(arranged)
         keyed, rejected_rows, _ = run_together(
             warehouse.spark,
@@ -93,7 +93,8 @@ def append_delivery(raw: DataFrame, warehouse: TableStore, window: Period = LOAD
         raw = lookup(raw, warehouse.read(LOADED_FILES).select("source_file"), ["source_file"], "left_anti")
     last_key = warehouse.notes[LAST_FLIGHT_KEY]
     with Scratch(warehouse.spark) as scratch:
-        arranged = scratch.spill(loading.arrange(_check_delivery(raw, window)), "arranged")
+        hot = hot_months(with_flight_date(raw))
+        arranged = scratch.spill(loading.arrange(_check_delivery(raw, window), hot), "arranged")
         ledger = summarise(arranged, ["source_file"], "count(*) AS rows", "count_if(reasons <> '') AS rejected_rows")
         rejected = loading.rejected(arranged)
         keyed, rejected_rows, *_ = run_together(

@@ -13,7 +13,7 @@ from skymart.operators.cleaning import DROP_REASON, with_flight_date
 from skymart.operators.csv_records import IS_REJECTED, LINE_IDENTITY, file_headers, parse_flights
 from skymart.operators.dimensions import build_airlines, build_airports, build_days
 from skymart.operators.facts import build_facts
-from skymart.operators.months import clustered_by_month
+from skymart.operators.months import clustered_by_month, hot_months
 from skymart.session import run_together
 from skymart.sources.csv_folder import read_csv_lines
 from skymart.sources.scratch import Scratch
@@ -71,16 +71,17 @@ def transform(lines: DataFrame, staging: TableStore, *, allow_empty: bool = Fals
     staging.start_over()
     with Scratch(spark) as scratch:
         rows = scratch.spill(_with_reason(with_flight_date(parse_flights(lines, headers)), DROP_REASON), "rows")
-        outcomes, *_ = run_together(
+        outcomes, hot, *_ = run_together(
             spark,
             lambda: dict(rows.groupBy("reason").count().collect()),
+            lambda: hot_months(rows),
             lambda: staging.replace(DAYS, build_days(rows)),
             lambda: staging.replace(AIRLINES, build_airlines(rows, LINE_IDENTITY)),
             lambda: staging.replace(AIRPORTS, build_airports(rows, LINE_IDENTITY)),
             lambda: staging.replace(REJECTED_LINES, _quarantine(rows)),
         )
         facts = build_facts(rows, read_dimensions(staging), LINE_IDENTITY)
-        staging.replace(STAGED, clustered_by_month(facts), monthly=True)
+        staging.replace(STAGED, clustered_by_month(facts, hot=hot), monthly=True)
 
     accepted, written = outcomes.pop(None, 0), staging.read(STAGED).count()
     if written != accepted:

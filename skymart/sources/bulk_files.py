@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skymart.model import FACT_TYPES, MONTH
-from skymart.operators.months import clustered_by_month
+from skymart.operators.months import clustered_by_month, hot_months
 
 NULL_MARK = r"\N"
 # Texts that a loader would misread without quotes: the empty one, the null mark, and those with a separator or quote.
@@ -30,5 +30,5 @@ def bulk_records(facts: DataFrame) -> DataFrame:
 
 def write_bulk_files(facts: DataFrame, folder: str) -> None:
     """Write the records as UTF-8 text to a new folder, with one folder inside for each month."""
-    by_month = facts if MONTH in facts.columns else clustered_by_month(facts)
+    by_month = facts if MONTH in facts.columns else clustered_by_month(facts, hot=hot_months(facts))
     by_month.selectExpr(MONTH, _RECORD).write.partitionBy(MONTH).text(folder)

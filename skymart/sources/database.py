@@ -154,7 +154,7 @@ def embedded_database(spark: SparkSession, folder: str | None = None) -> Databas
         raise MissingInputError(f"Executors can't reach an embedded database; set {URL_SETTING} to a shared one.")
     folder = folder or tempfile.mkdtemp(prefix="skymart-database-")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/warehouse;create=true", connections=1)
+    return Database(f"jdbc:derby:{folder}/warehouse;create=true", connections=4)
 
 
 def configured_database(spark: SparkSession) -> Database:

@@ -44,6 +44,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a glob pattern, without fetching the others."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """The size and modification time of a file or folder, to notice that it has changed."""
     system, location = resolve(spark, path)

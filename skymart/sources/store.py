@@ -122,11 +122,10 @@ class TableStore:
         return [f"{write}/{name}" for name in names if name.startswith(f"{MONTH}=")]
 
     def _latest(self, folder: str) -> tuple[int, dict]:
-        names = [name for name in files.names_in(self.spark, f"{self.root}/{folder}") if name.endswith(".json")]
-        if not names:
+        name = files.last_match(self.spark, f"{self.root}/{folder}/*.json")
+        if name is None:
             return 0, {"tables": {}, "notes": {}}
-        text = files.read_text(self.spark, f"{self.root}/{folder}/{names[-1]}")
-        return int(names[-1].removesuffix(".json")), json.loads(text)
+        return int(name.removesuffix(".json")), json.loads(files.read_text(self.spark, f"{self.root}/{folder}/{name}"))
 
     def _save(self, folder: str, number: int) -> None:
         state = json.dumps({"tables": self._tables, "notes": self.notes})

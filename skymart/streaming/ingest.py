@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skymart.model import AIRLINE_CODE, LOAD_WINDOW, Dimensions, Period
-from skymart.operators.cleaning import CLEANED, DROP_REASON
+from skymart.operators.cleaning import CLEANED, DROP_REASON, with_flight_date
 from skymart.operators.facts import as_facts, with_keys
-from skymart.operators.months import LOOKUP_ORDER, clustered_by_month
+from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, hot_months
+from skymart.operators.relational import join_measured
 from skymart.session import run_together
 from skymart.sources.archives import unpack_into_own_folders
 from skymart.sources.store import TableStore
@@ -20,9 +21,15 @@ REJECTED_FLIGHTS = "rejected_flights"
 
 
 def unpack_arriving(archives: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Unpack each arriving archive into ``root/csv/ARCHIVE`` and add it to the manifest, readable or not."""
+    """Unpack each arriving archive into ``root/csv/ARCHIVE`` and add it to the manifest, readable or not.
+
+    An archive whose name is in the manifest already is skipped.
+    """
 
     def unpack(batch: DataFrame, store: TableStore) -> None:
+        if store.has(ARCHIVE_MANIFEST):
+            taken = store.read(ARCHIVE_MANIFEST).select("archive_name")
+            batch = join_measured(batch, taken, ["archive_name"], "left_anti")
         entries = unpack_into_own_folders(batch, f"{root}/csv").selectExpr(
             "archive_name",
             "IF(error IS NULL, 'ok', 'failed') AS status",
@@ -50,7 +57,8 @@ def append_arriving_facts(
 
     def append(batch: DataFrame, store: TableStore) -> None:
         judged = with_keys(batch, dimensions).selectExpr("*", reason)
-        facts = clustered_by_month(as_facts(judged.where("reason IS NULL"), ["row_seq"]), *LOOKUP_ORDER)
+        facts = as_facts(judged.where("reason IS NULL"), ["row_seq"])
+        facts = clustered_by_month(facts, *LOOKUP_ORDER, hot=hot_months(with_flight_date(batch)))
         rejected = judged.where("reason IS NOT NULL").selectExpr(*batch.columns, "reason").hint("rebalance")
         run_together(
             store.spark,

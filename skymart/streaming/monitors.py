@@ -11,7 +11,7 @@ from skymart.functions.aggregates import FLIGHTS
 from skymart.functions.dates import is_one_of
 from skymart.model import AIRLINE_CODE, AIRLINE_NAME, FLIGHT_NUMBER, MONTH
 from skymart.operators.cleaning import dated
-from skymart.operators.months import clustered_by_month, in_months, with_month
+from skymart.operators.months import clustered_by_month, hot_months, in_months, with_month
 from skymart.operators.relational import summarise
 from skymart.session import run_together
 from skymart.sources.store import TableStore
@@ -53,11 +53,12 @@ def track_cancellation_alerts(raw: DataFrame, root: str, interval: str | None =
     """
 
     def update(batch: DataFrame, store: TableStore) -> None:
+        sorted_batch = clustered_by_month(batch, "flight_date", hot=hot_months(batch))
         # The list of days is bounded by the calendar, not by the data.
         days, _ = run_together(
             store.spark,
             lambda: [row.flight_date for row in batch.select("flight_date").distinct().collect()],
-            lambda: store.append(SIGHTINGS, clustered_by_month(batch, "flight_date"), monthly=True),
+            lambda: store.append(SIGHTINGS, sorted_batch, monthly=True),
         )
         touched = is_one_of("flight_date", days)
         sightings = in_months(store.read(SIGHTINGS), {day.replace(day=1) for day in days}).where(touched)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymart import model
-from skymart.operators.months import clustered_by_month
+from skymart.operators.months import clustered_by_month, hot_months
 from skymart.operators.numbering import number_rows
 from skymart.operators.relational import lookup
 from skymart.plans.maintenance import adopt
@@ -104,7 +104,18 @@ def test_a_hot_key_is_spread_when_its_table_is_too_large_to_broadcast(spark, not
     assert sum(sizes) == 16_000 and max(sizes) <= 16_000 / 3
 
 
-def test_a_hot_month_is_written_by_many_tasks(spark, nothing_is_small):
+def test_only_a_hot_month_is_salted_over_many_files(spark):
+    month = "IF(id % 3 = 0, 5, int(id % 23))"
+    facts = spark.range(0, 600_000, 1, 16).selectExpr(f"add_months(DATE '2023-01-01', {month}) AS flight_date")
+    hot = hot_months(facts)
+    assert hot == [date(2023, 6, 1)]
+    clustered = clustered_by_month(facts, hot=hot)
+    files = clustered.select(model.MONTH, F.spark_partition_id()).distinct().groupBy(model.MONTH).count()
+    assert [month for month, count in files.collect() if count > 1] == hot
+    assert max(partition_sizes(clustered)) < 600_000 / 3
+
+
+def test_a_month_too_large_for_one_file_is_split_even_without_salt(spark, nothing_is_small):
     facts = spark.range(0, 16_000, 1, 16).selectExpr("id", "date_add(DATE '2023-01-01', int(id % 28)) AS flight_date")
     assert max(partition_sizes(clustered_by_month(facts, "id"))) <= 16_000 / 4
 

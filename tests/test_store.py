@@ -49,6 +49,14 @@ def test_replacing_months_keeps_the_others_and_deletes_nothing(spark, tmp_path):
     assert store.superseded_folders() == [f"{store.root}/values/{folder}" for folder in replaced]
 
 
+def test_the_latest_of_many_releases_is_read(spark, tmp_path):
+    for number in range(1, 25):
+        store = TableStore(spark, str(tmp_path))
+        assert store.release == store.notes.get("number", 0) == number - 1
+        store.notes["number"] = number
+        store.publish()
+
+
 def test_the_second_of_two_racing_jobs_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.notes["winner"] = "first"

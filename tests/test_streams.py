@@ -52,7 +52,7 @@ def test_a_batch_that_was_written_but_not_published_is_not_lost(spark, tmp_path,
 
 
 def test_an_archive_is_taken_once_across_restarts(spark, tmp_path):
-    for name in ("a.zip", "b.zip"):
+    for name in ("a.zip", "b.zip", "a.zip"):
         landing = write_tables(tmp_path / "in", monthly_archives=[archive_row(name, zipped(("f.csv", "x\n")))])
         manifest = streams.stream_new_archives(spark, landing, output_dir=str(tmp_path / "out"))
     assert_same_rows(manifest.collect(), [("a.zip", "ok", 1, 2, 1), ("b.zip", "ok", 1, 2, 1)])
