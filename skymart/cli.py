@@ -9,10 +9,12 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from skymart.errors import SkymartError
+from skymart.errors import MissingInputError, SkymartError
 from skymart.model import LOAD_WINDOW, RAW, STAGED, Period
+from skymart.operators.csv_records import as_delivery
 from skymart.plans import maintenance
 from skymart.plans.etl import Workspace, run_etl
 from skymart.plans.extract import extract
@@ -22,9 +24,10 @@ from skymart.plans.transform import transform_folder
 from skymart.queries.catalog import all_queries
 from skymart.session import build_session
 from skymart.sources.archives import download_archives, read_archive_folder
+from skymart.sources.csv_folder import read_csv_lines
 from skymart.sources.database import Database
 from skymart.sources.scratch import checkpoint
-from skymart.sources.tables import read_table
+from skymart.sources.tables import open_tables
 from skymart.sources.views import register_views
 
 
@@ -100,13 +103,17 @@ def _etl(workspace: Workspace, options: argparse.Namespace) -> object:
 
 def _reload(workspace: Workspace, options: argparse.Namespace) -> object:
     """Replace one month of the warehouse with staged flights that carry the warehouse's keys."""
-    staged = read_table(workspace.spark, options.data_dir, STAGED)
-    return maintenance.reload_month(staged, workspace.warehouse(), options.month)
+    staging, warehouse = open_tables(workspace.spark, options.data_dir), workspace.warehouse()
+    maintenance.require_same_keys(staging, warehouse)
+    return maintenance.reload_month(staging.read(STAGED), warehouse, options.month)
 
 
 def _append(workspace: Workspace, options: argparse.Namespace) -> object:
-    """Add a delivery of raw flights to the warehouse."""
-    raw = read_table(workspace.spark, options.data_dir, RAW)
+    """Add the flights of all files that the warehouse doesn't have yet."""
+    tables = open_tables(workspace.spark, options.data_dir)
+    raw = tables.read(RAW) if tables.has(RAW) else as_delivery(read_csv_lines(workspace.spark, options.data_dir))
+    if raw.isEmpty():
+        raise MissingInputError(f"There are no flights in {options.data_dir}.")
     return maintenance.append_delivery(raw, workspace.warehouse(), options.window)
 
 
@@ -119,7 +126,10 @@ def _publish(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 def _sql(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Run a SQL query on the warehouse's tables."""
     register_views(workspace.warehouse())
-    return workspace.spark.sql(options.statement)
+    try:
+        return workspace.spark.sql(options.statement)
+    except AnalysisException as error:
+        raise SkymartError(str(error).strip().splitlines()[0]) from error
 
 
 def _superseded(workspace: Workspace, _: argparse.Namespace) -> str:
@@ -150,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     reloading = job(_reload, windowed=False)
     reloading.add_argument("data_dir", help=f"the folder that holds {STAGED}")
     reloading.add_argument("month", type=parse_month, metavar="YYYY-MM")
-    job(_append).add_argument("data_dir", help=f"the folder that holds {RAW}")
+    job(_append).add_argument("data_dir", help=f"a folder of CSV files, or one that holds {RAW}")
     publishing = job(_publish)
     publishing.add_argument("jdbc_url")
     publishing.add_argument("--schema", default=Database.schema)

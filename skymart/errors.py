@@ -10,7 +10,7 @@ class MissingInputError(SkymartError):
 
 
 class VerificationError(SkymartError):
-    """The tables that a job wrote failed their checks."""
+    """Tables failed the checks that a job makes of them."""
 
 
 class ConcurrentWriteError(SkymartError):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from skymart.functions.csv_text import fields_of, number_value, split_fields, split_pieces, text_value, unquoted
 from skymart.model import FLAGS, MEASURES, SOURCE_COLUMNS, raw_name
+from skymart.operators.numbering import number_entries
 from skymart.operators.relational import lookup, materialise, spread, summarise, with_costly_column
 
 LINE_IDENTITY = ("file_name", "line_no")
@@ -89,10 +90,22 @@ def parse_flights(lines: DataFrame, headers: DataFrame, *, ignore_case: bool = F
     return _decoded(_decoded(picked, texts), {name: number_value(name) for name in _NUMERIC_COLUMNS})
 
 
+def as_delivery(lines: DataFrame) -> DataFrame:
+    """The lines as raw flights. A rejected line has only nulls, so the job that takes the delivery quarantines it.
+
+    ``row_seq`` is the file's place in name order followed by the ten digits of the line number.
+    """
+    headers = file_headers(lines)
+    places = number_entries(headers.select("file_name"), "file_no", ["file_name"])
+    return lookup(parse_flights(lines, headers), places, ["file_name"]).selectExpr(
+        f"file_no * {10**10} + line_no AS row_seq", "file_name AS source_file", *map(str.lower, SOURCE_COLUMNS)
+    )
+
+
 def _decoded(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Replace some columns by expressions, by way of a generator, for which Spark generates a method of its own.
 
-    Decoding all columns in one method makes it too long for the JVM to compile, and nearly doubles the time per line.
+    Decoding all columns in one method makes it too long for the JVM to compile, so it would be interpreted.
     """
     columns = ", ".join(f"{values.get(name, name)} AS {name}" for name in rows.columns)
     return rows.selectExpr(f"inline(array(struct({columns})))")

@@ -9,11 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from skymart.errors import MissingInputError, VerificationError
 from skymart.model import (
     AIRLINE_CODE,
     AIRLINES,
     AIRPORTS,
     DAYS,
+    DIMENSION_KEYS,
     FACTS,
     LOAD_WINDOW,
     SOURCE_COLUMNS,
@@ -27,14 +29,13 @@ from skymart.operators.constraints import Rule, check_staged, value_rules, with_
 from skymart.operators.facts import FACT_VALUES, with_keys
 from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, hot_months, in_period
 from skymart.operators.relational import lookup, materialise, summarise
-from skymart.plans.load import LAST_FLIGHT_KEY, require_keys
+from skymart.plans.load import LAST_FLIGHT_KEY, LOADED_FILES, require_keys
 from skymart.session import run_together
 from skymart.sources.scratch import Scratch
 from skymart.sources.store import TableStore
-from skymart.sources.tables import read_dimensions
+from skymart.sources.tables import Tables, read_dimensions
 
 OUT_OF_RANGE = "out_of_range_facts"
-LOADED_FILES = "loaded_files"
 REJECTED_DELIVERIES = "rejected_deliveries"
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,18 @@ def adopt(facts: DataFrame, known: Dimensions, warehouse: TableStore, window: Pe
     warehouse.publish()
 
 
+def require_same_keys(staging: Tables, warehouse: TableStore) -> None:
+    """Stop if dimensions staged beside the facts give a key another meaning than the warehouse does.
+
+    Every transformation numbers its dimensions from 1, so its facts could pass the foreign keys and still be wrong.
+    """
+    for name, (key, natural_key) in DIMENSION_KEYS.items():
+        if staging.has(name):
+            staged = staging.read(name).selectExpr(key, f"{natural_key} AS staged")
+            if not staged.join(warehouse.read(name), key).where(f"staged <> {natural_key}").isEmpty():
+                raise VerificationError(f"The keys of {name} in {staging.root} are not those of the warehouse.")
+
+
 def reload_month(staged: DataFrame, warehouse: TableStore, month: date) -> ChangeReport:
     """Replace one month's facts with the staged ones. The other months keep their files, and no key is used twice."""
     period = Period.month_of(month)
@@ -89,13 +102,14 @@ def append_delivery(raw: DataFrame, warehouse: TableStore, window: Period = LOAD
     Unknown days, airlines and airports get new keys. Facts, dimensions and the list of loaded files are published
     together, so a delivery that is sent again, or a job that is run again after a failure, adds nothing twice.
     """
+    if not warehouse.has(FACTS):
+        raise MissingInputError(f"There is no warehouse in {warehouse.root} to add to; load one first.")
     if warehouse.has(LOADED_FILES):
         raw = lookup(raw, warehouse.read(LOADED_FILES).select("source_file"), ["source_file"], "left_anti")
     last_key = warehouse.notes[LAST_FLIGHT_KEY]
     with Scratch(warehouse.spark) as scratch:
         hot = hot_months(with_flight_date(raw))
         arranged = scratch.spill(loading.arrange(_check_delivery(raw, window), hot), "arranged")
-        ledger = summarise(arranged, ["source_file"], "count(*) AS rows", "count_if(reasons <> '') AS rejected_rows")
         rejected = loading.rejected(arranged)
         keyed, rejected_rows, *_ = run_together(
             warehouse.spark,
@@ -103,7 +117,7 @@ def append_delivery(raw: DataFrame, warehouse: TableStore, window: Period = LOAD
             rejected.count,
             lambda: _extend_dimensions(loading.accepted(arranged), warehouse),
             lambda: warehouse.append(REJECTED_DELIVERIES, rejected),
-            lambda: warehouse.append(LOADED_FILES, ledger),
+            lambda: warehouse.append(LOADED_FILES, loading.file_ledger(arranged, "source_file")),
         )
         extended = read_dimensions(warehouse)
         warehouse.append(FACTS, loading.as_stored(with_keys(keyed.rows, extended)), monthly=True)

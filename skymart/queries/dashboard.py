@@ -94,9 +94,10 @@ UNION ALL SELECT 'causes', 'weather_delay', avg(weather_delay) FROM selected
 """
 
 
-def dashboard_month_selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airline delay ranking for each requested set of months."""
-    return requests.airline_rankings(*read_tables(spark, data_dir, FILTERS, FACTS, DAYS, AIRLINES))
+def dashboard_month_selections(spark: SparkSession, data_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """The airline delay ranking for each requested set of months. The requests may lie in a folder of their own."""
+    asked = read_table(spark, requests_dir or data_dir, FILTERS)
+    return requests.airline_rankings(asked, *read_tables(spark, data_dir, FACTS, DAYS, AIRLINES))
 
 
 DASHBOARD_MONTH_SELECTIONS_SQL = f"""
@@ -118,9 +119,10 @@ FROM pooled
 """
 
 
-def dashboard_filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filtered_kpis(spark: SparkSession, data_dir: str, requests_dir: str | None = None) -> DataFrame:
     """The headline figures under each requested date range, airline and origin."""
-    return requests.headline_figures(*read_tables(spark, data_dir, FILTERS, FACTS, AIRLINES, AIRPORTS))
+    asked = read_table(spark, requests_dir or data_dir, FILTERS)
+    return requests.headline_figures(asked, *read_tables(spark, data_dir, FACTS, AIRLINES, AIRPORTS))
 
 
 DASHBOARD_FILTERED_KPIS_SQL = f"""

@@ -67,7 +67,7 @@ class TableFolder:
 
     def _path(self, table: str) -> str:
         if not self.has(table):
-            raise MissingInputError(f"There is no table {table} in {self.root}.")
+            raise MissingInputError(f"There is no {table}.parquet in {self.root}.")
         return f"{self.root}/{table}.parquet"
 
 

@@ -28,6 +28,24 @@ def test_each_stage_runs_alone_and_the_warehouse_answers_queries(spark, tmp_path
     assert answer == [{"nombre_aerolinea": "Quill Air", "avg_arr_delay": 5.0, "delay_rank": 1}]
     assert main(["sql", workspace, "SELECT max(nombre_dia) FROM dw.dim_tiempo"]) == 0
     assert "Wednesday" in capsys.readouterr().out
+    assert main(["sql", workspace, "SELECT nothing FROM dw.dim_tiempo"]) == 1
+
+
+def test_new_files_are_appended_once_and_foreign_staging_is_not_reloaded(spark, tmp_path, capsys):
+    window, june = ["--window", "2030-01-01..2030-12-31"], MONTH_FILE.replace("-05-", "-06-") + '"cut off\n'
+    for name, text in [("work", MONTH_FILE), ("other", june)]:
+        (tmp_path / name / "csv").mkdir(parents=True)
+        (tmp_path / name / "csv" / "first.csv").write_text(text)
+        assert main(["transform", str(tmp_path / name)]) == 0
+    workspace = str(tmp_path / "work")
+    assert main(["load", workspace, *window]) == 0
+
+    (tmp_path / "work" / "csv" / "second.csv").write_text(june)
+    assert main(["append", workspace, f"{workspace}/csv", *window]) == 0
+    assert "added_rows=2, rejected_rows=1" in capsys.readouterr().out
+    assert main(["reload", workspace, f"{workspace}/staging", "2030-05"]) == 0
+    assert main(["reload", workspace, str(tmp_path / "other" / "staging"), "2030-06"]) == 1
+    assert "not those of the warehouse" in capsys.readouterr().err
 
 
 def test_mistakes_end_in_a_message_and_a_failure_code(spark, tmp_path, capsys):
