@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from skymart.analytics.star import with_airport
-from skymart.operators.relational import join_measured, summarise
+from skymart.operators.relational import broadcast_if_small, summarise
 from skymart.sources.scratch import checkpoint, spill
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -35,13 +35,14 @@ def pagerank(facts: DataFrame, airports: DataFrame, iterations: int, damping: fl
     links = into_airports.selectExpr(
         "*", "stack(2, string(airport), 1, 'pool', IF(departures = 0, 1, 0)) AS (target, weight)"
     ).where("weight = 1 OR node = 'pool'")
-    links = spill(links.selectExpr("node", "target", "weight * share AS share", "weight * restart AS restart"))
+    links = links.selectExpr("node", "target", "weight * share AS share", "weight * restart AS restart")
+    links = broadcast_if_small(spill(links))
 
     scores = nodes.selectExpr("string(airport) AS node", f"1 / {size} AS score")
     scores = scores.union(facts.sparkSession.range(0, 1, 1, 1).selectExpr("'pool'", f"{dead_ends} / {size}"))
     for iteration in range(1, iterations + 1):
         received = f"sum(restart + {damping}D * share * score) AS score"
-        scores = summarise(join_measured(scores, links, ["node"]), ["target AS node"], received)
+        scores = summarise(scores.join(links, "node"), ["target AS node"], received)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     ranked = scores.where("node <> 'pool'").selectExpr("try_cast(node AS bigint) AS aeropuerto_sk", "score")
@@ -66,7 +67,7 @@ def fewest_legs(facts: DataFrame) -> DataFrame:
 
     levels = []
     while not levels or not levels[-1].isEmpty():
-        onward = join_measured(state.where("fresh <> 0"), routes, ["aerolinea_sk", "airport"])
+        onward = state.where("fresh <> 0").join(broadcast_if_small(routes), ["aerolinea_sk", "airport"])
         arrivals = onward.selectExpr("aerolinea_sk", "block", "destino_sk", "0L", "fresh")
         state = checkpoint(
             summarise(

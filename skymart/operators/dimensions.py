@@ -15,7 +15,7 @@ from skymart.functions.reshape import stacked
 from skymart.model import AIRLINE_CODE, AIRLINE_NAME, AIRPORT_ATTRIBUTES, MAX_LENGTH
 from skymart.operators.cleaning import dated
 from skymart.operators.numbering import number_entries
-from skymart.operators.relational import lookup, materialise, summarise
+from skymart.operators.relational import broadcast_if_small, lookup, materialise, summarise
 
 RAW_ORDER = ("row_seq",)
 AIRPORT_COLUMNS = ("aeropuerto_sk", "iata_code", *AIRPORT_ATTRIBUTES)
@@ -106,7 +106,7 @@ def fitted_airports(airports: DataFrame) -> DataFrame:
 
 def _newcomers(seen: DataFrame, existing: DataFrame, key: str, natural_key: str, order: str) -> DataFrame:
     greatest = summarise(existing, [], f"coalesce(max({key}), 0)").first()[0]
-    unknown = lookup(seen, existing.select(natural_key), [natural_key], "left_anti")
+    unknown = seen.join(broadcast_if_small(existing.select(natural_key)), natural_key, "left_anti")
     return number_entries(unknown, key, [order], after=greatest)
 
 
@@ -125,7 +125,7 @@ def merge_airlines(existing: DataFrame, flights: DataFrame) -> DataFrame:
     """The airline dimension after a delivery, with each row's ``action``: keys stay and the last usable name wins."""
     usable = flights.where(f"{is_usable(AIRLINE_CODE, 'iata_code')} AND {is_usable(AIRLINE_NAME, 'nombre_aerolinea')}")
     seen = materialise(airlines_seen(usable))
-    known = lookup(existing, seen.selectExpr("iata_code", "nombre_aerolinea AS delivered"), ["iata_code"], "left")
+    known = existing.join(seen.selectExpr("iata_code", "nombre_aerolinea AS delivered"), "iata_code", "left")
     return known.selectExpr(
         "aerolinea_sk",
         "iata_code",

@@ -53,6 +53,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else scratch.spill(rows)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For a join that needs no salt, because the other side has few rows per key: beyond the limit it is shuffled."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows, which may crowd on one key, to a table that has few rows for each key."""
     return join_measured(rows, measured(table), on, how)

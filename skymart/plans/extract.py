@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from skymart.model import LOAD_WINDOW, MONTH, Period
 from skymart.operators.months import month_range
-from skymart.operators.relational import lookup, materialise, spread, summarise
+from skymart.operators.relational import broadcast_if_small, lookup, materialise, spread, summarise
 from skymart.session import run_together
 from skymart.sources.archives import inspect_archives, unpack_into_one_folder
 from skymart.sources.store import TableStore
@@ -57,7 +57,7 @@ def extract(archives: DataFrame, csv_folder: str, records: TableStore) -> Extrac
 def _exceptions(members: DataFrame, winners: DataFrame, unreadable: DataFrame, records: TableStore) -> DataFrame:
     """The few archives that can't simply be unpacked whole. Listing only these keeps the payloads out of a shuffle."""
     member = ["archive_name", "position"]
-    shadowed = lookup(members, winners.select(*member), member, "left_anti")
+    shadowed = members.join(broadcast_if_small(winners.select(*member)), member, "left_anti")
     listed = shadowed.selectExpr("archive_name", "position AS shadowed", "int(NULL) AS outdated")
     listed = listed.unionByName(unreadable.select("archive_name", "error"), allowMissingColumns=True)
     if records.has(MANIFEST):

@@ -9,7 +9,7 @@ from skymart.model import AIRLINE_CODE, LOAD_WINDOW, Dimensions, Period
 from skymart.operators.cleaning import CLEANED, DROP_REASON, with_flight_date
 from skymart.operators.facts import as_facts, with_keys
 from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, hot_months
-from skymart.operators.relational import join_measured
+from skymart.operators.relational import broadcast_if_small
 from skymart.session import run_together
 from skymart.sources.archives import unpack_into_own_folders
 from skymart.sources.store import TableStore
@@ -29,7 +29,7 @@ def unpack_arriving(archives: DataFrame, root: str, interval: str | None = None)
     def unpack(batch: DataFrame, store: TableStore) -> None:
         if store.has(ARCHIVE_MANIFEST):
             taken = store.read(ARCHIVE_MANIFEST).select("archive_name")
-            batch = join_measured(batch, taken, ["archive_name"], "left_anti")
+            batch = batch.join(broadcast_if_small(taken), "archive_name", "left_anti")
         entries = unpack_into_own_folders(batch, f"{root}/csv").selectExpr(
             "archive_name",
             "IF(error IS NULL, 'ok', 'failed') AS status",
