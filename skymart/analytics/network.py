@@ -7,49 +7,55 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from skymart.analytics.star import with_airport
+from skymart.functions.reshape import stacked
 from skymart.operators.relational import broadcast_if_small, summarise
 from skymart.sources.scratch import checkpoint, spill
 
 ITERATIONS_PER_CHECKPOINT = 5
+_IS_ROUTE = "cancelled = 0 AND origen_sk <> destino_sk"
 
 
 def pagerank(facts: DataFrame, airports: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each airport's PageRank score, with routes weighted by their flights.
 
     Airports without departures share their score equally among all. Instead of adding that up separately in every
-    iteration, an extra node, the pool, holds their combined score and has a link to every airport. Each link into such
-    an airport also feeds the pool, which keeps it current. An iteration is then one join and one sum.
+    iteration, an extra node, the pool, holds their combined score. An iteration is then one join and one sum.
     """
-    flown = facts.where("cancelled = 0 AND origen_sk <> destino_sk")
-    routes = checkpoint(summarise(flown, ["origen_sk", "destino_sk"], "count(*) AS flights"))
+    routes = checkpoint(summarise(facts.where(_IS_ROUTE), ["origen_sk", "destino_sk"], "count(*) AS flights"))
     ends = routes.selectExpr("stack(2, origen_sk, flights, destino_sk, 0L) AS (airport, flights)")
     nodes = checkpoint(summarise(ends, ["airport"], "sum(flights) AS departures"))
     size, dead_ends = summarise(nodes, [], "greatest(count(*), 1)", "count_if(departures = 0)").first()
-
-    along_routes = routes.join(nodes.withColumnRenamed("airport", "origen_sk"), "origen_sk").selectExpr(
-        "string(origen_sk) AS node", "destino_sk AS airport", "flights / departures AS share", "0D AS restart"
-    )
-    from_pool = nodes.selectExpr("'pool'", "airport", f"1 / {size}", f"(1 - {damping}D) / {size}")
-    into_airports = along_routes.union(from_pool).join(nodes, "airport")
-    # The pool's own links always lead back to it, if only with weight 0, so that it never drops out of the scores.
-    links = into_airports.selectExpr(
-        "*", "stack(2, string(airport), 1, 'pool', IF(departures = 0, 1, 0)) AS (target, weight)"
-    ).where("weight = 1 OR node = 'pool'")
-    links = links.selectExpr("node", "target", "weight * share AS share", "weight * restart AS restart")
-    links = broadcast_if_small(spill(links))
+    links = broadcast_if_small(spill(_links(routes, nodes, size)))
 
     scores = nodes.selectExpr("string(airport) AS node", f"1 / {size} AS score")
     scores = scores.union(facts.sparkSession.range(0, 1, 1, 1).selectExpr("'pool'", f"{dead_ends} / {size}"))
+    # The undamped part of every score is shared equally too, so it travels along the pool's links.
+    received = f"sum(share * ({damping}D * score + IF(node = 'pool', 1 - {damping}D, 0))) AS score"
     for iteration in range(1, iterations + 1):
-        received = f"sum(restart + {damping}D * share * score) AS score"
-        scores = summarise(scores.join(links, "node"), ["target AS node"], received)
+        scores = summarise(scores.join(links, "node"), ["target"], received).withColumnRenamed("target", "node")
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
+
     ranked = scores.where("node <> 'pool'").selectExpr("try_cast(node AS bigint) AS aeropuerto_sk", "score")
     named = with_airport(ranked, airports, "aeropuerto_sk", "iata_code", how="left")
     return named.selectExpr("aeropuerto_sk", "iata_code", "score")
 
 
+def _links(routes: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The ``share`` of each ``node``'s score that goes to each ``target``.
+
+    The pool has a link to every airport. Each link into an airport without departures feeds the pool as well, which
+    keeps the pool equal to the sum of their scores.
+    """
+    along_routes = routes.join(nodes.withColumnRenamed("airport", "origen_sk"), "origen_sk").selectExpr(
+        "string(origen_sk) AS node", "destino_sk AS airport", "flights / departures AS share"
+    )
+    links = along_routes.union(nodes.selectExpr("'pool'", "airport", f"1 / {size}")).join(nodes, "airport")
+    targets = stacked(["target", "share"], [("string(airport)", "share"), ("'pool'", "IF(departures = 0, share, 0D)")])
+    # The pool's links to itself stay even with a share of 0, so that it never drops out of the scores.
+    return links.selectExpr("node", targets).where("share > 0 OR node = 'pool'")
+
+
 def fewest_legs(facts: DataFrame) -> DataFrame:
     """For each airline, every airport that can be reached from another over its routes, and in how few legs.
 
@@ -57,7 +63,7 @@ def fewest_legs(facts: DataFrame) -> DataFrame:
     in blocks of 64 keys: a row holds, as the bits of one number, those of a block that have ``reached`` an airport and
     those that did so with the last leg. That makes each step's join up to 64 times smaller than a join of pairs.
     """
-    flown = facts.where("cancelled = 0 AND origen_sk <> destino_sk")
+    flown = facts.where(_IS_ROUTE)
     routes = spill(flown.selectExpr("aerolinea_sk", "origen_sk AS airport", "destino_sk").distinct())
     place = ["aerolinea_sk", "block", "airport"]
     own_bit = "shiftleft(1L, int(airport & 63))"

@@ -30,9 +30,9 @@ def hot_months(rows: DataFrame) -> list[date]:
     """The months that hold too great a share of the rows for one task, from a pass over ``flight_date`` alone."""
     if relational.input_bytes(rows) < HOT_INPUT_BYTES:
         return []
-    counts = with_month(rows).groupBy(MONTH).count().collect()
+    counts = with_month(in_period(rows, Period(date.min, date.max))).groupBy(MONTH).count().collect()
     enough = max(HOT_ROWS, HOT_SHARE * sum(count for _, count in counts))
-    return [month for month, count in counts if month and count >= enough]
+    return [month for month, count in counts if count >= enough]
 
 
 def gathered_by_month(rows: DataFrame, hot: Iterable[date] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skymart.model import MONTH
 from skymart.operators.cleaning import dated
-from skymart.operators.months import clustered_by_month, in_months, months_of
+from skymart.operators.months import clustered_by_month, hot_months, in_months, months_of
 from skymart.operators.restatements import flight_versions, latest_versions, without_flight_key
 from skymart.session import run_together
 from skymart.sources.store import TableStore
@@ -31,7 +31,8 @@ def merge_delivery(raw: DataFrame, store: TableStore, delivery_id: str) -> None:
         if store.has(CURRENT_FLIGHTS):
             months = months_of(dated(raw.select("flightdate").distinct()))
             versions = versions.unionByName(in_months(store.read(CURRENT_FLIGHTS), months).drop(MONTH))
-        store.replace_months(CURRENT_FLIGHTS, clustered_by_month(latest_versions(versions)), months)
+        current = clustered_by_month(latest_versions(versions), hot=hot_months(dated(raw)))
+        store.replace_months(CURRENT_FLIGHTS, current, months)
 
     run_together(store.spark, merge, lambda: store.append(UNIDENTIFIED, without_flight_key(raw).hint("rebalance")))
     merged.append(delivery_id)

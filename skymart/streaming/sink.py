@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from skymart.sources.store import TableStore
 LAST_BATCH = "last_batch"
 # Running totals here have a few rows per airline and are reduced before the shuffle, so they need few state stores.
 STATE_PARTITIONS = 4
+# Streams started from several threads must not restore each other's temporary setting.
+_STARTING = threading.Lock()
 
 BatchWriter = Callable[[DataFrame, TableStore], None]
 
@@ -53,5 +56,5 @@ def keep_current(totals: DataFrame, root: str, table: str, key: Sequence[str], i
         store.replace(table, changed)
 
     # A stream keeps the settings that it was first started with.
-    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+    with _STARTING, setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
         return write_stream(totals, root, upsert, interval, "update")
