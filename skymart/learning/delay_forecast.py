@@ -4,37 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skymart.functions.aggregates import FLIGHTS, mean
+from skymart.functions.aggregates import FLIGHTS, pooled_mean, quotient, totals
 from skymart.model import MONTH, Period
-from skymart.operators.months import with_month
+from skymart.operators.months import in_months
 from skymart.operators.relational import lookup, materialise, summarise
 
 # A calendar month needs about this many flights before half of its apparent effect is believed.
 PRIOR_FLIGHTS = 100
+# A day weighs as much as its flights, up to this many of the airline's usual days, so a flood of copies can't rule.
+HEAVIEST_DAY = 5
+
+_PER_AIRLINE = "OVER (PARTITION BY aerolinea_sk)"
+
+
+def _fit(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each airline's ``level`` and each calendar month's ``season``, from totals per airline and day."""
+    history = days.selectExpr(
+        "aerolinea_sk",
+        "month(flight_date) AS calendar_month",
+        f"{quotient('arr_delay_sum', 'flights')} AS delay",
+        f"least(flights, {HEAVIEST_DAY} * median(flights) {_PER_AIRLINE}) AS weight",
+    )
+    # Measuring a day against its airline's own mean keeps a changing mix of airlines out of the season.
+    excess = f"delay - sum(weight * delay) {_PER_AIRLINE} / sum(weight) {_PER_AIRLINE} AS excess"
+    season = f"sum(weight * excess) / (sum(weight) + {PRIOR_FLIGHTS}) AS season"
+    seasons = summarise(history.selectExpr("*", excess), ["calendar_month"], season)
+    level = "sum(weight * (delay - season)) / sum(weight) AS level"
+    return summarise(lookup(history, seasons, ["calendar_month"]), ["aerolinea_sk"], level), seasons
 
 
 def forecast_monthly_delay(facts: DataFrame, horizon: Period) -> DataFrame:
     """For each airline with flights before the horizon's months, the forecast for each month beside what happened."""
     months = horizon.months()
-    reported = with_month(facts.where("arr_delay IS NOT NULL"))
-    monthly = materialise(summarise(reported, ["aerolinea_sk", MONTH], FLIGHTS, f"{mean('arr_delay')} AS delay"))
-    history = monthly.where(f"{MONTH} < DATE '{months[0]}'").selectExpr("*", f"month({MONTH}) AS calendar_month")
-
-    # Measuring a month against each airline's own mean keeps a changing mix of airlines out of the season.
-    per_airline = "OVER (PARTITION BY aerolinea_sk)"
-    excess = f"delay - sum(flights * delay) {per_airline} / sum(flights) {per_airline} AS excess"
-    season = f"sum(flights * excess) / (sum(flights) + {PRIOR_FLIGHTS}) AS season"
-    seasons = summarise(history.selectExpr("*", excess), ["calendar_month"], season)
-    level = "sum(flights * (delay - season)) / sum(flights) AS level"
-    levels = summarise(lookup(history, seasons, ["calendar_month"]), ["aerolinea_sk"], level)
+    reported = facts.where("arr_delay IS NOT NULL")
+    days = materialise(summarise(reported, ["aerolinea_sk", "flight_date"], FLIGHTS, *totals("arr_delay")))
+    levels, seasons = _fit(days.where(f"flight_date < DATE '{months[0]}'"))
+    actual = f"{pooled_mean('arr_delay')} AS actual_avg_arr_delay"
+    actuals = summarise(in_months(days, months), ["aerolinea_sk", MONTH], "sum(flights) AS flights", actual)
 
     listed = ", ".join(f"DATE '{month}'" for month in months)
     ahead = levels.selectExpr("*", f"explode(array({listed})) AS {MONTH}")
     ahead = lookup(ahead.selectExpr("*", f"month({MONTH}) AS calendar_month"), seasons, ["calendar_month"], "left")
-    return ahead.join(monthly, ["aerolinea_sk", MONTH], "left").selectExpr(
+    return ahead.join(actuals, ["aerolinea_sk", MONTH], "left").selectExpr(
         "aerolinea_sk",
         MONTH,
         "coalesce(flights, 0) AS flights",
-        "delay AS actual_avg_arr_delay",
+        "actual_avg_arr_delay",
         "level + coalesce(season, 0) AS forecast_avg_arr_delay",
     )

@@ -1,7 +1,7 @@
 """Models beat their baselines on held-out flights, and don't peek at what they predict."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -122,6 +122,13 @@ def test_the_forecast_beats_each_airlines_own_mean(spark, large_dir):
     assert error <= 0.8 * baseline
 
 
+def test_a_flood_of_copies_of_one_flight_hardly_moves_the_forecast(spark):
+    steady = [fact_row(key, date(2023, 1, 1) + timedelta(key), arr_delay=5) for key in range(600)]
+    copies = [fact_row(1000 + key, date(2023, 11, 10), arr_delay=105) for key in range(300)]
+    forecast = forecast_monthly_delay(frame(spark, model.FACTS, steady + copies), estimates.LAST_QUARTER_2024)
+    assert all(5 <= row.forecast_avg_arr_delay < 10 for row in forecast.collect())
+
+
 def test_the_forecast_reports_actuals_but_depends_on_history_alone(spark, awkward_dir):
     horizon = estimates.LAST_QUARTER_2024
     delays = defaultdict(list)
