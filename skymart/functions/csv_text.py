@@ -31,11 +31,6 @@ def fields_of(pieces: str) -> str:
     return f"IF(element_at({pieces}, -1) <> '', slice({pieces}, 1, size({pieces}) - 1), NULL)"
 
 
-def split_fields(line: str) -> str:
-    """Both steps in one expression. It repeats the first, so for many lines make that a column of its own."""
-    return fields_of(split_pieces(line))
-
-
 def unquoted(field: str) -> str:
     inner = f"substring({field}, 2, length({field}) - 2)"
     return f"""IF(startswith({field}, '"'), replace(replace({inner}, '{COMMA_MARK}', ','), '""', '"'), {field})"""

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from skymart.functions.csv_text import fields_of, number_value, split_fields, split_pieces, text_value, unquoted
+from skymart.functions.csv_text import fields_of, number_value, split_pieces, text_value, unquoted
 from skymart.model import FLAGS, MEASURES, SOURCE_COLUMNS, raw_name
 from skymart.operators.numbering import number_entries
 from skymart.operators.relational import lookup, materialise, spread, summarise, with_costly_column
@@ -30,6 +30,12 @@ _LINE_KIND = """
 """
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the still quoted ``fields`` of each ``line_text``; null for an empty or badly quoted line."""
+    split = lines.selectExpr("*", f"{split_pieces('line_text')} AS pieces")
+    return with_costly_column(split, "fields", fields_of("pieces")).drop("pieces")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file with the position of its header, the names as ``written`` there, and the trimmed ``names``.
 
@@ -37,18 +43,21 @@ def file_headers(lines: DataFrame) -> DataFrame:
     is tried first, which Parquet finds without reading the other texts. Only files that begin with something else are
     searched in full.
     """
-    candidate = f"nvl2({split_fields('line_text')}, struct(line_no, line_text), NULL) AS header"
-    openings = lines.where("line_no <= 1").selectExpr("file_name", candidate)
+    openings = _candidates(lines.where("line_no <= 1"))
     found = _earliest(openings.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True))
     unresolved = found.where("header IS NULL").select("file_name")
     if not unresolved.isEmpty():
-        searched = lookup(lines, unresolved, ["file_name"], "left_semi")
-        found = _earliest(found.union(searched.selectExpr("file_name", candidate)))
-    written = f"coalesce(transform({split_fields('header.line_text')}, field -> {unquoted('field')}), array())"
-    headers = found.selectExpr("file_name", "header.line_no AS header_no", f"{written} AS written")
+        found = _earliest(found.union(_candidates(lookup(lines, unresolved, ["file_name"], "left_semi"))))
+    written = f"coalesce(transform(fields, field -> {unquoted('field')}), array()) AS written"
+    headers = with_fields(found.selectExpr("file_name", "header.*"))
+    headers = headers.selectExpr("file_name", "line_no AS header_no", written)
     return headers.selectExpr("*", "transform(written, name -> trim(name)) AS names")
 
 
+def _candidates(lines: DataFrame) -> DataFrame:
+    return with_fields(lines).selectExpr("file_name", "nvl2(fields, struct(line_no, line_text), NULL) AS header")
+
+
 def _earliest(candidates: DataFrame) -> DataFrame:
     return materialise(summarise(candidates, ["file_name"], "min(header) AS header"))
 
@@ -65,8 +74,7 @@ def fields_at_positions(wanted: Sequence[str]) -> list[str]:
 
 def split_lines(lines: DataFrame, headers: DataFrame, *from_header: str) -> DataFrame:
     """Add to each line its still quoted ``fields``, its ``line_kind`` and the given expressions over its header."""
-    split = spread(lines, *LINE_IDENTITY).selectExpr("*", f"{split_pieces('line_text')} AS pieces")
-    split = with_costly_column(split, "fields", fields_of("pieces")).drop("pieces")
+    split = with_fields(spread(lines, *LINE_IDENTITY))
     layouts = headers.selectExpr("file_name", "header_no", "size(names) AS width", *from_header)
     return lookup(split, layouts, ["file_name"]).selectExpr("*", f"{_LINE_KIND} AS line_kind")
 

@@ -72,11 +72,11 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that has too few files for that, ahead of costly work on each row.
+    """Give every core an even share of an input that is small or has few files, ahead of costly work on each row.
 
     Large inputs already have enough splits and are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores:
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if size < SPLIT_BYTES or (size < cores * SPLIT_BYTES and len(rows.inputFiles()) < cores):
         return rows.repartition(cores, *keys)
     return rows

@@ -8,7 +8,8 @@ import pytest
 
 from skymart import model
 from skymart.errors import MissingInputError
-from skymart.functions.csv_text import split_fields, unquoted
+from skymart.functions.csv_text import unquoted
+from skymart.operators.csv_records import with_fields
 from skymart.plans.transform import REJECTED_LINES, TransformReport, transform_folder
 from skymart.queries import source_files
 from skymart.session import setting
@@ -17,12 +18,12 @@ from skymart.sources.store import TableStore
 from tests.compare import assert_same_rows
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
-FIELDS = f"transform({split_fields('line')}, field -> {unquoted('field')})"
+FIELDS = f"transform(fields, field -> {unquoted('field')})"
 
 
 def test_every_short_line_splits_as_the_standard_says(spark):
     lines = ["".join(marks) for length in range(8) for marks in itertools.product('",;a', repeat=length)]
-    split = spark.createDataFrame(zip(lines), "line string").selectExpr("line", FIELDS)
+    split = with_fields(spark.createDataFrame(zip(lines), "line_text string")).selectExpr("line_text", FIELDS)
     for line, fields in split.collect():
         well_formed = line and re.fullmatch(f"{FIELD}(?:,{FIELD})*", line)
         assert fields == (next(csv.reader([line])) if well_formed else None), line
@@ -31,7 +32,7 @@ def test_every_short_line_splits_as_the_standard_says(spark):
 def test_very_long_lines_are_split_whole(spark):
     fields = ['a,"b"' * 20_000, *["x,y"] * 20_000, *["plain"] * 20_000]
     line = ",".join('"' + field.replace('"', '""') + '"' for field in fields)
-    assert spark.createDataFrame([(line,)], "line string").selectExpr(FIELDS).first()[0] == fields
+    assert with_fields(spark.createDataFrame([(line,)], "line_text string")).selectExpr(FIELDS).first()[0] == fields
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
