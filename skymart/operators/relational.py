@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.sources import scratch
@@ -17,6 +17,8 @@ SPLIT_BYTES = 128 << 20
 SALTS = 16
 # Rows are salted by the task that read them. That parts even identical rows, and a retried task salts them alike.
 SALT = f"spark_partition_id() % {SALTS}"
+# How many rows of a task's even share are sampled to find the keys that exceed it.
+SAMPLE_PER_TASK = 100
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -71,6 +73,25 @@ def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     return rows.selectExpr("*", f"{SALT} AS _salt").join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Give each row aggregates over its group, as a window would, without sending a large group to one task.
+
+    Keys with more than a task's even share of the rows are found from a sample. There are at most about as many of
+    them as tasks, so their totals are aggregated apart and broadcast. The rows are read several times: store them first.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    in_window = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    wanted = SAMPLE_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(*keys).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    found = sample.groupBy(*keys).count().where(F.col("count") > SAMPLE_PER_TASK).select(*keys).toArrow()
+    if not found.num_rows:
+        return rows.withColumns(in_window)
+    crowded = F.broadcast(spark.createDataFrame(found))
+    crowded_totals = rows.join(crowded, keys).groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    others = rows.join(crowded, keys, "left_anti").select(*rows.columns).withColumns(in_window)
+    return others.unionByName(rows.join(F.broadcast(crowded_totals), keys))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core an even share of an input that is small or has few files, ahead of costly work on each row.
 

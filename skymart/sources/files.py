@@ -63,12 +63,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     system, location = resolve(spark, path)
     unfinished = location.suffix(f".{uuid.uuid4().hex}.part")
     with closing(system.create(unfinished, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if system.exists(location) or not system.rename(unfinished, location):
         system.delete(unfinished, False)
         raise FileExistsError(path)
