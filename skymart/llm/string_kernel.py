@@ -120,7 +120,7 @@ class NystromMap:
         for rows, symbols, codes, weights in batches:
             np.add.at(self.landmarks, (self.row_of[codes], rows), weights[:, None] / norms(symbols, decay))
         spread, directions = np.linalg.eigh((self.landmarks.T @ self.landmarks).astype(np.float64))
-        self.whitening = directions[:, spread > 1e-3] / np.sqrt(spread[spread > 1e-3])
+        self.whitening = (directions[:, spread > 1e-3] / np.sqrt(spread[spread > 1e-3])).astype(np.float32)
 
     def kernel(self, strings: Strings) -> np.ndarray:
         """The normalised kernel of each string with each landmark."""
@@ -136,7 +136,8 @@ class NystromMap:
 
     def function(self, weights: np.ndarray, bias: float) -> KernelFunction:
         """A linear function of the coordinates, with the landmarks summed up so that their number costs nothing."""
-        return KernelFunction(self.decay, self.codes, self.landmarks[:-1] @ (self.whitening @ weights).astype("f"), bias)
+        per_landmark = self.whitening @ weights.astype(np.float32)
+        return KernelFunction(self.decay, self.codes, self.landmarks[:-1] @ per_landmark, bias)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,10 @@
 """Toxicity scoring by a support vector machine with a subsequence string kernel and Nyström landmarks.
 
 The machine is trained on labelled sentences. A sentence is as toxic as its worst word, so training alternates between
-finding that word in each sentence and fitting the machine to them (Andrews, Tsochantaridis and Hofmann, 2002). A
-labelled text may be one sentence or a whole document: all sentences of a clean text are labelled clean, and of a toxic
-text the worst one and any other on the toxic side are labelled toxic.
+finding that word in each sentence and fitting the machine to them (Andrews, Tsochantaridis and Hofmann, 2002).
+
+A labelled text may be one sentence or a whole document. All sentences of a clean text are labelled clean. Of a toxic
+text, those are labelled toxic that have a word stem typical of toxic texts, or failing that the worst one.
 
 The kernel tolerates inserted characters, signs inside a word are skipped, and spaced-out letters are read as one word.
 """
@@ -18,15 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import owners, ranks, reduce_lists, run_bounds, sigmoid
+from skymart.llm.arrays import owners, reduce_lists, run_bounds, sigmoid
 from skymart.llm.batches import Columns, annotate, chunks
-from skymart.llm.fitting import collect_labelled, draw_labels, minimise
+from skymart.llm.fitting import collect_labelled, draw_labels
 from skymart.llm.string_kernel import KernelFunction, NystromMap, Strings
 from skymart.llm.tokens import LOWER_CASE, NEWLINE, Words, cut_spans, hash_spans
 
 SENTENCE_ENDS = list(b".!?")
+STEM_LETTERS = range(4, 9)
 # Each distinct word of a chunk is scored once, so larger chunks save work.
 CHUNK_BYTES = 6 << 20
+# A sentence on the machine's margin gets these log odds of being toxic.
+MARGIN_LOG_ODDS = 4
 
 
 @dataclass(frozen=True)
@@ -36,10 +40,9 @@ class ToxicityTraining:
     max_toxic: int = 1500
     max_clean: int = 4500
     max_bytes: int = 20 << 20
-    landmarks: int = 768
+    landmarks: int = 640
     decay: float = 0.6
     penalty: float = 0.3
-    rounds: int = 6
     seed: int = 0
 
 
@@ -55,8 +58,7 @@ class ToxicityModel:
         if self.margin is None:
             scores = self.prior * (np.diff(sentences.text_bounds) > 0)
         else:
-            worst = reduce_lists(np.maximum, sentences.margins(self.margin(sentences.strings)), sentences.text_bounds, -np.inf)
-            scores = sigmoid(4 * worst)
+            scores = sigmoid(MARGIN_LOG_ODDS * sentences.per_text(sentences.greatest(self.margin(sentences.strings))))
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
 
@@ -64,24 +66,28 @@ class Sentences:
     """Texts as sentences of words. ``words`` numbers each word by its spelling, which has some of the ``strings``."""
 
     def __init__(self, texts: pa.Array):
-        parts = [_read_words(texts[part]) for part in chunks(texts)]
-        numbers, spellings, lengths, counts = zip(*parts)
+        numbers, spellings, lengths, counts = zip(*(_read_words(texts[part]) for part in chunks(texts)))
         distinct = pa.concat_arrays(spellings).dictionary_encode()
         renumbered = np.split(distinct.indices.to_numpy(), np.cumsum([len(part) for part in spellings]))
         self.words = np.concatenate([new[old] for new, old in zip(renumbered, numbers)])
         self.strings, self.string_bounds = Strings.of(distinct.dictionary)
         self.bounds = np.cumsum(np.concatenate([[0], *lengths]))
         self.text_bounds = np.cumsum(np.concatenate([[0], *counts]))
+        self.text_of = owners(np.diff(self.text_bounds))
 
-    def margins(self, of_strings: np.ndarray, empty: float = -np.inf) -> np.ndarray:
+    def greatest(self, of_strings: np.ndarray, empty: float = -np.inf) -> np.ndarray:
         """For each sentence, the greatest value among its strings."""
         of_spellings = reduce_lists(np.maximum, of_strings, self.string_bounds, empty)
         return reduce_lists(np.maximum, of_spellings[self.words], self.bounds, empty)
 
-    def witnesses(self, of_strings: np.ndarray) -> np.ndarray:
-        """For each sentence, its string with the greatest value, or -1 if it has none."""
-        order = np.argsort(of_strings, kind="stable")
-        return np.append(order, -1)[self.margins(np.argsort(order).astype(np.int32), -1)]
+    def per_text(self, of_sentences: np.ndarray) -> np.ndarray:
+        return reduce_lists(np.maximum, of_sentences, self.text_bounds, -np.inf)
+
+    def witnesses(self, margins: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """For each string, in how many of the chosen sentences it has the greatest margin."""
+        order = np.argsort(margins, kind="stable")
+        places = self.greatest(np.argsort(order).astype(np.int32), -1)[chosen]
+        return np.bincount(order[places[places >= 0]], minlength=len(margins))
 
 
 def fit_toxicity_model(
@@ -94,36 +100,36 @@ def fit_toxicity_model(
     toxic = draw_labels(labels.where(F.col(label).cast("int") == 1), label, training.max_toxic)
     clean = draw_labels(labels.where(F.col(label).cast("int") == 0), label, training.max_clean)
     texts, marks = collect_labelled(documents, toxic.union(clean), training.max_bytes)
-    return fit_texts(texts, marks == 1, training)
+    return fit_sample(texts, marks == 1, training)
 
 
-def fit_texts(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
-    """Fit the machine to a sample in memory."""
+def fit_sample(texts: pa.Array, toxic: np.ndarray, training: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
+    """Fit the machine to a sample in memory, until no clean sentence is called toxic for a word it wasn't fitted to."""
     varied = _without_near_copies(texts, toxic)
     texts, toxic = texts.take(varied), toxic[varied]
     if toxic.all() or not toxic.any():
         return ToxicityModel(None, float(toxic.any()))
     sentences, random = Sentences(texts), np.random.default_rng(training.seed)
-    margins, function = _first_guess(sentences, toxic), None
-    clean_weights = np.zeros(len(margins))
-    for _ in range(training.rounds):
-        toxic_weights, found = _label_sentences(sentences, toxic, margins)
-        # Clean words stay in the training set once they have come close to the boundary, so the rounds settle.
-        hardest = _top(np.where(found > 0, margins, -np.inf), 3 * training.landmarks)
-        clean_weights[hardest] = np.maximum(clean_weights[hardest], found[hardest])
+    evidence, in_toxic_text = _stem_evidence(sentences, toxic), toxic[sentences.text_of]
+    typical = in_toxic_text & (sentences.greatest(evidence) > 0)
+    undecided = in_toxic_text & (sentences.per_text(typical.astype(float)) < 1)[sentences.text_of]
+    known_insults, margins = sentences.witnesses(evidence, typical), evidence
+    # Clean words start as a sample by frequency. Each round adds those nearest to toxic, and none ever leaves.
+    ordinary = sentences.witnesses(random.random(len(margins)), ~in_toxic_text)
+    clean_weights = _keep_top(ordinary, ordinary * random.random(len(margins)), 4 * training.landmarks)
+    function = None
+    while True:
+        found = sentences.witnesses(margins, ~in_toxic_text) * (clean_weights == 0)
+        if function is not None and not found[margins > 0].any():
+            return ToxicityModel(function)
+        clean_weights += _keep_top(found, margins, 2 * training.landmarks)
+        of_sentences = sentences.greatest(margins)
+        worst = undecided & (of_sentences == sentences.per_text(of_sentences)[sentences.text_of])
+        toxic_weights = known_insults + sentences.witnesses(margins, worst)
         if not toxic_weights.any() or not clean_weights.any():
             return ToxicityModel(None, float(toxic_weights.any()))
-        positive = _top(np.where(toxic_weights > 0, toxic_weights, -np.inf), 6 * training.landmarks)
-        negative = np.flatnonzero(clean_weights)
-        landmarks = positive[: training.landmarks // 2]
-        landmarks = np.append(landmarks, negative[_top(margins[negative], (training.landmarks - len(landmarks)) // 2)])
-        landmarks = np.append(landmarks, random.permutation(negative)[: training.landmarks - len(landmarks)])
-        features = NystromMap(sentences.strings.take(landmarks), training.decay)
-        examples = features.coordinates(sentences.strings.take(np.append(positive, negative)))
-        signed = np.append(toxic_weights[positive], -clean_weights[negative])
-        function = features.function(*_support_vector_machine(examples, signed, training.penalty))
+        function = _fit_machine(sentences.strings, toxic_weights, clean_weights, margins, training)
         margins = function(sentences.strings)
-    return ToxicityModel(function)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -161,44 +167,69 @@ def _without_near_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(np.concatenate(keys) + toxic, return_index=True)[1])
 
 
-def _first_guess(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """A margin for each string from its stems: positive if the texts that have one are, with confidence, mostly toxic."""
-    best = np.zeros(len(sentences.strings))
+def _stem_evidence(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+    """For each string, a value that is positive if it has a stem whose texts are mostly toxic, and not by chance."""
+    prior, best = toxic.mean(), np.full(len(sentences.strings), -1.0)
     text_of = owners(np.diff(sentences.bounds[sentences.text_bounds])).astype(np.int32)
-    for length in (5, 7):
-        stems, stem_of = np.unique(sentences.strings.beginnings(length), return_inverse=True)
-        of_spelling = np.where(np.diff(sentences.string_bounds), np.append(stem_of, 0)[sentences.string_bounds[:-1]], len(stems))
+    spelled = np.diff(sentences.string_bounds) > 0
+    for letters in STEM_LETTERS:
+        stems, stem_of = np.unique(sentences.strings.beginnings(1 + letters), return_inverse=True)
+        of_spelling = np.full(len(spelled), len(stems))
+        of_spelling[spelled] = stem_of[sentences.string_bounds[:-1][spelled]]
         pairs = np.sort(of_spelling[sentences.words] * len(toxic) + text_of)
         stem, text = np.divmod(pairs[run_bounds(pairs)[:-1]], len(toxic))
-        share = np.bincount(stem, toxic[text], len(stems)) / (np.bincount(stem, minlength=len(stems)) + 2)
-        best = np.maximum(best, share[stem_of])
-    return best - (1 + toxic.mean()) / 2
-
-
-def _label_sentences(sentences: Sentences, toxic: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each string, of how many toxic and of how many clean sentences it is the worst."""
-    witnesses, of_sentences = sentences.witnesses(margins), sentences.margins(margins)
-    text_of = owners(np.diff(sentences.text_bounds))
-    worst = of_sentences == reduce_lists(np.maximum, of_sentences, sentences.text_bounds)[text_of]
-    labels = toxic[text_of] & (worst | (of_sentences > 0)), ~toxic[text_of]
-    return tuple(np.bincount(witnesses[chosen & (witnesses >= 0)], minlength=len(margins)) for chosen in labels)
-
-
-def _top(values: np.ndarray, count: int) -> np.ndarray:
-    best = np.argsort(-values, kind="stable")[:count]
-    return best[values[best] > -np.inf]
-
-
-def _support_vector_machine(examples: np.ndarray, signed: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and bias with the least squared hinge loss. ``signed`` is each example's weight, negative if clean."""
-    signs = np.sign(signed)
-
-    def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        shortfall = np.maximum(1 - signs * (examples @ weights + point[-1]), 0)
-        pull = -2 * signed * shortfall
-        value = np.abs(signed) @ shortfall**2 + penalty * (weights @ weights)
-        return value, np.append(pull @ examples + 2 * penalty * weights, pull.sum())
-
-    best = minimise(loss, np.zeros(examples.shape[1] + 1), 1e-5)
-    return best[:-1], best[-1]
+        texts, toxic_texts = np.bincount(stem, minlength=len(stems)), np.bincount(stem, toxic[text], len(stems))
+        share = (toxic_texts / texts.clip(1)).clip(prior, 1 - 1e-9)
+        surprise = texts * (share * np.log(share / prior) + (1 - share) * np.log((1 - share) / (1 - prior)))
+        mostly, beyond_chance = toxic_texts / (texts + 2) - (1 + prior) / 2, surprise / np.log(len(stems) + 2) - 1
+        best = np.maximum(best, np.minimum(mostly, beyond_chance)[stem_of])
+    return best
+
+
+def _keep_top(weights: np.ndarray, ranking: np.ndarray, count: int) -> np.ndarray:
+    """The weights, of which all but the ``count`` best ranked are set to 0."""
+    present = np.flatnonzero(weights)
+    best = present[np.argsort(-ranking[present], kind="stable")[:count]]
+    kept = np.zeros_like(weights)
+    kept[best] = weights[best]
+    return kept
+
+
+def _fit_machine(
+    strings: Strings, toxic: np.ndarray, clean: np.ndarray, margins: np.ndarray, training: ToxicityTraining
+) -> KernelFunction:
+    """Fit to weighted strings. The landmarks are the commonest toxic ones, and the commonest and hardest clean ones."""
+    chosen = _keep_top(toxic, toxic, training.landmarks // 2) + _keep_top(clean, clean, training.landmarks // 6)
+    chosen += _keep_top(clean * (chosen == 0), margins, training.landmarks - np.count_nonzero(chosen))
+    features = NystromMap(strings.take(np.flatnonzero(chosen)), training.decay)
+    positive, negative = np.flatnonzero(toxic), np.flatnonzero(clean)
+    examples = features.coordinates(strings.take(np.append(positive, negative)))
+    best = _support_vector_machine(examples, np.append(toxic[positive], -clean[negative]), training.penalty)
+    return features.function(best[:-1], best[-1])
+
+
+def _support_vector_machine(examples: np.ndarray, signed: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights, then the bias, with the least squared hinge loss, by Newton's method (Chapelle, 2007).
+
+    ``signed`` is each example's weight, negative for a clean one.
+    """
+    examples = np.column_stack([examples, np.ones(len(examples), examples.dtype)])
+    signs, counts = np.sign(signed), np.abs(signed)
+    ridge = np.append(np.full(examples.shape[1] - 1, penalty), 1e-6)
+
+    def assess(point: np.ndarray) -> tuple[float, np.ndarray]:
+        shortfall = np.maximum(1 - signs * (examples @ point.astype(examples.dtype)), 0)
+        return counts @ shortfall**2 + ridge @ point**2, shortfall > 0
+
+    point = np.zeros(len(ridge))
+    loss, supporting = assess(point)
+    while True:
+        scaled = examples[supporting] * np.sqrt(counts[supporting, None])
+        target = scaled.T @ (signs * np.sqrt(counts))[supporting]
+        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), target) - point
+        while (trial := assess(point + step))[0] > loss:
+            step /= 2
+        point += step
+        if loss - trial[0] <= 1e-4 * loss:
+            return point
+        loss, supporting = trial
