@@ -26,7 +26,7 @@ PRODUCT_CELLS = 1 << 17
 
 @dataclass(frozen=True)
 class Architecture:
-    context: int = 3
+    context: int = 2
     dimensions: int = 16
     classes: int = 64
     noise_samples: int = 8
