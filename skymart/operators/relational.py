@@ -19,6 +19,8 @@ SALTS = 16
 SALT = f"spark_partition_id() % {SALTS}"
 # How many rows of a task's even share are sampled to find the keys that exceed it.
 SAMPLE_PER_TASK = 100
+# Below this stored size, looking for crowded keys costs more than any task could lose by them.
+TINY_BYTES = 64 << 10
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -81,6 +83,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     """
     spark, keys = rows.sparkSession, list(keys)
     in_window = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    if input_bytes(rows) < TINY_BYTES:
+        return rows.withColumns(in_window)
     wanted = SAMPLE_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(*keys).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
     found = sample.groupBy(*keys).count().where(F.col("count") > SAMPLE_PER_TASK).select(*keys).toArrow()
