@@ -2,33 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.relational import join_measured, summarise
+from skymart.llm.batches import Columns, map_batches
+from skymart.operators.relational import input_bytes, join_measured, summarise
 from skymart.sources.scratch import spill
 
+# A task contracts about so many stored bytes of edges at a time.
+CONTRACTION_BYTES = 16 << 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """A stored table of ``node`` and ``component``, the smallest node that it reaches by links (``left``, ``right``).
 
-    The smallest nodes themselves have no row. In each round a node takes its smallest neighbour as its parent, moves on
-    to its grandparent and hands its other links up to the parents (Liu and Tarjan, 2019), until only stars are left.
-    Long chains halve in each round, and a node with very many links is only ever aggregated or looked up.
+    The smallest nodes themselves have no row. In each round, every task first contracts its own share of the edges to
+    stars. Then each node takes its smallest neighbour as its parent, moves on to its grandparent and hands its other
+    edges up to the parents (Liu and Tarjan, 2019). Long chains at least halve in each round, and a node with very many
+    edges is only ever aggregated or looked up.
     """
-    edges = links.where("left != right").selectExpr("greatest(left, right) AS high", "least(left, right) AS low")
-    edges = spill(edges.distinct())
+    edges = links.selectExpr("left AS node", "right AS component")
     while True:
-        parents = spill(summarise(edges, ["high AS node"], "min(low) AS component"))
-        joined = join_measured(edges, parents.toDF("high", "high_parent"), ["high"])
-        joined = join_measured(joined, parents.toDF("low", "low_parent"), ["low"], "left")
-        progress = Observation()
-        moved = joined.selectExpr(
-            "if(low = high_parent, high, high_parent) AS one",
-            "coalesce(low_parent, low) AS other",
-            "low != high_parent OR low_parent IS NOT NULL AS moved",
-        )
-        merged = summarise(moved, ["greatest(one, other) AS high", "least(one, other) AS low"], "max(moved) AS moved")
-        edges = spill(merged.observe(progress, F.count_if("moved").alias("moved")).where("high != low").drop("moved"))
-        if not progress.get["moved"]:
-            return parents
+        stored = spill(edges)
+        shares = stored.coalesce(input_bytes(stored) // CONTRACTION_BYTES + 1)
+        edges = spill(map_batches(shares, _contract, "node bigint, component bigint"))
+        if _are_separate_stars(edges):
+            return edges
+        parents = spill(summarise(edges, ["node"], "min(component) AS parent"))
+        joined = join_measured(edges, parents, ["node"])
+        joined = join_measured(joined, parents.toDF("component", "grandparent"), ["component"], "left")
+        edges = joined.selectExpr(
+            "if(component = parent, node, parent) AS node", "coalesce(grandparent, component) AS component"
+        ).distinct()
+
+
+def _are_separate_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at a smaller one has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, component, false) AS (node, points)")
+    return ends.groupBy("node").agg(F.expr("max(points) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Replace a task's edges by one from each node to the smallest that it reaches by them."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not ends:
+        return
+    nodes, edges = np.unique(np.hstack(ends), return_inverse=True)
+    edges, roots = edges.reshape(2, -1), np.arange(len(nodes))
+    while edges.size:
+        np.minimum.at(roots, edges.max(axis=0), edges.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        edges = roots[edges]
+        edges = edges[:, edges[0] != edges[1]]
+    moved = roots != np.arange(len(nodes))
+    yield {"node": nodes[moved], "component": nodes[roots[moved]]}
