@@ -21,6 +21,7 @@ from skymart.functions.numbers import is_finite, rounded_ratio
 from skymart.model import AIRLINE_CODE, CAUSES, MONTH, Period
 from skymart.operators.cleaning import dated
 from skymart.operators.months import in_period, with_month
+from skymart.operators.numbering import rank_entries
 from skymart.operators.quantiles import percentiles
 from skymart.operators.relational import summarise
 
@@ -166,8 +167,4 @@ def imputation_effect(raw: DataFrame) -> DataFrame:
         f"coalesce(sum(arrdelay) {reported}, 0) / count(*) AS avg_filled",
         f"avg(arrdelay) {reported} AS avg_reported",
     )
-    return means.selectExpr(
-        "*",
-        "rank() OVER (ORDER BY avg_filled DESC) AS rank_filled",
-        "nvl2(avg_reported, rank() OVER (ORDER BY avg_reported DESC), NULL) AS rank_reported",
-    )
+    return rank_entries(rank_entries(means, "rank_filled", "avg_filled"), "rank_reported", "avg_reported")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from skymart.model import DIMENSION_KEYS, FACT_TYPES, FLAGS, FOREIGN_KEYS, KEY_COLUMNS, Dimensions, raw_name
 from skymart.operators.cleaning import CLEANED, VALID_FLAGS, with_flight_date
-from skymart.operators.relational import is_small, join_measured, measured, summarise
+from skymart.operators.relational import in_one_task_if_small, join_measured, measured, summarise
 
 # The cleaned raw value of each fact column that is neither a key nor the date.
 FACT_VALUES = {name: CLEANED[raw_name(name)] for name in FACT_TYPES if raw_name(name) in CLEANED}
@@ -21,9 +21,7 @@ def with_keys(flights: DataFrame, dimensions: Dimensions, how: str = "left") ->
     """
     keys = {}
     for name, (key, natural_key) in DIMENSION_KEYS.items():
-        # One task reduces a small dimension without a shuffle.
-        rows = dimensions[name].coalesce(1) if is_small(dimensions[name]) else dimensions[name]
-        keys[name] = measured(summarise(rows, [natural_key], f"max({key})"))
+        keys[name] = measured(summarise(in_one_task_if_small(dimensions[name]), [natural_key], f"max({key})"))
     keyed = with_flight_date(flights)
     for _, column, dimension, found_by in FOREIGN_KEYS:
         keyed = join_measured(keyed, keys[dimension].toDF(found_by, column), [found_by], how)

@@ -19,6 +19,8 @@ PARTITION_NAME = f"format_string('{FACTS}_%04d_%02d', year({MONTH}), month({MONT
 HOT_SHARE = 1 / 8
 HOT_ROWS = 50_000
 HOT_INPUT_BYTES = 4 << 20
+# A month that isn't hot is taken to be one of so many.
+USUAL_MONTHS = 24
 
 
 def with_month(facts: DataFrame) -> DataFrame:
@@ -38,10 +40,13 @@ def hot_months(rows: DataFrame) -> list[date]:
 def gathered_by_month(rows: DataFrame, hot: Iterable[date] = ()) -> DataFrame:
     """Shuffle rows so that a month has few files, yet no task has too much.
 
-    The ``hot`` months, and rows without a month, are salted. Rebalancing then merges small months and splits whatever
-    is too large for one file. A little input is dealt out over all cores instead, as opening files is most of its cost.
+    Every month is salted into as many parts as the size of the input calls for, and the ``hot`` ones, and rows without
+    a month, into more. Rebalancing then merges small parts and splits whatever is too large for one file. A little
+    input is dealt out over all cores instead, as opening files is most of its cost.
     """
-    salt = f"IF({MONTH} IS NULL OR {is_one_of(MONTH, hot)}, {relational.SALT}, 0) AS _salt"
+    most = relational.salts_for(rows)
+    parts = f"IF({MONTH} IS NULL OR {is_one_of(MONTH, hot)}, {most}, {max(1, most // USUAL_MONTHS)})"
+    salt = f"{relational.salt(parts)} AS _salt"
     salted = with_month(rows).selectExpr("*", salt)
     if relational.input_bytes(rows) < relational.SPLIT_BYTES:
         in_turn = F.expr(f"coalesce(12 * year({MONTH}) + month({MONTH}), 0) + _salt")

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skymart.operators.relational import is_small, lookup, materialise, measured, summarise
+from skymart.operators.relational import is_small, lookup, materialise, measured, summarise, with_group_totals
 
 STAMP = "_stamp"
 # A stamp holds the task's number above its lowest 33 bits.
@@ -56,3 +57,13 @@ def number_entries(entries: DataFrame, name: str, order: Sequence[str], after: i
     if is_small(entries):
         return entries.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) + {after}L AS {name}", "*")
     return number_rows(entries, name, order, after)
+
+
+def rank_entries(entries: DataFrame, name: str, value: str) -> DataFrame:
+    """Add the rank by a number, greatest first. Equal numbers share the best rank of them, and null has none."""
+    entries = measured(entries)
+    if is_small(entries):
+        return entries.selectExpr("*", f"nvl2({value}, rank() OVER (ORDER BY {value} DESC), NULL) AS {name}")
+    order = entries.selectExpr("*", f"{value} IS NULL AS _unranked", f"-{value} AS _order")
+    placed = with_group_totals(number_rows(order, "_place", ["_unranked", "_order"]), [value], _best=F.min("_place"))
+    return placed.selectExpr(*entries.columns, f"nvl2({value}, int(_best), NULL) AS {name}")

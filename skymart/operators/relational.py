@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,10 @@ from skymart.sources import scratch
 BROADCAST_BYTES = 8 << 20
 # About as much input as Spark gives to one task.
 SPLIT_BYTES = 128 << 20
-# Into how many parts a salt cuts each key. Adaptive execution splits parts that are still too large.
-SALTS = 16
-# Rows are salted by the task that read them. That parts even identical rows, and a retried task salts them alike.
-SALT = f"spark_partition_id() % {SALTS}"
+# A salt cuts a key into at least so many parts. Adaptive execution splits parts that are still too large.
+MIN_SALTS = 16
+# The most values that are collected and handed to a scan as a filter.
+MAX_LISTED = 1000
 # How many rows of a task's even share are sampled to find the keys that exceed it.
 SAMPLE_PER_TASK = 100
 # Below this stored size, looking for crowded keys costs more than any task could lose by them.
@@ -67,33 +68,77 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return join_measured(rows, measured(table), on, how)
 
 
+def in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """One task groups or ranks a small table without a shuffle."""
+    return table.coalesce(1) if is_small(table) else table
+
+
+def among(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose value is in a table of one column. A few values become a filter, by which the scan skips data."""
+    (name,) = values.columns
+    listed = [value for (value,) in values.limit(MAX_LISTED + 1).collect()]
+    if len(listed) > MAX_LISTED:
+        return lookup(rows, values, [name], "left_semi")
+    return rows.where(F.col(name).isin(listed))
+
+
+def salts_for(rows: DataFrame) -> int:
+    """Into how many parts to cut a key so that each fits a task, even if the key has all the rows."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_SALTS, min(math.ceil(input_bytes(rows) / SPLIT_BYTES), tasks))
+
+
+def salt(parts: int | str) -> str:
+    """Rows are salted by the task that read them. That parts even identical rows, and a retry salts them alike."""
+    return f"spark_partition_id() % {parts}"
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that a sample shows to have more than a task's even share of the rows, if there are any.
+
+    There can't be many more of them than tasks, so they are ready to be broadcast.
+    """
+    if input_bytes(rows) < TINY_BYTES:
+        return None
+    wanted = SAMPLE_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(*keys).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    found = sample.groupBy(*keys).count().where(F.col("count") > SAMPLE_PER_TASK).select(*keys).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+
+
 def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a table of known size: by broadcast if it is small, or else by a salted shuffle."""
+    """Join to a table of known size: by broadcast if it is small, or else by a salted shuffle.
+
+    A salt copies the table's rows. All keys are salted if the copies weigh no more than the other side; otherwise only
+    the crowded keys are, which costs a look at the rows beforehand.
+    """
+    on = list(on)
     if is_small(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return rows.selectExpr("*", f"{SALT} AS _salt").join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), on, how)
+    parts = min(salts_for(rows), input_bytes(rows) // max(input_bytes(table), 1))
+    if parts < MIN_SALTS:
+        if (crowded := crowded_keys(rows, on)) is None:
+            return rows.join(table.hint("merge"), on, how)
+        crowded, parts = crowded.selectExpr("*", f"{salts_for(rows)} AS _parts"), "coalesce(_parts, 1)"
+        rows, table = rows.join(crowded, on, "left"), table.join(crowded, on, "left")
+    copies = table.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _salt").drop("_parts").hint("merge")
+    return rows.selectExpr("*", f"{salt(parts)} AS _salt").join(copies, [*on, "_salt"], how).drop("_salt", "_parts")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Give each row aggregates over its group, as a window would, without sending a large group to one task.
 
-    Keys with more than a task's even share of the rows are found from a sample. There are at most about as many of
-    them as tasks, so their totals are aggregated apart and broadcast. The rows are read several times: store them first.
+    The totals of crowded keys are aggregated apart and broadcast. The rows are read several times: store them first.
     """
-    spark, keys = rows.sparkSession, list(keys)
+    keys = list(keys)
     in_window = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
-    if input_bytes(rows) < TINY_BYTES:
-        return rows.withColumns(in_window)
-    wanted = SAMPLE_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(*keys).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
-    found = sample.groupBy(*keys).count().where(F.col("count") > SAMPLE_PER_TASK).select(*keys).toArrow()
-    if not found.num_rows:
+    if (crowded := crowded_keys(rows, keys)) is None:
         return rows.withColumns(in_window)
-    crowded = F.broadcast(spark.createDataFrame(found))
-    crowded_totals = rows.join(crowded, keys).groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    others = rows.join(crowded, keys, "left_anti").select(*rows.columns).withColumns(in_window)
-    return others.unionByName(rows.join(F.broadcast(crowded_totals), keys))
+    aliases = [f"_crowded_{key}" for key in keys]
+    crowded, same = crowded.toDF(*aliases), [F.col(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
+    found = rows.join(crowded, same).groupBy(*aliases).agg(*(total.alias(name) for name, total in totals.items()))
+    others = rows.join(crowded, same, "left_anti").withColumns(in_window)
+    return others.unionByName(rows.join(F.broadcast(found), same).drop(*aliases))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

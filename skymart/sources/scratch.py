@@ -55,9 +55,9 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.remove()
 
-    def spill(self, rows: DataFrame, name: str) -> DataFrame:
+    def spill(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Write the rows as Parquet and read them back, so that later passes scan only the columns they need."""
-        path = f"{self.folder}/{name}"
+        path = f"{self.folder}/{name or uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

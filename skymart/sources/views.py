@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions.dates import month_of
-from skymart.model import DIMENSION_TABLES, FACTS, MONTH, Period
+from skymart.model import DIMENSION_TABLES, FACTS, MONTH
 from skymart.sources.store import TableStore
 
 
@@ -25,12 +24,11 @@ def _pruned_by_date(warehouse: TableStore) -> DataFrame:
     """The facts, such that any condition on ``flight_date`` reads only the months that can meet it.
 
     Spark prunes by the partition column alone. Joined to a calendar of the stored months, the condition passes over to
-    the calendar, and dynamic partition pruning brings the remaining months back. The calendar has one row per day.
+    the calendar, and dynamic partition pruning brings the remaining months back. It has at most 31 rows for each.
     """
     facts, months = warehouse.read(FACTS), warehouse.months(FACTS)
     if not months:
         return facts
-    days = (Period.month_of(months[-1]).last - months[0]).days + 1
-    calendar = warehouse.spark.range(0, days, 1, 1).selectExpr(f"DATE '{months[0]}' + int(id) AS flight_date")
-    calendar = calendar.selectExpr("flight_date", f"{month_of('flight_date')} AS {MONTH}")
+    stored = warehouse.spark.range(0, 1, 1, 1).select(F.explode(F.lit(months)).alias(MONTH))
+    calendar = stored.selectExpr(MONTH, f"explode(sequence({MONTH}, last_day({MONTH}))) AS flight_date")
     return facts.join(F.broadcast(calendar), [MONTH, "flight_date"]).selectExpr(*facts.columns)
