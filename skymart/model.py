@@ -19,6 +19,8 @@ AIRLINES = "dim_aerolinea"
 AIRPORTS = "dim_aeropuerto"
 FILTERS = "dashboard_filters"
 DIMENSION_TABLES = (DAYS, AIRLINES, AIRPORTS)
+# The tables of a warehouse that was written with no key enforced, by the name of the table that each stands for.
+UNCHECKED = {name: f"unchecked_{name}" for name in (FACTS, *DIMENSION_TABLES)}
 
 # The partition column of every table that is stored by month: the first day of the flight's month.
 MONTH = "flight_month"

@@ -4,8 +4,20 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# The name of the file that a row was read from. Spark gives it escaped, as in a URI.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+# The URI under which Python tasks reach that file with ``pyarrow.fs``.
+FILE_URI = "regexp_replace(_metadata.file_path, '^s3a:', 's3:')"
+
+
+class Extent(NamedTuple):
+    files: int
+    size: int
 
 
 def resolve(spark: SparkSession, path: str):
@@ -51,6 +63,18 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def extent(spark: SparkSession, path: str) -> Extent:
+    """The number of files in a folder and their bytes."""
+    system, location = resolve(spark, path)
+    summary = system.getContentSummary(location)
+    return Extent(summary.getFileCount(), summary.getLength())
+
+
+def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stamp(spark: SparkSession, path: str) -> str:
     """The size and modification time of a file or folder, to notice that it has changed."""
     system, location = resolve(spark, path)

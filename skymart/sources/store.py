@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ RELEASES = "_releases"
 DRAFTS = "_drafts"
 
 
+def month_of_folder(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
 class TableStore:
     """The latest release of a store, plus the changes made through this object and not yet published.
 
@@ -43,22 +48,31 @@ class TableStore:
     def has(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str) -> DataFrame:
-        if not self.has(table):
-            raise MissingInputError(f"There is no table {table} in {self.root}.")
-        columns = self._tables[table]["columns"]
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        base = f"{self.root}/{table}"
-        paths = [f"{base}/{folder}" for folder in self.folders(table)]
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).selectExpr(*columns)
+    def read(self, table: str, folders: Iterable[str] | None = None) -> DataFrame:
+        """The table, or the part of it in some of its ``folders``."""
+        columns = self._columns(table)
+        paths = [self.path(table, folder) for folder in (self.folders(table) if folders is None else folders)]
+        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        return reader.option("basePath", f"{self.root}/{table}").parquet(*paths).selectExpr(*columns)
+
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files of this release as a stream. Started again on a later release, it takes up those added since."""
+        schema = ", ".join(f"{name} {kind}" for name, kind in self._columns(table).items() if name != MONTH)
+        pattern = self.path(table, f"{{{','.join(self.folders(table))}}}")
+        return files.stream_reader(self.spark, schema, files_per_batch).parquet(f"{pattern}/part-*")
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold the table now, relative to ``ROOT/table``."""
-        return list(self._tables[table]["folders"]) if self.has(table) else []
+    def path(self, table: str, folder: str) -> str:
+        return f"{self.root}/{table}/{folder}"
+
+    def folders(self, table: str, months: Iterable[date] | None = None) -> list[str]:
+        """The folders that hold the table now, or only the given months of it, relative to ``ROOT/table``."""
+        folders = self._tables[table]["folders"] if self.has(table) else []
+        wanted = None if months is None else set(months)
+        return [folder for folder in folders if wanted is None or month_of_folder(folder) in wanted]
 
     def months(self, table: str) -> list[date]:
         """The months that a monthly table has rows for, in order."""
-        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in self.folders(table)})
+        return sorted(set(map(month_of_folder, self.folders(table))))
 
     def fingerprint(self, table: str) -> str:
         """A text that changes whenever the table does."""
@@ -72,8 +86,21 @@ class TableStore:
 
     def replace_months(self, table: str, rows: DataFrame, months: Iterable[date]) -> None:
         """Put ``rows`` in place of the given months, even those it has no rows for. Other months keep their files."""
-        endings = tuple(f"/{MONTH}={month}" for month in months)
-        self._write(table, rows, True, kept=[folder for folder in self.folders(table) if not folder.endswith(endings)])
+        self.replace_folders(table, rows, self.folders(table, months))
+
+    def replace_folders(
+        self, table: str, rows: DataFrame, folders: Iterable[str], *, monthly: bool = True
+    ) -> list[str]:
+        """Put ``rows`` in place of some folders of a table, and return the new folders."""
+        replaced = set(folders)
+        return self._write(table, rows, monthly, [folder for folder in self.folders(table) if folder not in replaced])
+
+    @contextmanager
+    def replacing_files(self, name: str) -> Iterator[str]:
+        """A new folder for the block to fill with files of any kind, in place of the earlier ones of that name."""
+        write = f"write=w{uuid.uuid4().hex}"
+        yield self.path(name, write)
+        self._tables[name] = {"columns": {}, "folders": [write]}
 
     def start_over(self) -> None:
         """Leave all present tables and notes out of the next release."""
@@ -111,11 +138,17 @@ class TableStore:
     def _draft_folder(self) -> str:
         return f"{DRAFTS}/{self.release + 1:08d}"
 
-    def _write(self, table: str, rows: DataFrame, monthly: bool, kept: list[str]) -> None:
+    def _columns(self, table: str) -> dict[str, str]:
+        if not self.has(table):
+            raise MissingInputError(f"There is no table {table} in {self.root}.")
+        return self._tables[table]["columns"]
+
+    def _write(self, table: str, rows: DataFrame, monthly: bool, kept: list[str]) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{table}/{write}", partitionBy=MONTH if monthly else None)
         written = self._month_folders(table, write) if monthly else [write]
         self._tables[table] = {"columns": dict(rows.dtypes), "folders": kept + written}
+        return written
 
     def _month_folders(self, table: str, write: str) -> list[str]:
         names = files.names_in(self.spark, f"{self.root}/{table}/{write}")

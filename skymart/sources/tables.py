@@ -36,6 +36,7 @@ SCHEMAS = {
         selected_months array<struct<anio: int, mes: int>>
     """,
 }
+SCHEMAS |= {unchecked: SCHEMAS[name] for name, unchecked in model.UNCHECKED.items()}
 
 
 class TableFolder:
@@ -57,8 +58,7 @@ class TableFolder:
         if files.is_file(self.spark, path):
             # A file stream watches a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.root}/{{{table}}}.parquet"
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+        return files.stream_reader(self.spark, SCHEMAS[table], files_per_batch).parquet(path)
 
     def fingerprint(self, table: str) -> str:
         """A text that changes whenever the table does."""
