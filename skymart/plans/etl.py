@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart.model import LOAD_WINDOW, Period
-from skymart.plans.extract import ExtractReport, extract
+from skymart.plans.extract import MANIFEST, ExtractReport, extract
 from skymart.plans.load import LoadReport, load
 from skymart.plans.transform import TransformReport, transform_folder
 from skymart.sources.store import TableStore
@@ -31,6 +31,11 @@ class Workspace:
     def extraction(self) -> TableStore:
         return TableStore(self.spark, f"{self.root}/extraction")
 
+    def manifest(self) -> DataFrame | None:
+        """The files of the last extraction; None if the CSV files got there in another way."""
+        records = self.extraction()
+        return records.read(MANIFEST) if records.has(MANIFEST) else None
+
     def staging(self) -> TableStore:
         return TableStore(self.spark, f"{self.root}/staging")
 
@@ -44,6 +49,6 @@ def run_etl(
     """Extract, transform and load. Unless ``allow_empty``, a run without CSV files leaves the warehouse alone."""
     return (
         extract(archives, workspace.csv_folder, workspace.extraction()),
-        transform_folder(workspace.csv_folder, workspace.staging(), allow_empty=allow_empty),
+        transform_folder(workspace.csv_folder, workspace.staging(), workspace.manifest(), allow_empty=allow_empty),
         load(workspace.staging(), workspace.warehouse(), window),
     )

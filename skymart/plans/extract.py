@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 from skymart.model import LOAD_WINDOW, MONTH, Period
 from skymart.operators.months import month_range
-from skymart.operators.relational import broadcast_if_small, lookup, materialise, spread, summarise
+from skymart.operators.relational import lookup, materialise, spread, summarise
 from skymart.session import run_together
 from skymart.sources.archives import inspect_archives, unpack_into_one_folder
+from skymart.sources.csv_folder import list_csv_files
 from skymart.sources.store import TableStore
 
 MANIFEST = "manifest"
+READABLE = "readable_archives"
 UNREADABLE = "unreadable_archives"
 
 log = logging.getLogger(__name__)
@@ -30,23 +32,31 @@ class ExtractReport:
 def extract(archives: DataFrame, csv_folder: str, records: TableStore) -> ExtractReport:
     """Write each CSV member unchanged to ``csv_folder``, and the manifest and unreadable archives to ``records``.
 
-    Where members share a name, the first archive by name wins, then its earlier member. Files that an earlier run
-    wrote, finished or not, are not written again.
+    Where members share a name, the first archive by name wins, then its earlier member. An archive that is unchanged
+    since the last run, and whose files are in place, is not opened again. Any other file that is present is compared
+    with its member and written only if it differs. Files that no archive holds any more leave the manifest.
     """
-    inspected = materialise(inspect_archives(archives))
-    members = inspected.selectExpr("archive_name", "inline(members)")
+    # A draft without a release after it is the trace of a run that may have overwritten files and then died.
+    trusted = not records.resume_draft() and records.has(MANIFEST)
+    inspected = materialise(_inspections(archives, records))
     first = "min(struct(archive_name, position, file_name, size_bytes, sha256)) AS first"
-    winners = materialise(summarise(members, ["csv_name"], first).selectExpr("csv_name", "first.*"))
-    unreadable = inspected.where("error IS NOT NULL").drop("members")
-
-    exceptions = _exceptions(members, winners, unreadable, records)
-    wanted = lookup(spread(archives, "archive_name"), exceptions, ["archive_name"], "left").where("error IS NULL")
+    members = inspected.selectExpr("archive_name", "inline(members)")
+    winners = pending = materialise(summarise(members, ["csv_name"], first).selectExpr("csv_name", "first.*"))
+    if trusted:
+        in_place = records.read(MANIFEST).join(list_csv_files(records.spark, csv_folder), ["file_name", "size_bytes"])
+        pending = winners.join(in_place, ["file_name", "sha256"], "left_anti")
+    work = summarise(pending, ["archive_name"], "collect_list(struct(position, file_name)) AS members")
+    unpacked = unpack_into_one_folder(lookup(spread(archives, "archive_name"), work, ["archive_name"]), csv_folder)
+
+    records.save_draft()
+    unreadable = inspected.where("error IS NOT NULL").drop("version", "members")
     written, counted, *_ = run_together(
         records.spark,
-        summarise(unpack_into_one_folder(wanted, csv_folder), [], "coalesce(sum(written), 0)").first,
+        summarise(unpacked, [], "coalesce(sum(written), 0)").first,
         summarise(inspected, [], "count(*)", "count(error)").first,
         lambda: records.replace(MANIFEST, winners.drop("position").orderBy("csv_name")),
         lambda: records.replace(UNREADABLE, unreadable.hint("rebalance")),
+        lambda: records.replace(READABLE, inspected.where("error IS NULL").hint("rebalance")),
     )
     records.publish()
     report = ExtractReport(*counted, *written)
@@ -54,23 +64,14 @@ def extract(archives: DataFrame, csv_folder: str, records: TableStore) -> Extrac
     return report
 
 
-def _exceptions(members: DataFrame, winners: DataFrame, unreadable: DataFrame, records: TableStore) -> DataFrame:
-    """The few archives that can't simply be unpacked whole. Listing only these keeps the payloads out of a shuffle."""
-    member = ["archive_name", "position"]
-    shadowed = members.join(broadcast_if_small(winners.select(*member)), member, "left_anti")
-    listed = shadowed.selectExpr("archive_name", "position AS shadowed", "int(NULL) AS outdated")
-    listed = listed.unionByName(unreadable.select("archive_name", "error"), allowMissingColumns=True)
-    if records.has(MANIFEST):
-        earlier = records.read(MANIFEST).selectExpr("csv_name", "sha256 AS earlier_sha256")
-        outdated = winners.join(earlier, "csv_name").where("sha256 <> earlier_sha256")
-        listed = listed.unionByName(outdated.selectExpr("archive_name", "position AS outdated"), True)
-    return summarise(
-        listed,
-        ["archive_name"],
-        "max(error) AS error",
-        "collect_list(shadowed) AS shadowed",
-        "collect_list(outdated) AS outdated",
-    )
+def _inspections(archives: DataFrame, records: TableStore) -> DataFrame:
+    """What each archive holds: as recorded if its bytes, or its file's size and time, are unchanged."""
+    versioned = archives.selectExpr("archive_name", "anio", "mes", "xxhash64(payload) AS version", "payload")
+    if not records.has(READABLE):
+        return inspect_archives(versioned)
+    known, identity = records.read(READABLE).drop("anio", "mes"), ["archive_name", "version"]
+    changed = lookup(versioned, known.select(*identity), identity, "left_anti")
+    return inspect_archives(changed).unionByName(versioned.drop("payload").join(known, identity))
 
 
 def month_coverage(archives: DataFrame, window: Period = LOAD_WINDOW) -> DataFrame:

@@ -93,7 +93,9 @@ def transform(lines: DataFrame, staging: TableStore, *, allow_empty: bool = Fals
     return report
 
 
-def transform_folder(csv_folder: str, staging: TableStore, *, allow_empty: bool = False) -> TransformReport:
-    """``transform`` for a folder of CSV files, each with its own header."""
+def transform_folder(
+    csv_folder: str, staging: TableStore, manifest: DataFrame | None = None, *, allow_empty: bool = False
+) -> TransformReport:
+    """``transform`` for a folder of CSV files, each with its own header, or for those that a ``manifest`` lists."""
     with Scratch(staging.spark) as scratch:
-        return transform(read_csv_lines(staging.spark, csv_folder, scratch), staging, allow_empty=allow_empty)
+        return transform(read_csv_lines(staging.spark, csv_folder, scratch, manifest), staging, allow_empty=allow_empty)

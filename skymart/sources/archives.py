@@ -1,4 +1,7 @@
-"""Monthly ZIP archives as rows of ``archive_name``, ``anio``, ``mes`` and ``payload``."""
+"""Monthly ZIP archives as rows of ``archive_name``, ``anio``, ``mes`` and ``payload``.
+
+The payload is the file's bytes, or for an archive that lies in a folder, where it is. Such a file may have any size.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,9 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skymart.errors import MissingInputError
@@ -68,53 +72,55 @@ def download_archives(
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files of a folder. Year and month come from names that end in ``_YEAR_MONTH.zip``."""
+    return _listed_archives(spark, spark.read, folder)
+
+
+def stream_archive_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_archive_folder`` as a stream that takes up ZIP files as they land."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return _listed_archives(spark, files.stream_reader(spark, listing, files_per_batch), folder)
+
+
+def _listed_archives(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     if not files.exists(spark, folder):
         raise MissingInputError(f"There is no folder {folder}; download the archives first.")
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     month = month_in_file_name("path", "zip")
-    return found.selectExpr(
+    return reader.load(folder, "binaryFile", pathGlobFilter="*.zip").selectExpr(
         "substring_index(path, '/', -1) AS archive_name",
         f"year({month}) AS anio",
         f"month({month}) AS mes",
-        "content AS payload",
+        f"struct({files.FILE_URI} AS uri, length, unix_micros(modificationTime) AS modified) AS payload",
     )
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Each archive with its ``error``, null if it is readable, and its CSV ``members`` in place of its payload."""
-    kept = ["archive_name", "anio", "mes"]
-    shared = spread(archives.select(*kept, "payload"), "archive_name")
-    return _map_rows(shared, kept, lambda payload, **_: task_io.inspect(payload), INSPECTION)
+    kept = archives.drop("payload").columns
+    return _map_rows(spread(archives, "archive_name"), kept, lambda payload, **_: task_io.inspect(payload), INSPECTION)
 
 
 def unpack_into_one_folder(archives: DataFrame, folder: str) -> DataFrame:
-    """When computed, write the CSV members of readable archives side by side; gives the files ``written`` by each.
-
-    The archives come with two lists of member positions, either of which may be null: the ``shadowed`` ones are
-    left out, and the ``outdated`` ones are written even if their file exists.
-    """
+    """When computed, write each archive's ``members`` (position and file name); gives the files ``written`` by each."""
     target = files.task_uri(archives.sparkSession, folder)
 
-    def unpack(payload: bytes, shadowed: list[int] | None, outdated: list[int] | None) -> dict:
-        names = task_io.csv_file_names(payload)
-        for position in shadowed or ():
-            del names[position]
-        return {"written": task_io.copy_members(payload, names, target, set(outdated or ()))}
+    def unpack(payload: task_io.Payload, members: list[dict]) -> dict:
+        names = {member["position"]: member["file_name"] for member in members}
+        return {"written": task_io.copy_members(payload, names, target)}
 
-    return _map_rows(archives.select("payload", "shadowed", "outdated"), [], unpack, "written bigint")
+    return _map_rows(archives.select("payload", "members"), [], unpack, "written bigint")
 
 
 def unpack_into_own_folders(archives: DataFrame, folder: str) -> DataFrame:
     """When computed, write each readable archive's CSV members to ``folder/ARCHIVE``; gives each one's inspection."""
     target = files.task_uri(archives.sparkSession, folder)
 
-    def unpack(archive_name: str, payload: bytes | None) -> dict:
+    def unpack(archive_name: str, payload: task_io.Payload | None) -> dict:
         inspection = task_io.inspect(payload)
         positions: dict[str, int] = {}
         for member in inspection["members"]:
-            name = member["file_name"]
-            # Members from different inner folders may share a name. No stored name holds '@', so this one is free.
-            positions[f"{member['position']}@{name}" if name in positions else name] = member["position"]
+            name, position = member["file_name"], member["position"]
+            # Members from different inner folders may share a name.
+            positions[task_io.storable_name(f"{position}/{name}") if name in positions else name] = position
         if positions:
             own = task_io.storable_name(archive_name)
             task_io.copy_members(payload, {at: f"{own}/{name}" for name, at in positions.items()}, target)

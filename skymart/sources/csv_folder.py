@@ -4,27 +4,47 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skymart.errors import MissingInputError
 from skymart.model import CSV_LINES
 from skymart.operators.numbering import number_stamped, stamp_shifts, stamped
-from skymart.operators.relational import materialise
+from skymart.operators.relational import lookup, materialise
 from skymart.sources import files
 from skymart.sources.scratch import Scratch, spill
 from skymart.sources.tables import SCHEMAS
 
 
-def read_csv_lines(spark: SparkSession, folder: str, scratch: Scratch | None = None) -> DataFrame:
+def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``size_bytes`` of the ``*.csv`` files in a folder that aren't empty."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+    listed = reader.load([folder] if files.exists(spark, folder) else [])
+    return listed.selectExpr(f"{files.FILE_NAME} AS file_name", "length AS size_bytes")
+
+
+def read_csv_lines(
+    spark: SparkSession, folder: str, scratch: Scratch | None = None, manifest: DataFrame | None = None
+) -> DataFrame:
     """The lines of all ``*.csv`` files in a folder as ``file_name``, ``line_no`` from 1 and ``line_text``.
 
+    With an extraction's ``manifest``, exactly its files are taken, under the names that they have in their archives.
+
     Lines end in LF or CRLF. Large files are read in splits and numbered without a shuffle. The lines are kept in
     ``scratch``, or else until the application ends. A folder that doesn't exist has none.
     """
+    if manifest is not None:
+        absent = manifest.join(list_csv_files(spark, folder), ["file_name", "size_bytes"], "left_anti")
+        if example := absent.where("size_bytes > 0").first():
+            raise MissingInputError(f"{folder} lacks {example.file_name} as extracted; run the extraction again.")
     if not files.exists(spark, folder):
         return spark.read.schema(SCHEMAS[CSV_LINES]).parquet()
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        f"{files.FILE_NAME} AS file_name",
         "_metadata.file_block_start AS split_start",
         r"IF(endswith(value, '\r'), substring(value, 1, length(value) - 1), value) AS line_text",
     )
     stored = scratch.spill(stamped(text), "lines") if scratch else spill(stamped(text))
     shifts = materialise(stamp_shifts(stored, within=["file_name"], order=["split_start"]))
-    return number_stamped(stored, shifts, "line_no").selectExpr("file_name", "line_no", "line_text")
+    lines = number_stamped(stored, shifts, "line_no")
+    if manifest is None:
+        return lines.select("file_name", "line_no", "line_text")
+    listed = lookup(lines, manifest.select("file_name", "csv_name"), ["file_name"])
+    return listed.selectExpr("csv_name AS file_name", "line_no", "line_text")

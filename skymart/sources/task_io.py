@@ -1,7 +1,7 @@
 """What a task does with one archive: fetch it, check it and copy members out of it.
 
 Spark has no ZIP reader and can't write a file under a name of the caller's choice, so these steps run in Python.
-Members are streamed in chunks, and files get their final name only when complete, which makes task retries harmless.
+Everything is streamed in chunks, and files get their final name only when complete, which makes task retries harmless.
 """
 
 from __future__ import annotations
@@ -10,21 +10,27 @@ import hashlib
 import http.client
 import io
 import lzma
+import re
 import shutil
+import string
 import struct
 import time
 import urllib.request
 import uuid
 import zipfile
 import zlib
-from collections.abc import Container, Mapping
+from collections.abc import Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
 
+# An archive's bytes, or a mapping with the ``uri`` of its file.
+Payload = bytes | Mapping
+
 CHUNK_BYTES = 1 << 20
-MAX_NAME_LENGTH = 200
+# File systems take 255 bytes, of which Hadoop needs five for the name of its checksum file.
+MAX_NAME_BYTES = 250
 # What damaged, encrypted or oddly compressed archives raise. Lack of memory is not among them: it must fail the task.
 DAMAGE = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error,
@@ -32,61 +38,82 @@ DAMAGE = (
 )
 
 
+class StorageError(Exception):
+    """The file system failed, which says nothing about the archive: the task must be tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file that is read by ranges, so that it may be of any size."""
+
+    def __init__(self, uri: str):
+        system, path = fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
+        self._file, self._position = system.open_input_file(path), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._file.size())[whence]
+        if position < 0:
+            raise OSError("The position lies before the start of the file.")
+        self._position = position
+        return position
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._file.size() - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
 def storable_name(name: str) -> str:
-    """The name itself, unless it would be hidden from Spark, taken for a pattern or refused by a file system."""
-    escaped = quote(name, safe=" ()+")
-    if escaped.startswith(("_", ".")):
-        escaped = f"%{ord(escaped[0]):X}{escaped[1:]}"
-    if not 0 < len(escaped) <= MAX_NAME_LENGTH:
-        escaped = f"{hashlib.sha256(name.encode()).hexdigest()}-{escaped[-100:]}"
-    return escaped
+    """The name itself, unless a file system would refuse it or Spark would pass it over; then its SHA-256."""
+    if name and len(name.encode()) <= MAX_NAME_BYTES and not re.search(r"\A[_.]|[/:\x00-\x1f]", name):
+        return name
+    return hashlib.sha256(name.encode()).hexdigest() + (".csv" if name.endswith(".csv") else "")
 
 
-def inspect(payload: bytes | None) -> dict:
+def inspect(payload: Payload | None) -> dict:
     """Unpack all members to see that they are sound. Gives the ``error``, if any, and the CSV ``members``."""
     if payload is None:
         return {"error": "no payload", "members": []}
-    members = []
+    members, source = [], _open(payload)
     try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+        with zipfile.ZipFile(source) as archive:
             for position, entry in enumerate(archive.infolist()):
                 with archive.open(entry) as content:
-                    measured = _measure(content)
-                if entry.filename.endswith(".csv"):
-                    name = entry.filename.rpartition("/")[2]
-                    members.append(dict(position=position, csv_name=name, file_name=storable_name(name), **measured))
+                    if entry.filename.endswith(".csv"):
+                        name = entry.filename.rpartition("/")[2]
+                        names = {"position": position, "csv_name": name, "file_name": storable_name(name)}
+                        members.append(names | _measure(content))
+                    while content.read(CHUNK_BYTES):
+                        pass
     except DAMAGE as error:
         return {"error": f"{type(error).__name__}: {error}", "members": []}
     return {"error": None, "members": members}
 
 
-def _measure(content: BinaryIO) -> dict:
-    digest, size, line_feeds = hashlib.sha256(), 0, 0
-    while chunk := content.read(CHUNK_BYTES):
-        digest.update(chunk)
-        size += len(chunk)
-        line_feeds += chunk.count(b"\n")
-    return {"size_bytes": size, "line_feeds": line_feeds, "sha256": digest.hexdigest()}
-
-
-def csv_file_names(payload: bytes) -> dict[int, str]:
-    """The file name for each CSV member of a sound archive, by member position."""
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        names = enumerate(archive.namelist())
-        return {position: storable_name(name.rpartition("/")[2]) for position, name in names if name.endswith(".csv")}
-
-
-def copy_members(payload: bytes, file_names: Mapping[int, str], folder_uri: str, outdated: Container[int] = ()) -> int:
-    """Write members to a folder and return how many. A file of the right size is left alone unless ``outdated``."""
+def copy_members(payload: Payload, file_names: Mapping[int, str], folder_uri: str) -> int:
+    """Write the members at the given positions to a folder, unless it has them already, and return how many."""
     system, folder = fs.FileSystem.from_uri(folder_uri)
     written = 0
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+    with zipfile.ZipFile(_open(payload)) as archive:
         for position, name in file_names.items():
-            entry = archive.infolist()[position]
-            if position in outdated or system.get_file_info(f"{folder}/{name}").size != entry.file_size:
-                with archive.open(entry) as content:
-                    _store(content, system, f"{folder}/{name}")
-                written += 1
+            entry, path = archive.infolist()[position], f"{folder}/{name}"
+            if system.get_file_info(path).size == entry.file_size:
+                with archive.open(entry) as content, system.open_input_stream(path, compression=None) as present:
+                    if _measure(content) == _measure(present):
+                        continue
+            with archive.open(entry) as content:
+                system.move(_write_unfinished(content, system, path.rpartition("/")[0]), path)
+            written += 1
     return written
 
 
@@ -100,22 +127,41 @@ def download(url: str, folder_uri: str, name: str, attempts: int, pause_seconds:
         time.sleep(pause_seconds * attempt)
         try:
             with urllib.request.urlopen(url, timeout=120) as response:
-                payload = response.read()
+                unfinished = _write_unfinished(response, system, folder)
         except (OSError, http.client.HTTPException) as failure:
             error = f"{type(failure).__name__}: {failure}"
             continue
         # An error page or a cut-off file must not be kept, or the next run would take the month as present.
-        error = inspect(payload)["error"]
+        error = inspect({"uri": folder_uri + unfinished.removeprefix(folder)})["error"]
         if error is None:
-            _store(io.BytesIO(payload), system, f"{folder}/{name}")
+            system.move(unfinished, f"{folder}/{name}")
             return {"status": "downloaded", "error": None}
+        system.delete_file(unfinished)
     return {"status": "failed", "error": error}
 
 
-def _store(content: BinaryIO, system: fs.FileSystem, path: str) -> None:
-    folder = path.rpartition("/")[0]
+def _open(payload: Payload) -> BinaryIO:
+    return io.BytesIO(payload) if isinstance(payload, bytes) else _StoredFile(payload["uri"])
+
+
+def _measure(content: BinaryIO) -> dict:
+    digest, size, line_feeds = hashlib.sha256(), 0, 0
+    while chunk := content.read(CHUNK_BYTES):
+        digest.update(chunk)
+        size += len(chunk)
+        line_feeds += chunk.count(b"\n")
+    return {"size_bytes": size, "line_feeds": line_feeds, "sha256": digest.hexdigest()}
+
+
+def _write_unfinished(content: BinaryIO, system: fs.FileSystem, folder: str) -> str:
+    """Write to a new hidden file and return its path."""
     system.create_dir(folder)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-    with system.open_output_stream(unfinished, compression=None) as target:
-        shutil.copyfileobj(content, target, CHUNK_BYTES)
-    system.move(unfinished, path)
+    target = system.open_output_stream(unfinished, compression=None)
+    try:
+        with target:
+            shutil.copyfileobj(content, target, CHUNK_BYTES)
+    except Exception:
+        system.delete_file(unfinished)
+        raise
+    return unfinished

@@ -4,6 +4,7 @@ import csv
 import hashlib
 import io
 import itertools
+import os
 import re
 import zipfile
 from collections import defaultdict
@@ -188,3 +189,56 @@ def test_download_keeps_sound_archives_and_tries_the_others_again(spark, tmp_pat
     assert statuses() == ["present", "downloaded", "failed"]
     found = read_archive_folder(spark, target).drop("payload")
     assert_same_rows(found.collect(), [("flights_2023_01.zip", 2023, 1), ("flights_2023_02.zip", 2023, 2)])
+    assert len(list((tmp_path / "archives").iterdir())) == 2
+
+
+def one_flight(name: str) -> str:
+    header = "FlightDate,IATA_Code_Marketing_Airline,Marketing_Airline_Network,Origin,Dest,Cancelled,Diverted"
+    return f"{header}\n2023-01-05,Q1,{name},ZAA,ZBB,0,0"
+
+
+def test_a_stale_file_of_equal_size_is_rewritten_after_a_run_that_died(spark, tmp_path, monkeypatch):
+    workspace = Workspace(spark, str(tmp_path))
+
+    def extracted(content: str, dies: bool) -> str:
+        records = workspace.extraction()
+        if dies:
+            monkeypatch.setattr(records, "publish", lambda: None)
+        archives = frame(spark, model.ARCHIVES, [archive_row("a.zip", zipped(("a.csv", content)))])
+        extract.extract(archives, workspace.csv_folder, records)
+        return (tmp_path / "csv" / "a.csv").read_text()
+
+    for content, dies in [("OLD", True), ("NEW", False), ("ODD", True), ("NEW", False)]:
+        assert extracted(content, dies) == content
+
+
+def test_zip_files_are_read_in_place_and_unchanged_ones_are_not_opened_again(spark, tmp_path):
+    workspace, archive = Workspace(spark, str(tmp_path)), tmp_path / "archives" / "año 50%.zip"
+    archive.parent.mkdir()
+    archive.write_bytes(zipped(("año,1.csv", "1"), ("b.csv", "2")))
+    (archive.parent / "empty.zip").write_bytes(zipped())
+    (archive.parent / "short.zip").write_bytes(b"PK")
+
+    def report() -> extract.ExtractReport:
+        archives = read_archive_folder(spark, workspace.archive_folder)
+        assert "binary" not in dict(archives.dtypes).values()
+        return extract.extract(archives, workspace.csv_folder, workspace.extraction())
+
+    assert report() == extract.ExtractReport(3, 1, 2)
+    (tmp_path / "csv" / "año,1.csv").unlink()
+    assert report() == extract.ExtractReport(3, 1, 1)
+    # Damaged on purpose, with its size and time kept: opening it again would count it as unreadable.
+    before = archive.stat()
+    archive.write_bytes(bytes(before.st_size))
+    os.utime(archive, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert report() == extract.ExtractReport(3, 1, 0)
+
+
+def test_etl_takes_only_the_present_members_in_the_order_of_their_own_names(spark, tmp_path):
+    workspace, names = Workspace(spark, str(tmp_path)), ["_first.csv", "z" * 300 + ".csv", "zé.csv", "ñ:last.csv"]
+    for members in (["ÿ-renamed-since.csv"], names):
+        archive = archive_row("a.zip", zipped(*((name, one_flight(name[:6])) for name in members)))
+        run_etl(frame(spark, model.ARCHIVES, [archive]), workspace)
+    assert sorted(row.file_name for row in workspace.staging().read(model.STAGED).collect()) == names
+    assert workspace.warehouse().read(model.FACTS).count() == 4
+    assert workspace.warehouse().read(model.AIRLINES).collect() == [(1, "Q1", "ñ:last")]
