@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ TRAITS = ("avg_dep_delay", "avg_taxi_out", "pct_cancelled")
 GOOD_ENOUGH = 0.6
 MAX_STARTS = 8
 
+log = logging.getLogger(__name__)
+
 
 def cluster_airports(facts: DataFrame, clusters: int, min_flights: int) -> DataFrame:
     """The origins with at least ``min_flights`` flights, their traits, and a ``cluster_id`` from 1.
@@ -47,4 +51,7 @@ def cluster_airports(facts: DataFrame, clusters: int, min_flights: int) -> DataF
             best = model
         if cost == 0 or (cost <= GOOD_ENOUGH * variance and all(model.summary.clusterSizes)):
             break
+    else:
+        unexplained = best.summary.trainingCost / variance
+        log.warning("The best of %d starts leaves %.0f%% of the variance unexplained", MAX_STARTS, 100 * unexplained)
     return best.transform(points).selectExpr(*profiles.columns, "prediction + 1 AS cluster_id")

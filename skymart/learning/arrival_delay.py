@@ -22,11 +22,10 @@ from skymart.sources.scratch import checkpoint
 from skymart.sources.store import TableStore
 
 CATEGORIES = ["destino_sk", "aerolinea_sk"]
-# Taxi times beyond five hours are recording errors, which would otherwise pull the whole fit.
-NUMBERS = {
-    "taxi_minutes": "least(greatest(rint(coalesce(double(taxi_out), 0D)), 0D), 300D)",
-    "taxi_unknown": "IF(taxi_out > 0, 0D, 1D)",
-}
+NUMBERS = {"taxi_minutes": "coalesce(double(taxi_out), 0D)", "taxi_unknown": "IF(taxi_out > 0, 0D, 1D)"}
+# Least squares lets one absurd taxi time pull the whole fit, so a flight's say in it falls smoothly with its taxi time:
+# to 99.8% at one hour and to half at five.
+SAY = "flights / (1 + pow(taxi_minutes / 300, 4)) AS say"
 HASHED_FEATURES = 1024
 # A destination or airline needs about this many flights before half of its apparent effect is believed.
 PRIOR_FLIGHTS = 6
@@ -71,8 +70,8 @@ def learn(facts: DataFrame, first_scored_day: date, store: TableStore) -> DataFr
     hasher = FeatureHasher(
         inputCols=[*CATEGORIES, *NUMBERS], categoricalCols=CATEGORIES, outputCol="features", numFeatures=HASHED_FEATURES
     )
-    regression = LinearRegression(labelCol="lost", weightCol="flights", regParam=penalty, standardization=False)
-    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    regression = LinearRegression(labelCol="lost", weightCol="say", regParam=penalty, standardization=False)
+    model = Pipeline(stages=[hasher, regression]).fit(cells.selectExpr("*", SAY))
 
     def error(prediction: str) -> str:
         return f"sqrt(sum(flights * (spread + pow(lost - {prediction}, 2))) / sum(flights))"

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from skymart.learning.models import publish_quality, save_model
-from skymart.operators.relational import summarise
+from skymart.operators.relational import lookup, summarise
 from skymart.session import run_together
 from skymart.sources.scratch import checkpoint
 from skymart.sources.store import TableStore
@@ -24,8 +24,8 @@ FEATURES = ["aerolinea_sk", "origen_sk", "calendar_month"]
 HASHED_FEATURES = 8192
 # The inverse variance of the normal prior on each effect, in log-odds.
 PRIOR_PRECISION = 4
-# Further iterations change the log loss by about a fifth of a percent.
-ITERATIONS = 30
+# The fit goes on, for as many iterations as it takes, until the loss changes by less than this share.
+TOLERANCE = 1e-6
 # No flight is ever certain to fly or to be cancelled.
 LEAST_PROBABILITY = 1e-6
 
@@ -59,17 +59,21 @@ def _quality(scored_cells: DataFrame, training_rate: float) -> DataFrame:
     def loss(probability: str) -> str:
         return f"-sum(flights * ln(IF(label = 1, {probability}, 1 - {probability})))"
 
-    # Probabilities within a thousandth of each other count as tied, which leaves under 14,000 levels to order.
     levels = summarise(
         scored_cells,
-        ["round(ln(cancel_probability), 3) AS level"],
+        ["cancel_probability", "floor(100 * ln(cancel_probability)) AS band"],
         "sum(flights * label) AS cancelled",
         "sum(flights * (1 - label)) AS flown",
         f"{loss('cancel_probability')} AS loss",
         f"{loss(_bounded(f'double({training_rate})'))} AS baseline_loss",
     )
+    # The exact probabilities are put in order band by band, so that only the bands, under 1,400, meet in one task.
+    levels = checkpoint(levels)
+    bands = summarise(levels, ["band"], "sum(flown) AS flown")
+    below = bands.selectExpr("band", "sum(flown) OVER (ORDER BY band) - flown AS in_lower_bands")
+    outranked = "in_lower_bands + sum(flown) OVER (PARTITION BY band ORDER BY cancel_probability) - flown / 2"
     return summarise(
-        levels.selectExpr("*", "sum(flown) OVER (ORDER BY level) - flown / 2 AS outranked"),
+        lookup(levels, below, ["band"]).selectExpr("*", f"{outranked} AS outranked"),
         [],
         "try_divide(sum(cancelled * outranked), sum(cancelled) * sum(flown)) AS roc_auc",
         "sum(loss) / sum(cancelled + flown) AS log_loss",
@@ -92,7 +96,7 @@ def learn(facts: DataFrame, first_scored_day: date, store: TableStore) -> DataFr
         inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES
     )
     regression = LogisticRegression(
-        weightCol="flights", regParam=PRIOR_PRECISION / flights, standardization=False, maxIter=ITERATIONS
+        weightCol="flights", regParam=PRIOR_PRECISION / flights, standardization=False, tol=TOLERANCE, maxIter=2**31 - 1
     )
     model = Pipeline(stages=[hasher, regression]).fit(cells)
     figures = _quality(_with_probability(model, _pooled(later)), cancelled / flights)

@@ -9,28 +9,23 @@ from skymart.model import MONTH, Period
 from skymart.operators.months import in_months
 from skymart.operators.relational import lookup, materialise, summarise
 
-# A calendar month needs about this many flights before half of its apparent effect is believed.
-PRIOR_FLIGHTS = 100
-# A day weighs as much as its flights, up to this many of the airline's usual days, so a flood of copies can't rule.
-HEAVIEST_DAY = 5
-
-_PER_AIRLINE = "OVER (PARTITION BY aerolinea_sk)"
+# A calendar month needs about this many airline days before half of its apparent effect is believed.
+PRIOR_DAYS = 10
 
 
 def _fit(days: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each airline's ``level`` and each calendar month's ``season``, from totals per airline and day."""
-    history = days.selectExpr(
-        "aerolinea_sk",
-        "month(flight_date) AS calendar_month",
-        f"{quotient('arr_delay_sum', 'flights')} AS delay",
-        f"least(flights, {HEAVIEST_DAY} * median(flights) {_PER_AIRLINE}) AS weight",
-    )
+    """Each airline's ``level`` and each calendar month's ``season``, from totals per airline and day.
+
+    A day's flights share its weather, so each day of an airline is one observation: the mean of all its flights.
+    """
+    delay = f"{quotient('arr_delay_sum', 'flights')} AS delay"
+    history = days.selectExpr("aerolinea_sk", "month(flight_date) AS calendar_month", delay)
     # Measuring a day against its airline's own mean keeps a changing mix of airlines out of the season.
-    excess = f"delay - sum(weight * delay) {_PER_AIRLINE} / sum(weight) {_PER_AIRLINE} AS excess"
-    season = f"sum(weight * excess) / (sum(weight) + {PRIOR_FLIGHTS}) AS season"
+    excess = "delay - avg(delay) OVER (PARTITION BY aerolinea_sk) AS excess"
+    season = f"sum(excess) / (count(*) + {PRIOR_DAYS}) AS season"
     seasons = summarise(history.selectExpr("*", excess), ["calendar_month"], season)
-    level = "sum(weight * (delay - season)) / sum(weight) AS level"
-    return summarise(lookup(history, seasons, ["calendar_month"]), ["aerolinea_sk"], level), seasons
+    levels = summarise(lookup(history, seasons, ["calendar_month"]), ["aerolinea_sk"], "avg(delay - season) AS level")
+    return levels, seasons
 
 
 def forecast_monthly_delay(facts: DataFrame, horizon: Period) -> DataFrame:

@@ -68,7 +68,7 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, large_dir, tmp_path):
     assert area >= 0.6 and log_loss(chance) < log_loss(rate)
     store = TableStore(spark, str(tmp_path))
     figures = {"roc_auc": area, "log_loss": log_loss(chance), "baseline_log_loss": log_loss(rate)}
-    assert store.notes[QUALITY] == pytest.approx(figures, rel=1e-3)
+    assert store.notes[QUALITY] == pytest.approx(figures, rel=1e-9)
 
     schedule = read_table(spark, large_dir, model.FACTS).select("flight_sk", "flight_date", *model.KEY_COLUMNS)
     again = cancellation_risk.score(load_model(store), schedule).toArrow().to_pandas().set_index("flight_sk")
@@ -84,6 +84,14 @@ def test_unseen_keys_null_inputs_and_uniform_labels_still_give_scores(spark, tmp
     assert 0 < risk.cancel_probability < 0.01
 
 
+def test_a_very_long_taxi_counts_in_full_and_an_absurd_one_does_not_bend_the_fit(spark, tmp_path):
+    usual = [fact_row(key, dep_delay=0, taxi_out=1 + key % 50, arr_delay=1 + key % 50) for key in range(500)]
+    absurd = fact_row(500, dep_delay=0, taxi_out=99_999, arr_delay=0)
+    facts = frame(spark, model.FACTS, [*usual, absurd, fact_row(501, MIDYEAR, dep_delay=0, taxi_out=400.5)])
+    (scored,) = arrival_delay.learn(facts, MIDYEAR, TableStore(spark, str(tmp_path))).collect()
+    assert scored.predicted_arr_delay == pytest.approx(400.5, abs=0.2)
+
+
 def test_airport_clusters_are_a_tight_fixed_point(spark, sample_dir):
     clustered = estimates.learn_airport_clusters(spark, sample_dir)
     expected = run_sql(
