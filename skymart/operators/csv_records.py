@@ -1,7 +1,7 @@
 """From the lines of many CSV files, each with its own header, to records.
 
-Lines are rows of ``file_name``, ``line_no`` and ``line_text``. They are split where they lie and meet their file's
-header through a lookup, so a huge file is spread over as many tasks as a thousand small ones.
+Lines are rows of ``file_name``, ``line_no`` and ``line_text``. They meet their file's header through a lookup and
+are then split, so a huge file is spread over as many tasks as a thousand small ones.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from skymart.functions.csv_text import fields_of, number_value, split_pieces, text_value, unquoted
 from skymart.model import FLAGS, MEASURES, SOURCE_COLUMNS, raw_name
 from skymart.operators.numbering import number_entries
-from skymart.operators.relational import lookup, materialise, spread, summarise, with_costly_column
+from skymart.operators.relational import among, lookup, materialise, spread, summarise, with_costly_column
 
 LINE_IDENTITY = ("file_name", "line_no")
 IS_ROW = "line_kind IN ('short', 'full')"
@@ -47,7 +47,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     found = _earliest(openings.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True))
     unresolved = found.where("header IS NULL").select("file_name")
     if not unresolved.isEmpty():
-        found = _earliest(found.union(_candidates(lookup(lines, unresolved, ["file_name"], "left_semi"))))
+        found = _earliest(found.union(_candidates(among(lines, unresolved))))
     written = f"coalesce(transform(fields, field -> {unquoted('field')}), array()) AS written"
     headers = with_fields(found.selectExpr("file_name", "header.*"))
     headers = headers.selectExpr("file_name", "line_no AS header_no", written)
@@ -74,9 +74,10 @@ def fields_at_positions(wanted: Sequence[str]) -> list[str]:
 
 def split_lines(lines: DataFrame, headers: DataFrame, *from_header: str) -> DataFrame:
     """Add to each line its still quoted ``fields``, its ``line_kind`` and the given expressions over its header."""
-    split = with_fields(spread(lines, *LINE_IDENTITY))
     layouts = headers.selectExpr("file_name", "header_no", "size(names) AS width", *from_header)
-    return lookup(split, layouts, ["file_name"]).selectExpr("*", f"{_LINE_KIND} AS line_kind")
+    # Splitting comes after the join, so that lines which must be shuffled for it travel only once.
+    split = with_fields(lookup(spread(lines, *LINE_IDENTITY), layouts, ["file_name"]))
+    return split.selectExpr("*", f"{_LINE_KIND} AS line_kind")
 
 
 def parse_flights(lines: DataFrame, headers: DataFrame, *, ignore_case: bool = False) -> DataFrame:

@@ -21,7 +21,7 @@ from skymart.model import (
 )
 from skymart.operators.cleaning import DROP_REASON, DROP_REASONS, with_flight_date
 from skymart.operators.numbering import number_entries
-from skymart.operators.relational import lookup, summarise
+from skymart.operators.relational import broadcast_if_small, measured, summarise
 
 
 def file_manifest(raw: DataFrame) -> DataFrame:
@@ -83,18 +83,26 @@ def reconciliation(raw: DataFrame, window: Period = LOAD_WINDOW) -> DataFrame:
 def repeated_flights(raw: DataFrame) -> DataFrame:
     """The flights that were delivered more than once, with the number of versions that differ.
 
-    Most flights come once, so a first pass shuffles only a hash of the key to find the suspects. Whole rows are then
-    compared for those alone; keys that merely share a hash fall out again there.
+    Most flights come once, so a first pass shuffles only a hash of the key to find the suspects; keys that merely share
+    a hash fall out again at the end. Rows are reduced to their key, their delivery and a SHA-256 of the rest before
+    they meet the suspects, so no whole row is ever shuffled.
     """
     keyed = raw.dropna(subset=list(FLIGHT_KEY)).selectExpr("*", f"xxhash64({', '.join(FLIGHT_KEY)}) AS key_hash")
-    suspects = summarise(keyed, ["key_hash"], "count(*) AS rows").where("rows > 1").drop("rows")
-    content = [name for name in raw.columns if name not in (*FLIGHT_KEY, *DELIVERY_COLUMNS)]
+    suspects = measured(summarise(keyed, ["key_hash"], "count(*) AS rows").where("rows > 1").drop("rows"))
+    # JSON tells null from NaN and from the empty text. Adding zero makes -0.0 the same as 0.0.
+    content = [
+        f"{name} + 0D AS {name}" if kind == "double" else name
+        for name, kind in raw.dtypes
+        if name not in (*FLIGHT_KEY, *DELIVERY_COLUMNS)
+    ]
+    digest = f"unhex(sha2(to_json(struct({', '.join(content)})), 256)) AS version"
+    narrow = keyed.selectExpr("key_hash", *FLIGHT_KEY, "row_seq", "source_file", digest)
     return summarise(
-        lookup(keyed, suspects, ["key_hash"], "left_semi"),
+        narrow.join(broadcast_if_small(suspects), "key_hash"),
         ["flightdate", f"{AIRLINE_CODE} AS airline_code", f"{FLIGHT_NUMBER} AS flight_number", "origin"],
         "count(*) AS row_count",
         "count(DISTINCT source_file) AS file_count",
         "min(row_seq) AS first_row_seq",
         "max(row_seq) AS last_row_seq",
-        f"count(DISTINCT struct({', '.join(content)})) AS distinct_versions",
+        "count(DISTINCT version) AS distinct_versions",
     ).where("row_count > 1")
