@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skymart.errors import MissingInputError, VerificationError
 from skymart.model import (
-    AIRLINE_CODE,
     AIRLINES,
     AIRPORTS,
     DAYS,
     DIMENSION_KEYS,
     FACTS,
+    FOREIGN_KEYS,
     LOAD_WINDOW,
     SOURCE_COLUMNS,
     Dimensions,
@@ -30,6 +32,7 @@ from skymart.operators.facts import FACT_VALUES, with_keys
 from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, hot_months, in_period
 from skymart.operators.relational import lookup, materialise, summarise
 from skymart.plans.load import LAST_FLIGHT_KEY, LOADED_FILES, require_keys
+from skymart.plans.summaries import update_cancellation_counts
 from skymart.session import run_together
 from skymart.sources.scratch import Scratch
 from skymart.sources.store import TableStore
@@ -37,6 +40,8 @@ from skymart.sources.tables import Tables, read_dimensions
 
 OUT_OF_RANGE = "out_of_range_facts"
 REJECTED_DELIVERIES = "rejected_deliveries"
+# For each fact that came from a delivery: its file and row, and why it was refused at first, if it was.
+FACT_SOURCES = "fact_sources"
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +69,7 @@ def adopt(facts: DataFrame, known: Dimensions, warehouse: TableStore, window: Pe
         *(partial(warehouse.replace, name, rows) for name, rows in tables.items()),
     )
     warehouse.notes[LAST_FLIGHT_KEY] = greatest[0]
+    update_cancellation_counts(warehouse)
     warehouse.publish()
 
 
@@ -96,49 +102,101 @@ def reload_month(staged: DataFrame, warehouse: TableStore, month: date) -> Chang
     return _publish(warehouse, ChangeReport(keyed.total, rejected_rows))
 
 
-def append_delivery(raw: DataFrame, warehouse: TableStore, window: Period = LOAD_WINDOW) -> ChangeReport:
+def append_delivery(
+    raw: DataFrame, warehouse: TableStore, window: Period = LOAD_WINDOW, *, admit_unknown_codes: bool = True
+) -> ChangeReport:
     """Add the raw flights of all files that were not loaded before, each to the month in which it flew.
 
-    Unknown days, airlines and airports get new keys. Facts, dimensions and the list of loaded files are published
-    together, so a delivery that is sent again, or a job that is run again after a failure, adds nothing twice.
+    Unknown days get new keys, and so do unknown airlines and airports unless they are to be refused. Facts, dimensions
+    and the list of loaded files are published together, so a delivery that is sent again, or a job that is run again
+    after a failure, adds nothing twice. A file of which no row was accepted doesn't count as loaded, and when it comes
+    again its rows take the place of those in the quarantine.
     """
     if not warehouse.has(FACTS):
         raise MissingInputError(f"There is no warehouse in {warehouse.root} to add to; load one first.")
     if warehouse.has(LOADED_FILES):
         raw = lookup(raw, warehouse.read(LOADED_FILES).select("source_file"), ["source_file"], "left_anti")
+    if warehouse.has(REJECTED_DELIVERIES):
+        quarantine, delivered = warehouse.read(REJECTED_DELIVERIES), materialise(raw.select("source_file").distinct())
+        if not lookup(quarantine, delivered, ["source_file"], "left_semi").isEmpty():
+            warehouse.replace(REJECTED_DELIVERIES, lookup(quarantine, delivered, ["source_file"], "left_anti"))
+    described = [name for name in map(str.lower, SOURCE_COLUMNS) if name not in CLEANED]
+    values = [f"{value} AS {name}" for name, value in FACT_VALUES.items()]
+    flights = with_flight_date(raw).selectExpr(
+        "row_seq", "source_file", *described, "flight_date", *values, "string(NULL) AS first_reason"
+    )
+    checked = _check_flights(flights, warehouse, window, admit_unknown_codes)
+    return _admit(checked, hot_months(flights), warehouse, warehouse.append)
+
+
+def retry_quarantined(
+    warehouse: TableStore, window: Period = LOAD_WINDOW, *, admit_unknown_codes: bool = True
+) -> ChangeReport:
+    """Check the quarantined rows of earlier deliveries again, such as for a wider window, and add those that now pass.
+
+    They leave the quarantine in the release in which they become facts, so none is loaded twice. The others stay, with
+    their present reason.
+    """
+    flights = warehouse.read(REJECTED_DELIVERIES).drop("reasons", "reason")
+    checked = _check_flights(flights, warehouse, window, admit_unknown_codes)
+    return _admit(checked, hot_months(flights), warehouse, warehouse.replace)
+
+
+def _check_flights(flights: DataFrame, warehouse: TableStore, window: Period, admit_unknown_codes: bool) -> DataFrame:
+    """Add the broken constraints as ``reasons``, and the first thing that is wrong as ``reason``.
+
+    Codes stand in for the keys that are yet to be found.
+    """
+    codes = {key.found_by: key.column for key in FOREIGN_KEYS if key.dimension != DAYS}
+    on_values = value_rules(window)
+    groups = {
+        "bad_date": [rule for rule in on_values if rule[:2] == ("not_null", "flight_date")],
+        "date_range": [rule for rule in on_values if rule.name == "date_range"],
+        "bad_code": [
+            *(Rule("not_null", code, f"{code} IS NULL") for code in codes),
+            *(Rule("length", code, f"NOT {dimensions.is_usable(code, 'iata_code')}") for code in codes),
+        ],
+        "unknown_code": [Rule("foreign_key", code, f"{key} IS NULL") for code, key in codes.items()],
+        "bad_value": [rule for rule in on_values if rule.column != "flight_date"],
+    }
+    if admit_unknown_codes:
+        del groups["unknown_code"]
+    matched = flights if admit_unknown_codes else with_keys(flights, read_dimensions(warehouse))
+    checked = with_reasons(matched, [rule for rules in groups.values() for rule in rules])
+    tests = {name: " OR ".join(rule.broken for rule in rules) for name, rules in groups.items()}
+    cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
+    judged = checked.selectExpr(*flights.columns, "reasons", f"CASE WHEN reasons = '' THEN NULL {cases} END AS reason")
+    return judged.withColumn("first_reason", F.coalesce("first_reason", "reason"))
+
+
+def _admit(
+    checked: DataFrame, hot: list[date], warehouse: TableStore, quarantine: Callable[[str, DataFrame], None]
+) -> ChangeReport:
+    """Publish the flights that passed as new facts, and hand the others to ``quarantine``."""
     last_key = warehouse.notes[LAST_FLIGHT_KEY]
     with Scratch(warehouse.spark) as scratch:
-        hot = hot_months(with_flight_date(raw))
-        arranged = scratch.spill(loading.arrange(_check_delivery(raw, window), hot), "arranged")
+        arranged = scratch.spill(loading.arrange(checked, hot), "arranged")
         rejected = loading.rejected(arranged)
         keyed, rejected_rows, *_ = run_together(
             warehouse.spark,
             lambda: loading.with_flight_keys(arranged, last_key),
             rejected.count,
             lambda: _extend_dimensions(loading.accepted(arranged), warehouse),
-            lambda: warehouse.append(REJECTED_DELIVERIES, rejected),
+            lambda: quarantine(REJECTED_DELIVERIES, rejected),
             lambda: warehouse.append(LOADED_FILES, loading.file_ledger(arranged, "source_file")),
         )
         extended = read_dimensions(warehouse)
-        warehouse.append(FACTS, loading.as_stored(with_keys(keyed.rows, extended)), monthly=True)
-    require_keys(warehouse.read(FACTS).where(f"flight_sk > {last_key}"), extended)
+        sources = keyed.rows.select("flight_sk", "source_file", "row_seq", "first_reason")
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.append(FACTS, loading.as_stored(with_keys(keyed.rows, extended)), monthly=True),
+            lambda: warehouse.append(FACT_SOURCES, sources),
+        )
+    # Only unknown codes were added, so a repeated one was there before and is no reason to refuse these rows.
+    require_keys(warehouse.read(FACTS).where(f"flight_sk > {last_key}"), extended, unique=False)
     return _publish(warehouse, ChangeReport(keyed.total, rejected_rows))
 
 
-def _check_delivery(raw: DataFrame, window: Period) -> DataFrame:
-    """Raw flights with their cleaned fact values and their ``reasons``. Codes stand in for the keys yet to be found."""
-    codes = (AIRLINE_CODE, "origin", "dest")
-    rules = [
-        *(Rule("not_null", code, f"{code} IS NULL") for code in codes),
-        *(Rule("length", code, f"NOT {dimensions.is_usable(code, 'iata_code')}") for code in codes),
-        *value_rules(window),
-    ]
-    described = [name for name in map(str.lower, SOURCE_COLUMNS) if name not in CLEANED]
-    values = [f"{value} AS {name}" for name, value in FACT_VALUES.items()]
-    flights = with_flight_date(raw).selectExpr("row_seq", "source_file", *described, "flight_date", *values)
-    return with_reasons(flights, rules)
-
-
 def _extend_dimensions(flights: DataFrame, warehouse: TableStore) -> None:
     days, airlines, airports = map(warehouse.read, (DAYS, AIRLINES, AIRPORTS))
     seen = dimensions.airlines_seen(flights)
@@ -152,6 +210,7 @@ def _extend_dimensions(flights: DataFrame, warehouse: TableStore) -> None:
 
 def _publish(warehouse: TableStore, report: ChangeReport) -> ChangeReport:
     warehouse.notes[LAST_FLIGHT_KEY] += report.added_rows
+    update_cancellation_counts(warehouse)
     warehouse.publish()
     log.info("Changed %s: %s", warehouse.root, report)
     return report

@@ -4,36 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skymart.model import MONTH
+from skymart.model import FLIGHT_KEY, MONTH
 from skymart.operators.cleaning import dated
 from skymart.operators.months import clustered_by_month, hot_months, in_months, months_of
-from skymart.operators.restatements import flight_versions, latest_versions, without_flight_key
+from skymart.operators.relational import lookup, summarise
+from skymart.operators.restatements import VERSION, flight_versions, latest_versions, without_flight_key
 from skymart.session import run_together
+from skymart.sources.scratch import Scratch
 from skymart.sources.store import TableStore
 
 CURRENT_FLIGHTS = "current_flights"
 UNIDENTIFIED = "unidentified_flights"
-MERGED_DELIVERIES = "merged_deliveries"
+# Which rows of which files have been merged. Row numbers are nearly consecutive, so 64 of them share a bit set.
+MERGED_ROWS = "merged_rows"
 
+_WORD, _BIT = "shiftright(row_seq, 6) AS word", "shiftleft(1L, int(row_seq & 63))"
 
-def merge_delivery(raw: DataFrame, store: TableStore, delivery_id: str) -> None:
+
+def merge_delivery(raw: DataFrame, store: TableStore) -> None:
     """Merge raw rows into the stored flights, rewriting only the months that they touch.
 
-    Deliveries may come in any order. One whose ``delivery_id`` was merged before is skipped, so that running the job
-    again doesn't count its versions twice.
+    Deliveries may come in any order and may overlap: a row whose file and ``row_seq`` were merged before is skipped, so
+    running the job again on a folder that has grown counts no version twice.
     """
-    merged = store.notes.setdefault(MERGED_DELIVERIES, [])
-    if delivery_id in merged:
-        return
-
-    def merge() -> None:
-        versions, months = flight_versions(raw), []
-        if store.has(CURRENT_FLIGHTS):
-            months = months_of(dated(raw.select("flightdate").distinct()))
-            versions = versions.unionByName(in_months(store.read(CURRENT_FLIGHTS), months).drop(MONTH))
-        current = clustered_by_month(latest_versions(versions), hot=hot_months(dated(raw)))
-        store.replace_months(CURRENT_FLIGHTS, current, months)
-
-    run_together(store.spark, merge, lambda: store.append(UNIDENTIFIED, without_flight_key(raw).hint("rebalance")))
-    merged.append(delivery_id)
+    raw = raw.select("source_file", *FLIGHT_KEY, *VERSION)
+    with Scratch(store.spark) as scratch:
+        if store.has(MERGED_ROWS):
+            merged = summarise(store.read(MERGED_ROWS), ["source_file", "word"], "bit_or(bits) AS bits")
+            marked = lookup(raw.selectExpr("*", _WORD), merged, ["source_file", "word"], "left")
+            raw = scratch.spill(marked.where(f"(coalesce(bits, 0) & {_BIT}) = 0").select(*raw.columns), "new")
+        ledger = summarise(raw, ["source_file", _WORD], f"bit_or({_BIT}) AS bits")
+        run_together(
+            store.spark,
+            lambda: _merge_versions(raw, store),
+            lambda: store.append(UNIDENTIFIED, without_flight_key(raw).hint("rebalance")),
+            lambda: store.append(MERGED_ROWS, ledger),
+        )
     store.publish()
+
+
+def _merge_versions(raw: DataFrame, store: TableStore) -> None:
+    versions, months = flight_versions(raw), []
+    if store.has(CURRENT_FLIGHTS):
+        months = months_of(dated(raw.select("flightdate").distinct()))
+        versions = versions.unionByName(in_months(store.read(CURRENT_FLIGHTS), months).drop(MONTH))
+    current = clustered_by_month(latest_versions(versions), hot=hot_months(dated(raw)))
+    store.replace_months(CURRENT_FLIGHTS, current, months)

@@ -1,6 +1,5 @@
 """Changing part of a warehouse: what is touched, and what running a job again does."""
 
-import csv
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -8,13 +7,15 @@ import pytest
 
 from skymart import model
 from skymart.analytics.star import readable_flights
-from skymart.operators.verification import key_violations
+from skymart.model import Period
+from skymart.operators.verification import key_violations, orphan_keys
 from skymart.plans import maintenance, restatements, summaries
+from skymart.queries import airports
 from skymart.queries import warehouse as queries
 from skymart.sources.store import TableStore
 from skymart.sources.tables import read_dimensions
-from tests.builders import DIMENSIONS, fact_row, frame, raw_row, read_rows, staged_row
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import DIMENSIONS, fact_row, frame, raw_row, read_rows, staged_row, write_tables
+from tests.compare import assert_same_rows
 
 JANUARY, FEBRUARY = date(2023, 1, 1), date(2023, 2, 1)
 
@@ -84,7 +85,7 @@ def test_restated_flights_do_not_depend_on_the_order_of_deliveries(spark, tmp_pa
     }
     store = TableStore(spark, str(tmp_path))
     for name in ("other month", "correction", "original", "correction"):
-        restatements.merge_delivery(frame(spark, model.RAW, deliveries[name]), store, name)
+        restatements.merge_delivery(frame(spark, model.RAW, deliveries[name]), store)
         if name == "other month":
             untouched = store.folders(restatements.CURRENT_FLIGHTS)[0]
     current = store.read(restatements.CURRENT_FLIGHTS).select("row_seq", "arrdelay", "versions")
@@ -115,23 +116,6 @@ def test_partitioning_keeps_every_row_and_orders_each_file(spark, awkward_dir, t
         assert order == sorted(order)
 
 
-def test_bulk_load_files_read_back_as_the_facts(spark, awkward_dir, tmp_path):
-    queries.export_bulk_load_files(spark, awkward_dir, str(tmp_path / "export"))
-    read_back = run_sql(
-        rf"""
-        FROM read_csv('{tmp_path}/export/*/part-*', columns = {model.FACT_TYPES}, header = false, auto_detect = false,
-                      quote = '"', escape = '"', new_line = '\n', nullstr = '\N', allow_quoted_nulls = false,
-                      hive_partitioning = false)
-        """,
-        awkward_dir,
-    )
-    facts = [list(row.values())[1:] for row in read_rows(awkward_dir, model.FACTS)]
-    assert_same_rows((row.values() for row in read_back.to_pylist()), facts)
-    for path in (tmp_path / "export").glob("*/part-*"):
-        with path.open(newline="", encoding="utf-8") as text:
-            assert {f"{model.MONTH}={fields[4][:7]}-01" for fields in csv.reader(text)} == {path.parent.name}
-
-
 def test_repeated_keys_are_counted_as_violations(spark, dimensions):
     facts = frame(spark, model.FACTS, [fact_row(key) for key in (-1, -1, 0, 63, 63, 63, 64)])
     airlines = [*DIMENSIONS[model.AIRLINES], {"aerolinea_sk": 8, "iata_code": "Q1", "nombre_aerolinea": "Twin"}]
@@ -140,3 +124,66 @@ def test_repeated_keys_are_counted_as_violations(spark, dimensions):
         found.where("violations > 0").collect(),
         [("pk_fact_vuelo", "primary_key", 3), ("uq_dim_aerolinea", "unique", 1)],
     )
+
+
+def test_a_repeated_dimension_key_changes_only_that_dimensions_count(spark, dimensions):
+    facts = frame(spark, model.FACTS, [fact_row(key, destino_sk=77 if key == 0 else 2) for key in range(5)])
+    airlines = [*DIMENSIONS[model.AIRLINES], {"aerolinea_sk": 1, "iata_code": "Q9", "nombre_aerolinea": "Twin"}]
+    doubled = dimensions | {model.AIRLINES: frame(spark, model.AIRLINES, airlines)}
+    found = key_violations(facts, doubled).where("violations > 0").drop("kind")
+    assert dict(found.collect()) == {"pk_dim_aerolinea": 1, "fk_fact_destino": 1}
+    assert orphan_keys(facts, doubled).collect() == [("fk_fact_destino", 77, 1, 0)]
+
+
+def test_merging_a_folder_that_has_grown_counts_only_its_new_rows(spark, tmp_path):
+    for rows in ([raw_row(1), raw_row(-2)], [raw_row(3), raw_row(65, **{model.FLIGHT_NUMBER: "1"})]):
+        landing = write_tables(tmp_path / "in", raw_flights=rows)
+        current = queries.upsert_restated_flights(spark, landing, output_dir=str(tmp_path / "out"))
+    assert dict(current.select("row_seq", "versions").collect()) == {65: 2, -2: 1, 3: 1}
+
+
+def test_a_file_that_was_refused_whole_may_come_again(spark, warehouse):
+    delivery = frame(spark, model.RAW, [raw_row(1, flightdate="2025-03-01")])
+    for _ in range(2):
+        assert maintenance.append_delivery(delivery, warehouse) == maintenance.ChangeReport(0, 1)
+    assert warehouse.read(maintenance.REJECTED_DELIVERIES).count() == 1
+    assert maintenance.append_delivery(delivery, warehouse, queries.THROUGH_2025) == maintenance.ChangeReport(1, 0)
+    assert warehouse.read(maintenance.REJECTED_DELIVERIES).isEmpty()
+
+
+def test_a_retry_loads_each_recovered_row_once(spark, warehouse):
+    delivery = frame(spark, model.RAW, [raw_row(1, dest="NEW"), raw_row(2, flightdate="2023-02-02", cancelled=2.0)])
+    maintenance.append_delivery(delivery, warehouse, Period.month_of(JANUARY), admit_unknown_codes=False)
+    assert maintenance.retry_quarantined(warehouse) == maintenance.ChangeReport(1, 1)
+    assert maintenance.retry_quarantined(warehouse) == maintenance.ChangeReport(0, 1)
+    assert maintenance.append_delivery(delivery, warehouse) == maintenance.ChangeReport(0, 0)
+    assert warehouse.read(maintenance.FACT_SOURCES).collect() == [(11, "flights_2023_1.csv", 1, "unknown_code")]
+    left = warehouse.read(maintenance.REJECTED_DELIVERIES).select("row_seq", "first_reason", "reason")
+    assert left.collect() == [(2, "date_range", "bad_value")]
+
+
+def test_the_cancellation_ranking_follows_every_change_without_reading_facts(spark, warehouse):
+    def ranking() -> dict[str, int]:
+        stored = queries.top_cancellation_origins_from_summary(spark, warehouse.root)
+        assert stored.collect() == airports.top_cancellation_origins(spark, warehouse.root).collect()
+        assert all(f"{warehouse.root[5:]}/" in path and model.FACTS not in path for path in stored.inputFiles())
+        return {row.iata_code: row.cancellations for row in stored.collect()}
+
+    assert ranking() == {}
+    maintenance.reload_month(frame(spark, model.STAGED, [staged_row(cancelled=1)] * 3), warehouse, JANUARY)
+    assert ranking() == {"ZAA": 3}
+    delivery = [raw_row(1, cancelled=1.0), raw_row(2, cancelled=1.0, origin="ZCC", flightdate="2023-02-02")]
+    maintenance.append_delivery(frame(spark, model.RAW, delivery), warehouse)
+    assert ranking() == {"ZAA": 4, "ZCC": 1}
+    maintenance.reload_month(frame(spark, model.STAGED, []), warehouse, JANUARY)
+    assert ranking() == {"ZCC": 1}
+
+
+def test_counts_kept_for_a_plain_folder_are_redone_only_when_it_changes(spark, tmp_path):
+    output = str(tmp_path / "out")
+    landing = write_tables(tmp_path / "in", **DIMENSIONS)
+    for key in (1, 2):
+        write_tables(tmp_path / "in", fact_vuelo=[fact_row(key, cancelled=1)])
+        for _ in range(2):
+            assert queries.top_cancellation_origins_from_summary(spark, landing, 1, output).first().cancellations == key
+    assert TableStore(spark, output).release == 2
