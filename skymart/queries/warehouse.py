@@ -11,6 +11,7 @@ from skymart.functions.aggregates import FLIGHTS, minutes_sum
 from skymart.model import (
     AIRLINES,
     AIRPORTS,
+    DIMENSION_TABLES,
     FACT_TYPES,
     FACTS,
     FLAGS,
@@ -20,13 +21,16 @@ from skymart.model import (
     MONTH,
     RAW,
     STAGED,
+    UNCHECKED,
     Period,
     raw_name,
 )
 from skymart.operators import constraints, verification
+from skymart.operators.dimensions import AIRPORT_COLUMNS
+from skymart.operators.key_repair import FACT_KEY
 from skymart.operators.months import list_partitions, months_of
-from skymart.operators.relational import summarise
-from skymart.plans import maintenance, restatements, summaries
+from skymart.operators.relational import broadcast_if_small, in_one_task_if_small, summarise
+from skymart.plans import export, maintenance, repair, restatements, summaries
 from skymart.plans.load import LAST_FLIGHT_KEY, load
 from skymart.plans.publish import publish
 from skymart.queries.airports import TOP_CANCELLATION_ORIGINS_SQL
@@ -35,6 +39,7 @@ from skymart.queries.shared import (
     DATED_RAW,
     LOAD_MONTHS,
     NEW_YEAR_2024,
+    PARSED_RAW,
     PARTITION_LABEL,
     delay_sum_sql,
     month_sql,
@@ -43,11 +48,13 @@ from skymart.queries.shared import (
     rounded_sql,
     too_large_sql,
 )
-from skymart.sources.bulk_files import bulk_records, write_bulk_files
+from skymart.sources.bulk_files import bulk_records
 from skymart.sources.database import Database, configured_database
-from skymart.sources.scratch import new_folder
 from skymart.sources.store import TableStore
-from skymart.sources.tables import Tables, open_tables, read_dimensions, read_table, read_tables
+from skymart.sources.tables import SCHEMAS, Tables, open_tables, read_dimensions, read_table
+
+YEAR_2023 = Period(date(2023, 1, 1), date(2023, 12, 31))
+THROUGH_2025 = Period(date(2023, 1, 1), date(2025, 12, 31))
 
 _DELAY_SUM = f"{minutes_sum('arr_delay')} AS arr_delay_sum"
 
@@ -121,7 +128,7 @@ FROM {_CHECKED} WHERE reasons <> []
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the staged tables, and return what each monthly partition then holds."""
     warehouse = output_store(spark, output_dir, "warehouse")
-    load(open_tables(spark, data_dir), warehouse, fit_dimensions=False)
+    load(open_tables(spark, data_dir), warehouse)
     return list_partitions(warehouse.read(FACTS), LOAD_WINDOW).selectExpr(
         "partition_name", "flights", "min_flight_sk", "max_flight_sk", "cancelled_flights", "arr_delay_sum"
     )
@@ -137,10 +144,10 @@ FROM {LOAD_MONTHS} LEFT JOIN {_LOADABLE} USING (flight_month) GROUP BY flight_mo
 def load_restart_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop a load after half of its months, start it again, and return the months as loaded."""
     staging, stopped = open_tables(spark, data_dir), output_store(spark, output_dir, "warehouse")
-    load(staging, stopped, fit_dimensions=False, steps=2, stop_after_steps=1)
+    load(staging, stopped, steps=2, stop_after_steps=1)
     # Opening the store anew leaves the second start with nothing but what the first one saved.
     restarted = TableStore(spark, stopped.root)
-    load(staging, restarted, fit_dimensions=False)
+    load(staging, restarted)
     return summarise(restarted.read(FACTS), [MONTH], FLIGHTS, "count(DISTINCT flight_sk) AS distinct_keys", _DELAY_SUM)
 
 
@@ -200,7 +207,8 @@ def verify_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VERIFY_WAREHOUSE_KEYS_SQL = """
-SELECT 'pk_fact_vuelo' AS constraint_name, 'primary_key' AS kind, count(*) - count(DISTINCT flight_sk) AS violations
+SELECT 'pk_fact_vuelo' AS constraint_name, 'primary_key' AS kind,
+       count(*) - count(DISTINCT (flight_sk, flight_date)) AS violations
 FROM fact_vuelo
 UNION ALL SELECT 'pk_dim_tiempo', 'primary_key', count(*) - count(DISTINCT tiempo_sk) FROM dim_tiempo
 UNION ALL SELECT 'pk_dim_aerolinea', 'primary_key', count(*) - count(DISTINCT aerolinea_sk) FROM dim_aerolinea
@@ -318,6 +326,80 @@ FROM (
 """
 
 
+def retry_quarantined_flights(
+    spark: SparkSession,
+    data_dir: str,
+    first_window: Period = YEAR_2023,
+    window: Period = THROUGH_2025,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load raw flights strictly, retry the quarantine for a wider window and new codes, and tell each row's fate."""
+    tables, warehouse = open_tables(spark, data_dir), output_store(spark, output_dir, "warehouse")
+    if not warehouse.has(FACTS):
+        maintenance.adopt(spark.read.schema(SCHEMAS[FACTS]).parquet(), read_dimensions(tables), warehouse)
+    maintenance.append_delivery(tables.read(RAW), warehouse, first_window, admit_unknown_codes=False)
+    maintenance.retry_quarantined(warehouse, window)
+    loaded = warehouse.read(maintenance.FACT_SOURCES).join(warehouse.read(FACTS), "flight_sk")
+    quarantine = warehouse.read(maintenance.REJECTED_DELIVERIES)
+    refused = quarantine.selectExpr("row_seq", "first_reason", "reason AS final_reason")
+    return refused.unionByName(loaded.select("row_seq", "first_reason", "flight_date", "arr_delay"), True)
+
+
+RETRY_QUARANTINED_FLIGHTS_SQL = f"""
+WITH judged AS (
+    SELECT *, [iata_code_marketing_airline, origin, dest] AS codes,
+           list_count([code FOR code IN codes IF length(code) BETWEEN 1 AND 10]) < 3 AS bad_code,
+           codes[1] NOT IN (SELECT iata_code FROM dim_aerolinea) OR origin NOT IN (SELECT iata_code FROM dim_aeropuerto)
+               OR dest NOT IN (SELECT iata_code FROM dim_aeropuerto) AS unknown_code,
+           (cancelled IN (0, 1) AND diverted IN (0, 1)) IS NOT TRUE OR length(cancellationcode) > 5
+               OR {' OR '.join(too_large_sql(raw_name(measure)) for measure in MEASURES)} AS bad_value
+    FROM {PARSED_RAW}
+)
+SELECT row_seq,
+       CASE WHEN flight_date IS NULL THEN 'bad_date' WHEN year(flight_date) <> 2023 THEN 'date_range'
+            WHEN bad_code THEN 'bad_code' WHEN unknown_code THEN 'unknown_code' WHEN bad_value THEN 'bad_value'
+       END AS first_reason,
+       CASE WHEN flight_date IS NULL THEN 'bad_date' WHEN year(flight_date) NOT BETWEEN 2023 AND 2025 THEN 'date_range'
+            WHEN bad_code THEN 'bad_code' WHEN bad_value THEN 'bad_value' END AS final_reason,
+       if(final_reason IS NULL, flight_date, NULL) AS flight_date,
+       if(final_reason IS NULL, coalesce({rounded_sql('arrdelay')}, 0), NULL)::DECIMAL(7, 2) AS arr_delay
+FROM judged
+"""
+
+
+def repair_warehouse_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make a valid warehouse of tables with broken keys, and return its facts with the copies that each stands for.
+
+    The folder's ``unchecked_`` tables are repaired if it has them, and otherwise its ordinary ones.
+    """
+    tables, warehouse = open_tables(spark, data_dir), output_store(spark, output_dir, "warehouse")
+    given = {name: tables.read(other if tables.has(other) else name) for name, other in UNCHECKED.items()}
+    repair.repair_keys(given[FACTS].drop(MONTH), {name: given[name] for name in DIMENSION_TABLES}, warehouse)
+    facts = warehouse.read(FACTS).join(broadcast_if_small(warehouse.read(repair.MERGED_COPIES)), list(FACT_KEY), "left")
+    return facts.selectExpr(*FACT_KEY, *KEY_COLUMNS, "arr_delay", "coalesce(copies, 1) AS copies")
+
+
+def _kept_keys_sql(table: str, key: str, code: str) -> str:
+    return f"""(
+        SELECT {key} AS old, min({key}) OVER (PARTITION BY min({code})) AS new FROM unchecked_{table}
+        WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(DISTINCT {code}) = 1
+    )"""
+
+
+REPAIR_WAREHOUSE_KEYS_SQL = f"""
+WITH versions AS (SELECT *, count(*) AS copies FROM unchecked_fact_vuelo GROUP BY ALL),
+alone AS (FROM versions QUALIFY count(*) OVER (PARTITION BY flight_sk, flight_date) = 1)
+SELECT flight_sk, flight_date, day.new AS tiempo_sk, airline.new AS aerolinea_sk, departure.new AS origen_sk,
+       arrival.new AS destino_sk, arr_delay, copies
+FROM alone
+JOIN {_kept_keys_sql('dim_tiempo', 'tiempo_sk', 'fecha')} AS day ON day.old = tiempo_sk
+JOIN {_kept_keys_sql('dim_aerolinea', 'aerolinea_sk', 'iata_code')} AS airline ON airline.old = aerolinea_sk
+JOIN {_kept_keys_sql('dim_aeropuerto', 'aeropuerto_sk', 'iata_code')} AS departure ON departure.old = origen_sk
+JOIN {_kept_keys_sql('dim_aeropuerto', 'aeropuerto_sk', 'iata_code')} AS arrival ON arrival.old = destino_sk
+WHERE flight_sk IS NOT NULL AND flight_date IS NOT NULL
+"""
+
+
 def upsert_airline_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered airlines into the stored dimension: keys stay, the last name wins, new codes are added."""
     tables = open_tables(spark, data_dir)
@@ -361,9 +443,8 @@ def upsert_restated_flights(
 ) -> DataFrame:
     """The current version of every flight, after merging the rows delivered before ``cutoff`` and then the rest."""
     tables, store = open_tables(spark, data_dir), output_store(spark, output_dir, "current-flights")
-    raw, source = tables.read(RAW), tables.fingerprint(RAW)
     for part in (f"delivered_at < TIMESTAMP_NTZ '{cutoff}'", f"delivered_at >= TIMESTAMP_NTZ '{cutoff}'"):
-        restatements.merge_delivery(raw.where(part), store, f"{source} {part}")
+        restatements.merge_delivery(tables.read(RAW).where(part), store)
     return store.read(restatements.CURRENT_FLIGHTS).drop("delivered_at", MONTH)
 
 
@@ -396,13 +477,16 @@ FROM fact_vuelo WHERE cancelled = 1 GROUP BY ALL
 def top_cancellation_origins_from_summary(
     spark: SparkSession, data_dir: str, top: int = 20, output_dir: str | None = None
 ) -> DataFrame:
-    """The cancellation ranking read from the summary table at ``output_dir``, which is built first if it is absent."""
-    facts, airports = read_tables(spark, data_dir, FACTS, AIRPORTS)
-    store = output_store(spark, output_dir, "cancellations")
-    if not store.has(summaries.CANCELLATIONS):
-        summaries.refresh_cancellations(facts, store)
-    counts = summarise(store.read(summaries.CANCELLATIONS), ["origen_sk"], "sum(cancellations) AS cancellations")
-    return most_cancelled_airports(counts, airports, top)
+    """The cancellation ranking from the counts that a warehouse keeps current, without reading its facts.
+
+    A plain folder of tables has no such counts. They are then kept at ``output_dir``, and redone if the facts change.
+    """
+    tables = open_tables(spark, data_dir)
+    counts = summaries.stored_cancellation_counts(tables, tables)
+    if counts is None:
+        counts = summaries.keep_cancellation_counts(tables, output_store(spark, output_dir, "cancellations"))
+    per_origin = summarise(in_one_task_if_small(counts), ["origen_sk"], "sum(cancellations) AS cancellations")
+    return most_cancelled_airports(per_origin, tables.read(AIRPORTS), top)
 
 
 TOP_CANCELLATION_ORIGINS_FROM_SUMMARY_SQL = TOP_CANCELLATION_ORIGINS_SQL
@@ -411,18 +495,48 @@ TOP_CANCELLATION_ORIGINS_FROM_SUMMARY_SQL = TOP_CANCELLATION_ORIGINS_SQL
 def export_bulk_load_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the facts as headerless bulk-load CSV files by month, and return each flight's record."""
     facts = read_table(spark, data_dir, FACTS)
-    write_bulk_files(facts, output_dir or new_folder(spark, "bulk-files"))
+    export.export_facts(facts, output_store(spark, output_dir, "bulk-files"))
     return bulk_records(facts)
 
 
-_FIELDS = ", ".join(rf"coalesce({column}::VARCHAR, '\N')" for column in FACT_TYPES)
+def _record_sql(*values: str) -> str:
+    needs_quotes = r"""text IN ('', '\N') OR regexp_matches(text, '[,"\r\n]')"""
+    text = f"""if({needs_quotes}, '"' || replace(text, '"', '""') || '"', text)"""
+    fields = ", ".join(f"({value})::VARCHAR" for value in values)
+    return rf"array_to_string([coalesce({text}, '\N') FOR text IN [{fields}]], ',') AS csv_record"
 
-EXPORT_BULK_LOAD_FILES_SQL = rf"""
-SELECT flight_sk, concat_ws(',', {_FIELDS}) AS csv_record
-FROM (
-    SELECT * REPLACE (
-        if(cancellation_code IN ('', '\N') OR regexp_matches(cancellation_code, '[,"\r\n]'),
-           '"' || replace(cancellation_code, '"', '""') || '"', cancellation_code) AS cancellation_code
-    ) FROM fact_vuelo
+
+EXPORT_BULK_LOAD_FILES_SQL = f"SELECT flight_sk, {_record_sql(*FACT_TYPES)} FROM fact_vuelo"
+
+
+def export_database_package(
+    spark: SparkSession, data_dir: str, period: Period = LOAD_WINDOW, output_dir: str | None = None
+) -> DataFrame:
+    """Write all four tables as bulk-load files, with the scripts that build a database of them; return the records."""
+    tables, store = open_tables(spark, data_dir), output_store(spark, output_dir, "database-package")
+    return export.export_package(tables.read(FACTS), read_dimensions(tables), store, period)
+
+
+_DAY_PARTS = [f"{part}(fecha)" for part in ("day", "month", "monthname", "quarter", "year", "isodow", "dayname")]
+
+EXPORT_DATABASE_PACKAGE_SQL = f"""
+WITH days AS (SELECT DISTINCT ON (fecha) * FROM dim_tiempo ORDER BY tiempo_sk),
+airlines AS (
+    SELECT DISTINCT ON (iata_code) * FROM dim_aerolinea
+    WHERE length(iata_code) <= 10 AND length(nombre_aerolinea) <= 100 ORDER BY aerolinea_sk
+), airports AS (
+    SELECT DISTINCT ON (iata_code) * FROM dim_aeropuerto
+    WHERE length(iata_code) <= 10 AND coalesce(length(estado_codigo), 0) <= 5
+      AND greatest(0, length(ciudad), length(estado_nombre)) <= 100
+    ORDER BY aeropuerto_sk
 )
+SELECT 'dim_tiempo' AS table_name, tiempo_sk AS row_key,
+       {_record_sql('tiempo_sk', 'fecha', *_DAY_PARTS, "if(isodow(fecha) > 5, 'True', 'False')")} FROM days
+UNION ALL SELECT 'dim_aerolinea', aerolinea_sk, {_record_sql('aerolinea_sk', 'iata_code', 'nombre_aerolinea')}
+FROM airlines
+UNION ALL SELECT 'dim_aeropuerto', aeropuerto_sk, {_record_sql(*AIRPORT_COLUMNS)} FROM airports
+UNION ALL SELECT 'fact_vuelo', flight_sk, {_record_sql(*FACT_TYPES)} FROM fact_vuelo
+WHERE year(flight_date) IN (2023, 2024) AND tiempo_sk IN (SELECT tiempo_sk FROM days)
+  AND aerolinea_sk IN (SELECT aerolinea_sk FROM airlines) AND origen_sk IN (SELECT aeropuerto_sk FROM airports)
+  AND destino_sk IN (SELECT aeropuerto_sk FROM airports)
 """

@@ -1,7 +1,9 @@
-"""Facts as headerless CSV records that a database's bulk loader takes as they are."""
+"""Tables as headerless CSV records that a database's bulk loader takes as they are."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from skymart.model import FACT_TYPES, MONTH
@@ -12,23 +14,29 @@ NULL_MARK = r"\N"
 _NEEDS_QUOTES = r'\A(\\N)?\z|[,"\r\n]'
 
 
-def _field(name: str) -> str:
-    text = f"string({name})"
-    if FACT_TYPES[name] == "string":
-        text = f"""IF({name} RLIKE r'{_NEEDS_QUOTES}', concat('"', replace({name}, '"', '""'), '"'), {name})"""
-    return f"coalesce({text}, r'{NULL_MARK}')"
+def _field(name: str, kind: str) -> str:
+    spellings = {
+        "string": f"""IF({name} RLIKE r'{_NEEDS_QUOTES}', concat('"', replace({name}, '"', '""'), '"'), {name})""",
+        "boolean": f"initcap(string({name}))",
+    }
+    return f"coalesce({spellings.get(kind, f'string({name})')}, r'{NULL_MARK}')"
 
 
-# Spark's CSV writer doesn't quote a text that equals the null mark, so the record is put together here.
-_RECORD = f"concat_ws(',', {', '.join(map(_field, FACT_TYPES))}) AS csv_record"
+def csv_record(types: Mapping[str, str]) -> str:
+    """The record of the given columns. Spark's CSV writer wouldn't quote a text that equals the null mark."""
+    return f"concat_ws(',', {', '.join(_field(*column) for column in types.items())}) AS csv_record"
 
 
 def bulk_records(facts: DataFrame) -> DataFrame:
     """Each fact's ``flight_sk`` and ``csv_record``. The record leaves the key out, since the target assigns its own."""
-    return facts.selectExpr("flight_sk", _RECORD)
+    return facts.selectExpr("flight_sk", csv_record(FACT_TYPES))
+
+
+def by_month(facts: DataFrame) -> DataFrame:
+    """The facts ready to be written by month. Those that are stored so need no shuffle."""
+    return facts if MONTH in facts.columns else clustered_by_month(facts, hot=hot_months(facts))
 
 
 def write_bulk_files(facts: DataFrame, folder: str) -> None:
     """Write the records as UTF-8 text to a new folder, with one folder inside for each month."""
-    by_month = facts if MONTH in facts.columns else clustered_by_month(facts, hot=hot_months(facts))
-    by_month.selectExpr(MONTH, _RECORD).write.partitionBy(MONTH).text(folder)
+    by_month(facts).selectExpr(MONTH, csv_record(FACT_TYPES)).write.partitionBy(MONTH).text(folder)

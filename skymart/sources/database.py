@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -38,8 +40,10 @@ INDEXES = {
 }
 
 
-def _column_definition(name: str, kind: str) -> str:
-    sql_type = f"varchar({model.MAX_LENGTH[name]})" if kind == "string" else kind
+def _column_definition(name: str, kind: str, lengths: Mapping[str, int], assigns_keys: bool) -> str:
+    sql_type = f"varchar({lengths[name]})" if kind == "string" else kind
+    if assigns_keys and name == "flight_sk":
+        return f"{name} {sql_type} GENERATED BY DEFAULT AS IDENTITY"
     return f"{name} {sql_type}{' DEFAULT 0' if name in model.FLAGS else ''}{'' if name in NULLABLE else ' NOT NULL'}"
 
 
@@ -71,11 +75,13 @@ class Database:
     def is_postgres(self) -> bool:
         return self.url.startswith("jdbc:postgresql:")
 
-    def table_statements(self, months: Iterable[date]) -> list[str]:
+    def table_statements(
+        self, months: Iterable[date], *, assigns_keys: bool = False, lengths: Mapping[str, int] = model.MAX_LENGTH
+    ) -> list[str]:
         """The bare tables. Keys and indexes would slow every insert, so they come after the data."""
         statements = []
         for table, types in COLUMN_TYPES.items():
-            columns = ", ".join(_column_definition(name, kind) for name, kind in types.items())
+            columns = ", ".join(_column_definition(name, kind, lengths, assigns_keys) for name, kind in types.items())
             ranged = " PARTITION BY RANGE (flight_date)" if self.is_postgres and table == model.FACTS else ""
             statements.append(f"CREATE TABLE {self.schema}.{table} ({columns}){ranged}")
         for month in months if self.is_postgres else ():
@@ -152,7 +158,9 @@ def embedded_database(spark: SparkSession, folder: str | None = None) -> Databas
     """A new database inside this Spark process, using the Derby engine that ships with Spark. It opens no port."""
     if not runs_in_one_process(spark):
         raise MissingInputError(f"Executors can't reach an embedded database; set {URL_SETTING} to a shared one.")
-    folder = folder or tempfile.mkdtemp(prefix="skymart-database-")
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="skymart-database-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return Database(f"jdbc:derby:{folder}/warehouse;create=true", connections=4)
 

@@ -96,6 +96,20 @@ class Awkward:
         rows += [fact_row(6001 + index, aerolinea_sk=50 + (index > 0), arr_delay=0.1) for index in range(4)]
         return rows
 
+    def unchecked_fact_vuelo(self) -> list[dict]:
+        rows = self.fact_vuelo()[:300]
+        for _ in range(200):
+            changes = [{}, {}, {"taxi_in": None}, {"flight_date": DAYS[0]}, {"aerolinea_sk": self.pick(range(12))}]
+            nulls = [{name: None} for name in ("flight_sk", "flight_date", *model.KEY_COLUMNS)]
+            rows.append(self.pick(rows) | self.pick(changes, nulls, 0.3))
+        return rows
+
+    def unchecked_dimension(self, table: str) -> list[dict]:
+        """The sound dimension, plus a repeated row, a smaller key for a code, a key with two codes, and nulls."""
+        (key, code), (first, second, third, *_, last) = model.DIMENSION_KEYS[table], DIMENSIONS[table]
+        twins = [first, second | {key: -4}, last | {key: third[key]}, first | {key: None}, first | {code: None}]
+        return [*DIMENSIONS[table], *twins]
+
     def dashboard_filters(self) -> list[dict]:
         pairs = [{"anio": day.year, "mes": day.month} for day in DAYS]
         odd_pairs = [None, {"anio": None, "mes": 7}, {"anio": 2023, "mes": 13}, {"anio": 2022, "mes": 19}]
@@ -180,9 +194,11 @@ class Awkward:
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     """Each table is shuffled and written as two files, so that nothing can lean on the order of rows."""
     maker = Awkward(seed)
-    for table in (model.RAW, model.STAGED, model.FACTS, model.FILTERS, model.CSV_LINES, model.ARCHIVES):
+    tables = (model.RAW, model.STAGED, model.FACTS, model.FILTERS, model.CSV_LINES, model.ARCHIVES)
+    for table in (*tables, model.UNCHECKED[model.FACTS]):
         rows = getattr(maker, table)()
         maker.random.shuffle(rows)
         write_tables(folder, **{table: rows[::2]})
         write_tables(folder, **{table: rows[1::2]})
-    return write_tables(folder, **DIMENSIONS)
+    unchecked = {model.UNCHECKED[table]: maker.unchecked_dimension(table) for table in DIMENSIONS}
+    return write_tables(folder, **DIMENSIONS, **unchecked)
