@@ -16,9 +16,10 @@ from skymart.errors import MissingInputError, SkymartError
 from skymart.model import LOAD_WINDOW, RAW, STAGED, Period
 from skymart.operators.csv_records import as_delivery
 from skymart.plans import maintenance
+from skymart.plans.compaction import TARGET_FILE_BYTES, compact_facts
 from skymart.plans.etl import Workspace, run_etl
 from skymart.plans.extract import extract
-from skymart.plans.load import load
+from skymart.plans.load import leftover_folders, load
 from skymart.plans.publish import publish
 from skymart.plans.transform import transform_folder
 from skymart.queries.catalog import all_queries
@@ -88,7 +89,7 @@ def _extract(workspace: Workspace, _: argparse.Namespace) -> object:
 
 def _transform(workspace: Workspace, _: argparse.Namespace) -> object:
     """Turn the CSV files into staged dimensions and facts."""
-    return transform_folder(workspace.csv_folder, workspace.staging())
+    return transform_folder(workspace.csv_folder, workspace.staging(), workspace.manifest())
 
 
 def _load(workspace: Workspace, options: argparse.Namespace) -> object:
@@ -117,6 +118,16 @@ def _append(workspace: Workspace, options: argparse.Namespace) -> object:
     return maintenance.append_delivery(raw, workspace.warehouse(), options.window)
 
 
+def _retry(workspace: Workspace, options: argparse.Namespace) -> object:
+    """Add the quarantined flights of earlier deliveries that the warehouse now takes."""
+    return maintenance.retry_quarantined(workspace.warehouse(), options.window)
+
+
+def _compact(workspace: Workspace, options: argparse.Namespace) -> str:
+    """Merge the small files that appends have left in the warehouse's months."""
+    return f"{len(compact_facts(workspace.warehouse(), options.target_mib << 20))} months rewritten"
+
+
 def _publish(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Copy the warehouse into a database, with keys and indexes."""
     database = Database(options.jdbc_url, schema=options.schema, connections=options.connections)
@@ -135,7 +146,8 @@ def _sql(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 def _superseded(workspace: Workspace, _: argparse.Namespace) -> str:
     """List the data folders that no table uses any more. Nothing is deleted."""
     stores = (workspace.extraction(), workspace.staging(), workspace.warehouse())
-    return "\n".join(folder for store in stores for folder in store.superseded_folders())
+    unused = [folder for store in stores for folder in store.superseded_folders()]
+    return "\n".join([*unused, *leftover_folders(workspace.warehouse())])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -161,6 +173,8 @@ def build_parser() -> argparse.ArgumentParser:
     reloading.add_argument("data_dir", help=f"the folder that holds {STAGED}")
     reloading.add_argument("month", type=parse_month, metavar="YYYY-MM")
     job(_append).add_argument("data_dir", help=f"a folder of CSV files, or one that holds {RAW}")
+    job(_retry)
+    job(_compact, windowed=False).add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
     publishing = job(_publish)
     publishing.add_argument("jdbc_url")
     publishing.add_argument("--schema", default=Database.schema)
