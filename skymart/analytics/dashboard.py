@@ -23,7 +23,7 @@ from skymart.functions.aggregates import (
 from skymart.functions.reshape import stacked
 from skymart.model import CAUSES, MONTH
 from skymart.operators.months import in_months, with_month
-from skymart.operators.relational import summarise
+from skymart.operators.relational import among, summarise
 
 # The (year, month) pairs marked in the trend chart. None, or no pair, selects everything.
 Selection = Sequence[tuple[int, int]] | None
@@ -44,7 +44,10 @@ def _is_selected(selection: Selection) -> str:
 
 def _daily_totals(facts: DataFrame, days: DataFrame, selection: Selection, *aggregates: str) -> DataFrame:
     """Totals of the selected days. The sheets date a flight by its day key, as the day dimension has it."""
-    return with_day(summarise(facts, ["tiempo_sk"], *aggregates), days.where(_is_selected(selection)))
+    days = days.where(_is_selected(selection))
+    if selection:
+        facts = among(facts, days.select("tiempo_sk"))
+    return with_day(summarise(facts, ["tiempo_sk"], *aggregates), days)
 
 
 def headline_figures(facts: DataFrame, selection: Selection = None) -> DataFrame:

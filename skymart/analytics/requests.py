@@ -14,13 +14,35 @@ from skymart.analytics.star import with_airline, with_airport, with_day
 from skymart.functions.aggregates import CANCELLED_SUM, FLIGHTS, totals
 from skymart.operators.relational import lookup, summarise
 
+SCOPE = "struct(airline_code, origin_code) AS scope"
+
 _DELAY_TOTALS = ("flights", "arr_delay_sum", "arr_delay_values")
 _KPI_TOTALS = (*_DELAY_TOTALS, "cancelled_sum")
 # Day numbers before and after any date.
 _EARLIEST, _LATEST = -(2**32), 2**32
 
 
-def airline_rankings(requests: DataFrame, facts: DataFrame, days: DataFrame, airlines: DataFrame) -> DataFrame:
+def shared_out(requests: DataFrame, tasks: int | None) -> DataFrame:
+    """Shuffle requests before they fan out, so that pooling and ranking their answers needs no further shuffle.
+
+    They are far smaller than their answers, so the number of ``tasks`` is fixed: by default the shuffle partitions.
+    """
+    tasks = tasks or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return requests.repartition(tasks, "filter_id")
+
+
+def in_every_scope(cells: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each row once for every pair of ``airline_code`` and ``origin_code`` that matches it; null means any."""
+    cells = with_airline(cells, airlines, "iata_code AS airline", how="left")
+    cells = with_airport(cells, airports, "origen_sk", "iata_code AS origin", how="left")
+    for code in ("airline", "origin"):
+        cells = cells.selectExpr("*", f"explode(nvl2({code}, array(NULL, {code}), array({code}))) AS {code}_code")
+    return cells
+
+
+def airline_rankings(
+    requests: DataFrame, facts: DataFrame, days: DataFrame, airlines: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """For each request, the airline names ranked by mean arrival delay in its ``selected_months``."""
     cells = summarise(facts, ["tiempo_sk", "aerolinea_sk"], FLIGHTS, *totals("arr_delay"))
     cells = with_airline(with_day(cells, days), airlines, "nombre_aerolinea")
@@ -30,9 +52,7 @@ def airline_rankings(requests: DataFrame, facts: DataFrame, days: DataFrame, air
         *(f"sum({name}) AS {name}" for name in _DELAY_TOTALS),
     )
     listed = "array_distinct(transform(selected_months, pair -> concat(pair.anio, '/', pair.mes)))"
-    # Shuffling the requests before they fan out lets the pooling and the ranking run without another shuffle.
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    wanted = requests.select("filter_id", "selected_months").repartition(cores, "filter_id")
+    wanted = shared_out(requests.select("filter_id", "selected_months"), tasks)
     wanted = wanted.selectExpr("filter_id", f"explode(IF(size(selected_months) > 0, {listed}, array('all'))) AS period")
     pooled = summarise(
         lookup(wanted, periods, ["period"]), ["filter_id", "nombre_aerolinea"], SUMMED_FLIGHTS, POOLED_DELAY
@@ -48,15 +68,10 @@ def headline_figures(requests: DataFrame, facts: DataFrame, airlines: DataFrame,
     """
     before = f"coalesce(unix_date(date_from) - 1L, {_EARLIEST}L)"
     last = f"greatest(coalesce(unix_date(date_to), {_LATEST}L), {before})"
-    ends = requests.selectExpr(
-        "filter_id", "struct(airline_code, origin_code) AS scope", f"stack(2, {last}, 1, {before}, -1) AS (day, sign)"
-    )
+    ends = requests.selectExpr("filter_id", SCOPE, f"stack(2, {last}, 1, {before}, -1) AS (day, sign)")
 
     cells = summarise(facts, ["flight_date", "aerolinea_sk", "origen_sk"], FLIGHTS, CANCELLED_SUM, *totals("arr_delay"))
-    cells = with_airline(cells, airlines, "iata_code AS airline", how="left")
-    cells = with_airport(cells, airports, "origen_sk", "iata_code AS origin", how="left")
-    for code in ("airline", "origin"):
-        cells = cells.selectExpr("*", f"explode(nvl2({code}, array(NULL, {code}), array({code}))) AS {code}_code")
+    cells = in_every_scope(cells, airlines, airports)
     scoped = cells.selectExpr("airline_code", "origin_code", "bigint(unix_date(flight_date)) AS day", *_KPI_TOTALS)
 
     # The asked days join the scope's calendar. Both are reduced to one row per day before they are put in order.
@@ -67,13 +82,7 @@ def headline_figures(requests: DataFrame, facts: DataFrame, airlines: DataFrame,
         *(f"sum({name}) AS {name}" for name in _KPI_TOTALS),
     )
     so_far = "OVER (PARTITION BY airline_code, origin_code ORDER BY day ROWS UNBOUNDED PRECEDING)"
-    running = calendar.selectExpr(
-        "struct(airline_code, origin_code) AS scope",
-        "day",
-        "asked",
-        *(f"sum({name}) {so_far} AS {name}" for name in _KPI_TOTALS),
-    )
-    # Both sides grow with the requests. Adaptive execution splits the join where many of them ask the same.
-    answered = ends.join(running.where("asked"), ["scope", "day"])
+    running = calendar.selectExpr(SCOPE, "day", "asked", *(f"sum({name}) {so_far} AS {name}" for name in _KPI_TOTALS))
+    answered = lookup(ends, running.where("asked"), ["scope", "day"])
     signed = answered.selectExpr("filter_id", *(f"sign * {name} AS {name}" for name in _KPI_TOTALS))
     return summarise(signed, ["filter_id"], *POOLED_KPIS)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skymart.analytics import dashboard, requests
+from skymart.analytics import dashboard, filtered_sheets, requests
 from skymart.analytics.dashboard import Selection
-from skymart.model import AIRLINES, AIRPORTS, DAYS, FACTS, FILTERS
+from skymart.model import AIRLINES, AIRPORTS, DAYS, FACTS, FILTERS, Period
 from skymart.plans import summaries
-from skymart.queries.shared import JULY_2023, delay_sum_sql, mean_sql, month_sql, output_store
+from skymart.queries.shared import FIRST_QUARTER_2024, JULY_2023, delay_sum_sql, mean_sql, month_sql, output_store
 from skymart.sources.tables import read_table, read_tables
 
 _DATED_FACTS = "fact_vuelo JOIN dim_tiempo USING (tiempo_sk)"
@@ -140,6 +140,72 @@ GROUP BY filter_id
 """
 
 
+def dashboard_filtered_sheets(spark: SparkSession, data_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Trend, airline ranking, causes and delay distribution under each request's filters and marked months."""
+    asked = read_table(spark, requests_dir or data_dir, FILTERS)
+    return filtered_sheets.sheets_of_requests(asked, *read_tables(spark, data_dir, FACTS, AIRLINES, AIRPORTS))
+
+
+def _sheets_sql(requests: str) -> str:
+    causes = "\n".join(
+        f"""UNION ALL SELECT filter_id, 'causes', 'Q' || quarter(flight_date) || ' {cause}', count(*), {mean_sql(cause)}
+        FROM selected GROUP BY ALL"""
+        for cause in dashboard.CHARTED_CAUSES
+    )
+    return f"""
+    WITH flights AS (
+        SELECT fact_vuelo.*, nombre_aerolinea, airline.iata_code AS airline, departure.iata_code AS origin
+        FROM fact_vuelo
+        LEFT JOIN dim_aerolinea airline USING (aerolinea_sk)
+        LEFT JOIN dim_aeropuerto departure ON aeropuerto_sk = origen_sk
+    ), matches AS (
+        FROM {requests} JOIN flights
+          ON (date_from IS NULL OR flight_date >= date_from) AND (date_to IS NULL OR flight_date <= date_to)
+         AND (airline_code IS NULL OR airline = airline_code) AND (origin_code IS NULL OR origin = origin_code)
+    ), selected AS (
+        FROM matches WHERE coalesce(len(selected_months), 0) = 0
+           OR list_contains(selected_months, {{anio: year(flight_date)::INT, mes: month(flight_date)::INT}})
+    ), bars AS (
+        SELECT filter_id, 'trend' AS sheet, strftime(flight_date, '%Y-%m') AS item, count(*) AS flights,
+               {mean_sql('arr_delay')} AS mean
+        FROM matches GROUP BY ALL
+        UNION ALL SELECT filter_id, 'airline', nombre_aerolinea, count(*), {mean_sql('arr_delay')}
+        FROM selected WHERE nombre_aerolinea IS NOT NULL GROUP BY ALL
+        UNION ALL SELECT filter_id, 'histogram', (15 * floor(arr_delay / 15))::BIGINT::TEXT, count(*), NULL
+        FROM selected WHERE arr_delay IS NOT NULL GROUP BY ALL
+        {causes}
+    )
+    SELECT * EXCLUDE (mean), if(sheet = 'histogram', 100 * flights / sum(flights) OVER chart, mean) AS value,
+           if(sheet = 'airline', row_number() OVER (chart ORDER BY mean DESC NULLS FIRST, item), NULL)::INT
+               AS delay_rank
+    FROM bars WINDOW chart AS (PARTITION BY filter_id, sheet)
+    """
+
+
+DASHBOARD_FILTERED_SHEETS_SQL = _sheets_sql("dashboard_filters")
+
+
+def dashboard_request_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = FIRST_QUARTER_2024,
+    airline_code: str | None = None,
+    origin_code: str | None = None,
+    selection: Selection = None,
+) -> DataFrame:
+    """The four charts for a single request, reading only the months of its date range."""
+    tables = read_tables(spark, data_dir, FACTS, AIRLINES, AIRPORTS)
+    return filtered_sheets.sheets_of_one_request(*tables, period, airline_code, origin_code, selection)
+
+
+_QUARTER_REQUEST = """(
+    SELECT 0 AS filter_id, DATE '2024-01-01' AS date_from, DATE '2024-03-31' AS date_to, NULL::TEXT AS airline_code,
+           NULL::TEXT AS origin_code, NULL::STRUCT(anio INT, mes INT)[] AS selected_months
+)"""
+
+DASHBOARD_REQUEST_SHEETS_SQL = f"SELECT * EXCLUDE (filter_id) FROM ({_sheets_sql(_QUARTER_REQUEST)})"
+
+
 def dashboard_summary_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard's figures by month, airline and origin, with subtotals, as an extract for BI tools."""
     return summaries.refresh_cube(read_table(spark, data_dir, FACTS), output_store(spark, output_dir, "cube"))

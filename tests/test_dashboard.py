@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
+from skymart.model import Period
 from skymart.queries import dashboard
 from tests.builders import DIMENSIONS, fact_row, write_tables
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +51,29 @@ def test_the_single_sheets_take_a_selection_too(spark, folder):
     assert means.collect() == [(1, "nas_delay", 3, 10)]
     shares = dashboard.delay_causes_share_by_quarter(spark, folder, [(2024, 7)])
     assert {(row.trimestre, row.total_minutes, row.share) for row in shares.collect()} == {(3, 0, None)}
+
+
+def test_every_chart_under_all_filters_worked_by_hand(spark, tmp_path):
+    first, last = date(2023, 3, 31), date(2023, 4, 2)
+    facts = [
+        fact_row(1, first, arr_delay=8),
+        fact_row(2, last, arr_delay=-0.01, nas_delay=3),
+        fact_row(3, last, arr_delay=15.01, nas_delay=None, cancelled=1),
+        fact_row(4, last, arr_delay=None, nas_delay=6),
+        *(fact_row(5, date(2023, 3, 30)), fact_row(6, date(2023, 4, 3))),
+        *(fact_row(7, last, aerolinea_sk=3), fact_row(8, last, origen_sk=2)),
+    ]
+    request = {"date_from": first, "date_to": last, "airline_code": "Q1", "origin_code": "ZAA"}
+    requests = [request | {"filter_id": 1, "selected_months": [{"anio": 2023, "mes": 4}] * 2}]
+    folder = write_tables(tmp_path, fact_vuelo=facts, dashboard_filters=requests, **DIMENSIONS)
+    expected = [
+        *(("trend", "2023-03", 1, 8.0, None), ("trend", "2023-04", 3, 7.5, None)),
+        ("airline", "Quill Air", 3, 7.5, 1),
+        ("causes", "Q2 nas_delay", 3, 4.5, None),
+        *(("causes", f"Q2 {cause}_delay", 3, None, None) for cause in ("carrier", "late_aircraft", "weather")),
+        *(("histogram", "-15", 1, 50.0, None), ("histogram", "15", 1, 50.0, None)),
+    ]
+    assert_same_rows(dashboard.dashboard_filtered_sheets(spark, folder).drop("filter_id").collect(), expected)
+    single = dashboard.dashboard_request_sheets(spark, folder, Period(first, last), "Q1", "ZAA", [(2023, 4)])
+    assert_same_rows(single.collect(), expected)
+    assert dashboard.dashboard_request_sheets(spark, folder, Period(first, last), "q1").isEmpty()

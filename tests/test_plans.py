@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from skymart import model
+from skymart.operators import relational
 from skymart.operators.months import clustered_by_month, hot_months
 from skymart.operators.numbering import number_rows
-from skymart.operators.relational import lookup
+from skymart.operators.relational import lookup, with_group_totals
 from skymart.plans.maintenance import adopt
-from skymart.queries import airports, dashboard, delays, raw_flights
+from skymart.queries import airports, dashboard, delays, raw_flights, source_files
 from skymart.queries.catalog import sql_for
+from skymart.session import setting
 from skymart.sources.store import TableStore
 from skymart.sources.tables import TableFolder, read_dimensions
 from skymart.sources.views import register_views
@@ -39,6 +41,12 @@ def fact_scan(result):
     return scan
 
 
+def shuffled_columns(result) -> set[str]:
+    """The names of all columns that go through some shuffle of the plan."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", plan))))
+
+
 def partition_sizes(rows) -> list[int]:
     return [row[1] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
@@ -52,6 +60,7 @@ def partition_sizes(rows) -> list[int]:
         (delays.daily_airline_delay, 3),
         (delays.drilldown_day_airline, 1),
         (dashboard.dashboard_selected_kpis, 1),
+        (dashboard.dashboard_request_sheets, 3),
         (dashboard.dashboard_refresh, 24),
         (airports.airport_role_summary, 24),
     ],
@@ -126,3 +135,53 @@ def test_rows_are_numbered_by_many_tasks(spark, nothing_is_small):
     expected = sorted((row.group, row.id) for row in rows.collect())
     assert sorted((row.number, (row.group, row.id)) for row in numbered.collect()) == list(enumerate(expected, 101))
     assert len(numbered.inputFiles()) > 4
+
+
+def test_a_requests_filters_and_a_selection_reach_the_scan(spark, warehouse_dir):
+    store = TableStore(spark, warehouse_dir)
+    airline, origin = store.read(model.AIRLINES).first(), store.read(model.AIRPORTS).first()
+    sheets = dashboard.dashboard_request_sheets(
+        spark, warehouse_dir, airline_code=airline.iata_code, origin_code=origin.iata_code
+    )
+    causes = dashboard.delay_causes_avg_by_quarter(spark, warehouse_dir, [(2024, 2)])
+    pushed = fact_scan(sheets).metadata().apply("PushedFilters")
+    assert f"EqualTo(aerolinea_sk,{airline[0]})" in pushed and f"EqualTo(origen_sk,{origin[0]})" in pushed
+    assert "In(tiempo_sk" in fact_scan(causes).metadata().apply("PushedFilters")
+
+
+def test_neither_whole_raw_rows_nor_split_lines_are_shuffled(spark, awkward_dir, nothing_is_small):
+    repeats = shuffled_columns(raw_flights.duplicate_flight_keys(spark, awkward_dir))
+    assert "version" in repeats and not repeats & {"arrdelay", "origincityname", "tail_number"}
+    lines = shuffled_columns(source_files.profile_quality_issues(spark, awkward_dir))
+    assert "line_text" in lines and not lines & {"fields", "pieces"}
+
+
+def test_salts_grow_with_the_input(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", "20000"):
+        sizes = [relational.salts_for(spark.range(rows)) for rows in (10, 2**34, 2**44)]
+    assert sizes == [relational.MIN_SALTS, 1024, 20_000]
+
+
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_group_totals_keep_a_crowded_key_out_of_one_task(spark, nothing_is_small, hot_key):
+    rows = spark.range(0, 16_000, 1, 16).selectExpr("id", f"IF(id % 2 = 0, {hot_key}, -id) AS key")
+    totals = with_group_totals(rows, ["key"], size=F.count("*"))
+    assert dict(totals.groupBy("size").count().collect()) == {1: 8000, 8000: 8000}
+    assert max(partition_sizes(totals)) < 2000
+
+
+def test_a_table_as_large_as_the_rows_is_salted_only_for_crowded_keys(spark, nothing_is_small):
+    rows = spark.range(0, 16_000, 1, 16).selectExpr("IF(id % 2 = 0, 7, id) AS key")
+    joined = lookup(rows, spark.range(15_000).selectExpr("id AS key", "xxhash64(id) AS label"), ["key"], "left")
+    assert joined.selectExpr("count(*)", "count_if(label = xxhash64(key))").first() == (16_000, 15_500)
+    assert joined.columns == ["key", "label"] and max(partition_sizes(joined)) <= 16_000 / 3
+
+
+def test_a_stray_far_off_date_does_not_swell_the_views_calendar(spark, tmp_path):
+    facts = frame(spark, model.FACTS, [fact_row(1), fact_row(2, date(9999, 12, 31))])
+    warehouse = TableStore(spark, str(tmp_path))
+    adopt(facts, {name: frame(spark, name, rows) for name, rows in DIMENSIONS.items()}, warehouse)
+    register_views(warehouse)
+    flights = spark.sql("SELECT flight_sk FROM fact_vuelo")
+    assert sorted(flights.collect()) == [(1,), (2,)]
+    assert "rowCount=62" in spark._jvm.PythonSQLUtils.explainString(flights._jdf.queryExecution(), "formatted")

@@ -23,8 +23,11 @@ def test_on_empty_tables(spark, empty_dir, name):
     [
         "assign_flight_keys",
         "dashboard_filtered_kpis",
+        "dashboard_filtered_sheets",
         "duplicate_flight_keys",
+        "imputation_bias",
         "load_warehouse",
+        "repair_warehouse_keys",
         "transform_csv_to_star",
         "upsert_airport_dimension",
     ],
