@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with its table's files.
 
-Calling one again with the same ``output_dir`` resumes it, and takes only the files that have arrived since.
+Calling one again with the same ``output_dir`` resumes it, and takes only the files that have arrived since. The
+input is a folder of tables, a published store that only grows, or for archives a folder of ZIP files.
 """
 
 from __future__ import annotations
@@ -8,15 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skymart.errors import VerificationError
 from skymart.model import ARCHIVES, FACTS, FLAGS, KEY_COLUMNS, RAW
 from skymart.queries.raw_flights import FACT_KEY_LOOKUP_SQL
 from skymart.queries.shared import DATED_RAW, month_sql
+from skymart.sources.archives import stream_archive_folder
 from skymart.sources.scratch import new_folder
 from skymart.sources.store import TableStore
-from skymart.sources.tables import TableFolder, read_dimensions
+from skymart.sources.tables import Tables, open_tables, read_dimensions
 from skymart.streaming import ingest, monitors
 
 
+def _arriving(tables: Tables, table: str, files_per_batch: int | None, root: str) -> DataFrame:
+    """A table as a stream. If files were replaced since the last start, their rows would count twice, so it stops."""
+    if isinstance(tables, TableStore):
+        followed = TableStore(tables.spark, f"{root}/_followed")
+        if not set(followed.notes.get(table, ())) <= set(tables.folders(table)):
+            raise VerificationError(f"{table} was reloaded or compacted; start the stream afresh in another folder.")
+        followed.notes[table] = tables.folders(table)
+        followed.publish()
+    return tables.stream(table, files_per_batch)
+
+
 def _caught_up(spark: SparkSession, query: StreamingQuery, root: str, table: str) -> DataFrame:
     query.awaitTermination()
     return TableStore(spark, root).read(table)
@@ -26,8 +40,12 @@ def stream_new_archives(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack archives as they arrive, each once, and return the running manifest."""
-    root = output_dir or new_folder(spark, "archive-stream")
-    query = ingest.unpack_arriving(TableFolder(spark, data_dir).stream(ARCHIVES, files_per_batch), root)
+    tables, root = open_tables(spark, data_dir), output_dir or new_folder(spark, "archive-stream")
+    if tables.has(ARCHIVES):
+        archives = _arriving(tables, ARCHIVES, files_per_batch, root)
+    else:
+        archives = stream_archive_folder(spark, data_dir, files_per_batch)
+    query = ingest.unpack_arriving(archives, root)
     return _caught_up(spark, query, root, ingest.ARCHIVE_MANIFEST).drop("error")
 
 
@@ -35,8 +53,8 @@ def stream_raw_to_fact(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Clean and key raw flights as they arrive, append each once to its month, and return the stored facts."""
-    tables, root = TableFolder(spark, data_dir), output_dir or new_folder(spark, "fact-stream")
-    query = ingest.append_arriving_facts(tables.stream(RAW, files_per_batch), read_dimensions(tables), root)
+    tables, root = open_tables(spark, data_dir), output_dir or new_folder(spark, "fact-stream")
+    query = ingest.append_arriving_facts(_arriving(tables, RAW, files_per_batch, root), read_dimensions(tables), root)
     facts = _caught_up(spark, query, root, ingest.STREAMED_FACTS)
     return facts.selectExpr("row_seq", *KEY_COLUMNS, "flight_date", *FLAGS, "dep_delay", "arr_delay")
 
@@ -52,7 +70,7 @@ def stream_monthly_kpis(
 ) -> DataFrame:
     """Keep the headline figures per month and airline current while facts arrive, and return them."""
     root = output_dir or new_folder(spark, "kpi-stream")
-    query = monitors.track_monthly_kpis(TableFolder(spark, data_dir).stream(FACTS, files_per_batch), root)
+    query = monitors.track_monthly_kpis(_arriving(open_tables(spark, data_dir), FACTS, files_per_batch, root), root)
     return _caught_up(spark, query, root, monitors.MONTHLY_KPIS)
 
 
@@ -68,7 +86,7 @@ def stream_airline_dimension(
 ) -> DataFrame:
     """Keep each airline's last seen name and first sighting current while raw flights arrive, and return them."""
     root = output_dir or new_folder(spark, "airline-stream")
-    query = monitors.track_airlines(TableFolder(spark, data_dir).stream(RAW, files_per_batch), root)
+    query = monitors.track_airlines(_arriving(open_tables(spark, data_dir), RAW, files_per_batch, root), root)
     return _caught_up(spark, query, root, monitors.CURRENT_AIRLINES)
 
 
@@ -84,7 +102,8 @@ def stream_cancellation_alerts(
 ) -> DataFrame:
     """Keep the airport days with mass cancellations current while raw flights arrive, and return them."""
     root = output_dir or new_folder(spark, "alert-stream")
-    query = monitors.track_cancellation_alerts(TableFolder(spark, data_dir).stream(RAW, files_per_batch), root)
+    raw = _arriving(open_tables(spark, data_dir), RAW, files_per_batch, root)
+    query = monitors.track_cancellation_alerts(raw, root)
     return _caught_up(spark, query, root, monitors.ALERTS)
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skymart.model import AIRLINE_CODE, LOAD_WINDOW, Dimensions, Period
-from skymart.operators.cleaning import CLEANED, DROP_REASON, with_flight_date
+from skymart.operators.cleaning import CLEANED, DROP_REASON
 from skymart.operators.facts import as_facts, with_keys
 from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, hot_months
 from skymart.operators.relational import broadcast_if_small
+from skymart.plans.compaction import merge_small_appends, merge_small_writes
 from skymart.session import run_together
 from skymart.sources.archives import unpack_into_own_folders
+from skymart.sources.scratch import Scratch
 from skymart.sources.store import TableStore
 from skymart.streaming.sink import write_stream
 
@@ -39,6 +41,7 @@ def unpack_arriving(archives: DataFrame, root: str, interval: str | None = None)
             "error",
         )
         store.append(ARCHIVE_MANIFEST, entries.hint("rebalance"))
+        merge_small_writes(store, ARCHIVE_MANIFEST)
 
     return write_stream(archives, root, unpack, interval)
 
@@ -56,15 +59,18 @@ def append_arriving_facts(
     """
 
     def append(batch: DataFrame, store: TableStore) -> None:
-        judged = with_keys(batch, dimensions).selectExpr("*", reason)
-        facts = as_facts(judged.where("reason IS NULL"), ["row_seq"])
-        facts = clustered_by_month(facts, *LOOKUP_ORDER, hot=hot_months(with_flight_date(batch)))
-        rejected = judged.where("reason IS NOT NULL").selectExpr(*batch.columns, "reason").hint("rebalance")
-        run_together(
-            store.spark,
-            lambda: store.append(STREAMED_FACTS, facts, monthly=True),
-            lambda: store.append(REJECTED_FLIGHTS, rejected),
-        )
+        with Scratch(store.spark) as scratch:
+            judged = scratch.spill(with_keys(batch, dimensions).selectExpr("*", reason), "batch")
+            facts = as_facts(judged.where("reason IS NULL"), ["row_seq"])
+            facts = clustered_by_month(facts, *LOOKUP_ORDER, hot=hot_months(facts))
+            rejected = judged.where("reason IS NOT NULL").selectExpr(*batch.columns, "reason").hint("rebalance")
+            run_together(
+                store.spark,
+                lambda: store.append(STREAMED_FACTS, facts, monthly=True),
+                lambda: store.append(REJECTED_FLIGHTS, rejected),
+            )
+        merge_small_appends(store, STREAMED_FACTS, (*LOOKUP_ORDER, "row_seq"))
+        merge_small_writes(store, REJECTED_FLIGHTS)
 
     # A micro-batch holds every column of its stream, so those that aren't needed are left out beforehand.
     needed = raw.selectExpr("row_seq", "source_file", "flightdate", AIRLINE_CODE, "origin", "dest", *CLEANED)

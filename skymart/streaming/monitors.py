@@ -7,32 +7,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skymart.analytics.airports import IS_DISRUPTED
 from skymart.analytics.dashboard import KPIS
-from skymart.functions.aggregates import FLIGHTS
-from skymart.functions.dates import is_one_of
+from skymart.functions.dates import is_one_of, month_of
 from skymart.model import AIRLINE_CODE, AIRLINE_NAME, FLIGHT_NUMBER, MONTH
 from skymart.operators.cleaning import dated
-from skymart.operators.months import clustered_by_month, hot_months, in_months, with_month
-from skymart.operators.relational import summarise
+from skymart.operators.months import clustered_by_month, hot_months, in_months, months_of, with_month
+from skymart.operators.relational import among, broadcast_if_small, summarise
+from skymart.plans.compaction import merge_small_appends
 from skymart.session import run_together
+from skymart.sources.scratch import Scratch
 from skymart.sources.store import TableStore
-from skymart.streaming.sink import keep_current, write_stream
+from skymart.streaming.sink import STATE_PARTITIONS, keep_current, write_stream
 
 MONTHLY_KPIS = "monthly_kpis"
 CURRENT_AIRLINES = "current_airlines"
 SIGHTINGS = "flight_sightings"
+CANCELLED_FLIGHTS = "cancelled_flights"
+AIRPORT_DAYS = "airport_days"
 ALERTS = "cancellation_alerts"
 MIN_CANCELLATIONS = 2
 
 _FLIGHT = ("flight_date", "origin", AIRLINE_CODE, FLIGHT_NUMBER)
 
 
-def track_monthly_kpis(facts: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def track_monthly_kpis(
+    facts: DataFrame, root: str, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep the headline figures of each month and airline current."""
     key = [MONTH, "aerolinea_sk"]
-    return keep_current(summarise(with_month(facts), key, *KPIS), root, MONTHLY_KPIS, key, interval)
+    return keep_current(summarise(with_month(facts), key, *KPIS), root, MONTHLY_KPIS, key, interval, state_partitions)
 
 
-def track_airlines(raw: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def track_airlines(
+    raw: DataFrame, root: str, interval: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep each airline's last name and first sighting current. ``row_seq`` decides, not the order of arrival."""
     airlines = summarise(
         dated(raw).where(f"{AIRLINE_CODE} IS NOT NULL"),
@@ -42,32 +49,53 @@ def track_airlines(raw: DataFrame, root: str, interval: str | None = None) -> St
         "max(row_seq) AS last_row_seq",
         "count(*) AS flights",
     )
-    return keep_current(airlines, root, CURRENT_AIRLINES, ["iata_code"], interval)
+    return keep_current(airlines, root, CURRENT_AIRLINES, ["iata_code"], interval, state_partitions)
 
 
 def track_cancellation_alerts(raw: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table of the airport days with mass cancellations, counting a redelivered flight once.
 
     Any flight may come again at any time, so every flight ever seen must be remembered. That is too much for a state
-    store, so sightings are appended to a table by month and date, and a batch counts again only the days it touches.
+    store, so each is kept once in a table by month and date, and once more when it is first seen cancelled. A batch
+    looks up only its own flights there, and adds those that are new to the counters of their airport days.
     """
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        sorted_batch = clustered_by_month(batch, "flight_date", hot=hot_months(batch))
-        # The list of days is bounded by the calendar, not by the data.
-        days, _ = run_together(
-            store.spark,
-            lambda: [row.flight_date for row in batch.select("flight_date").distinct().collect()],
-            lambda: store.append(SIGHTINGS, sorted_batch, monthly=True),
-        )
-        touched = is_one_of("flight_date", days)
-        sightings = in_months(store.read(SIGHTINGS), {day.replace(day=1) for day in days}).where(touched)
-        flights = summarise(sightings, _FLIGHT, "bool_or(cancelled) AS cancelled")
-        counts = summarise(flights, ["origin", "flight_date"], FLIGHTS, "count_if(cancelled) AS cancellations")
-        alerts = counts.where(f"cancellations >= {MIN_CANCELLATIONS} AND {IS_DISRUPTED}")
-        if store.has(ALERTS):
-            alerts = alerts.union(store.read(ALERTS).where(f"NOT {touched}")).hint("rebalance")
-        store.replace(ALERTS, alerts)
+        with Scratch(store.spark) as scratch:
+            flights = scratch.spill(summarise(batch, _FLIGHT, "bool_or(cancelled) AS cancelled"), "flights")
+            months = months_of(flights)
+            seen, cancelled = run_together(
+                store.spark,
+                lambda: _remember(flights, months, store, SIGHTINGS, scratch),
+                lambda: _remember(flights.where("cancelled"), months, store, CANCELLED_FLIGHTS, scratch),
+            )
+            changes = seen.selectExpr("origin", "flight_date", "1L AS flights", "0L AS cancellations")
+            _count(changes.union(cancelled.selectExpr("origin", "flight_date", "0L", "1L")), months, store)
 
     identified = dated(raw).dropna(subset=list(_FLIGHT)).selectExpr(*_FLIGHT, "cancelled <=> 1 AS cancelled")
     return write_stream(identified, root, update, interval)
+
+
+def _remember(flights: DataFrame, months: list[date], store: TableStore, table: str, scratch: Scratch) -> DataFrame:
+    """Add to a table the flights that it lacks, and return them. Only the files of their days are read."""
+    new = flights = flights.select(*_FLIGHT)
+    if folders := store.folders(table, months):
+        stored = among(store.read(table, folders), flights.select("flight_date").distinct())
+        known = scratch.spill(stored.join(broadcast_if_small(flights), list(_FLIGHT), "left_semi"), f"known_{table}")
+        new = scratch.spill(flights.join(broadcast_if_small(known), list(_FLIGHT), "left_anti"), f"new_{table}")
+    store.append(table, clustered_by_month(new, "flight_date", hot=hot_months(new)), monthly=True)
+    merge_small_appends(store, table, _FLIGHT)
+    return new
+
+
+def _count(changes: DataFrame, months: list[date], store: TableStore) -> None:
+    """Add to the counters of some months, and raise or withdraw those months' alerts."""
+    if store.has(AIRPORT_DAYS):
+        changes = changes.union(in_months(store.read(AIRPORT_DAYS), months).drop(MONTH))
+    sums = ("sum(flights) AS flights", "sum(cancellations) AS cancellations")
+    store.replace_months(AIRPORT_DAYS, clustered_by_month(summarise(changes, ["origin", "flight_date"], *sums)), months)
+    counted = in_months(store.read(AIRPORT_DAYS), months).drop(MONTH)
+    alerts = counted.where(f"cancellations >= {MIN_CANCELLATIONS} AND {IS_DISRUPTED}")
+    if store.has(ALERTS):
+        alerts = alerts.union(store.read(ALERTS).where(f"NOT {is_one_of(month_of('flight_date'), months)}"))
+    store.replace(ALERTS, alerts.hint("rebalance"))

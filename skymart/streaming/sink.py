@@ -45,7 +45,9 @@ def write_stream(
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
-def keep_current(totals: DataFrame, root: str, table: str, key: Sequence[str], interval: str | None) -> StreamingQuery:
+def keep_current(
+    totals: DataFrame, root: str, table: str, key: Sequence[str], interval: str | None, state_partitions: int
+) -> StreamingQuery:
     """Start a query that upserts the changed rows of a small streaming aggregate into a stored table."""
     values = ", ".join(name for name in totals.columns if name not in key)
 
@@ -56,5 +58,5 @@ def keep_current(totals: DataFrame, root: str, table: str, key: Sequence[str], i
         store.replace(table, changed)
 
     # A stream keeps the settings that it was first started with.
-    with _STARTING, setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+    with _STARTING, setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
         return write_stream(totals, root, upsert, interval, "update")

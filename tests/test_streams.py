@@ -4,11 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skymart import model
+from skymart.errors import VerificationError
+from skymart.operators.months import with_month
+from skymart.plans import compaction
 from skymart.queries import streams
 from skymart.queries.catalog import sql_for
 from skymart.sources.store import TableStore
 from skymart.streaming.ingest import REJECTED_FLIGHTS
-from tests.builders import DIMENSIONS, archive_row, fact_row, raw_row, read_rows, write_tables, zipped
+from skymart.streaming.monitors import SIGHTINGS
+from tests.builders import DIMENSIONS, archive_row, fact_row, frame, raw_row, read_rows, write_tables, zipped
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -81,3 +85,37 @@ def test_rows_that_do_not_become_facts_are_quarantined_with_a_reason(spark, tmp_
     assert streams.stream_raw_to_fact(spark, landing, output_dir=str(tmp_path / "out")).count() == 1
     rejected = TableStore(spark, str(tmp_path / "out")).read(REJECTED_FLIGHTS).select("reason", "row_seq")
     assert_same_rows(rejected.collect(), [(reason, row["row_seq"]) for reason, row in rows.items()])
+
+
+def test_ten_batches_leave_one_sighting_per_flight_in_few_folders(spark, tmp_path):
+    for batch in range(10):
+        rows = [raw_row(key, cancelled=key % 2) for key in range(batch + 1)]
+        landing = write_tables(tmp_path / "in", raw_flights=rows)
+    (alert,) = streams.stream_cancellation_alerts(spark, landing, 1, str(tmp_path / "out")).collect()
+    store = TableStore(spark, str(tmp_path / "out"))
+    assert (store.release, alert.flights, alert.cancellations, store.read(SIGHTINGS).count()) == (10, 10, 5, 10)
+    assert len(store.folders(SIGHTINGS)) <= compaction.MAX_SMALL_APPENDS
+
+
+def test_a_folder_of_zip_files_can_be_watched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_SMALL_APPENDS", 1)
+    (tmp_path / "in").mkdir()
+    for name, content in [("a.zip", zipped(("f.csv", "x\n"))), ("b.zip", b"a made-up error page")]:
+        (tmp_path / "in" / name).write_bytes(content)
+        manifest = streams.stream_new_archives(spark, str(tmp_path / "in"), output_dir=str(tmp_path / "out"))
+    assert_same_rows(manifest.collect(), [("a.zip", "ok", 1, 2, 1), ("b.zip", "failed", 0, 0, 0)])
+    assert len(manifest.inputFiles()) == 1
+
+
+def test_a_warehouse_can_be_followed_as_long_as_it_only_grows(spark, tmp_path):
+    warehouse = TableStore(spark, str(tmp_path / "warehouse"))
+
+    def flights_after(change) -> int:
+        change(model.FACTS, with_month(frame(spark, model.FACTS, [fact_row(1)])), monthly=True)
+        warehouse.publish()
+        figures = streams.stream_monthly_kpis(spark, warehouse.root, output_dir=str(tmp_path / "out"))
+        return figures.first().total_flights
+
+    assert [flights_after(warehouse.append), flights_after(warehouse.append)] == [1, 2]
+    with pytest.raises(VerificationError, match="afresh"):
+        flights_after(warehouse.replace)
