@@ -38,7 +38,8 @@ def format_conversations(
     branch = ["conv_id", "leaf_id", "branch_rank", "branch_score"]
     head, body = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY)), escape(F.col("text"))
     trained = F.col("role").isin(*trained_roles).alias("trained")
-    turns = best_branches(messages, branches).select(*branch, "position", trained, head.alias("head"), body.alias("body"))
+    chosen = best_branches(messages, branches)
+    turns = chosen.select(*branch, "position", trained, head.alias("head"), body.alias("body"))
     length = F.octet_length("body").cast("bigint")
     end = F.sum(F.octet_length("head") + length + len(CLOSE)).over(Window.partitionBy(*branch[:2]).orderBy("position"))
     span = F.struct((end - len(CLOSE) - length).alias("start"), length.alias("length"))
@@ -54,7 +55,7 @@ def format_conversations(
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Add the ``turns`` (role and text) of each formatted conversation, and the ``loss_text`` under its mask, unescaped."""
+    """Add each formatted conversation's ``turns`` (role and text) and the ``loss_text`` under its mask, unescaped."""
     encoded = private_name()
 
     def as_turn(piece: Column) -> Column:

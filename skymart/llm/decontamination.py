@@ -69,7 +69,8 @@ class WindowSet:
         firsts, entries = np.repeat(firsts[likely], high - low), np.repeat(low, high - low) + ranks(high - low)
         needed, places = np.unique((firsts[:, None] + np.arange(self.width)).ravel(), return_inverse=True)
         spelled = cut_spans(words.data, words.starts[needed], words.ends[needed]).take(places)
-        found = pc.binary_join(as_lists(spelled, np.arange(len(firsts) + 1) * self.width), pa.scalar(b" ", spelled.type))
+        phrases = as_lists(spelled, np.arange(len(firsts) + 1) * self.width)
+        found = pc.binary_join(phrases, pa.scalar(b" ", spelled.type))
         verified = pc.equal(found, self.phrases.take(entries)).to_numpy(zero_copy_only=False)
         return firsts[verified], entries[verified]
 

@@ -15,7 +15,7 @@ from skymart.sources.scratch import Scratch
 
 
 def draw_labels(labels: DataFrame, column: str, count: int) -> DataFrame:
-    """Up to ``count`` rows of ``doc_id`` and ``label``, chosen by a hash of the id. Rows with a null are passed over."""
+    """Up to ``count`` rows of ``doc_id`` and ``label``, neither of them null, chosen by a hash of the id."""
     known = labels.select("doc_id", F.col(column).cast("double").alias("label")).dropna()
     return known.orderBy(F.xxhash64("doc_id"), "label").limit(count)
 
@@ -43,7 +43,7 @@ def collect_labelled(documents: DataFrame, drawn: DataFrame, max_bytes: int) ->
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float = 1e-7
 ) -> np.ndarray:
-    """L-BFGS on a function that gives its value and gradient, until a step gains less than ``tolerance`` of the value."""
+    """L-BFGS on a function that gives its value and gradient, until a step gains under ``tolerance`` of the value."""
     point, (value, gradient) = start, loss(start)
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
     while True:

@@ -42,7 +42,7 @@ class Encoder:
             raise ValueError("An n-gram has one to four letters.")
 
     def bundle(self, texts: pa.Array, groups: np.ndarray) -> np.ndarray:
-        """Row ``g`` is the sum of the profiles of the texts whose group is ``g``. A text without letters adds nothing."""
+        """Row ``g`` is the sum of the profiles of the texts in group ``g``. A text without letters adds nothing."""
         ngrams, text_of, weights = self._weighted_ngrams(texts)
         bounds = run_bounds(ngrams)
         sums = np.zeros((groups.max() + 1, self.dimensions), np.float32)

@@ -127,7 +127,12 @@ class LogBilinear:
         return np.minimum(np.searchsorted(self.cumulative, points, "right"), high[:, None]) - 1
 
     def _gradients(
-        self, vectors: np.ndarray, contexts: np.ndarray, tokens: np.ndarray, real: np.ndarray, random: np.random.Generator
+        self,
+        vectors: np.ndarray,
+        contexts: np.ndarray,
+        tokens: np.ndarray,
+        real: np.ndarray,
+        random: np.random.Generator,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the table, with repeats, and the gradient for each of the log likelihood of telling data from noise.
 

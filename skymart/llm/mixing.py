@@ -30,6 +30,8 @@ DRAW_BITS, BUCKET_BITS = 60, 10
 MAX_EPOCHS = 3
 # Weights and quotas are configuration with one entry per source. This bounds what is collected and broadcast.
 MAX_SOURCES = 100_000
+# A search has narrowed a threshold down to the draws that begin with ``prefix``, with ``budget`` words left.
+_SEARCH = "search int, wanted_source string, prefix bigint, budget double"
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,7 @@ def plan_mixes(
 
 
 def with_copies(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes the row: 0 for a source it doesn't know."""
+    """Add ``source_size``, ``target`` and ``copies``, how often the mix takes the row: 0 for an unknown source."""
     schema = "source string, source_size bigint, target double, epochs bigint, threshold bigint"
     name = private_name()
     quotas = _small_table(documents.sparkSession, map(asdict, mix.quotas), schema).select(F.struct("*").alias(name))
@@ -145,7 +147,7 @@ def _find_thresholds(draws: DataFrame, wanted: list[tuple[Source, Fraction]]) ->
     ]
     shift = DRAW_BITS
     while searches:
-        table = _small_table(draws.sparkSession, searches, "search int, wanted_source string, prefix long, budget double")
+        table = _small_table(draws.sparkSession, searches, _SEARCH)
         inside = draws.join(F.broadcast(table), F.expr(f"source <=> wanted_source AND draw >> {shift} = prefix"))
         shift -= BUCKET_BITS
         keys = ["search", "source", "budget", f"draw >> {shift} AS bucket"]

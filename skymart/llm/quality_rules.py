@@ -118,7 +118,9 @@ def assess_quality(documents: DataFrame, limits: QualityLimits = QualityLimits()
     )
 
 
-def apply_quality_rules(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
+def apply_quality_rules(
+    documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source"
+) -> DataFrame:
     """The documents that ``assess_quality`` keeps, in their own columns, with boilerplate removed from ``text``."""
     row = private_name()
     kept = assess_quality(documents.select(F.struct("*").alias(row), "text", host), limits, host).where("kept")

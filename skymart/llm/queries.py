@@ -28,6 +28,7 @@ GOOD_QUALITY = 1
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_PLACED_WORDS = "(SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts)"
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +83,16 @@ BENCHMARK_OVERLAP_SQL = f"""
         FROM items WHERE len(words) > 0
     ),
     places AS (
-        SELECT doc_id, unnest(range(1, len(words) + 1)) AS place,
-               unnest([words[i:i + 9] FOR i IN range(1, len(words) + 1)]) AS ahead
-        FROM texts
+        SELECT doc_id, place, list(word) OVER next_ten AS ahead FROM {_PLACED_WORDS}
+        WINDOW next_ten AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
     ),
     hits AS (
         SELECT doc_id, item, unnest(range(place, place + width)) AS word
         FROM places JOIN windows ON ahead[1] = phrase[1] AND ahead[:width] = phrase
     )
-    SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+    SELECT doc_id, any_value(size) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
-    FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+    FROM (SELECT doc_id, len(words) AS size FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
 
 
@@ -137,12 +137,13 @@ LINE_QUALITY_SQL = f"""
         FROM judged GROUP BY ALL
     ),
     windows AS (
-        SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-               unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS phrase
-        FROM texts
+        SELECT doc_id, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS phrase
+        FROM {_PLACED_WORDS} WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY phrase IS NOT NULL
     ),
     repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
-    by_window AS (SELECT doc_id, count(DISTINCT place + step) AS covered FROM repeated, range(3) steps(step) GROUP BY ALL),
+    by_window AS (
+        SELECT doc_id, count(DISTINCT place + step) AS covered FROM repeated, range(3) steps(step) GROUP BY ALL
+    ),
     measured AS (
         SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[ \\x09-\\x0D]', '', 'g')) AS word_chars,
                len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, coalesce(twice, 0) AS n_dup_lines,
@@ -181,7 +182,7 @@ UNIGRAM_SCORES_SQL = f"""
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity by its text. Labels of four fifths of the documents teach; the others are ``held_out``."""
+    """Each document's toxicity by its text. Four fifths of the labels teach; the other documents are ``held_out``."""
     labels, held_out = read_corpus_table(spark, data_dir, "labels"), in_fold(0, 5)
     documents = read_texts(spark, data_dir)
     model = toxicity.fit_toxicity_model(documents, labels.where(~held_out))

@@ -35,7 +35,7 @@ MARGIN_LOG_ODDS = 4
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The fit reads at most ``max_toxic`` and ``max_clean`` labelled texts, whole, and at most ``max_bytes`` of them."""
+    """The fit reads at most ``max_toxic`` and ``max_clean`` whole labelled texts, and at most ``max_bytes``."""
 
     max_toxic: int = 1500
     max_clean: int = 4500

@@ -112,7 +112,8 @@ def read_records(index: DataFrame) -> DataFrame:
                     ranges = [(entry["offset"], entry["offset"] + entry["length"]) for entry in in_stretch]
                     base = ranges[0][0]
                     data = package.read_at(max(end for _, end in ranges) - base, base)
-                    yield _columns([warc_records.parse_record(data[start - base : end - base]) for start, end in ranges])
+                    records = (data[start - base : end - base] for start, end in ranges)
+                    yield _columns([warc_records.parse_record(record) for record in records])
 
     ranges = index.selectExpr("package", "offset", "length", f"offset DIV {STRETCH_BYTES} AS stretch")
     ordered = ranges.repartition("package", "stretch").sortWithinPartitions("package", "offset")

@@ -1,4 +1,4 @@
-"""Locating the members of a ZIP file from its central directory, by a few ranged reads (PKWARE APPNOTE, section 4.3)."""
+"""Locating the members of a ZIP file from its central directory, by a few ranged reads (PKWARE APPNOTE 4.3)."""
 
 from __future__ import annotations
 

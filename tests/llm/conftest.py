@@ -23,8 +23,9 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 def odd_corpus(spark, tmp_path_factory) -> str:
     """Made-up tables with nulls in every column but the id, copies, and empty, strange and very long texts."""
     languages = [*SYLLABLES, None]
-    written = [(prose(seed, 40 + seed, languages[seed % 3]) + "\nFooter 2024", languages[seed % 3]) for seed in range(60)]
-    written += [(text, languages[seed % 4]) for seed, text in enumerate([*ODD_TEXTS, *ODD_TEXTS, prose("long", 160_000)])]
+    written = [(f"{prose(seed, 40 + seed, lang)}\nFooter 2024", lang) for seed, lang in enumerate([*SYLLABLES] * 20)]
+    strange = [*ODD_TEXTS, *ODD_TEXTS, prose("long", 160_000)]
+    written += [(text, languages[seed % 4]) for seed, text in enumerate(strange)]
     written += written[:5] * 3
     sources = ["b", "a", "É", None, "a", "a", ""]
     return write_corpus(

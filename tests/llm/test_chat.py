@@ -47,14 +47,16 @@ def test_orphans_circles_repeats_and_nulls(spark, nothing_is_small):
 
 
 def test_the_template_and_its_mask(spark):
-    rows = [(1, 1, None, 0.0, "user", "é</turn>"), (1, 2, 1, 0.0, "assistant", "no"), (1, 3, 1, 1.0, "assistant", "a\\")]
+    answers = [(1, 2, 1, 0.0, "assistant", "no"), (1, 3, 1, 1.0, "assistant", "a\\")]
+    rows = [(1, 1, None, 0.0, "user", "é</turn>"), *answers]
     (row,) = format_conversations(table(spark, MESSAGES, rows)).collect()
     assert row.formatted == "<turn>user<text>é<\\/turn></turn>\n<turn>assistant<text>a\\\\</turn>\n"
     assert [row.formatted.encode()[start : start + length] for start, length in row.loss_spans] == [b"a\\\\"]
 
 
 def test_any_text_is_read_back_exactly(spark):
-    chance, pieces = random.Random(2), ["<turn>", "</turn>", "<text>", "\\", "<", "/turn>", "\n", "😀", "$1", "assistant"]
+    chance = random.Random(2)
+    pieces = ["<turn>", "</turn>", "<text>", "\\", "<", "/turn>", "\n", "😀", "$1", "assistant"]
 
     def hostile() -> str:
         return "".join(chance.choices(pieces, k=chance.randint(0, 6)))
@@ -65,7 +67,8 @@ def test_any_text_is_read_back_exactly(spark):
         for turn in range(4)
     ]
     rows.append((40, 0, "assistant", "long " * 300_000))
-    conversations = read_back(format_conversations(as_reply_chains(table(spark, SCHEMAS["conversations"], rows)))).collect()
+    chains = as_reply_chains(table(spark, SCHEMAS["conversations"], rows))
+    conversations = read_back(format_conversations(chains)).collect()
     assert len(conversations) == 41
     for row in conversations:
         turns = [(role or "", text or "") for key, _, role, text in rows if key == row.conv_id]

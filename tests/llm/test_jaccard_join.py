@@ -64,7 +64,8 @@ def borderline_texts() -> list[str | None]:
 
 def test_groups_of_the_corpus_match_all_pairs(spark, corpus_dir):
     values = {key: row["text"] for key, row in by_id(corpus_dir, "documents").items()}
-    assert_same_rows(queries.near_duplicate_groups(spark, corpus_dir).collect(), expected_classes(values, Similarity(3, 90)))
+    groups = queries.near_duplicate_groups(spark, corpus_dir)
+    assert_same_rows(groups.collect(), expected_classes(values, Similarity(3, 90)))
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80)], ids=str)

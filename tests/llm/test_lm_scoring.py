@@ -45,7 +45,8 @@ def test_averaged_tasks_learn_word_order(spark, monkeypatch):
     chance = random.Random(0)
     corpus = texts(spark, [counting(chance.randrange(30), chance.randint(200, 400)) for _ in range(600)])
     model = fit_language_model(corpus.repartition(3), rounds=2)
-    forwards, backwards = score_documents(texts(spark, [counting(0, 60), counting(0, 60, -1)]), model).sort("doc_id").collect()
+    documents = texts(spark, [counting(0, 60), counting(0, 60, -1)])
+    forwards, backwards = score_documents(documents, model).sort("doc_id").collect()
     assert forwards.base_score == pytest.approx(backwards.base_score)
     assert forwards.perplexity < 3 and backwards.perplexity > 30
 

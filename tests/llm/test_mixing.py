@@ -13,7 +13,8 @@ def test_what_exceeds_a_cap_is_shared_again_until_none_does():
     totals = {"b": 10, None: 1000, "a": 1000, "É": 100, "z": 0, "unweighted": 5}
     weights = mixing.repeating_weights(["b", None, "a", "É", "z"])
     assert weights == {"a": 1, "b": 2, "z": 3, "É": 1, None: 2}
-    assert mixing.share_budget(totals, weights, 1530) == {"b": 30, "z": 0, "É": 300, "a": 400, None: 800, "unweighted": 0}
+    targets = {"b": 30, "z": 0, "É": 300, "a": 400, None: 800, "unweighted": 0}
+    assert mixing.share_budget(totals, weights, 1530) == targets
     assert sum(mixing.share_budget(totals, weights, 10**6).values()) == 3 * 2110
 
 
@@ -32,7 +33,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, corpus_di
 
 def test_thresholds_equal_sorting_and_nest(spark):
     sizes = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, 'hot') AS source", "id % 17 AS size")
-    mixes = mixing.plan_mixes(sizes, mixing.source_sizes(sizes), {"hot": 1, None: 2}, [0, 5000, 40_001, 100_000], seed=4)
+    budgets = [0, 5000, 40_001, 100_000]
+    mixes = mixing.plan_mixes(sizes, mixing.source_sizes(sizes), {"hot": 1, None: 2}, budgets, seed=4)
     order = sizes.orderBy(F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(4)), 4)).where("size > 0").collect()
     before = defaultdict(int)
     for mix in mixes:
@@ -48,7 +50,8 @@ def test_thresholds_equal_sorting_and_nest(spark):
 
 def test_a_mix_repeats_whole_rows(spark):
     rows = [(1, "a b", "small"), (2, "a " * 8, "large"), (None, None, "void"), (3, "x", "twice"), (3, "x", "twice")]
-    documents = with_clashes(table(spark, "doc_id bigint, text string, source string", rows), "copies", "size", "target")
+    documents = table(spark, "doc_id bigint, text string, source string", rows)
+    documents = with_clashes(documents, "copies", "size", "target")
     sizes = mixing.measure_documents(documents)
     (mix,) = mixing.plan_mixes(sizes, mixing.source_sizes(sizes), {"small": 3, "void": 5, "twice": 1}, [8])
     mixed = mixing.apply_mix(documents, mix)

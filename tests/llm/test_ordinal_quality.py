@@ -21,7 +21,8 @@ def spoiled(seed: object, grade: int, length: int = 200) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    documents = with_clashes(texts(spark, [spoiled(key, 1 + key % 5) for key in range(400)]), "label", "quality", "draw")
+    rated = texts(spark, [spoiled(key, 1 + key % 5) for key in range(400)])
+    documents = with_clashes(rated, "label", "quality", "draw")
     return fit_quality_model(documents, table(spark, RATINGS, [*((key, 1 + key % 5) for key in range(400)), (1, None)]))
 
 
@@ -36,7 +37,8 @@ def test_five_grades_are_recovered_on_new_texts(spark, model):
 def test_without_features_the_thresholds_give_the_shares_of_the_grades(spark):
     grades = [0, 2, 2, 2, 7, 7, 7, 7, 9, 9]
     blank = texts(spark, [" " * length for length in range(10)])
-    (row,) = grade_documents(texts(spark, [None]), fit_quality_model(blank, table(spark, RATINGS, enumerate(grades))), 7).collect()
+    model = fit_quality_model(blank, table(spark, RATINGS, enumerate(grades)))
+    (row,) = grade_documents(texts(spark, [None]), model, 7).collect()
     assert (row.expected_grade, row.tail_probability) == pytest.approx((5.2, 0.6), abs=0.01)
 
 
@@ -50,7 +52,8 @@ def test_selection_judges_whole_texts_and_keeps_their_columns(spark, model):
     documents = with_clashes(texts(spark, [good, f"{good} {spoiled('bad', 1, 300_000)}", good]), "tail_probability")
     kept = select_by_quality(documents, model, 4)
     assert kept.columns == documents.columns and column(kept, "doc_id") == [0, 2]
-    assert all(1 <= grade <= 5 for grade in column(grade_documents(texts(spark, ODD_TEXTS), model, 4), "expected_grade"))
+    odd = grade_documents(texts(spark, ODD_TEXTS), model, 4)
+    assert all(1 <= grade <= 5 for grade in column(odd, "expected_grade"))
 
 
 @pytest.mark.parametrize(("ratings", "expected", "kept"), [([], (None, None), 1), ([(0, 3)], (3, 0), 0)])

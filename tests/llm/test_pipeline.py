@@ -42,8 +42,10 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
         removed.append(left - {row.doc_id for row in docs.collect()})
         left -= removed[-1]
     assert [ids - {201} for ids in removed] == [set(range(100, 120)), {200}, {300, 301}, {400}]
-    assert {(row.text, row.n_chars) for row in docs.collect()} == {(text := prose(key, 120), len(text)) for key in range(60)}
-    assert Counter(row.source for row in corpus_pipeline.mix_sources(spark, docs, folder).collect()) == {"a": 20, "b": 40}
+    bodies = [prose(key, 120) for key in range(60)]
+    assert {(row.text, row.n_chars) for row in docs.collect()} == {(text, len(text)) for text in bodies}
+    mixed = corpus_pipeline.mix_sources(spark, docs, folder)
+    assert Counter(row.source for row in mixed.collect()) == {"a": 20, "b": 40}
 
 
 def test_the_whole_pipeline_leaves_no_copies(spark, corpus_dir):

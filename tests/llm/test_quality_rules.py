@@ -35,7 +35,8 @@ def test_lines_go_per_host_and_depleted_texts_with_them(spark, request, joined):
     kept = apply_quality_rules(documents, LIMITS, host="site")
     assert kept.columns == documents.columns
     unchanged = [text for _, text in HOSTED[3:9]]
-    assert column(kept, "text") == ["first own\n\nlines", "second text", *unchanged, "no host x", "no host y", "no host z"]
+    hostless = ["no host x", "no host y", "no host z"]
+    assert column(kept, "text") == ["first own\n\nlines", "second text", *unchanged, *hostless]
 
 
 def test_a_line_must_also_be_a_large_enough_share_of_its_host(spark):
@@ -48,7 +49,8 @@ def test_base_measures_and_their_limits(spark):
     def numbered(count: int) -> str:
         return " ".join(f"w{chr(0x4E00 + at)}" for at in range(count))
 
-    values = ["é# b c\n \né# b c\né# b c ", numbered(49), numbered(50), "x " * 25 + numbered(25), "x " * 26 + numbered(25)]
+    repetitive = ["x " * 25 + numbered(25), "x " * 26 + numbered(25)]
+    values = ["é# b c\n \né# b c\né# b c ", numbered(49), numbered(50), *repetitive]
     assessed = assess_quality(texts(spark, values))
     first = assessed.where("doc_id = 0").select("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert first.collect() == [(9, 12, 3, 1, 9)]

@@ -45,7 +45,8 @@ def test_the_kernel_follows_its_definition_and_landmarks_reproduce_it():
     expected = [[plain_kernel(word, landmark, 0.6) for landmark in landmarks] for word in words]
     np.testing.assert_allclose(features.kernel(strings), expected, atol=1e-5)
     coordinates, weights = features.coordinates(strings), np.array([1.0, -2.0, 0.5, 3.0])
-    np.testing.assert_allclose(coordinates @ features.coordinates(Strings.of(pa.array(landmarks))[0]).T, expected, atol=1e-5)
+    of_landmarks = features.coordinates(Strings.of(pa.array(landmarks))[0])
+    np.testing.assert_allclose(coordinates @ of_landmarks.T, expected, atol=1e-5)
     np.testing.assert_allclose(features.function(weights, 0.25)(strings), coordinates @ weights + 0.25, atol=1e-5)
 
 
@@ -54,13 +55,15 @@ def test_held_out_documents_are_told_apart(spark, data_root):
     labels, rows = by_id(folder, "labels"), queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    outcomes = Counter((labels[row.doc_id]["toxic"], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    outcomes = Counter((labels[row.doc_id]["toxic"], row.predicted) for row in unseen)
     assert outcomes[1, 1] > 8 * outcomes[1, 0] and outcomes[0, 0] > 40 * outcomes[0, 1]
 
 
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     disguised = ["NITWIT!", "n.i.t.w.i.t", "b u f f o o n", "blockxhead", "dunnderheead", "buf-fooon", "bl0ckhead"]
-    assert column(score_toxicity(texts(spark, [f"kalo {word} mine" for word in disguised]), model), "predicted") == [1] * 7
+    scored = score_toxicity(texts(spark, [f"kalo {word} mine" for word in disguised]), model)
+    assert column(scored, "predicted") == [1] * 7
 
 
 def test_whole_texts_are_scored_and_odd_ones_are_clean(spark, model):
@@ -72,7 +75,13 @@ def test_whole_texts_are_scored_and_odd_ones_are_clean(spark, model):
 
 @pytest.mark.parametrize(
     ("sample", "expected"),
-    [({}, 0), ({"kalo": False}, 0), ({"nitwit": True}, 1), ({"": True, "kalo": False}, 0), ({"nitwit": True, "kalo": False}, 1)],
+    [
+        ({}, 0),
+        ({"kalo": False}, 0),
+        ({"nitwit": True}, 1),
+        ({"": True, "kalo": False}, 0),
+        ({"nitwit": True, "kalo": False}, 1),
+    ],
 )
 def test_tiny_and_one_sided_samples(sample, expected):
     model = fit_sample(pa.array(list(sample), pa.string()), np.array(list(sample.values()), bool))

@@ -91,7 +91,9 @@ def test_the_directory_gives_each_members_bytes(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
     content = foreign_package()
     assert (b"PK\x06\x06" in content) == (limit < 1000)
-    members, package = zip_directory.read_directory(pa.BufferReader(content)), zipfile.ZipFile(io.BytesIO(content))
+    members = zip_directory.read_directory(pa.BufferReader(content))
+    # Python's own reader is misled by the comment.
+    package = zipfile.ZipFile(io.BytesIO(content.replace(b"PK\x05\x06 looks", b"This looks")))
     assert [(m.name, m.size) for m in members] == [(entry.filename, entry.file_size) for entry in package.infolist()]
     assert all(content[m.offset : m.offset + m.stored_size] == package.read(m.name) for m in members[:2])
 
