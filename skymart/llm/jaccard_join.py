@@ -121,7 +121,8 @@ def _sketch_suspects(documents: DataFrame, members: DataFrame, similarity: Simil
     copies = spill(members.where("last_of_id < doc_id").select("doc_id"))
     distinct = texts.join(broadcast_if_small(copies), "doc_id", "left_anti")
     schema = "key bigint, doc_id bigint, band int, needed int, repeated boolean"
-    blocks = map_batches(distinct, partial(_screening_blocks, similarity), schema)
+    # Where a row is sent depends on the other rows of its chunk, so a retried task must see them in the same order.
+    blocks = map_batches(distinct.sortWithinPartitions("doc_id"), partial(_screening_blocks, similarity), schema)
     matched = blocks.selectExpr("*", "count(*) OVER (PARTITION BY key) AS holders").where("repeated OR holders > 1")
     screened = summarise(matched, ["doc_id", "band"], "count(*) >= min(needed) AS suspect")
     suspects = spill(screened.where("suspect").drop("suspect"))
