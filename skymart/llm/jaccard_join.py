@@ -24,7 +24,7 @@ from skymart.llm.batches import Columns, annotate, in_chunks, map_batches, map_g
 from skymart.llm.components import connected_components
 from skymart.llm.parity_sketch import ShingleSets, Similarity
 from skymart.operators.relational import broadcast_if_small, join_measured, lookup, summarise, with_group_totals
-from skymart.sources.scratch import spill
+from skymart.sources.scratch import Scratch, spill
 
 # How many times the necessary number of blocks a sketch has: few when all sets are screened, more for those left.
 SCREEN_SURPLUS, JOIN_SURPLUS = 1.25, 2.0
@@ -44,17 +44,18 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     an id are one document, whatever their texts, and rows without an id get nulls. Other columns are ignored.
     """
     members = shingle_classes(documents, similarity)
-    entries = _sketch_suspects(documents, members, similarity)
-    neighbours = _neighbourhoods(entries)
-    same_id = members.selectExpr("representative_id AS left", "first_of_id AS right").where("left != right")
-    links = _link_tiles(_leader_tiles(neighbours), entries, similarity).select("left", "right")
-    components = connected_components(links.union(same_id))
-
-    divided = neighbours.where("members > capacity")
-    if not divided.isEmpty():
-        unsettled = _remaining_tiles(_with_component(divided, components, "doc_id"))
-        links = _link_tiles(unsettled, entries, similarity).select("left", "right")
-        components = connected_components(links.union(components))
+    with Scratch(documents.sparkSession) as scratch:
+        entries = _sketch_suspects(documents, members, similarity, scratch)
+        neighbours = _neighbourhoods(entries, scratch)
+        same_id = members.selectExpr("representative_id AS left", "first_of_id AS right").where("left != right")
+        links = _link_tiles(scratch.spill(_leader_tiles(neighbours)), entries, similarity)
+        components = connected_components(links.select("left", "right").union(same_id))
+
+        divided = neighbours.where("members > capacity")
+        if not divided.isEmpty():
+            unsettled = scratch.spill(_remaining_tiles(_with_component(divided, components, "doc_id")))
+            links = scratch.spill(_link_tiles(unsettled, entries, similarity).select("left", "right"))
+            components = components if links.isEmpty() else connected_components(links.union(components))
     labelled = _with_component(members, components, "representative_id")
     return labelled.selectExpr("doc_id", "n_shingles", "representative_id", "component AS component_id")
 
@@ -65,9 +66,10 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     ``shingle_classes`` tells whom a representative stands for. The result is quadratic in a group of near copies; use
     ``near_duplicate_classes``, which treats odd rows alike, unless the pairs themselves are wanted.
     """
-    entries = _sketch_suspects(documents, shingle_classes(documents, similarity), similarity)
-    tiles = _remaining_tiles(_neighbourhoods(entries).withColumn("component", F.col("doc_id")))
-    return _link_tiles(tiles, entries, similarity, every_pair=True).distinct()
+    with Scratch(documents.sparkSession) as scratch:
+        entries = _sketch_suspects(documents, shingle_classes(documents, similarity), similarity, scratch)
+        tiles = _remaining_tiles(_neighbourhoods(entries, scratch).withColumn("component", F.col("doc_id")))
+        return spill(_link_tiles(scratch.spill(tiles), entries, similarity, every_pair=True).distinct())
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -99,11 +101,12 @@ def shingle_classes(documents: DataFrame, similarity: Similarity = Similarity())
         return dict(zip(["n_shingles", "high", "low"], [sets.sizes, *sets.fingerprints()]))
 
     described = annotate(_texts(documents), describe, "n_shingles bigint, high bigint, low bigint", "text")
-    classes = with_group_totals(spill(described.drop("text")), ["high", "low"], smallest=F.min("doc_id"))
-    representative = "if(n_shingles > 0 AND doc_id IS NOT NULL, smallest, doc_id) AS representative_id"
-    members = spill(classes.selectExpr("doc_id", "n_shingles", representative))
-    extremes = {"first_of_id": F.min("representative_id"), "last_of_id": F.max("representative_id")}
-    return spill(with_group_totals(members, ["doc_id"], **extremes))
+    with Scratch(documents.sparkSession) as scratch:
+        classes = with_group_totals(scratch.spill(described.drop("text")), ["high", "low"], smallest=F.min("doc_id"))
+        representative = "if(n_shingles > 0 AND doc_id IS NOT NULL, smallest, doc_id) AS representative_id"
+        members = scratch.spill(classes.selectExpr("doc_id", "n_shingles", representative))
+        extremes = {"first_of_id": F.min("representative_id"), "last_of_id": F.max("representative_id")}
+        return spill(with_group_totals(members, ["doc_id"], **extremes))
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -115,17 +118,17 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
     return joined.withColumn("component", F.coalesce("component", node))
 
 
-def _sketch_suspects(documents: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketch_suspects(documents: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """A stored ``entry``, with shingles and block keys, for each set and band in which it may have a partner."""
     texts = _texts(documents).where("doc_id IS NOT NULL")
-    copies = spill(members.where("last_of_id < doc_id").select("doc_id"))
+    copies = scratch.spill(members.where("last_of_id < doc_id").select("doc_id"))
     distinct = texts.join(broadcast_if_small(copies), "doc_id", "left_anti")
     schema = "key bigint, doc_id bigint, band int, needed int, repeated boolean"
     # Where a row is sent depends on the other rows of its chunk, so a retried task must see them in the same order.
     blocks = map_batches(distinct.sortWithinPartitions("doc_id"), partial(_screening_blocks, similarity), schema)
     matched = blocks.selectExpr("*", "count(*) OVER (PARTITION BY key) AS holders").where("repeated OR holders > 1")
     screened = summarise(matched, ["doc_id", "band"], "count(*) >= min(needed) AS suspect")
-    suspects = spill(screened.where("suspect").drop("suspect"))
+    suspects = scratch.spill(screened.where("suspect").drop("suspect"))
 
     def sketch(texts: pa.Array, band_numbers: pa.Array) -> Columns:
         sets, bands = ShingleSets.of(texts, similarity.shingle_words), band_numbers.to_numpy()
@@ -139,7 +142,7 @@ def _sketch_suspects(documents: DataFrame, members: DataFrame, similarity: Simil
 
     tile_sets, schema = TILE_SETS, "shingles array<bigint>, keys array<bigint>, needed int, capacity int"
     sketched = annotate(texts.join(broadcast_if_small(suspects), "doc_id"), sketch, schema, "text", "band")
-    return spill(sketched.drop("text").withColumn("entry", F.monotonically_increasing_id()))
+    return scratch.spill(sketched.drop("text").withColumn("entry", F.monotonically_increasing_id()))
 
 
 def _screening_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -164,7 +167,7 @@ def _screening_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch])
         yield {"key": keys, "doc_id": ids, "band": bands[owner], "needed": needed[owner], "repeated": repeated}
 
 
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
+def _neighbourhoods(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """A stored table of groups of entries, each under a ``leader``, such that any two similar sets are in one group.
 
     Two sketches that share ``needed`` blocks still share one if each leaves out its ``needed - 1`` commonest. The
@@ -177,13 +180,13 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     rarest = ranked.where("size(keys) >= needed").selectExpr(
         "entry", "size(keys) AS typical", "slice(keys, 1, size(keys) - needed + 1) AS keys"
     )
-    probes = spill(rarest).selectExpr("entry", "typical", "explode(keys) AS key")
+    probes = scratch.spill(rarest).selectExpr("entry", "typical", "explode(keys) AS key")
     buckets = with_group_totals(probes, ["key"], holders=F.count("*"), pivot=F.max(F.struct("typical", "entry")))
-    gathered = spill(buckets.where("holders > 1").select("entry", "pivot").distinct())
+    gathered = scratch.spill(buckets.where("holders > 1").select("entry", "pivot").distinct())
     leaders = summarise(gathered, ["entry AS pivot"], "max(pivot).entry AS leader")
     led = lookup(gathered.selectExpr("entry", "pivot.entry AS pivot"), leaders, ["pivot"]).select("leader", "entry")
-    groups = spill(led.distinct().join(entries.select("entry", "doc_id", "capacity"), "entry"))
-    return spill(with_group_totals(groups, ["leader"], members=F.count("*")))
+    groups = scratch.spill(led.distinct().join(entries.select("entry", "doc_id", "capacity"), "entry"))
+    return scratch.spill(with_group_totals(groups, ["leader"], members=F.count("*")))
 
 
 def _leader_tiles(neighbours: DataFrame) -> DataFrame:
@@ -215,7 +218,7 @@ def _remaining_tiles(neighbours: DataFrame) -> DataFrame:
 
 
 def _link_tiles(tiles: DataFrame, entries: DataFrame, similarity: Similarity, every_pair: bool = False) -> DataFrame:
-    loaded = tiles.join(entries.select("entry", "band", "shingles").hint("merge"), "entry")
+    loaded = entries.select("entry", "band", "shingles").join(broadcast_if_small(tiles), "entry")
     return map_groups(loaded, ["leader", "low_part", "high_part"], partial(_link_tile, similarity, every_pair), LINKS)
 
 
