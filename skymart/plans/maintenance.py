@@ -31,6 +31,7 @@ from skymart.operators.constraints import Rule, check_staged, value_rules, with_
 from skymart.operators.facts import FACT_VALUES, with_keys
 from skymart.operators.months import LOOKUP_ORDER, clustered_by_month, hot_months, in_period
 from skymart.operators.relational import lookup, materialise, summarise
+from skymart.plans.compaction import merge_small_writes
 from skymart.plans.load import LAST_FLIGHT_KEY, LOADED_FILES, require_keys
 from skymart.plans.summaries import update_cancellation_counts
 from skymart.session import run_together
@@ -192,6 +193,8 @@ def _admit(
             lambda: warehouse.append(FACTS, loading.as_stored(with_keys(keyed.rows, extended)), monthly=True),
             lambda: warehouse.append(FACT_SOURCES, sources),
         )
+    for table in (REJECTED_DELIVERIES, LOADED_FILES, FACT_SOURCES):
+        merge_small_writes(warehouse, table)
     # Only unknown codes were added, so a repeated one was there before and is no reason to refuse these rows.
     require_keys(warehouse.read(FACTS).where(f"flight_sk > {last_key}"), extended, unique=False)
     return _publish(warehouse, ChangeReport(keyed.total, rejected_rows))

@@ -9,6 +9,7 @@ from skymart.operators.cleaning import dated
 from skymart.operators.months import clustered_by_month, hot_months, in_months, months_of
 from skymart.operators.relational import lookup, summarise
 from skymart.operators.restatements import VERSION, flight_versions, latest_versions, without_flight_key
+from skymart.plans.compaction import merge_small_writes
 from skymart.session import run_together
 from skymart.sources.scratch import Scratch
 from skymart.sources.store import TableStore
@@ -40,6 +41,8 @@ def merge_delivery(raw: DataFrame, store: TableStore) -> None:
             lambda: store.append(UNIDENTIFIED, without_flight_key(raw).hint("rebalance")),
             lambda: store.append(MERGED_ROWS, ledger),
         )
+    for table in (UNIDENTIFIED, MERGED_ROWS):
+        merge_small_writes(store, table)
     store.publish()
 
 

@@ -46,7 +46,7 @@ class _StoredFile(io.RawIOBase):
     """A file that is read by ranges, so that it may be of any size."""
 
     def __init__(self, uri: str):
-        system, path = fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
+        system, path = locate(uri)
         self._file, self._position = system.open_input_file(path), 0
 
     def readable(self) -> bool:
@@ -73,6 +73,11 @@ class _StoredFile(io.RawIOBase):
         return len(data)
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a URI. Spark leaves non-ASCII characters in URIs, which Arrow wants escaped."""
+    return fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
+
+
 def storable_name(name: str) -> str:
     """The name itself, unless a file system would refuse it or Spark would pass it over; then its SHA-256."""
     if name and len(name.encode()) <= MAX_NAME_BYTES and not re.search(r"\A[_.]|[/:\x00-\x1f]", name):
@@ -102,7 +107,7 @@ def inspect(payload: Payload | None) -> dict:
 
 def copy_members(payload: Payload, file_names: Mapping[int, str], folder_uri: str) -> int:
     """Write the members at the given positions to a folder, unless it has them already, and return how many."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = locate(folder_uri)
     written = 0
     with zipfile.ZipFile(_open(payload)) as archive:
         for position, name in file_names.items():
@@ -119,7 +124,7 @@ def copy_members(payload: Payload, file_names: Mapping[int, str], folder_uri: st
 
 def download(url: str, folder_uri: str, name: str, attempts: int, pause_seconds: float) -> dict:
     """Fetch a ZIP file unless it is there already. Gives the ``status`` and the last ``error``."""
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = locate(folder_uri)
     if system.get_file_info(f"{folder}/{name}").is_file:
         return {"status": "present", "error": None}
     error = None
