@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,14 +96,13 @@ def mark_contamination(
     count as one, and a null id counts as the empty string. Every document row is kept, repeated ones too.
     """
     marked = documents.withColumns({"item_ids": F.lit(None).cast("array<string>"), "spans": F.lit(None).cast(SPANS)})
-    for number, window_sets in enumerate(_shards(benchmark_windows(benchmark, window_words), max_broadcast_bytes)):
-        if number:
+    shard = None
+    for window_sets in _shards(benchmark_windows(benchmark, window_words), max_broadcast_bytes):
+        if shard is not None:
             marked = spill(marked.drop("clean_text"))
             shard.unpersist()
         shard = documents.sparkSession.sparkContext.broadcast(window_sets)
-        marked = annotate(
-            marked, lambda *columns, shard=shard: _scan(shard.value, *columns), FINDINGS, "text", "item_ids", "spans"
-        )
+        marked = annotate(marked, partial(_scan, shard), FINDINGS, "text", "item_ids", "spans")
     return marked.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
@@ -129,12 +130,12 @@ def _shards(windows: DataFrame, max_bytes: int) -> Iterator[list[WindowSet]]:
             yield [WindowSet(width, shard) for width in pc.unique(shard["width"]).to_pylist()]
 
 
-def _scan(window_sets: Iterable[WindowSet], texts: pa.Array, known_items: pa.Array, known_spans: pa.Array) -> Columns:
+def _scan(shard: Broadcast[list[WindowSet]], texts: pa.Array, known_items: pa.Array, known_spans: pa.Array) -> Columns:
     """Join the findings of one shard to those of the shards before it."""
     words = Words(texts, ALPHANUMERIC)
     items = [set(known or ()) for known in known_items.to_pylist()]
     spans = [[tuple(span.values()) for span in known or ()] for known in known_spans.to_pylist()]
-    for window_set in window_sets:
+    for window_set in shard.value:
         firsts, entries = window_set.find(words)
         rows, entries_of = words.text_of[firsts], defaultdict(set)
         for row, first, entry in zip(rows.tolist(), (firsts - words.bounds[rows]).tolist(), entries.tolist()):

@@ -168,6 +168,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB has no CRC-32, so this expects a table ``folds`` of ``doc_id`` and ``held_out``.
 UNIGRAM_SCORES_SQL = f"""
     WITH tokens AS (
         SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_LOWERED}, {_WORD}), ' ')) AS token

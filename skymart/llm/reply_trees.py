@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.relational import join_measured, summarise
+from skymart.operators.relational import join_measured, measured, summarise
 from skymart.sources.scratch import spill
 
 KEY = ["conv_id", "message_id"]
@@ -54,12 +54,14 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
 
     branch = ["leaf_id", "branch_rank", "branch_score"]
-    steps = chosen.selectExpr(*KEY, "message_id AS leaf_id", *branch[1:], "length - 1 AS position")
+    steps = measured(chosen.selectExpr(*KEY, "message_id AS leaf_id", *branch[1:], "length - 1 AS position"))
+    # From the longest jump down, each one doubles the known messages of a path, until it has them all.
     for level, jump in reversed(list(enumerate(jumps))):
         upper = f"struct(above AS message_id, position - {1 << level} AS position)"
         both = f"inline(array(struct(message_id, position), {upper}))"
-        steps = join_measured(steps, jump, KEY, "left").selectExpr("conv_id", *branch, both).where("position >= 0")
-    turns = steps.join(distinct.select(*KEY, "role", "text"), KEY)
+        doubled = join_measured(steps, jump, KEY, "left").selectExpr("conv_id", *branch, both)
+        steps = measured(doubled.where("position >= 0"))
+    turns = join_measured(steps, distinct.select(*KEY, "role", "text"), KEY)
     return turns.selectExpr("conv_id.id AS conv_id", *branch, "position", "message_id", "role", "text")
 
 

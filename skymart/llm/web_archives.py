@@ -7,12 +7,13 @@ is extracted, a filter on the index saves reading what it excludes, and one huge
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, datetime
@@ -20,7 +21,6 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from skymart.llm.zip_directory import STORED, DamagedArchiveError, read_director
 from skymart.operators.relational import lookup, summarise, with_group_totals
 from skymart.sources import files
 from skymart.sources.scratch import spill
+from skymart.sources.task_io import locate
 
 ARCHIVE_FOLDER, INDEX_FOLDER, ARCHIVE_NAME = "archive/", "indexes/", "data.warc.gz"
 INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
@@ -74,7 +75,7 @@ def write_packages(pages: DataFrame, folder: str, captured_at: datetime | None =
         rows = (row for chunk in in_chunks(batches, "payload") for row in chunk.to_pylist())
         if (first := next(rows, None)) is None:
             return
-        system, root = fs.FileSystem.from_uri(folder_uri)
+        system, root = locate(folder_uri)
         unfinished, path = f"{root}/.{uuid.uuid4().hex}.part", f"{root}/pages-{TaskContext.get().partitionId():06}.wacz"
         with system.open_output_stream(unfinished, compression=None, buffer_size=STRETCH_BYTES) as target:
             _write_package(target, chain([first], rows), captured_at)
@@ -141,7 +142,9 @@ def describe_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def _read_packages(spark: SparkSession, folder: str, read, schema: str) -> DataFrame:
+def _read_packages(
+    spark: SparkSession, folder: str, read: Callable[[pa.NativeFile], Iterable[dict]], schema: str
+) -> DataFrame:
     def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for uri in (uri for batch in batches for uri in batch["package"].to_pylist()):
             with _opened(uri) as package:
@@ -150,17 +153,17 @@ def _read_packages(spark: SparkSession, folder: str, read, schema: str) -> DataF
 
     # Only the listing is used: a column that isn't selected is not read.
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(folder)
-    packages = listing.selectExpr("regexp_replace(_metadata.file_path, '^s3a:', 's3:') AS package")
+    packages = listing.selectExpr(f"{files.FILE_URI} AS package")
     return map_batches(packages, read_each, schema)
 
 
 @contextmanager
 def _opened(uri: str) -> Iterator[pa.NativeFile]:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = locate(uri)
     with system.open_input_file(path) as package:
         try:
             yield package
-        except (DamagedArchiveError, zlib.error, EOFError, OSError, ValueError, KeyError) as error:
+        except (DamagedArchiveError, gzip.BadGzipFile, zlib.error, EOFError, ValueError, KeyError) as error:
             raise DamagedArchiveError(f"{uri}: {error}") from error
 
 

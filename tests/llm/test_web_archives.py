@@ -27,7 +27,7 @@ PAGES = [
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    path = tmp_path_factory.mktemp("packages") / "with space"
+    path = tmp_path_factory.mktemp("packages") / "año 2024"
     web_archives.write_packages(with_clashes(table(spark, SCHEMAS["pages"], PAGES), "payload", "sha1"), str(path))
     return path
 
