@@ -14,6 +14,7 @@ from skymart.operators.relational import join_measured, measured, summarise
 from skymart.sources.scratch import spill
 
 KEY = ["conv_id", "message_id"]
+BRANCH = ["leaf_id", "branch_rank", "branch_score"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -53,16 +54,23 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ranked = leaves.selectExpr("*", f"{'int(NULL)' if branches is None else rank} AS branch_rank")
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
 
-    branch = ["leaf_id", "branch_rank", "branch_score"]
-    steps = measured(chosen.selectExpr(*KEY, "message_id AS leaf_id", *branch[1:], "length - 1 AS position"))
-    # From the longest jump down, each one doubles the known messages of a path, until it has them all.
+    ends = chosen.selectExpr("conv_id", "message_id AS leaf_id", *BRANCH[1:], "message_id", "length - 1 AS position")
+    turns = join_measured(_fill_paths(spill(ends), jumps), distinct.select(*KEY, "role", "text"), KEY)
+    return turns.selectExpr("conv_id.id AS conv_id", *BRANCH, "position", "message_id", "role", "text")
+
+
+def _fill_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """A stored row for every message above each leaf, and for the leaf itself.
+
+    A path starts with the longest jump that fits into it. Each shorter jump then doubles its known messages.
+    """
+    steps = leaves.limit(0)
     for level, jump in reversed(list(enumerate(jumps))):
-        upper = f"struct(above AS message_id, position - {1 << level} AS position)"
-        both = f"inline(array(struct(message_id, position), {upper}))"
-        doubled = join_measured(steps, jump, KEY, "left").selectExpr("conv_id", *branch, both)
-        steps = measured(doubled.where("position >= 0"))
-    turns = join_measured(steps, distinct.select(*KEY, "role", "text"), KEY)
-    return turns.selectExpr("conv_id.id AS conv_id", *branch, "position", "message_id", "role", "text")
+        known = steps.unionByName(leaves.where(F.col("position").between(1 << level, (2 << level) - 1)))
+        own, upper = "struct(message_id, position)", f"struct(above AS message_id, position - {1 << level} AS position)"
+        found = f"inline(IF(position >= {1 << level}, array({own}, {upper}), array({own})))"
+        steps = measured(join_measured(known, jump, KEY, "left").selectExpr("conv_id", *BRANCH, found))
+    return spill(steps.unionByName(leaves.where("position = 0")))
 
 
 def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
