@@ -26,6 +26,8 @@ Columns = Mapping[str, Any]
 CHUNK_BYTES = 1 << 20
 # What each row counts for besides its text, so that a chunk of very short texts has a bounded number of rows too.
 ROW_BYTES = 256
+# A task holds several copies of each batch outside the JVM's heap, so texts travel in small ones.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 LIBRARY_ARCHIVE = "skymart-library.zip"
 
 
@@ -96,6 +98,8 @@ def map_groups(rows: DataFrame, keys: Iterable[str], compute: Callable[[pa.Table
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

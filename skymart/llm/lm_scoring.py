@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.llm.arrays import GOLDEN, as_lists, bounds_of, run_bounds, sum_lists
-from skymart.llm.batches import Columns, annotate, chunks, in_chunks, map_batches, map_groups
+from skymart.llm.batches import Columns, annotate, in_chunks, map_batches, map_groups
 from skymart.llm.log_bilinear import Architecture, LogBilinear
 from skymart.llm.tokens import LOWER_CASE, Words, concatenated
 from skymart.operators.relational import summarise
@@ -31,6 +32,8 @@ from skymart.sources.scratch import Scratch, spill
 # The hash that stands for the end of a text, and the network's number for any token that it doesn't predict.
 END, RARE = GOLDEN, 0
 SMOOTHING = 0.5
+# A task adds up the tokens of so many chunks before it passes their counts on.
+CHUNKS_PER_COUNT = 18
 # Averaging only pays if each task has learned something first, so small corpora are trained by few tasks.
 MIN_TOKENS_PER_TASK = 1_000_000
 # Tasks' weights are added up in blocks of so many rows, and at most so many tasks' blocks meet in one group.
@@ -144,12 +147,11 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for part in chunks(batch["text"], 16 << 20):
-            hashes = np.concatenate([token_hashes(chunk["text"])[0] for chunk in in_chunks([batch[part]])])
-            hashes.sort()
-            bounds = run_bounds(hashes)
-            yield {"token": hashes[bounds[:-1]], "occurrences": np.diff(bounds)}
+    for several in batched((token_hashes(chunk["text"])[0] for chunk in in_chunks(batches)), CHUNKS_PER_COUNT):
+        hashes = np.concatenate(several)
+        hashes.sort()
+        bounds = run_bounds(hashes)
+        yield {"token": hashes[bounds[:-1]], "occurrences": np.diff(bounds)}
 
 
 def _split_vocabulary(counts: DataFrame, predicted: int, limit: int) -> tuple[Vocabulary, DataFrame]:

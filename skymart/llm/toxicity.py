@@ -28,7 +28,7 @@ from skymart.llm.tokens import LOWER_CASE, NEWLINE, Words, cut_spans, hash_spans
 SENTENCE_ENDS = list(b".!?")
 STEM_LETTERS = range(4, 9)
 # Each distinct word of a chunk is scored once, so larger chunks save work.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 8 << 20
 # A sentence on the machine's margin gets these log odds of being toxic.
 MARGIN_LOG_ODDS = 4
 
