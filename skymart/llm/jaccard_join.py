@@ -30,6 +30,8 @@ from skymart.sources.scratch import Scratch, spill
 SCREEN_SURPLUS, JOIN_SURPLUS = 1.25, 2.0
 # One side of a tile holds about so many sets, or fewer if they would have more shingles than this.
 TILE_SETS, TILE_SHINGLES = 256, 1 << 20
+# A set is sent to just one of its leader's tiles, so those can be smaller at no cost, which spreads the work better.
+LEADER_TILE = "least(capacity, 64)"
 LINKS = "left bigint, right bigint, n_shared bigint, n_union bigint"
 
 
@@ -51,7 +53,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
         links = _link_tiles(scratch.spill(_leader_tiles(neighbours)), entries, similarity)
         components = connected_components(links.select("left", "right").union(same_id))
 
-        divided = neighbours.where("members > capacity")
+        divided = neighbours.where(f"members > {LEADER_TILE}")
         if not divided.isEmpty():
             unsettled = scratch.spill(_remaining_tiles(_with_component(divided, components, "doc_id")))
             links = scratch.spill(_link_tiles(unsettled, entries, similarity).select("left", "right"))
@@ -191,7 +193,7 @@ def _neighbourhoods(entries: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _leader_tiles(neighbours: DataFrame) -> DataFrame:
     """Cut each neighbourhood into parts and put its leader in all. This covers every pair of an undivided one."""
-    parts = "ceil(members / capacity)"
+    parts = f"ceil(members / {LEADER_TILE})"
     own_parts = f"if(entry = leader, sequence(0, {parts} - 1), array(pmod(xxhash64(entry), {parts})))"
     dealt = neighbours.selectExpr("leader", "entry", "doc_id AS component", f"explode({own_parts}) AS part")
     return dealt.selectExpr("*", "part AS low_part", "part AS high_part")
