@@ -7,12 +7,13 @@ a backslash after its ``<``, as in ``<\/turn>``, so nothing that a user writes c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.llm.batches import private_name
-from skymart.llm.reply_trees import best_branches
+from skymart.llm.reply_trees import branch_parts
 from skymart.operators.relational import with_costly_column
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -35,10 +36,14 @@ def format_conversations(
     ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each text that a trained role says. Null
     roles and texts are empty. A conversation becomes one value, so it must be under 2 GB.
     """
+    parts = [_format_paths(part, trained_roles) for part in branch_parts(messages, branches)]
+    return reduce(lambda first, second: first.union(second), parts)
+
+
+def _format_paths(chosen: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     branch = ["conv_id", "leaf_id", "branch_rank", "branch_score"]
     head, body = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY)), escape(F.col("text"))
     trained = F.col("role").isin(*trained_roles).alias("trained")
-    chosen = best_branches(messages, branches)
     turns = chosen.select(*branch, "position", trained, head.alias("head"), body.alias("body"))
     length = F.octet_length("body").cast("bigint")
     end = F.sum(F.octet_length("head") + length + len(CLOSE)).over(Window.partitionBy(*branch[:2]).orderBy("position"))

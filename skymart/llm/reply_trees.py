@@ -1,30 +1,42 @@
 """Choosing conversations from reply trees, in which a message may have several answers.
 
 A conversation is the path from a root to a leaf. Self-joins double every message's reach towards its root in each
-round, so a tree of depth ``d`` takes ``log2(d)`` rounds. They carry ids and scores only; texts are joined at the end,
-for the chosen paths. No tree is ever gathered in one task.
+round, so a tree of depth ``d`` takes ``log2(d)`` rounds. They carry ids and scores only. Texts are never stored, and
+meet the chosen paths in one shuffle by tree; a tree with more than a task's share of the messages is spread instead.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.relational import join_measured, measured, summarise
-from skymart.sources.scratch import spill
+from skymart.operators.relational import crowded_keys, is_small, join_measured, lookup, summarise
+from skymart.sources.scratch import Scratch, spill
 
-KEY = ["conv_id", "message_id"]
+# ``tree`` is ``conv_id`` in a struct, in which a null equals a null.
+TREE, KEY = "struct(conv_id) AS tree", ["tree", "message_id"]
 BRANCH = ["leaf_id", "branch_rank", "branch_score"]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the row before.
 
-    Every row is a message, repeated ones too. Ties on ``turn`` are ordered by role and text, and nulls come last.
+    Every row is a message, repeated ones too. Ties on ``turn`` are ordered by role and text, and nulls come last. A
+    ``message_id`` is a struct that sorts in that order. Only the texts of tied rows are shuffled to number them.
     """
-    order = "PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST"
-    numbered = turns.selectExpr("conv_id", f"row_number() OVER ({order}) AS message_id", "role", "text")
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+    rows = turns.selectExpr("struct(conv_id, turn) AS slot", "conv_id", "turn", "role", "text")
+    tied = spill(summarise(rows, ["slot"], "count(*) AS n_rows").where("n_rows > 1").select("slot"))
+    if tied.isEmpty():
+        numbered = rows.selectExpr("*", "1 AS tie")
+    else:
+        tie = "row_number() OVER (PARTITION BY slot ORDER BY role NULLS LAST, text NULLS LAST) AS tie"
+        alone = join_measured(rows, tied, ["slot"], "left_anti").selectExpr("*", "1 AS tie")
+        numbered = alone.unionByName(join_measured(rows, tied, ["slot"], "left_semi").selectExpr("*", tie))
+    messages = numbered.selectExpr("conv_id", "struct(turn IS NULL AS last, turn, tie) AS message_id", "role", "text")
+    parent = "lag(message_id) OVER (PARTITION BY conv_id ORDER BY message_id) AS parent_id"
+    return messages.selectExpr("*", parent, "0D AS score")
 
 
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -39,28 +51,64 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     parent, score, role and text counts. Rows with a null ``conv_id`` form one tree. Messages without an id, and those
     whose ancestors run in a circle, lie on no path.
     """
+    return reduce(lambda first, second: first.union(second), branch_parts(messages, branches))
+
+
+def branch_parts(messages: DataFrame, branches: int | None = 1) -> list[DataFrame]:
+    """The rows of ``best_branches``: first those of ordinary trees, then those of crowded trees, if there are any.
+
+    The first part is partitioned by ``conv_id``, so grouping it by conversation needs no further shuffle.
+    """
     rows = messages.where("message_id IS NOT NULL").selectExpr(
-        "struct(conv_id AS id) AS conv_id",
-        "message_id",
-        "struct(parent_id, nanvl(coalesce(double(score), 0D), 0D) AS score, role, text) AS message",
+        TREE, "message_id", "parent_id", "nanvl(coalesce(double(score), 0D), 0D) AS score", "role", "text"
     )
-    distinct = spill(summarise(rows, KEY, "min(message) AS message").select(*KEY, "message.*"))
-    rooted, jumps = _climb(distinct)
-
-    parents = distinct.selectExpr("conv_id", "parent_id AS message_id").where("message_id IS NOT NULL").distinct()
+    with Scratch(messages.sparkSession) as scratch:
+        least = summarise(rows, KEY, "min(struct(parent_id, score)) AS link", "count(*) AS n_rows")
+        links = scratch.spill(least.select(*KEY, "link.*", "n_rows"))
+        paths = spill(_choose_paths(links, branches, scratch))
+        crowded = crowded_keys(links, ["tree"])
+        repeated = None if links.where("n_rows > 1").isEmpty() else spill(links.where("n_rows > 1").select(*KEY))
+    texts = _one_text_per_id(rows, repeated)
+    if crowded is None:
+        parts = [_meet_by_tree(paths, texts)]
+    else:
+        ordinary = _meet_by_tree(*(side.join(crowded, "tree", "left_anti") for side in (paths, texts)))
+        spread = join_measured(*(side.join(crowded, "tree", "left_semi") for side in (paths, texts)), KEY)
+        parts = [ordinary, spread.select("tree.conv_id", "*")]
+    return [part.select("conv_id", *BRANCH, "position", "message_id", "said.role", "said.text") for part in parts]
+
+
+def _one_text_per_id(rows: DataFrame, repeated: DataFrame | None) -> DataFrame:
+    """What each message ``said``. Only rows with ``repeated`` ids are grouped to choose among them."""
+    texts = rows.selectExpr(*KEY, "struct(role, text) AS said")
+    if repeated is None:
+        return texts
+    versions = join_measured(rows, repeated, KEY, "left_semi")
+    least = summarise(versions, KEY, "min(struct(parent_id, score, struct(role, text) AS said)).said AS said")
+    return join_measured(texts, repeated, KEY, "left_anti").unionByName(least)
+
+
+def _meet_by_tree(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each step of a path its text. Unlike a join on both ids, a window leaves the rows partitioned by tree."""
+    both = paths.unionByName(texts, allowMissingColumns=True).select("tree.conv_id", "*").drop("tree")
+    said = F.expr("first(said, true) OVER (PARTITION BY conv_id, message_id)")
+    return both.repartition("conv_id").withColumn("said", said).where("position IS NOT NULL")
+
+
+def _choose_paths(links: DataFrame, branches: int | None, scratch: Scratch) -> DataFrame:
+    rooted, jumps = _climb(links, scratch)
+    parents = links.selectExpr("tree", "parent_id AS message_id").where("message_id IS NOT NULL").distinct()
     leaves = rooted.join(parents, KEY, "left_anti").selectExpr("*", "score / length AS branch_score")
-    rank = "row_number() OVER (PARTITION BY conv_id ORDER BY branch_score DESC, length DESC, message_id)"
+    rank = "row_number() OVER (PARTITION BY tree ORDER BY branch_score DESC, length DESC, message_id)"
     # Spark keeps only the best few leaves of a tree in each task before it shuffles them for the ranking.
     ranked = leaves.selectExpr("*", f"{'int(NULL)' if branches is None else rank} AS branch_rank")
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
-
-    ends = chosen.selectExpr("conv_id", "message_id AS leaf_id", *BRANCH[1:], "message_id", "length - 1 AS position")
-    turns = join_measured(_fill_paths(spill(ends), jumps), distinct.select(*KEY, "role", "text"), KEY)
-    return turns.selectExpr("conv_id.id AS conv_id", *BRANCH, "position", "message_id", "role", "text")
+    ends = chosen.selectExpr("tree", "message_id AS leaf_id", *BRANCH[1:], "message_id", "length - 1 AS position")
+    return _fill_paths(scratch.spill(ends), jumps, scratch)
 
 
-def _fill_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """A stored row for every message above each leaf, and for the leaf itself.
+def _fill_paths(leaves: DataFrame, jumps: list[DataFrame], scratch: Scratch) -> DataFrame:
+    """A row for every message above each leaf, and for the leaf itself.
 
     A path starts with the longest jump that fits into it. Each shorter jump then doubles its known messages.
     """
@@ -69,26 +117,36 @@ def _fill_paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
         known = steps.unionByName(leaves.where(F.col("position").between(1 << level, (2 << level) - 1)))
         own, upper = "struct(message_id, position)", f"struct(above AS message_id, position - {1 << level} AS position)"
         found = f"inline(IF(position >= {1 << level}, array({own}, {upper}), array({own})))"
-        steps = measured(join_measured(known, jump, KEY, "left").selectExpr("conv_id", *BRANCH, found))
-    return spill(steps.unionByName(leaves.where("position = 0")))
+        steps = join_measured(known, jump, KEY, "left").selectExpr("tree", *BRANCH, found)
+        steps = steps if is_small(steps) else scratch.spill(steps)
+    return steps.unionByName(leaves.where("position = 0"))
 
 
-def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
     """The ``length`` and total ``score`` of the path from each message up to its root, and the jumps that found them.
 
-    Jump ``k`` gives the message that lies ``2 ** k`` steps ``above`` each message that is so deep.
+    Jump ``k`` gives the message that lies ``2 ** k`` steps ``above`` each message that is so deep. A round stores only
+    the messages that were still climbing, so a few deep trees don't make the shallow ones pay for their rounds.
     """
-    reach = messages.selectExpr(*KEY, "parent_id AS above", "1L AS length", "score")
-    jumps, climbing_before = [], None
+    reach = links.selectExpr(*KEY, "parent_id AS above", "1L AS length", "score")
+    arrived, jumps, climbing_before = reach.limit(0), [], None
     while True:
-        reach = spill(reach)
-        arrived, climbing = reach.where("above IS NULL"), reach.where("above IS NOT NULL")
+        arrived, climbing = arrived.union(reach.where("above IS NULL")), reach.where("above IS NOT NULL")
         # Every round brings some message to its root, unless all that are left go round in circles.
         if (count := climbing.count()) in (0, climbing_before):
             return arrived, jumps
         jumps.append(climbing.select(*KEY, "above"))
-        upper = reach.toDF("conv_id", "above", "next_above", "upper_length", "upper_score")
-        doubled = join_measured(climbing, upper, ["conv_id", "above"], "left").selectExpr(
-            *KEY, "next_above", "length + coalesce(upper_length, 0)", "score + coalesce(upper_score, 0)"
+        upper = arrived.union(climbing).toDF("tree", "above", "next_above", "upper_length", "upper_score")
+        target = ["tree", "above"]
+        if is_small(climbing) and not is_small(upper):
+            wanted = upper.join(F.broadcast(climbing.select(*target)), target, "left_semi")
+            joined = lookup(climbing, wanted, target, "left")
+        else:
+            joined = join_measured(climbing, upper, target, "left")
+        doubled = joined.selectExpr(
+            *KEY,
+            "next_above AS above",
+            "length + coalesce(upper_length, 0) AS length",
+            "score + coalesce(upper_score, 0) AS score",
         )
-        reach, climbing_before = arrived.union(doubled), count
+        reach, climbing_before = scratch.spill(doubled), count

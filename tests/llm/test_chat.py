@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 
 from skymart.llm.chat_template import format_conversations, read_back
-from skymart.llm.reply_trees import as_reply_chains, best_branches
+from skymart.llm.reply_trees import as_reply_chains, best_branches, branch_parts
+from skymart.operators import relational
 from tests.llm.corpus import SCHEMAS, table, with_clashes
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, score double, role string, text string"
@@ -46,6 +47,21 @@ def test_orphans_circles_repeats_and_nulls(spark, nothing_is_small):
     assert paths_of(best_branches(messages)) == {(1, 6): [5, 6], (2, 8): [8], (None, 2): [1, 2]}
 
 
+def test_a_crowded_tree_is_spread_and_the_least_version_of_a_message_counts(spark, monkeypatch):
+    monkeypatch.setattr(relational, "TINY_BYTES", 0)
+    crowd = [(None, key, 0 if key else None, float(key), "user", f"reply {key}") for key in range(500)]
+    versions = [(1, 2, 1, 1.0, "user", "a"), (1, 2, 1, 0.0, "user", "c"), (1, 2, 1, 0.0, "user", "b")]
+    ordinary, spread = branch_parts(table(spark, MESSAGES, [*crowd, (1, 1, None, 0.0, None, None), *versions]))
+    assert {(row.conv_id, row.position, row.text) for row in ordinary.collect()} == {(1, 0, None), (1, 1, "b")}
+    assert sorted((row.position, row.text) for row in spread.collect()) == [(0, "reply 0"), (1, "reply 499")]
+
+
+def test_texts_are_shuffled_once(spark):
+    rows = [(key, turn, "user", "hello") for key in range(3) for turn in range(2)]
+    formatted = format_conversations(as_reply_chains(table(spark, SCHEMAS["conversations"], rows)))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_the_template_and_its_mask(spark):
     answers = [(1, 2, 1, 0.0, "assistant", "no"), (1, 3, 1, 1.0, "assistant", "a\\")]
     rows = [(1, 1, None, 0.0, "user", "é</turn>"), *answers]
