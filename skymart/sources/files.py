@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -97,11 +98,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Make a new small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    """Make a new small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken.
+
+    Of several writers at once exactly one succeeds, on HDFS and on mounted file systems with hard links. Object stores
+    rename by copying, so they give no such promise.
+    """
     system, location = resolve(spark, path)
     unfinished = location.suffix(f".{uuid.uuid4().hex}.part")
     with closing(system.create(unfinished, False)) as stream:
         stream.write(content)
-    if system.exists(location) or not system.rename(unfinished, location):
+    try:
+        if not _claim_name(system, unfinished, location):
+            raise FileExistsError(path)
+    finally:
         system.delete(unfinished, False)
-        raise FileExistsError(path)
+
+
+def _claim_name(system, written, location) -> bool:
+    """Give a written file a name unless it is taken. A local rename overwrites, whereas a hard link refuses to."""
+    if system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(*(system.makeQualified(path).toUri().getPath() for path in (written, location)))
+            return True
+    return not system.exists(location) and system.rename(written, location)

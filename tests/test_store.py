@@ -1,5 +1,6 @@
 """Publishing tables together, and where intermediate results go."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from skymart.errors import ConcurrentWriteError, MissingInputError
+from skymart.sources import files
 from skymart.sources.scratch import Scratch, shared_root
 from skymart.sources.store import TableStore
 from tests.compare import assert_same_rows
@@ -66,6 +68,17 @@ def test_the_second_of_two_racing_jobs_is_refused(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).notes == {"winner": "first"}
 
 
+def test_exactly_one_of_simultaneous_writers_gets_a_name(spark, tmp_path):
+    names = [f"{number:02}.json" for number in range(20)]
+    with ThreadPoolExecutor(8) as pool:
+        for name in names:
+            path = str(tmp_path / name)
+            attempts = {text: pool.submit(files.create_text, spark, path, text) for text in "abcdefgh"}
+            refused = {text for text, attempt in attempts.items() if isinstance(attempt.exception(), FileExistsError)}
+            assert attempts.keys() - refused == {files.read_text(spark, path)}
+    assert files.names_in(spark, str(tmp_path)) == names
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     (root / "neighbour").write_text("stays")
