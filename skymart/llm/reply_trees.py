@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.relational import crowded_keys, is_small, join_measured, lookup, summarise
+from skymart.operators.relational import crowded_keys, is_small, join_measured, measured, summarise
 from skymart.sources.scratch import Scratch, spill
 
 # ``tree`` is ``conv_id`` in a struct, in which a null equals a null.
@@ -98,7 +98,8 @@ def _meet_by_tree(paths: DataFrame, texts: DataFrame) -> DataFrame:
 def _choose_paths(links: DataFrame, branches: int | None, scratch: Scratch) -> DataFrame:
     rooted, jumps = _climb(links, scratch)
     parents = links.selectExpr("tree", "parent_id AS message_id").where("message_id IS NOT NULL").distinct()
-    leaves = rooted.join(parents, KEY, "left_anti").selectExpr("*", "score / length AS branch_score")
+    # Stored as one table, or else Spark would repeat the join for the messages of each round.
+    leaves = scratch.spill(rooted).join(parents, KEY, "left_anti").selectExpr("*", "score / length AS branch_score")
     rank = "row_number() OVER (PARTITION BY tree ORDER BY branch_score DESC, length DESC, message_id)"
     # Spark keeps only the best few leaves of a tree in each task before it shuffles them for the ranking.
     ranked = leaves.selectExpr("*", f"{'int(NULL)' if branches is None else rank} AS branch_rank")
@@ -138,12 +139,9 @@ def _climb(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFram
         jumps.append(climbing.select(*KEY, "above"))
         upper = arrived.union(climbing).toDF("tree", "above", "next_above", "upper_length", "upper_score")
         target = ["tree", "above"]
-        if is_small(climbing) and not is_small(upper):
-            wanted = upper.join(F.broadcast(climbing.select(*target)), target, "left_semi")
-            joined = lookup(climbing, wanted, target, "left")
-        else:
-            joined = join_measured(climbing, upper, target, "left")
-        doubled = joined.selectExpr(
+        if is_small(climbing):
+            upper = measured(upper.join(F.broadcast(climbing.select(*target)), target, "left_semi"))
+        doubled = join_measured(climbing, upper, target, "left").selectExpr(
             *KEY,
             "next_above AS above",
             "length + coalesce(upper_length, 0) AS length",
