@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.operators.relational import is_small, lookup, materialise, measured, summarise, with_group_totals
@@ -45,7 +45,7 @@ def number_stamped(stored: DataFrame, shifts: DataFrame, name: str, after: int =
     return shifted.selectExpr(f"{STAMP} + _shift + {after + 1}L AS {name}", *stored.drop(STAMP).columns)
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0) -> DataFrame:
     """Put a column ``name`` in front that counts from ``after + 1`` along the ``order`` columns."""
     stored = materialise(stamped(rows.orderBy(*order)))
     return number_stamped(stored, stamp_shifts(stored), name, after)
