@@ -6,16 +6,22 @@ a backslash after its ``<``, as in ``<\/turn>``, so nothing that a user writes c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import private_name
-from skymart.llm.reply_trees import branch_parts
+from skymart.llm.batches import Columns, in_chunks, map_batches, private_name
+from skymart.llm.reply_trees import BRANCH, SEGMENT_TURNS, branch_parts
 from skymart.operators.relational import with_costly_column
 
+PATH = ["conv_id", "leaf_id"]
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 
 
@@ -28,25 +34,32 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    messages: DataFrame, branches: int | None = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int | None = 1,
+    trained_roles: Sequence[str] = ("assistant",),
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """One formatted conversation for each path that ``best_branches`` chooses from the reply trees.
 
-    The result has ``conv_id``, ``leaf_id``, ``branch_rank``, ``branch_score``, the ``formatted`` text and its
-    ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each text that a trained role says. Null
-    roles and texts are empty. A conversation becomes one value, so it must be under 2 GB.
+    The result has ``conv_id``, ``leaf_id``, ``branch_rank``, ``branch_score``, ``branch_length``, the ``formatted``
+    text and its ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8 bytes, of each text that a trained role
+    says. Null roles and texts are empty.
+
+    A conversation of more than ``segment_turns`` turns continues over ``n_segments`` rows, which many tasks format.
+    Their texts in the order of ``segment`` are the whole conversation, and each row's spans refer to its own text.
     """
-    parts = [_format_paths(part, trained_roles) for part in branch_parts(messages, branches)]
+    parts = [_format_paths(part, trained_roles) for part in branch_parts(messages, branches, segment_turns)]
     return reduce(lambda first, second: first.union(second), parts)
 
 
 def _format_paths(chosen: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    branch = ["conv_id", "leaf_id", "branch_rank", "branch_score"]
+    branch = ["conv_id", *BRANCH, "segment", "n_segments"]
     head, body = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY)), escape(F.col("text"))
     trained = F.col("role").isin(*trained_roles).alias("trained")
     turns = chosen.select(*branch, "position", trained, head.alias("head"), body.alias("body"))
     length = F.octet_length("body").cast("bigint")
-    end = F.sum(F.octet_length("head") + length + len(CLOSE)).over(Window.partitionBy(*branch[:2]).orderBy("position"))
+    so_far = Window.partitionBy(*PATH, "segment").orderBy("position")
+    end = F.sum(F.octet_length("head") + length + len(CLOSE)).over(so_far)
     span = F.struct((end - len(CLOSE) - length).alias("start"), length.alias("length"))
     placed = turns.select(
         *branch,
@@ -76,3 +89,38 @@ def read_back(conversations: DataFrame) -> DataFrame:
         .withColumns({"turns": turns, "loss_text": F.array_join(F.transform("loss_spans", under), "")})
         .drop(encoded)
     )
+
+
+def digest_conversations(conversations: DataFrame) -> DataFrame:
+    """Counts and SHA-256 digests of what each formatted conversation reads back as, to check it against its source.
+
+    Per ``conv_id`` and ``leaf_id``: ``n_turns``; ``turns_sha256``, of every role and text with a newline after each;
+    ``loss_chars`` and ``loss_sha256``, of all text under the mask; and ``formatted_chars``. None depends on segments.
+    """
+    segments = read_back(conversations).selectExpr(
+        *PATH,
+        "segment",
+        "n_segments",
+        "bigint(size(turns)) AS n_turns",
+        r"binary(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')) AS said",
+        "bigint(length(loss_text)) AS loss_chars",
+        "binary(loss_text) AS masked",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    digests = ["sha2(said, 256) AS turns_sha256", "loss_chars", "sha2(masked, 256) AS loss_sha256"]
+    whole = segments.where("n_segments = 1").selectExpr(*PATH, "n_turns", *digests, "formatted_chars")
+    continued = segments.where("n_segments > 1").repartition(*PATH).sortWithinPartitions(*PATH, "segment")
+    return whole.union(map_batches(continued, _digest_segments, whole.schema.toDDL()))
+
+
+def _digest_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Digests of pieces can't be combined, so a conversation's segments stream through one digest in their order."""
+    rows = (row for chunk in in_chunks(batches, "said") for row in chunk.to_pylist())
+    for path, segments in groupby(rows, itemgetter(*PATH)):
+        counts, said, masked = Counter(), hashlib.sha256(), hashlib.sha256()
+        for segment in segments:
+            counts.update({name: segment[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+            said.update(segment["said"])
+            masked.update(segment["masked"])
+        result = dict(zip(PATH, path), **counts, turns_sha256=said.hexdigest(), loss_sha256=masked.hexdigest())
+        yield {name: [value] for name, value in result.items()}

@@ -1,8 +1,8 @@
 """Choosing conversations from reply trees, in which a message may have several answers.
 
 A conversation is the path from a root to a leaf. Self-joins double every message's reach towards its root in each
-round, so a tree of depth ``d`` takes ``log2(d)`` rounds. They carry ids and scores only. Texts are never stored, and
-meet the chosen paths in one shuffle by tree; a tree with more than a task's share of the messages is spread instead.
+round, so a tree of depth ``d`` takes ``log2(d)`` rounds. They carry ids and scores only. The texts of ordinary trees
+meet the chosen paths in one shuffle by tree; those of large trees are spread by message instead.
 """
 
 from __future__ import annotations
@@ -12,31 +12,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.operators.relational import crowded_keys, is_small, join_measured, measured, summarise
+from skymart.operators.numbering import number_rows
+from skymart.operators.relational import is_small, join_measured, measured, summarise
 from skymart.sources.scratch import Scratch, spill
 
 # ``tree`` is ``conv_id`` in a struct, in which a null equals a null.
 TREE, KEY = "struct(conv_id) AS tree", ["tree", "message_id"]
-BRANCH = ["leaf_id", "branch_rank", "branch_score"]
+BRANCH = ["leaf_id", "branch_rank", "branch_score", "branch_length"]
+# The most messages of one tree that are ever kept together.
+SEGMENT_TURNS = 4096
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the row before.
+    """Rows of ``conv_id``, an integer ``turn``, ``role`` and ``text`` as messages that each answer the row before.
 
-    Every row is a message, repeated ones too. Ties on ``turn`` are ordered by role and text, and nulls come last. A
-    ``message_id`` is a struct that sorts in that order. Only the texts of tied rows are shuffled to number them.
+    Every row is a message, repeated ones too. Ties on ``turn`` are ordered by role and text, and nulls come last.
+    ``message_id`` rises by one along a conversation, so the first message's parent is missing and it is the root.
+
+    Turns that already rise by one serve as the ids, and their texts don't move. Conversations with ties, gaps or null
+    turns are renumbered by a distributed sort, so one of any length is shared among many tasks.
     """
-    rows = turns.selectExpr("struct(conv_id, turn) AS slot", "conv_id", "turn", "role", "text")
-    tied = spill(summarise(rows, ["slot"], "count(*) AS n_rows").where("n_rows > 1").select("slot"))
-    if tied.isEmpty():
-        numbered = rows.selectExpr("*", "1 AS tie")
-    else:
-        tie = "row_number() OVER (PARTITION BY slot ORDER BY role NULLS LAST, text NULLS LAST) AS tie"
-        alone = join_measured(rows, tied, ["slot"], "left_anti").selectExpr("*", "1 AS tie")
-        numbered = alone.unionByName(join_measured(rows, tied, ["slot"], "left_semi").selectExpr("*", tie))
-    messages = numbered.selectExpr("conv_id", "struct(turn IS NULL AS last, turn, tie) AS message_id", "role", "text")
-    parent = "lag(message_id) OVER (PARTITION BY conv_id ORDER BY message_id) AS parent_id"
-    return messages.selectExpr("*", parent, "0D AS score")
+    rows = turns.selectExpr(TREE, "bigint(turn) AS turn", "role", "text")
+    gapless = "count(DISTINCT turn) = count(*) AND try_subtract(max(turn), min(turn)) <=> count(*) - 1 AS gapless"
+    uneven = spill(summarise(rows, ["tree"], gapless).where("NOT gapless").select("tree"))
+    numbered = rows.withColumnRenamed("turn", "message_id")
+    if not uneven.isEmpty():
+        # Ordering by the reading task last lets the sort part even identical rows.
+        unsorted = join_measured(rows.selectExpr("*", "spark_partition_id() AS task"), uneven, ["tree"], "left_semi")
+        order = [F.asc_nulls_last(name) for name in ("tree", "turn", "role", "text", "task")]
+        renumbered = number_rows(unsorted, "message_id", order).drop("turn", "task")
+        numbered = join_measured(numbered, uneven, ["tree"], "left_anti").unionByName(renumbered)
+    parent = "try_subtract(message_id, 1) AS parent_id"
+    return numbered.selectExpr("tree.conv_id", "message_id", parent, "0D AS score", "role", "text")
 
 
 def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -44,21 +51,25 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     ``messages`` has ``conv_id``, which names the tree, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``;
     other columns are ignored. The result has ``conv_id``, ``leaf_id``, ``branch_rank`` (null if all paths are taken),
-    ``branch_score``, ``position`` (from 0 at the root), ``message_id``, ``role`` and ``text``.
+    ``branch_score``, ``branch_length``, ``position`` (from 0 at the root), ``message_id``, ``role`` and ``text``.
 
     A path scores the mean of its messages' scores, null and NaN counting as 0. Ties go to the longer path, then to the
     smaller leaf id. A message whose parent is null or missing is a root. Of rows with the same ids, the least by
     parent, score, role and text counts. Rows with a null ``conv_id`` form one tree. Messages without an id, and those
     whose ancestors run in a circle, lie on no path.
     """
-    return reduce(lambda first, second: first.union(second), branch_parts(messages, branches))
+    parts = [part.drop("segment", "n_segments") for part in branch_parts(messages, branches)]
+    return reduce(lambda first, second: first.union(second), parts)
 
 
-def branch_parts(messages: DataFrame, branches: int | None = 1) -> list[DataFrame]:
-    """The rows of ``best_branches``: first those of ordinary trees, then those of crowded trees, if there are any.
+def branch_parts(messages: DataFrame, branches: int | None = 1, segment_turns: int = SEGMENT_TURNS) -> list[DataFrame]:
+    """The rows of ``best_branches``, each with its ``segment`` (from 0) among the ``n_segments`` of its path.
 
-    The first part is partitioned by ``conv_id``, so grouping it by conversation needs no further shuffle.
+    The first part has the trees of at most ``segment_turns`` messages. It is partitioned by ``conv_id``, so grouping it
+    by conversation needs no further shuffle. A second part follows if there are larger trees.
     """
+    if segment_turns < 1:
+        raise ValueError("A segment has at least one turn.")
     rows = messages.where("message_id IS NOT NULL").selectExpr(
         TREE, "message_id", "parent_id", "nanvl(coalesce(double(score), 0D), 0D) AS score", "role", "text"
     )
@@ -66,16 +77,17 @@ def branch_parts(messages: DataFrame, branches: int | None = 1) -> list[DataFram
         least = summarise(rows, KEY, "min(struct(parent_id, score)) AS link", "count(*) AS n_rows")
         links = scratch.spill(least.select(*KEY, "link.*", "n_rows"))
         paths = spill(_choose_paths(links, branches, scratch))
-        crowded = crowded_keys(links, ["tree"])
+        large = spill(links.groupBy("tree").count().where(F.col("count") > segment_turns).select("tree"))
         repeated = None if links.where("n_rows > 1").isEmpty() else spill(links.where("n_rows > 1").select(*KEY))
     texts = _one_text_per_id(rows, repeated)
-    if crowded is None:
+    if large.isEmpty():
         parts = [_meet_by_tree(paths, texts)]
     else:
-        ordinary = _meet_by_tree(*(side.join(crowded, "tree", "left_anti") for side in (paths, texts)))
-        spread = join_measured(*(side.join(crowded, "tree", "left_semi") for side in (paths, texts)), KEY)
-        parts = [ordinary, spread.select("tree.conv_id", "*")]
-    return [part.select("conv_id", *BRANCH, "position", "message_id", "said.role", "said.text") for part in parts]
+        ordinary = [join_measured(side, large, ["tree"], "left_anti") for side in (paths, texts)]
+        spread = [join_measured(side, large, ["tree"], "left_semi") for side in (paths, texts)]
+        parts = [_meet_by_tree(*ordinary), _meet_by_message(*spread, segment_turns)]
+    place = ["segment", "n_segments", "position"]
+    return [part.select("conv_id", *BRANCH, *place, "message_id", "said.role", "said.text") for part in parts]
 
 
 def _one_text_per_id(rows: DataFrame, repeated: DataFrame | None) -> DataFrame:
@@ -92,7 +104,14 @@ def _meet_by_tree(paths: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each step of a path its text. Unlike a join on both ids, a window leaves the rows partitioned by tree."""
     both = paths.unionByName(texts, allowMissingColumns=True).select("tree.conv_id", "*").drop("tree")
     said = F.expr("first(said, true) OVER (PARTITION BY conv_id, message_id)")
-    return both.repartition("conv_id").withColumn("said", said).where("position IS NOT NULL")
+    met = both.repartition("conv_id").withColumn("said", said).where("position IS NOT NULL")
+    return met.selectExpr("*", "0L AS segment", "1L AS n_segments")
+
+
+def _meet_by_message(paths: DataFrame, texts: DataFrame, segment_turns: int) -> DataFrame:
+    met = texts.join(F.broadcast(paths), KEY) if is_small(paths) else join_measured(paths, texts, KEY)
+    segments = [f"position DIV {segment_turns} AS segment", f"ceil(branch_length / {segment_turns}) AS n_segments"]
+    return met.selectExpr("tree.conv_id", "*", *segments)
 
 
 def _choose_paths(links: DataFrame, branches: int | None, scratch: Scratch) -> DataFrame:
@@ -104,8 +123,8 @@ def _choose_paths(links: DataFrame, branches: int | None, scratch: Scratch) -> D
     # Spark keeps only the best few leaves of a tree in each task before it shuffles them for the ranking.
     ranked = leaves.selectExpr("*", f"{'int(NULL)' if branches is None else rank} AS branch_rank")
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
-    ends = chosen.selectExpr("tree", "message_id AS leaf_id", *BRANCH[1:], "message_id", "length - 1 AS position")
-    return _fill_paths(scratch.spill(ends), jumps, scratch)
+    ends = chosen.selectExpr("*", "message_id AS leaf_id", "length AS branch_length", "length - 1 AS position")
+    return _fill_paths(scratch.spill(ends.select("tree", *BRANCH, "message_id", "position")), jumps, scratch)
 
 
 def _fill_paths(leaves: DataFrame, jumps: list[DataFrame], scratch: Scratch) -> DataFrame:

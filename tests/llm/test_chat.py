@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 
-from skymart.llm.chat_template import format_conversations, read_back
+from skymart.llm.chat_template import digest_conversations, format_conversations, read_back
 from skymart.llm.reply_trees import as_reply_chains, best_branches, branch_parts
-from skymart.operators import relational
+from tests.compare import assert_same_rows
 from tests.llm.corpus import SCHEMAS, table, with_clashes
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, score double, role string, text string"
@@ -47,11 +49,11 @@ def test_orphans_circles_repeats_and_nulls(spark, nothing_is_small):
     assert paths_of(best_branches(messages)) == {(1, 6): [5, 6], (2, 8): [8], (None, 2): [1, 2]}
 
 
-def test_a_crowded_tree_is_spread_and_the_least_version_of_a_message_counts(spark, monkeypatch):
-    monkeypatch.setattr(relational, "TINY_BYTES", 0)
+def test_a_crowded_tree_is_spread_and_the_least_version_of_a_message_counts(spark):
     crowd = [(None, key, 0 if key else None, float(key), "user", f"reply {key}") for key in range(500)]
     versions = [(1, 2, 1, 1.0, "user", "a"), (1, 2, 1, 0.0, "user", "c"), (1, 2, 1, 0.0, "user", "b")]
-    ordinary, spread = branch_parts(table(spark, MESSAGES, [*crowd, (1, 1, None, 0.0, None, None), *versions]))
+    messages = table(spark, MESSAGES, [*crowd, (1, 1, None, 0.0, None, None), *versions])
+    ordinary, spread = branch_parts(messages, segment_turns=100)
     assert {(row.conv_id, row.position, row.text) for row in ordinary.collect()} == {(1, 0, None), (1, 1, "b")}
     assert sorted((row.position, row.text) for row in spread.collect()) == [(0, "reply 0"), (1, "reply 499")]
 
@@ -59,7 +61,32 @@ def test_a_crowded_tree_is_spread_and_the_least_version_of_a_message_counts(spar
 def test_texts_are_shuffled_once(spark):
     rows = [(key, turn, "user", "hello") for key in range(3) for turn in range(2)]
     formatted = format_conversations(as_reply_chains(table(spark, SCHEMAS["conversations"], rows)))
-    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    for result in (formatted, digest_conversations(formatted)):
+        assert result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("joined", [False, True], ids=["broadcast", "joined"])
+def test_a_long_conversation_continues_in_segments_and_loses_nothing(spark, request, joined):
+    if joined:
+        request.getfixturevalue("nothing_is_small")
+    chats = {
+        key: [(["user", "assistant"][turn % 2], f"é {key} {turn}") for turn in range(length)]
+        for key, length in [(None, 7), (1, 3), (2, 6)]
+    }
+    # The turns of the last conversation have gaps.
+    rows = [(key, turn * (key or 1), *said) for key, chat in chats.items() for turn, said in enumerate(chat)]
+    chains = as_reply_chains(table(spark, SCHEMAS["conversations"], rows[::-1]))
+    formatted = format_conversations(chains, segment_turns=3)
+    segments = sorted(read_back(formatted).collect(), key=lambda row: row.segment)
+    assert [len(row.turns) for row in segments if row.conv_id is None] == [3, 3, 1]
+    expected = []
+    for key, chat in chats.items():
+        whole = "".join(f"<turn>{role}<text>{text}</turn>\n" for role, text in chat)
+        assert "".join(row.formatted for row in segments if row.conv_id == key) == whole
+        said = sha256("".join(f"{role}\n{text}\n" for role, text in chat).encode()).hexdigest()
+        masked = "".join(text for role, text in chat if role == "assistant")
+        expected.append((key, len(chat), said, len(masked), sha256(masked.encode()).hexdigest(), len(whole)))
+    assert_same_rows(digest_conversations(formatted).drop("leaf_id").collect(), expected)
 
 
 def test_the_template_and_its_mask(spark):
@@ -94,9 +121,13 @@ def test_any_text_is_read_back_exactly(spark):
 
 def test_tied_and_missing_turn_numbers_have_a_fixed_order(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 9, None, "c")]
-    chain = as_reply_chains(table(spark, SCHEMAS["conversations"], rows)).orderBy("message_id")
-    assert [row.text for row in chain.collect()] == ["a", "a", "b", "c", "last"]
+    rows += [(2, -(2**63), "user", "least"), (2, 2**63 - 1, "user", "greatest"), (3, None, None, "alone")]
+    turns = with_clashes(table(spark, SCHEMAS["conversations"], rows), "tree", "task", "message_id")
+    chain = as_reply_chains(turns).orderBy("conv_id", "message_id").collect()
+    assert [row.text for row in chain] == ["a", "a", "b", "c", "last", "least", "greatest", "alone"]
+    assert all(row.parent_id == before.message_id for before, row in pairwise(chain) if row.conv_id == before.conv_id)
 
 
 def test_no_messages_give_no_conversations(spark):
-    assert read_back(format_conversations(table(spark, MESSAGES, []))).collect() == []
+    chains = as_reply_chains(table(spark, SCHEMAS["conversations"], []))
+    assert digest_conversations(format_conversations(chains)).collect() == []
