@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import UTC, datetime
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -33,8 +33,10 @@ from skymart.sources import files
 from skymart.sources.scratch import spill
 from skymart.sources.task_io import locate
 
-ARCHIVE_FOLDER, INDEX_FOLDER, ARCHIVE_NAME = "archive/", "indexes/", "data.warc.gz"
+ARCHIVE_FOLDER, INDEX_FOLDER = "archive/", "indexes/"
 INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+# An index is sorted in memory, so a package begins another archive and index after so many records.
+ARCHIVE_RECORDS = 50_000
 # Records that begin in the same stretch of a package are fetched by one task in one read.
 STRETCH_BYTES = 1 << 20
 MEMBERS = "package string, name string, method int, size bigint, stored_size bigint, offset bigint"
@@ -45,14 +47,17 @@ RECORDS = """
 """
 
 
-def write_packages(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> None:
+def write_packages(
+    pages: DataFrame, folder: str, captured_at: datetime | None = None, archive_records: int = ARCHIVE_RECORDS
+) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder, one package per task.
 
     The payload is the html in UTF-8, and null is empty. Of pages with equal payloads, empty ones too, the one with the
     largest id is a response and the others are revisits of it; rows that tie on that id are all responses. A page
     without a URL is named ``urn:page:ID``. Other columns are ignored, and no pages give an empty folder.
 
-    A package gets its name only when it is complete, and a retried task replaces its own.
+    A package holds archives of ``archive_records`` records, so a task's memory doesn't grow with its rows. It gets its
+    name only when it is complete, and a retried task replaces its own.
     """
     spark = pages.sparkSession
     if files.names_in(spark, folder):
@@ -78,7 +83,7 @@ def write_packages(pages: DataFrame, folder: str, captured_at: datetime | None =
         system, root = locate(folder_uri)
         unfinished, path = f"{root}/.{uuid.uuid4().hex}.part", f"{root}/pages-{TaskContext.get().partitionId():06}.wacz"
         with system.open_output_stream(unfinished, compression=None, buffer_size=STRETCH_BYTES) as target:
-            _write_package(target, chain([first], rows), captured_at)
+            _write_package(target, chain([first], rows), captured_at, archive_records)
         system.move(unfinished, path)
         yield {"package": [path]}
 
@@ -192,17 +197,8 @@ def _index_entries(package: pa.NativeFile) -> Iterator[dict]:
         yield place | {name: entry.get(name) for name in ("url", "mime", "digest")}
 
 
-def _write_package(target: pa.NativeFile, pages: Iterable[dict], captured_at: datetime) -> None:
-    index, page_list, resources = [], [{"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}], []
-
-    def records() -> Iterator[bytes]:
-        offset = 0
-        for page in pages:
-            fields, record = warc_records.page_record(page, captured_at)
-            index.append(warc_records.index_line(fields, ARCHIVE_NAME, offset, len(record)).encode())
-            page_list.append({"url": fields["WARC-Target-URI"], "ts": fields["WARC-Date"]})
-            offset += len(record)
-            yield record
+def _write_package(target: pa.NativeFile, pages: Iterator[dict], captured_at: datetime, archive_records: int) -> None:
+    resources = []
 
     def add(path: str, pieces: Iterable[bytes], method: int) -> None:
         entry, digest = zipfile.ZipInfo(path), hashlib.sha256()
@@ -215,8 +211,30 @@ def _write_package(target: pa.NativeFile, pages: Iterable[dict], captured_at: da
         resources.append({"name": name, "path": path, "hash": checksum, "bytes": entry.file_size})
 
     with zipfile.ZipFile(target, "w") as package:
-        add(ARCHIVE_FOLDER + ARCHIVE_NAME, records(), zipfile.ZIP_STORED)
-        add(INDEX_FOLDER + "index.cdxj", sorted(index), zipfile.ZIP_DEFLATED)
-        add("pages/pages.jsonl", (f"{json.dumps(page)}\n".encode() for page in page_list), zipfile.ZIP_DEFLATED)
+        for number, first in enumerate(pages):
+            share = chain([first], islice(pages, archive_records - 1))
+            for member in _archive_members(share, f"-{number}" if number else "", captured_at):
+                add(*member)
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         add("datapackage.json", [json.dumps(description).encode()], zipfile.ZIP_DEFLATED)
+
+
+def _archive_members(
+    pages: Iterable[dict], suffix: str, captured_at: datetime
+) -> Iterator[tuple[str, Iterable[bytes], int]]:
+    """The path, content and ZIP method of an archive, and once that is written, of its index and its list of pages."""
+    name, index = f"data{suffix}.warc.gz", []
+    page_list = [{"format": "json-pages-1.0", "id": f"pages{suffix}", "title": f"Pages of {name}"}]
+
+    def records() -> Iterator[bytes]:
+        offset = 0
+        for page in pages:
+            fields, record = warc_records.page_record(page, captured_at)
+            index.append(warc_records.index_line(fields, name, offset, len(record)).encode())
+            page_list.append({"url": fields["WARC-Target-URI"], "ts": fields["WARC-Date"]})
+            offset += len(record)
+            yield record
+
+    yield ARCHIVE_FOLDER + name, records(), zipfile.ZIP_STORED
+    yield f"{INDEX_FOLDER}index{suffix}.cdxj", sorted(index), zipfile.ZIP_DEFLATED
+    yield f"pages/pages{suffix}.jsonl", (f"{json.dumps(page)}\n".encode() for page in page_list), zipfile.ZIP_DEFLATED

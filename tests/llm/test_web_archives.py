@@ -81,6 +81,18 @@ def test_other_tools_can_read_the_packages(spark, folder):
     assert {row.method for row in members.collect()} == {zip_directory.STORED}
 
 
+@pytest.mark.parametrize("count", [6, 7])
+def test_a_task_with_many_pages_writes_several_archives_and_indexes(spark, tmp_path, count):
+    pages = table(spark, SCHEMAS["pages"], [(key, None, f"page {key}") for key in range(count)]).coalesce(1)
+    web_archives.write_packages(pages, str(tmp_path), archive_records=3)
+    (path,) = tmp_path.iterdir()
+    with zipfile.ZipFile(path) as package:
+        lines = [package.read(name).count(b"\n") for name in package.namelist() if name.startswith("indexes/")]
+    assert lines == {6: [3, 3], 7: [3, 3, 1]}[count]
+    records = web_archives.read_records(web_archives.read_index(spark, str(tmp_path)))
+    assert sorted(records.select("page_id", "payload").collect()) == [(key, b"page %d" % key) for key in range(count)]
+
+
 def test_a_folder_in_use_is_refused(spark, folder):
     with pytest.raises(FileExistsError):
         web_archives.write_packages(table(spark, SCHEMAS["pages"], PAGES), str(folder))
