@@ -1,6 +1,7 @@
 """The central reports on a handful of flights, with ties, nulls and bounds worked out by hand."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -34,3 +35,81 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_report(spark, tmp_path, query):
     assert_same_rows(query(spark, write_tables(tmp_path, fact_vuelo=FACTS, **DIMENSIONS)).collect(), EXPECTED[query])
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Run a query on flights that are given by how they differ from an ordinary one."""
+
+    def run(query, flights: list[dict]) -> list:
+        facts = [fact_row(key, **changes) for key, changes in enumerate(flights)]
+        return query(spark, write_tables(tmp_path, fact_vuelo=facts, **DIMENSIONS)).collect()
+
+    return run
+
+
+def test_means_are_rounded_away_from_zero_before_they_are_ranked(report):
+    values = [(1, 0.01), (3, 0), (2, -0.01), (2, 0), (7, 0.01)]
+    rows = report(delays.top_airlines_by_delay, [{"aerolinea_sk": key, "arr_delay": delay} for key, delay in values])
+    step = Decimal("0.01")
+    assert_same_rows(rows, [("Quill Air", step, 1), ("zephyr", step, 2), ("Árbol Aéreo", -step, 3)])
+
+
+def test_a_bin_holds_its_start_but_not_its_end(report):
+    values = [-15.01, -15, -0.5, 0, 14.99, 15, 15, 600, None]
+    rows = report(delays.arrival_delay_histogram, [{"arr_delay": delay} for delay in values])
+    early = [(-30, 1, 12.5, 12.5), (-15, 2, 25.0, 37.5)]
+    assert_same_rows(rows, [*early, (0, 2, 25.0, 62.5), (15, 2, 25.0, 87.5), (600, 1, 12.5, 100.0)])
+
+
+def test_percentiles_are_values_of_completed_flights(report):
+    flights = [{"arr_delay": delay} for delay in [*range(1, 11), None]] + [{"aerolinea_sk": 99, "arr_delay": -5}]
+    flights += [{"arr_delay": 999, "cancelled": 1}, {"arr_delay": 999, "diverted": 1}]
+    expected = [(1, 10, 1, 5, 9, 10, 10), (99, 1, -5, -5, -5, -5, -5)]
+    assert_same_rows(report(delays.arrival_delay_percentiles, flights), expected)
+
+
+def test_a_rolling_week_is_seven_calendar_days_and_weighs_flights(report):
+    values = [(1, 10), (1, 20), (7, 60), (8, None), (15, None)]
+    flights = [{"flight_date": date(2024, 1, day), "arr_delay": delay} for day, delay in values]
+    weeks = {1: (2, 2, 15.0), 7: (1, 3, 30.0), 8: (1, 2, 60.0), 15: (1, 1, None)}
+    expected = [(1, date(2024, 1, day), *week) for day, week in weeks.items()]
+    assert_same_rows(report(delays.rolling_airline_delay, flights), expected)
+
+
+def test_the_scorecard_shares_ranks_and_looks_back_exactly_a_year(report):
+    earlier, january, february = date(2023, 1, 1), date(2024, 1, 1), date(2024, 2, 1)
+    values = [(1, earlier, 4), (1, january, 9), (2, january, 9), (3, january, 5), (7, january, None), (1, february, 7)]
+    flights = [{"aerolinea_sk": key, "flight_date": day, "arr_delay": delay} for key, day, delay in values]
+    flights.append({"flight_date": date(2024, 1, 31), "arr_delay": None, "cancelled": 1})
+    expected = [
+        ("Q1", earlier, 1, 4.0, 0.0, 1, None),
+        ("Q1", january, 2, 9.0, 50.0, 1, 4.0),
+        ("Q2", january, 1, 9.0, 0.0, 1, None),
+        ("Q3", january, 1, 5.0, 0.0, 3, None),
+        ("Q7", january, 1, None, 0.0, None, None),
+        ("Q1", february, 1, 7.0, 0.0, 1, None),
+    ]
+    assert_same_rows(report(delays.airline_monthly_scorecard, flights), expected)
+
+
+def test_a_route_is_directed_and_needs_five_completed_flights(report):
+    routes = [(2, 1, 10)] * 5 + [(1, 2, 10)] * 5 + [(1, 3, 99)] * 4 + [(1, 77, 99)] * 5
+    flights = [{"origen_sk": origin, "destino_sk": end, "arr_delay": delay} for origin, end, delay in routes]
+    rows = report(delays.worst_routes_per_airline, [*flights, {"destino_sk": 3, "cancelled": 1}])
+    assert_same_rows(rows, [("Q1", "ZAA", "ZBB", 5, 10.0, 1), ("Q1", "ZBB", "ZAA", 5, 10.0, 2)])
+
+
+def test_causes_must_add_up_exactly_from_fifteen_minutes(report):
+    values = [(15, 15), (14.99, 14.99), (20, 20.01), (15, None), (None, None)]
+    flights = [{"arr_delay": delay, "nas_delay": cause} for delay, cause in values] + [{"arr_delay": 20, "diverted": 1}]
+    issues = {row.flight_sk: row.issue for row in report(delays.delay_cause_mismatches, flights)}
+    assert issues == {1: "unexpected", 2: "over", 3: "under"}
+
+
+def test_a_spell_takes_a_tenth_cancelled_and_ends_at_a_day_without_flights(report):
+    leap_day, first, second, third, fifth = date(2024, 2, 29), *(date(2024, 3, day) for day in (1, 2, 3, 5))
+    sizes = {leap_day: 10, first: 1, second: 11, third: 1, fifth: 1}
+    flights = [{"flight_date": day, "cancelled": int(at == 0)} for day, size in sizes.items() for at in range(size)]
+    expected = [(1, leap_day, first, 2, 11, 2), (1, third, third, 1, 1, 1), (1, fifth, fifth, 1, 1, 1)]
+    assert_same_rows(report(airports.airport_disruption_spells, flights), expected)
