@@ -26,7 +26,7 @@ from skymart.llm.arrays import GOLDEN, as_lists, bounds_of, run_bounds, sum_list
 from skymart.llm.batches import Columns, annotate, in_chunks, map_batches, map_groups
 from skymart.llm.log_bilinear import Architecture, LogBilinear
 from skymart.llm.tokens import LOWER_CASE, Words, concatenated
-from skymart.operators.relational import summarise
+from skymart.operators.relational import join_measured, summarise
 from skymart.sources.scratch import Scratch, spill
 
 # The hash that stands for the end of a text, and the network's number for any token that it doesn't predict.
@@ -122,8 +122,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = annotate(documents.select("doc_id", "text"), lambda texts: _score(*shared.value, texts), schema, "text")
     scored = spill(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    # Unlisted tokens were scored as unseen. No token that training saw is crowded here, as the common ones are listed.
-    seen = scored.selectExpr("row", "explode(unlisted) AS token").join(model.other_counts, "token")
+    # Unlisted tokens were scored as unseen. One that was rare in training may still crowd the texts that are scored.
+    seen = join_measured(scored.selectExpr("row", "explode(unlisted) AS token"), model.other_counts, ["token"])
     gains = summarise(seen, ["row"], "count(*) AS n_seen", f"sum(log10(1 + occurrences / {SMOOTHING}D)) AS gain")
     return (
         scored.drop("unlisted")

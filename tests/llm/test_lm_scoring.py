@@ -10,6 +10,7 @@ import pytest
 from skymart.llm import lm_scoring, queries
 from skymart.llm.lm_scoring import fit_language_model, score_documents
 from skymart.llm.log_bilinear import Architecture, LogBilinear
+from skymart.operators import relational
 from tests.llm.corpus import assert_agrees_with_sql, by_id, column, table, texts, with_clashes
 
 
@@ -63,6 +64,15 @@ def test_rare_joined_and_unseen_tokens_share_one_probability_by_their_counts(spa
     assert column(scores, "n_known") == [2, 2, 2, 1]
 
 
+def test_a_rare_token_that_crowds_other_texts_is_salted(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(relational, "TINY_BYTES", 0)
+    model = fit_language_model(texts(spark, ["top top rare"]), predicted_tokens=1, broadcast_tokens=1, rounds=1)
+    scores = score_documents(texts(spark, ["rare unseen " * 500, "rare " * 500, "top"]), model)
+    assert "_salt" in scores._jdf.queryExecution().executedPlan().toString()
+    assert column(scores, "n_known") == [501, 501, 2]
+    assert column(scores, "base_score")[1] == pytest.approx(501 * np.log10(1.5 / 6))
+
+
 def test_a_model_of_nothing_scores_every_row(spark):
     model = fit_language_model(texts(spark, []), rounds=1)
     rows = table(spark, "doc_id bigint, text string", [(1, "a b"), (1, "a b"), (None, None)])
