@@ -122,7 +122,9 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield _columns([warc_records.parse_record(record) for record in records])
 
     ranges = index.selectExpr("package", "offset", "length", f"offset DIV {STRETCH_BYTES} AS stretch")
-    ordered = ranges.repartition("package", "stretch").sortWithinPartitions("package", "offset")
+    # Index rows are tiny beside their records. Without a fixed count, Spark would merge them into far too few tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = ranges.repartition(tasks, "package", "stretch").sortWithinPartitions("package", "offset")
     return map_batches(ordered, fetch, RECORDS)
 
 

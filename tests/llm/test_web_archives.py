@@ -93,6 +93,15 @@ def test_a_task_with_many_pages_writes_several_archives_and_indexes(spark, tmp_p
     assert sorted(records.select("page_id", "payload").collect()) == [(key, b"page %d" % key) for key in range(count)]
 
 
+def test_a_small_index_still_shares_its_records_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "STRETCH_BYTES", 1000)
+    pages = table(spark, SCHEMAS["pages"], [(key, None, f"page {key}") for key in range(200)]).coalesce(1)
+    web_archives.write_packages(pages, str(tmp_path))
+    records = web_archives.read_records(web_archives.read_index(spark, str(tmp_path)))
+    tasks = records.selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 200 and len(set(tasks)) > 4
+
+
 def test_a_folder_in_use_is_refused(spark, folder):
     with pytest.raises(FileExistsError):
         web_archives.write_packages(table(spark, SCHEMAS["pages"], PAGES), str(folder))
