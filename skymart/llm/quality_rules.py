@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from skymart.llm.arrays import as_lists, mix, owners, sum_lists
 from skymart.llm.batches import Columns, annotate, private_name
+from skymart.llm.jaccard_join import near_duplicate_classes
+from skymart.llm.parity_sketch import Similarity
 from skymart.llm.tokens import ANY_NUMBER, AS_WRITTEN, NEWLINE, Words, hash_spans
 from skymart.operators import relational
-from skymart.sources.scratch import spill
+from skymart.sources.scratch import Scratch, spill
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -31,18 +33,22 @@ _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is boilerplate if it is in more than ``line_documents`` and more than ``line_percent`` of a host's texts.
+    """A line is boilerplate if it is in more than ``line_documents`` of a host's documents, however large the host.
+
+    Equal texts are one document, and so are texts that ``near_copies`` links. Setting ``line_percent`` spares the lines
+    whose documents number no more than that share of their host's distinct texts.
 
     A text fails the base rules with fewer than ``min_words`` words or more than ``repeat_percent`` of them in repeated
     windows. It is depleted if boilerplate leaves fewer than ``min_words_left`` words or ``min_percent_left`` of them.
     """
 
     line_documents: int = 4
-    line_percent: float = 1
+    line_percent: float = 0
     min_words: int = 50
     repeat_percent: float = 50
     min_words_left: int = 25
     min_percent_left: float = 20
+    near_copies: Similarity = Similarity()
 
 
 class Lines:
@@ -61,16 +67,31 @@ class Lines:
 def frequent_lines(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
     """A stored table of boilerplate: ``line_key``, a hash of host and line, and the ``n_documents`` that have it.
 
-    Equal texts count as one document, so being copied doesn't turn a text into boilerplate. Distinct counts are
-    spread by text before they meet by line, so neither a large host nor a very common line loads one task.
+    Lines are first counted by distinct texts. The texts that have a line above the limit are then grouped, across
+    hosts, by the exact Jaccard join, and those lines are counted again by groups. So being copied, with or without
+    small changes, doesn't turn a text into boilerplate. Distinct counts are spread by text or group before they meet by
+    line, so neither a large host nor a very common line loads one task.
     """
-    # A null key beside the lines of each text lets the same aggregation count the texts of each host.
-    keyed = _line_keys(documents, host).selectExpr("host", "text_key", "explode(array_append(keys, NULL)) AS line_key")
-    counted = relational.summarise(keyed, ["host", "line_key"], "count(DISTINCT text_key) AS n_documents")
-    common = spill(counted.where(F.col("n_documents") > limits.line_documents))
-    compared = relational.with_group_totals(common, ["host"], host_documents=F.max("n_documents"))
-    above = compared.where(f"line_key IS NOT NULL AND 100 * n_documents > {limits.line_percent} * host_documents")
-    return spill(above.select("line_key", "n_documents"))
+    above_count = F.col("n_documents") > limits.line_documents
+    above_share = 100 * F.col("n_documents") > limits.line_percent * F.col("host_documents")
+    with Scratch(documents.sparkSession) as scratch:
+        by_text = scratch.spill(_line_keys(documents, host))
+        # A null key beside the lines of each text lets the same aggregation count the texts of each host.
+        keyed = by_text.selectExpr("host", "text_key", "explode(array_append(keys, NULL)) AS line_key")
+        counted = relational.summarise(keyed, ["host", "line_key"], "count(DISTINCT text_key) AS n_documents")
+        common = scratch.spill(counted.where(above_count))
+        compared = relational.with_group_totals(common, ["host"], host_documents=F.max("n_documents"))
+        repeated = spill(compared.where(F.col("line_key").isNotNull() & above_share).drop("host"))
+        if repeated.isEmpty():
+            return repeated.select("line_key", "n_documents")
+
+        held = scratch.spill(relational.join_measured(keyed.drop("host"), repeated.drop("n_documents"), ["line_key"]))
+        groups = _near_copy_groups(documents, host, held, limits.near_copies, scratch)
+        grouped = relational.join_measured(held, groups, ["text_key"])
+        recounted = relational.summarise(
+            grouped, ["line_key", "host_documents"], "count(DISTINCT component_id) AS n_documents"
+        )
+        return spill(recounted.where(above_count & above_share).select("line_key", "n_documents"))
 
 
 def assess_quality(documents: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
@@ -131,6 +152,17 @@ def _text_key(host: str) -> Column:
     return F.xxhash64(F.xxhash64(host), "text")
 
 
+def _near_copy_groups(
+    documents: DataFrame, host: str, held: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """A stored table with each ``text_key`` of ``held`` and the ``component_id`` that its near copies have too."""
+    wanted = scratch.spill(held.selectExpr("text_key AS doc_id").distinct())
+    texts = relational.join_measured(documents.select(_text_key(host).alias("doc_id"), "text"), wanted, ["doc_id"])
+    # The texts are read several times, so they are stored if picking them takes a shuffle.
+    classes = near_duplicate_classes(texts if relational.is_small(wanted) else scratch.spill(texts), similarity)
+    return scratch.spill(classes.selectExpr("doc_id AS text_key", "component_id").distinct())
+
+
 def _line_keys(documents: DataFrame, host: str) -> DataFrame:
     """Per document, hashes of its host and its text, and the distinct keys of its lines that have a word."""
 

@@ -117,7 +117,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINE_QUALITY_SQL = f"""
-    WITH texts AS (
+    WITH RECURSIVE texts AS (
         SELECT doc_id, source, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words
         FROM documents
     ),
@@ -126,10 +126,30 @@ LINE_QUALITY_SQL = f"""
         FROM (SELECT doc_id, source, md5(text) AS version, unnest(string_split(text, chr(10))) AS text FROM texts)
         WHERE len(plain) > 0
     ),
-    hosts AS (SELECT source AS host, count(DISTINCT text) AS size FROM texts GROUP BY ALL),
+    holders AS (SELECT version FROM lines QUALIFY count(DISTINCT version) OVER (PARTITION BY source, plain) > 4),
+    versions AS (
+        SELECT md5(text) AS version, regexp_extract_all({_LOWERED}, {_WORD}) AS words
+        FROM (SELECT DISTINCT text FROM texts WHERE md5(text) IN (FROM holders))
+    ),
+    shingles AS (
+        SELECT DISTINCT version, string_agg(word, ' ') OVER next_five AS shingle
+        FROM (SELECT version, unnest(range(len(words))) AS place, unnest(words) AS word FROM versions)
+        WINDOW next_five AS (PARTITION BY version ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        QUALIFY count(*) OVER next_five = 5 OR place = 0
+    ),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY version) AS size FROM shingles),
+    links AS (
+        SELECT one.version, other.version AS near FROM sized one JOIN sized other USING (shingle)
+        GROUP BY one.version, other.version, one.size, other.size
+        HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+    ),
+    reached AS (
+        SELECT version, near FROM links
+        UNION SELECT reached.version, links.near FROM reached JOIN links ON reached.near = links.version
+    ),
     judged AS (
-        SELECT *, count(DISTINCT version) OVER (PARTITION BY source, plain) > greatest(4, size / 100) AS removed
-        FROM lines JOIN hosts ON source IS NOT DISTINCT FROM host
+        SELECT *, count(DISTINCT component) OVER (PARTITION BY source, plain) > 4 AS removed
+        FROM lines LEFT JOIN (SELECT version, min(near) AS component FROM reached GROUP BY ALL) USING (version)
     ),
     by_line AS (
         SELECT doc_id, count(*) - count(DISTINCT text) AS twice, sum(removed::INT) AS lines_gone,

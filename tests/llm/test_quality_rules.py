@@ -4,6 +4,7 @@ import pytest
 
 from skymart.llm import queries
 from skymart.llm.quality_rules import QualityLimits, apply_quality_rules, assess_quality
+from tests.llm.conftest import write_corpus
 from tests.llm.corpus import assert_agrees_with_sql, column, prose, table, texts, with_clashes
 
 LIMITS = QualityLimits(line_documents=2, min_words=2, min_words_left=2, min_percent_left=0)
@@ -45,6 +46,21 @@ def test_a_line_must_also_be_a_large_enough_share_of_its_host(spark):
     assert column(assessed, "n_removed_lines") == [1] * 6 + [0] * 44
 
 
+def test_a_large_host_loses_its_repeated_lines_but_not_its_near_copies(spark, tmp_path):
+    # All of these are made up: 3,000 unrelated texts, a few with footers, and 50 near copies of one article.
+    footers = ["All rights reserved."] * 22 + ["in five"] * 5 + ["in four"] * 4 + ["fifth"] * 4 + ["fourth"] * 3
+    values = [f"{prose(key, 60)}\n{footer}" for key, footer in enumerate(footers + [""] * (3000 - len(footers)))]
+    article = [prose(f"paragraph {number}", 30) for number in range(8)]
+    for key in range(50):
+        edited = [f"{line} {prose(key, 2, 'bb')}" if at == key % 8 else line for at, line in enumerate(article)]
+        values.append("\n".join([*edited, "fifth", "fourth"]))
+    folder = write_corpus(tmp_path, documents=[(key, text, "aa", "s", len(text)) for key, text in enumerate(values)])
+    result = queries.line_quality(spark, folder)
+    assert column(result, "n_removed_lines") == [1] * 27 + [0] * 4 + [1] * 4 + [0] * 2965 + [1] * 50
+    assert all(column(result, "kept"))
+    assert_agrees_with_sql(result, queries.LINE_QUALITY_SQL, folder)
+
+
 def test_base_measures_and_their_limits(spark):
     def numbered(count: int) -> str:
         return " ".join(f"w{chr(0x4E00 + at)}" for at in range(count))
