@@ -1,8 +1,9 @@
 """Training a log-bilinear language model on a whole corpus, and scoring documents with it.
 
-Tokens are the words of a text, with A-Z lower-cased, and then one end mark. The network predicts the commonest tokens
-and one stand-in for all others, whose probability is shared out by their smoothed counts, with one more share for
-unseen tokens. So probabilities add up to one over the whole vocabulary, however large it is.
+Tokens are the words of a text, with A-Z lower-cased, and then one end mark. The commonest tokens have vectors of their
+own. All others are hashed into buckets, each with its vectors as context and as target, and a bucket's probability is
+shared out by its tokens' smoothed counts. The first bucket has one more share, for unseen tokens. So probabilities add
+up to one over the whole vocabulary, however large it is.
 
 All counts stay in a Spark table. A bounded number of the largest is broadcast, and other tokens are joined to it.
 """
@@ -29,8 +30,8 @@ from skymart.llm.tokens import LOWER_CASE, Words, concatenated
 from skymart.operators.relational import join_measured, summarise
 from skymart.sources.scratch import Scratch, spill
 
-# The hash that stands for the end of a text, and the network's number for any token that it doesn't predict.
-END, RARE = GOLDEN, 0
+# The hash that stands for the end of a text, and the network's number for the bucket that predicts unseen tokens.
+END, UNSEEN = GOLDEN, 0
 SMOOTHING = 0.5
 # A task adds up the tokens of so many chunks before it passes their counts on.
 CHUNKS_PER_COUNT = 18
@@ -42,18 +43,28 @@ BLOCK_ROWS, FAN_IN = 128, 1024
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens' hashes and counts, largest first. The network predicts the first ``predicted``."""
+    """The commonest tokens' hashes and counts, largest first. The first ``predicted`` have vectors of their own.
+
+    ``bucket_masses`` sums the smoothed counts of all other tokens, listed or not, by the remainder of their hash. The
+    network's numbers stand for the first bucket, the predicted tokens, and the further buckets that aren't empty.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     predicted: int
     total_tokens: int
     distinct_tokens: int
+    bucket_masses: np.ndarray
 
     @cached_property
     def index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
+    @cached_property
+    def bucket_numbers(self) -> np.ndarray:
+        filled = self.bucket_masses[1:] > 0
+        return np.insert(np.where(filled, self.predicted + np.cumsum(filled), UNSEEN), 0, UNSEEN)
+
     @property
     def mass(self) -> float:
         """The sum of the smoothed counts of all tokens, and of one that is unseen."""
@@ -61,13 +72,14 @@ class Vocabulary:
 
     def frequencies(self) -> np.ndarray:
         """The smoothed count for each of the network's token numbers."""
-        smoothed = self.counts[: self.predicted] + SMOOTHING
-        return np.insert(smoothed, RARE, self.mass - smoothed.sum())
+        first, further = np.split(self.bucket_masses, [1])
+        return np.concatenate([first, self.counts[: self.predicted] + SMOOTHING, further[further > 0]])
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place in ``hashes``, -1 if it has none, and its number for the network."""
         places = self.index.get_indexer(hashes)
-        return places, np.where(places < self.predicted, places + 1, RARE)
+        hashed = self.bucket_numbers[hashes % len(self.bucket_masses)]
+        return places, np.where((places >= 0) & (places < self.predicted), places + 1, hashed)
 
 
 @dataclass(frozen=True)
@@ -86,18 +98,26 @@ def fit_language_model(
     predicted_tokens: int = 16_000,
     broadcast_tokens: int = 250_000,
     rounds: int = 4,
+    tail_buckets: int | None = None,
 ) -> LanguageModel:
     """Count all tokens of every ``text``, and train the network on each of them once.
 
     The corpus is dealt into ``rounds`` slices. In a round, every task trains its own copy of the weights on its part of
     the slice, and Spark averages the copies. Null texts are empty, and repeated rows count as often as they occur.
+
+    Tokens beyond the ``predicted_tokens`` commonest are hashed into ``tail_buckets``: by default as many again, as far
+    as the network's 65,536 numbers allow.
     """
     if not predicted_tokens <= min(broadcast_tokens, np.iinfo(np.uint16).max):
         raise ValueError("The network predicts at most 65,535 tokens, and no more than are broadcast.")
+    room = np.iinfo(np.uint16).max + 1 - predicted_tokens
+    buckets = min(max(predicted_tokens, 1), room) if tail_buckets is None else tail_buckets
+    if not 1 <= buckets <= room:
+        raise ValueError("There is at least one bucket, and at most 65,536 buckets and predicted tokens together.")
     spark, texts = documents.sparkSession, documents.select("text")
     partial_counts = map_batches(texts, _count_tokens, "token bigint, occurrences bigint")
     counts = spill(summarise(partial_counts, ["token"], "sum(occurrences) AS occurrences"))
-    vocabulary, other_counts = _split_vocabulary(counts, predicted_tokens, broadcast_tokens)
+    vocabulary, other_counts = _split_vocabulary(counts, predicted_tokens, broadcast_tokens, buckets)
     network = LogBilinear(vocabulary.frequencies(), architecture)
     weights = network.initial_weights()
     encoded = annotate(texts, partial(_encode, spark.sparkContext.broadcast(vocabulary)), "tokens binary", "text")
@@ -118,24 +138,28 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary = model.vocabulary
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, model.network, model.weights))
-    schema = "n_tokens bigint, n_known bigint, base_score double, score double, unlisted array<bigint>"
+    schema = """
+        n_tokens bigint, n_known bigint, base_score double, score double, unlisted array<bigint>, shifts array<float>
+    """
     scored = annotate(documents.select("doc_id", "text"), lambda texts: _score(*shared.value, texts), schema, "text")
     scored = spill(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     # Unlisted tokens were scored as unseen. One that was rare in training may still crowd the texts that are scored.
-    seen = join_measured(scored.selectExpr("row", "explode(unlisted) AS token"), model.other_counts, ["token"])
-    gains = summarise(seen, ["row"], "count(*) AS n_seen", f"sum(log10(1 + occurrences / {SMOOTHING}D)) AS gain")
+    unlisted = scored.selectExpr("row", "inline(arrays_zip(unlisted, shifts)) AS (token, shift)")
+    seen = join_measured(unlisted, model.other_counts, ["token"])
+    gain = f"sum(log10(1 + occurrences / {SMOOTHING}D)) AS gain"
+    gains = summarise(seen, ["row"], "count(*) AS n_seen", gain, "sum(shift) AS shift")
     return (
-        scored.drop("unlisted")
+        scored.drop("unlisted", "shifts")
         .join(gains, "row", "left")
-        .fillna(0, ["n_seen", "gain"])
+        .fillna(0, ["n_seen", "gain", "shift"])
         .selectExpr(
             "doc_id",
             "n_tokens",
             "n_known + n_seen AS n_known",
             "base_score + gain AS base_score",
-            "score + gain AS score",
-            "pow(10, -(score + gain) / n_tokens) AS perplexity",
+            "score + gain + shift AS score",
+            "pow(10, -(score + gain + shift) / n_tokens) AS perplexity",
         )
     )
 
@@ -154,7 +178,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"token": hashes[bounds[:-1]], "occurrences": np.diff(bounds)}
 
 
-def _split_vocabulary(counts: DataFrame, predicted: int, limit: int) -> tuple[Vocabulary, DataFrame]:
+def _split_vocabulary(counts: DataFrame, predicted: int, limit: int, buckets: int) -> tuple[Vocabulary, DataFrame]:
     """List the tokens above the lowest count that leaves at most ``limit``, found without sorting the tokens."""
     total, distinct = counts.selectExpr("coalesce(sum(occurrences), 0)", "count(*)").first()
     levels = counts.groupBy("occurrences").count().orderBy(F.desc("occurrences")).limit(limit + 1).toArrow()
@@ -162,7 +186,19 @@ def _split_vocabulary(counts: DataFrame, predicted: int, limit: int) -> tuple[Vo
     is_listed = F.col("occurrences") > int(too_many.max(initial=0))
     listed = counts.where(is_listed).toArrow().sort_by([("occurrences", "descending"), ("token", "ascending")])
     hashes, occurrences = listed["token"].to_numpy(), listed["occurrences"].to_numpy()
-    return Vocabulary(hashes, occurrences, min(predicted, len(hashes)), total, distinct), counts.where(~is_listed)
+    predicted = min(predicted, len(hashes))
+    masses = _bucket_masses(counts, buckets)
+    np.subtract.at(masses, hashes[:predicted] % buckets, occurrences[:predicted] + SMOOTHING)
+    return Vocabulary(hashes, occurrences, predicted, total, distinct, masses), counts.where(~is_listed)
+
+
+def _bucket_masses(counts: DataFrame, buckets: int) -> np.ndarray:
+    """The smoothed counts of all tokens by the remainder of their hash, with that of an unseen one in the first."""
+    sums = summarise(counts, [f"pmod(token, {buckets}) AS bucket"], f"sum(occurrences + {SMOOTHING}D) AS mass")
+    found, masses = sums.toArrow(), np.zeros(buckets)
+    masses[found["bucket"].to_numpy()] = found["mass"].to_numpy()
+    masses[0] += SMOOTHING
+    return masses
 
 
 def _encode(vocabulary: Broadcast[Vocabulary], texts: pa.Array) -> Columns:
@@ -208,15 +244,25 @@ def _average(copies: pa.Table) -> Columns:
 
 
 def _score(vocabulary: Vocabulary, network: LogBilinear, weights: np.ndarray, texts: pa.Array) -> Columns:
+    """Score ``unlisted`` tokens as unseen. ``shifts`` move each to its own bucket, should it turn out to be known."""
+    log_masses = np.log10(vocabulary.frequencies())
+
+    def per_count(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return network.log_probabilities_after(weights, contexts, targets) / math.log(10) - log_masses[targets]
+
     hashes, lengths = token_hashes(texts)
     places, numbers = vocabulary.look_up(hashes)
     bounds, unlisted = bounds_of(lengths), np.flatnonzero(places < 0)
     log_counts = np.log10(np.append(vocabulary.counts, 0)[places] + SMOOTHING)
-    within_rare = (numbers == RARE) * (log_counts - math.log10(vocabulary.frequencies()[RARE]))
+    contexts = network.contexts(numbers, lengths)
+    log_shares, as_unseen = per_count(contexts, numbers), per_count(contexts[unlisted], np.full_like(unlisted, UNSEEN))
+    shifts = log_shares[unlisted] - as_unseen
+    log_shares[unlisted] = as_unseen
     return {
         "n_tokens": lengths,
         "n_known": sum_lists(places >= 0, bounds),
         "base_score": sum_lists(log_counts - math.log10(vocabulary.mass), bounds),
-        "score": sum_lists(network.log_probabilities(weights, numbers, lengths) / math.log(10) + within_rare, bounds),
+        "score": sum_lists(log_shares + log_counts, bounds),
         "unlisted": as_lists(hashes[unlisted], np.searchsorted(unlisted, bounds)),
+        "shifts": as_lists(shifts.astype(np.float32), np.searchsorted(unlisted, bounds)),
     }

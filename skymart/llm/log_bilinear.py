@@ -71,7 +71,7 @@ class LogBilinear:
 
     def train(self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
         """Update the weights by one pass, in random order, over texts of the given lengths."""
-        contexts, groups = self._contexts(tokens, lengths), self._groups(tokens, random)
+        contexts, groups = self.contexts(tokens, lengths), self._groups(tokens, random)
         vectors, squares = weights[:, :-1].copy(), weights[:, -1].copy()
         for first in range(0, len(groups), STEP_GROUPS):
             places = groups[first : first + STEP_GROUPS]
@@ -81,7 +81,11 @@ class LogBilinear:
 
     def log_probabilities(self, weights: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's normalised probability, given those before it in its text."""
-        vectors, contexts = weights[:, :-1].copy(), self._contexts(tokens, lengths)
+        return self.log_probabilities_after(weights, self.contexts(tokens, lengths), tokens)
+
+    def log_probabilities_after(self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The same for tokens that each follow their own row of ``contexts``."""
+        vectors = weights[:, :-1].copy()
         class_vectors, result = vectors[self.first_class_row :], np.empty(len(tokens))
         order, bounds = self._by_class(tokens)
         for number, (low, high) in enumerate(pairwise(self.class_bounds)):
@@ -95,7 +99,8 @@ class LogBilinear:
                 result[places] = of_class + of_token
         return result
 
-    def _contexts(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def contexts(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each token, a row of those before it in its text, nearest first."""
         position = ranks(lengths)
         steps = range(1, self.architecture.context + 1)
         return np.stack([np.where(position >= back, np.roll(tokens, back), self.start_row) for back in steps], axis=1)

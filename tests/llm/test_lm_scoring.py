@@ -64,6 +64,24 @@ def test_rare_joined_and_unseen_tokens_share_one_probability_by_their_counts(spa
     assert column(scores, "n_known") == [2, 2, 2, 1]
 
 
+@pytest.mark.parametrize("broadcast_tokens", [1000, 101], ids=["listed", "joined"])
+def test_tail_tokens_learn_their_order_and_stay_normalised(spark, broadcast_tokens):
+    common, tail = [f"c{number}" for number in range(100)], counting(0, 30).split()
+    corpus = [" ".join(common * 10)] * 301 + [counting(first, 300) for first in range(300)]
+    model = fit_language_model(texts(spark, corpus), predicted_tokens=100, broadcast_tokens=broadcast_tokens, rounds=1)
+    forwards, backwards = column(score_documents(texts(spark, [counting(0, 60), counting(0, 60, -1)]), model), "score")
+    assert forwards > backwards + 30
+
+    # Taking away the end mark's probability leaves that of a text's only word. The empty text is the end mark alone.
+    firsts = [*common, *tail, "unseen"]
+    *scores, empty = column(score_documents(texts(spark, [*firsts, ""]), model), "score")
+    hashes, lengths = lm_scoring.token_hashes(pa.array(firsts))
+    numbers = model.vocabulary.look_up(hashes)[1]
+    within_bucket = (len(corpus) + lm_scoring.SMOOTHING) / model.vocabulary.frequencies()[numbers[1]]
+    ends = np.exp(model.network.log_probabilities(model.weights, numbers, lengths)[1::2]) * within_bucket
+    assert (10 ** np.array(scores) / ends).sum() + 10**empty == pytest.approx(1, abs=1e-5)
+
+
 def test_a_rare_token_that_crowds_other_texts_is_salted(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(relational, "TINY_BYTES", 0)
     model = fit_language_model(texts(spark, ["top top rare"]), predicted_tokens=1, broadcast_tokens=1, rounds=1)
