dashboard_filtered_sheets: shuffle totals before they fan out

Symptom: Answering a table of requests shuffled 651 MB for about 16 MB of input.
Evidence: Totals were shuffled after being copied to every scope and chart, with all eleven columns filled: 275 MB by day, 167 MB by span, then 181 MB to join, pool and rank. Airline and histogram rows were also built for months that no request had selected.
Fix: Partition by day, by a scope's month and by request ahead of each aggregation, so that it needs no shuffle of its own. Drop unselected slices before the joins, carry only the totals that a chart shows, and broadcast span totals only for crowded spans.
Effect: at 1 GB of input CPU 1277 -> 749 s, shuffle 5.59 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.20 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 784 -> 143 MB; at 6 GB of input CPU 4338 -> 1968 s, shuffle 30.24 -> 5.14 GB, spill 18.52 -> 0.00 GB, read 1.59 -> 0.78 GB, longest task 86 -> 20 s, peak JVM execution memory of a task 2886 -> 386 MB; with hot keys, at 1 GB of input CPU 1162 -> 845 s, shuffle 5.24 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.20 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 717 -> 141 MB.

@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 from skymart.analytics.dashboard import CHARTED_CAUSES, Selection
 from skymart.analytics.requests import SCOPE, in_every_scope, shared_out
 from skymart.analytics.star import with_airline
-from skymart.functions.aggregates import FLIGHTS, pooled_mean, totals
+from skymart.functions.aggregates import FLIGHTS, minutes_sum, pooled_mean, totals
 from skymart.functions.dates import is_one_of
 from skymart.functions.reshape import stacked
 from skymart.model import MONTH, Period
 from skymart.operators.months import in_period, with_month
-from skymart.operators.relational import among, lookup, summarise
+from skymart.operators.relational import among, crowded_keys, lookup, summarise
 from skymart.sources.scratch import spill
 
 BIN_MINUTES = 15
 
 _MEASURES = ("arr_delay", *CHARTED_CAUSES)
 _TOTALS = ("flights", *(f"{measure}_{part}" for measure in _MEASURES for part in ("sum", "values")))
-_SUMS = tuple(f"sum({name}) AS {name}" for name in _TOTALS)
+_SUMS = tuple(f"{minutes_sum(name) if name.endswith('_sum') else f'sum({name})'} AS {name}" for name in _TOTALS)
+_MONTHLY = ["scope", MONTH, "slice"]
+_SPAN = [*_MONTHLY, "first_day", "last_day"]
 
 
 def sheets_of_one_request(
@@ -59,9 +61,14 @@ def sheets_of_requests(
 
     A request's date range is cut into spans of at most one month. A month has only so many spans, and most requests
     want it whole, so the daily totals are added up once for each span that is asked for, however many ask.
+
+    Totals are shuffled before they fan out, by day and then by a scope's month. The dimensions and the bins of delay
+    bound both groups, however many flights and requests there are.
     """
+    tasks = tasks or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     requests = requests.selectExpr("filter_id", SCOPE, "date_from", "date_to", "selected_months")
-    cells = in_every_scope(_cells(facts, airlines, "flight_date", "origen_sk"), airlines, airports)
+    by_day = _cells(facts, airlines, "flight_date", "origen_sk").repartition(tasks, "flight_date")
+    cells = in_every_scope(by_day, airlines, airports)
     wanted = lookup(cells.selectExpr("*", SCOPE), requests.select("scope").distinct(), ["scope"], "left_semi")
     days = spill(with_month(summarise(_slices(wanted), ["scope", "flight_date", "slice", "label"], *_SUMS)))
 
@@ -74,12 +81,26 @@ def sheets_of_requests(
         f"least(date_to, last_day({MONTH})) AS last_day",
         f"IF(size(selected_months) > 0, {marked}, true) AS selected",
     )
-    span = ["scope", MONTH, "first_day", "last_day"]
-    asked = asked.where("first_day <= last_day")
-    inside = lookup(days, spill(asked.select(*span).distinct()), span[:2])
+    # A month that isn't selected shows only in the trend.
+    shown = "explode(IF(selected, array('all', 'airline', 'histogram'), array('all'))) AS slice"
+    asked = spill(asked.where("first_day <= last_day").selectExpr("*", shown))
+    return _charts(shared_out(_with_totals(asked, _span_totals(days, asked, tasks)), tasks))
+
+
+def _span_totals(days: DataFrame, asked: DataFrame, tasks: int) -> DataFrame:
+    """A stored table with the totals of each label in each span and slice that is asked for."""
+    days = lookup(days, asked.select(*_MONTHLY).distinct(), _MONTHLY, "left_semi").repartition(tasks, *_MONTHLY)
+    inside = days.join(asked.select(*_SPAN).distinct().hint("merge"), _MONTHLY)
     inside = inside.where("flight_date BETWEEN first_day AND last_day")
-    spans = spill(summarise(inside, [*span, "slice", "label"], *_SUMS))
-    return _charts(lookup(shared_out(asked, tasks), spans, span))
+    return spill(summarise(inside, [*_SPAN, "label"], *_SUMS))
+
+
+def _with_totals(asked: DataFrame, spans: DataFrame) -> DataFrame:
+    """Join requests to the totals of their spans. Those grow with the requests, so only crowded spans are broadcast."""
+    if (crowded := crowded_keys(asked, _SPAN)) is None:
+        return asked.join(spans.hint("merge"), _SPAN)
+    others = asked.join(crowded, _SPAN, "left_anti").join(spans.hint("merge"), _SPAN)
+    return others.unionByName(lookup(asked, spans.join(crowded, _SPAN, "left_semi"), _SPAN))
 
 
 def _cells(facts: DataFrame, airlines: DataFrame, *keys: str) -> DataFrame:
@@ -89,9 +110,21 @@ def _cells(facts: DataFrame, airlines: DataFrame, *keys: str) -> DataFrame:
 
 
 def _slices(cells: DataFrame) -> DataFrame:
-    """Each cell counts once as a whole, once for its airline and once for its bin of delay."""
-    ways = [("'all'", "''"), ("'airline'", "nombre_aerolinea"), ("'histogram'", "string(delay_bin)")]
-    return cells.selectExpr("*", stacked(["slice", "label"], ways)).where("label IS NOT NULL")
+    """Each cell counts once as a whole, once for its airline and once for its bin of delay.
+
+    Totals that a slice's charts don't show are left empty, which makes them cheap to store and to shuffle.
+    """
+
+    def only(*shown: str) -> list[str]:
+        return [name if name in shown else "NULL" for name in _TOTALS]
+
+    ways = [
+        ("'all'", "''", *_TOTALS),
+        ("'airline'", "nombre_aerolinea", *only("flights", "arr_delay_sum", "arr_delay_values")),
+        ("'histogram'", "string(delay_bin)", *only("flights")),
+    ]
+    slices = cells.selectExpr(f"* EXCEPT ({', '.join(_TOTALS)})", stacked(["slice", "label", *_TOTALS], ways))
+    return slices.where("label IS NOT NULL")
 
 
 def _charts(slices: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from skymart.operators import relational
 from skymart.session import build_session, setting
+from skymart.sources.scratch import Scratch
 from skymart.sources.tables import SCHEMAS
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
@@ -68,3 +69,16 @@ def nothing_is_small(spark, monkeypatch):
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
     ):
         yield
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plans of the intermediate tables that are written during the test."""
+    plans, spill = [], Scratch.spill
+
+    def recording_spill(scratch, rows, name=None):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return spill(scratch, rows, name)
+
+    monkeypatch.setattr(Scratch, "spill", recording_spill)
+    return plans

@@ -1,13 +1,15 @@
 """Selections in the trend chart other than the default one."""
 
+import re
 from datetime import date
 
 import pytest
 
 from skymart.model import Period
+from skymart.operators import relational
 from skymart.queries import dashboard
 from tests.builders import DIMENSIONS, fact_row, write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +79,36 @@ def test_every_chart_under_all_filters_worked_by_hand(spark, tmp_path):
     single = dashboard.dashboard_request_sheets(spark, folder, Period(first, last), "Q1", "ZAA", [(2023, 4)])
     assert_same_rows(single.collect(), expected)
     assert dashboard.dashboard_request_sheets(spark, folder, Period(first, last), "q1").isEmpty()
+
+
+def test_totals_are_shuffled_before_they_fan_out_and_are_not_broadcast(spark, sample_dir, stored_plans):
+    plan = dashboard.dashboard_filtered_sheets(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    keys = " ".join(re.findall(r"Exchange hashpartitioning\(.*", "\n".join([*stored_plans, plan])))
+    assert not re.search(r"\b(label|sheet|bar)#", keys)
+    assert keys.count("filter_id#") == 1
+    assert "BroadcastExchange" not in plan
+
+
+@pytest.mark.parametrize("crowded", [False, True], ids=["even", "crowded"])
+def test_odd_and_repeated_requests_with_and_without_a_crowded_span(spark, tmp_path, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(relational, "TINY_BYTES", 0)
+    facts = [
+        *[fact_row(1, date(2023, 1, 5), arr_delay=20, nas_delay=20)] * 2,
+        fact_row(2, date(2023, 1, 31), arr_delay=None, aerolinea_sk=2),
+        fact_row(3, date(2023, 2, 1), arr_delay=-7.5, aerolinea_sk=99, origen_sk=99),
+        fact_row(4, date(2024, 2, 29), arr_delay=99999.99, aerolinea_sk=3, origen_sk=2),
+    ]
+    requests = [
+        *[{"filter_id": 1, "airline_code": "Q1"}] * 2,
+        {"filter_id": 1, "origin_code": "ZAA", "date_to": date(2023, 1, 30)},
+        {"filter_id": 2, "selected_months": [{"anio": 2023, "mes": 2}, {"anio": 2023, "mes": None}, None]},
+        {"filter_id": 3, "date_from": date(2023, 1, 31), "date_to": date(2023, 1, 5)},
+        {"filter_id": 4, "airline_code": ""},
+        {"filter_id": None, "date_from": date(2023, 1, 31), "selected_months": []},
+        *({"filter_id": key, "airline_code": "Q2"} for key in range(10, 210)),
+    ]
+    folder = write_tables(tmp_path, fact_vuelo=facts, dashboard_filters=requests, **DIMENSIONS)
+    result = dashboard.dashboard_filtered_sheets(spark, folder)
+    assert ("BroadcastExchange" in result._jdf.queryExecution().executedPlan().toString()) == crowded
+    assert_matches_sql(result, dashboard.DASHBOARD_FILTERED_SHEETS_SQL, folder)
