@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import as_lists, bounds_of, mix, owners, ranks, run_bounds
+from skymart.llm.arrays import as_lists, bounds_of, mix, owners, reduce_lists, run_bounds
 from skymart.llm.batches import Columns, annotate, in_chunks, map_batches, map_groups, private_name
 from skymart.llm.components import connected_components
 from skymart.llm.parity_sketch import ShingleSets, Similarity
@@ -28,6 +28,10 @@ from skymart.sources.scratch import Scratch, spill
 
 # How many times the necessary number of blocks a sketch has: few when all sets are screened, more for those left.
 SCREEN_SURPLUS, JOIN_SURPLUS = 1.25, 2.0
+# A screening key has so many more bits than it takes to number all shingles, so that few blocks match by chance.
+SPARE_KEY_BITS = 6
+# Matching the blocks of fewer shingles than this isn't worth a task of its own.
+MIN_TASK_SHINGLES = 1 << 17
 # One side of a tile holds about so many sets, or fewer if they would have more shingles than this.
 TILE_SETS, TILE_SHINGLES = 256, 1 << 20
 # A set is sent to just one of its leader's tiles, so those can be smaller at no cost, which spreads the work better.
@@ -125,48 +129,80 @@ def _sketch_suspects(documents: DataFrame, members: DataFrame, similarity: Simil
     texts = _texts(documents).where("doc_id IS NOT NULL")
     copies = scratch.spill(members.where("last_of_id < doc_id").select("doc_id"))
     distinct = texts.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    schema = "key bigint, doc_id bigint, band int, needed int, repeated boolean"
-    # Where a row is sent depends on the other rows of its chunk, so a retried task must see them in the same order.
-    blocks = map_batches(distinct.sortWithinPartitions("doc_id"), partial(_screening_blocks, similarity), schema)
-    matched = blocks.selectExpr("*", "count(*) OVER (PARTITION BY key) AS holders").where("repeated OR holders > 1")
-    screened = summarise(matched, ["doc_id", "band"], "count(*) >= min(needed) AS suspect")
-    suspects = scratch.spill(screened.where("suspect").drop("suspect"))
-
-    def sketch(texts: pa.Array, band_numbers: pa.Array) -> Columns:
-        sets, bands = ShingleSets.of(texts, similarity.shingle_words), band_numbers.to_numpy()
+    (shingles,) = summarise(members, [], "coalesce(sum(n_shingles), 0)").first()
+    suspects = scratch.spill(_screen(distinct, shingles, similarity))
+
+    def sketch(texts: pa.Array, bands_down: pa.Array) -> Columns:
+        sets = ShingleSets.of(texts, similarity.shingle_words)
+        bands = (similarity.own_bands(sets.sizes) - bands_down.to_numpy()).clip(0)
         blocks = similarity.blocks(bands, JOIN_SURPLUS)
         return {
+            "band": bands,
             "shingles": as_lists(sets.hashes.view(np.int64), sets.bounds),
             "keys": as_lists(sets.block_keys(bands, blocks), bounds_of(blocks)),
             "needed": blocks - similarity.tolerance(sets.sizes, bands),
             "capacity": (TILE_SHINGLES // similarity.band_tops[bands]).clip(2, tile_sets),
         }
 
-    tile_sets, schema = TILE_SETS, "shingles array<bigint>, keys array<bigint>, needed int, capacity int"
-    sketched = annotate(texts.join(broadcast_if_small(suspects), "doc_id"), sketch, schema, "text", "band")
-    return scratch.spill(sketched.drop("text").withColumn("entry", F.monotonically_increasing_id()))
+    tile_sets, schema = TILE_SETS, "band int, shingles array<bigint>, keys array<bigint>, needed int, capacity int"
+    sketched = annotate(texts.join(broadcast_if_small(suspects), "doc_id"), sketch, schema, "text", "bands_down")
+    # A text without words gets here if it shares its id with another.
+    entries = sketched.where("size(shingles) > 0").drop("text", "bands_down")
+    return scratch.spill(entries.withColumn("entry", F.monotonically_increasing_id()))
 
 
-def _screening_blocks(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A row for each block, with the number of blocks that its sketch must share with any similar one.
+def _screen(texts: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` and ``bands_down`` of the sketches that share enough blocks to have a partner under another id.
 
-    A key that a chunk has several times is known to be shared. One of its rows keeps it, to meet those of other chunks,
-    and the rest are scattered, so that no key is crowded however many texts have it.
+    Hashes don't compress, so keys are only as long as the number of ``shingles`` calls for. A chance match can only add
+    a suspect. The number of tasks is fixed, or the better the rows compress, the more of them one task would sort.
+    """
+    key_bits = min(shingles.bit_length() + SPARE_KEY_BITS, 64)
+    tasks = min(shingles // MIN_TASK_SHINGLES + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = "key bigint, doc_id bigint, bands_down int, needed int"
+    # A row depends on the other rows of its chunk, so a retried task must see them in the same order.
+    blocks = map_batches(texts.sortWithinPartitions("doc_id"), partial(_screening_blocks, similarity, key_bits), schema)
+    by_key = "OVER (PARTITION BY key)"
+    several_ids = f"min(doc_id) {by_key} < max(doc_id) {by_key} OR bool_or(doc_id IS NULL) {by_key}"
+    # Two sets meet in the band of the smaller one, so a block counts only if one of its holders is in its own band.
+    shared = f"({several_ids}) AND min(bands_down) {by_key} = 0 AS shared"
+    judged = blocks.repartition(tasks, "key").selectExpr("*", shared)
+    matched = judged.where("doc_id IS NOT NULL AND (shared OR needed IS NOT NULL)")
+    screened = summarise(matched, ["doc_id", "bands_down"], "count_if(needed IS NULL) >= min(needed) AS suspect")
+    return screened.where("suspect").drop("suspect")
+
+
+def _screening_blocks(similarity: Similarity, key_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A row for each distinct block of a chunk, and one for each sketch with the shared blocks still ``needed``.
+
+    A key that a chunk has several times is known to be shared, and counts for its sketches at once. It is sent only
+    once, without a ``doc_id``, to meet those of other chunks, so that no key is crowded however many texts have it.
+    ``bands_down`` is how far below its own band a set is sketched; for a key, the least among its holders.
     """
     for chunk in in_chunks(batches):
         sets = ShingleSets.of(chunk["text"], similarity.shingle_words)
         rows, bands = similarity.bands(sets.sizes)
-        blocks = similarity.blocks(bands, SCREEN_SURPLUS)
-        keys, owner = sets.take(rows).block_keys(bands, blocks), owners(blocks)
-        ids = chunk["doc_id"].to_numpy()[rows][owner]
+        ids, sizes = chunk["doc_id"].to_numpy()[rows], sets.sizes[rows]
+        blocks, bands_down = similarity.blocks(bands, SCREEN_SURPLUS), similarity.own_bands(sizes) - bands
+        keys, owner = sets.take(rows).block_keys(bands, blocks) & (-1 << (64 - key_bits)), owners(blocks)
+
         order = np.argsort(keys)
-        holders = np.diff(run_bounds(keys[order]))
-        repeated = np.zeros(len(keys), bool)
-        repeated[order] = np.repeat(holders > 1, holders)
-        spare = order[ranks(holders) > 0]
-        keys[spare] = mix(keys[spare], ids[spare], spare).view(np.int64)
-        needed = blocks - similarity.tolerance(sets.sizes[rows], bands)
-        yield {"key": keys, "doc_id": ids, "band": bands[owner], "needed": needed[owner], "repeated": repeated}
+        runs = run_bounds(keys[order])
+        holders, sent = np.diff(runs), order[runs[:-1]]
+        least_down = reduce_lists(np.minimum, bands_down[owner[order]], runs)
+        # In the order of their texts, neighbouring rows differ in little but the key.
+        by_text = np.argsort(sent)
+        sent, repeated = sent[by_text], holders[by_text] > 1
+        yield {
+            "key": keys[sent],
+            "doc_id": pa.array(ids[owner[sent]], mask=repeated),
+            "bands_down": least_down[by_text],
+            "needed": pa.nulls(len(sent)),
+        }
+
+        unsettled = np.bincount(owner[sent[~repeated]], minlength=len(rows))
+        needed = unsettled - similarity.tolerance(sizes, bands)
+        yield {"key": mix(ids, rows).view(np.int64), "doc_id": ids, "bands_down": bands_down, "needed": needed}
 
 
 def _neighbourhoods(entries: DataFrame, scratch: Scratch) -> DataFrame:

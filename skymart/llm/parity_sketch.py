@@ -100,10 +100,14 @@ class Similarity:
         """The largest set size of each band. Two sets meet in the band of the smaller one."""
         return np.unique((1.5 ** np.arange(56)).astype(np.int64))
 
+    def own_bands(self, sizes: np.ndarray) -> np.ndarray:
+        """The band that each set's size falls in."""
+        return np.searchsorted(self.band_tops, sizes)
+
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a set's number and a band where it may meet a different, similar set: its own or one just below."""
         lowest = np.searchsorted(self.band_tops, -(-sizes * self.percent // 100))
-        counts = np.searchsorted(self.band_tops, sizes) - lowest + 1
+        counts = self.own_bands(sizes) - lowest + 1
         rows = owners(counts)
         bands = lowest[rows] + ranks(counts)
         possible = self.tolerance(sizes[rows], bands) > 0

@@ -75,10 +75,10 @@ def frequent_lines(documents: DataFrame, limits: QualityLimits = QualityLimits()
     above_count = F.col("n_documents") > limits.line_documents
     above_share = 100 * F.col("n_documents") > limits.line_percent * F.col("host_documents")
     with Scratch(documents.sparkSession) as scratch:
-        by_text = scratch.spill(_line_keys(documents, host))
+        by_text = scratch.spill(_line_keys(documents, host).distinct())
         # A null key beside the lines of each text lets the same aggregation count the texts of each host.
         keyed = by_text.selectExpr("host", "text_key", "explode(array_append(keys, NULL)) AS line_key")
-        counted = relational.summarise(keyed, ["host", "line_key"], "count(DISTINCT text_key) AS n_documents")
+        counted = relational.summarise(keyed, ["host", "line_key"], "count(*) AS n_documents")
         common = scratch.spill(counted.where(above_count))
         compared = relational.with_group_totals(common, ["host"], host_documents=F.max("n_documents"))
         repeated = spill(compared.where(F.col("line_key").isNotNull() & above_share).drop("host"))

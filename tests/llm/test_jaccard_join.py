@@ -11,6 +11,7 @@ from skymart.llm import jaccard_join, queries
 from skymart.llm.components import connected_components
 from skymart.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from skymart.llm.parity_sketch import ShingleSets, Similarity
+from skymart.sources.scratch import Scratch
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table, texts, with_clashes, words_of
 
@@ -95,6 +96,49 @@ def test_one_row_of_each_group_stays(spark, nothing_is_small):
     assert_same_rows(kept.select("doc_id", "text").collect(), [(1, one), (3, None), (4, ""), (None, one)])
 
 
+def in_separate_tasks(spark, one: list[tuple], other: list[tuple]):
+    first, second = (table(spark, "doc_id bigint, text string", rows).coalesce(1) for rows in (one, other))
+    return first.rdd.union(second.rdd).toDF(first.schema)
+
+
+def test_only_sets_with_a_possible_partner_in_a_band_pass_the_screening(spark, stored_plans):
+    # 300 shingles are just above the band that ends at 291, so such sets are sketched in that band too.
+    upper, across, repeated = prose(1, 304), prose(2, 304), prose(3, 304)
+    shorter = " ".join(across.split()[:280])
+    one, other = [(1, upper), (3, across), (5, repeated)], [(2, f"{upper} more"), (4, shorter), (5, repeated)]
+    documents = in_separate_tasks(spark, one, other)
+    with Scratch(spark) as scratch:
+        members = jaccard_join.shingle_classes(documents)
+        entries = jaccard_join._sketch_suspects(documents, members, Similarity(), scratch)
+        assert_same_rows(entries.select("doc_id", "band").collect(), [(1, 14), (2, 14), (3, 13), (4, 13)])
+    (screening,) = [plan for plan in stored_plans if "MapInArrow" in plan]
+    assert "REPARTITION_BY_NUM" in screening
+
+
+def test_a_block_that_a_chunk_repeats_is_sent_once_under_a_shortened_key():
+    chunk = pa.record_batch({"doc_id": range(50), "text": [prose(1, 200)] * 50})
+    blocks, sketches = jaccard_join._screening_blocks(Similarity(), 32, iter([chunk]))
+    assert len(set(blocks["key"])) == len(blocks["key"]) < 200
+    assert not (blocks["key"] % 2**32).any()
+    assert set(sketches["doc_id"]) == set(range(50)) and (sketches["needed"] <= 0).all()
+
+
+@pytest.mark.parametrize("spare_bits", [jaccard_join.SPARE_KEY_BITS, -2])
+def test_neither_small_chunks_nor_chance_matches_change_the_groups(spark, monkeypatch, spare_bits):
+    monkeypatch.setattr(jaccard_join, "SPARE_KEY_BITS", spare_bits)
+    values = borderline_texts()
+    classes = near_duplicate_classes(texts(spark, values).repartition(40)).drop("representative_id")
+    assert_same_rows(classes.collect(), expected_classes(dict(enumerate(values)), Similarity()))
+
+
+def test_an_id_with_several_texts_links_by_those_that_have_words(spark):
+    one, other = prose(1, 304), prose(2, 304)
+    first = [(1, one), (1, None), (1, "few words"), (3, other), (3, ""), (5, None), (None, one)]
+    second = [(2, " ".join(one.split()[:280])), (4, f"{other} more"), (4, f"{other} more")]
+    classes = near_duplicate_classes(in_separate_tasks(spark, first, second)).select("doc_id", "component_id")
+    assert set(classes.collect()) == {(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (None, None)}
+
+
 def test_sketches_never_look_further_apart_than_their_sets():
     sets = ShingleSets.of(pa.array(borderline_texts()[:60]), 2)
     sketches = sets.folded_sketches(16)

@@ -1,9 +1,12 @@
 """Boilerplate removal and the base rules, against SQL and cases worked by hand."""
 
+import re
+
 import pytest
 
 from skymart.llm import queries
 from skymart.llm.quality_rules import QualityLimits, apply_quality_rules, assess_quality
+from tests.compare import assert_same_rows
 from tests.llm.conftest import write_corpus
 from tests.llm.corpus import assert_agrees_with_sql, column, prose, table, texts, with_clashes
 
@@ -61,6 +64,17 @@ def test_a_large_host_loses_its_repeated_lines_but_not_its_near_copies(spark, tm
     assert_agrees_with_sql(result, queries.LINE_QUALITY_SQL, folder)
 
 
+def test_copies_are_merged_before_their_lines_are_counted(spark, stored_plans):
+    # Made-up rows with repeated and missing ids, hosts and texts. Only the null host has three texts with the line.
+    rows = [(1, "a", "menu\none")] * 3 + [(1, "a", "menu\ntwo"), (None, "a", None), (2, "a", ""), (2, None, None)]
+    rows += [(3, None, f"menu\n{name}") for name in "xxyz"]
+    assessed = assess_quality(table(spark, "doc_id bigint, source string, text string", rows), LIMITS)
+    expected = [(*row, int(row[0] == 3)) for row in rows]
+    assert_same_rows(assessed.select("doc_id", "source", "text", "n_removed_lines").collect(), expected)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", "\n".join(stored_plans))
+    assert shuffles and not any("line_key" in keys and "text_key" in keys for keys in shuffles)
+
+
 def test_base_measures_and_their_limits(spark):
     def numbered(count: int) -> str:
         return " ".join(f"w{chr(0x4E00 + at)}" for at in range(count))
