delay_propagation_chains: shuffle the legs once

Symptom: Tracing delay chains shuffled 92 MB for about 0.04 GB of raw flights.
Evidence: Nearly every leg was shuffled twice: 44 MB by aircraft, day and departure time to merge redeliveries, then 48 MB by aircraft and day to link the legs.
Fix: Partition by aircraft and day once, then merge, link and chain in place. Days crowded by redeliveries are still merged beforehand, so that they don't land whole in one task.
Effect: at 1 GB of input CPU 427 -> 417 s, shuffle 0.96 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 1459 -> 1145 s, shuffle 5.85 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.01 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 470 -> 411 MB; with hot keys, at 1 GB of input CPU 469 -> 385 s, shuffle 0.96 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from skymart.functions.numbers import is_finite
 from skymart.functions.reshape import stacked
 from skymart.operators.cleaning import dated
-from skymart.operators.relational import lookup, materialise, summarise
+from skymart.operators.relational import crowded_keys, lookup, materialise, summarise
 
 AIRCRAFT_DAY = ("tail_number", "flight_date")
 _IN_LEG_ORDER = f"OVER (PARTITION BY {', '.join(AIRCRAFT_DAY)} ORDER BY crsdeptime)"
@@ -40,6 +40,17 @@ def _latest_legs(flights: DataFrame, *columns: str) -> DataFrame:
     return summarise(flights, leg, latest).selectExpr(*leg, "latest.*")
 
 
+def _by_aircraft_day(flights: DataFrame, crowded: DataFrame | None, *columns: str) -> DataFrame:
+    """Bring each aircraft's day together, so that merging, linking and chaining its legs need no further shuffle.
+
+    Only redeliveries make a day ``crowded``. Those are merged beforehand, so that no task is sent all of them.
+    """
+    if crowded is not None:
+        merged = _latest_legs(flights.join(crowded, crowded.columns, "left_semi"), *columns)
+        flights = flights.join(crowded, crowded.columns, "left_anti").select(merged.columns).union(merged)
+    return flights.repartition(*AIRCRAFT_DAY)
+
+
 def _linked(legs: DataFrame, can_hand_on: str = "true") -> DataFrame:
     """Mark each leg that ``follows`` the one before it, and each that is ``followed`` by the next."""
     follows = f"inherited > 0 AND lag(IF({can_hand_on}, dest, NULL)) {_IN_LEG_ORDER} = origin"
@@ -57,6 +68,7 @@ def delay_chains(raw: DataFrame) -> DataFrame:
     """One row for each flight that started a run of late-aircraft delays, with the minutes that the run inherited."""
     flights = _flown(raw.where("tail_number IS NOT NULL AND crsdeptime IS NOT NULL"))
     flights = flights.selectExpr("*", f"{_minutes('lateaircraftdelay')} AS inherited")
+    flights = _by_aircraft_day(flights, crowded_keys(raw, ["tail_number", "flightdate"]), "inherited")
     return _per_chain(
         _linked(_latest_legs(flights, "inherited")),
         "min_by(row_seq, crsdeptime) AS root_row_seq",

@@ -8,7 +8,9 @@ import pytest
 
 from skymart import model
 from skymart.analytics.network import fewest_legs, pagerank
-from skymart.analytics.propagation import attribute_delay
+from skymart.analytics.propagation import _by_aircraft_day, attribute_delay, delay_chains
+from skymart.operators import relational
+from skymart.operators.cleaning import dated
 from skymart.queries import airports
 from tests.builders import DIMENSIONS, fact_row, frame, raw_row, read_rows
 from tests.compare import assert_same_rows
@@ -140,3 +142,43 @@ def test_knock_on_delay_goes_back_to_the_storm_that_started_it(spark):
             ("D", "untraced", 0.0, 0.0, 7.0, 7.0),
         ],
     )
+
+
+def aircraft_leg(row_seq, crsdeptime, origin, dest, minutes=None, **changes):
+    leg = {"tail_number": "T", "crsdeptime": crsdeptime, "origin": origin, "dest": dest, "lateaircraftdelay": minutes}
+    return raw_row(row_seq, **leg | changes)
+
+
+def test_chains_take_one_shuffle(spark, sample_dir):
+    plan = airports.delay_propagation_chains(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("redeliveries", [1, 500], ids=["even", "crowded"])
+def test_chains_skip_odd_legs_and_take_the_last_delivery(spark, monkeypatch, redeliveries):
+    monkeypatch.setattr(relational, "TINY_BYTES", 0)
+    # Made-up legs, some of them deliberately incomplete.
+    raw = [
+        *[aircraft_leg(1, 600, "A", "B")] * 2,
+        *(aircraft_leg(100 + copy, 900, "B", "X", 99.0) for copy in range(redeliveries)),
+        aircraft_leg(1000, 900, "B", "C", 30.0),
+        aircraft_leg(1001, 900, "B", None, 5.0),
+        aircraft_leg(2, 1000, "C", "D", 5.0, cancelled=1.0),
+        aircraft_leg(3, None, "C", "D", 5.0),
+        *(aircraft_leg(4, 1100, "C", "D", 5.0, **{name: None}) for name in ("tail_number", "flightdate")),
+        *(aircraft_leg(5, 1200, "C", "A", minutes) for minutes in (20.0, 10.0)),
+        aircraft_leg(6, 1500, "A", "B", math.nan),
+        aircraft_leg(7, 600, "A", "B", tail_number=""),
+        aircraft_leg(8, 700, "B", "A", 4.0, tail_number=""),
+    ]
+    day = date(2023, 1, 5)
+    expected = [(1, "T", day, "A", "A", 2, 50.0), (7, "", day, "A", "A", 1, 4.0)]
+    assert_same_rows(delay_chains(frame(spark, model.RAW, raw)).collect(), expected)
+
+
+def test_a_crowded_day_is_merged_before_it_meets_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(relational, "TINY_BYTES", 0)
+    rows = [aircraft_leg(key, 600 + key % 2, "A", "B") for key in range(500)]
+    raw = frame(spark, model.RAW, [*rows, aircraft_leg(500, 600, "A", "B", tail_number="U")])
+    together = _by_aircraft_day(dated(raw), relational.crowded_keys(raw, ["tail_number", "flightdate"]), "arrdelay")
+    assert sorted(row.row_seq for row in together.collect()) == [498, 499, 500]
